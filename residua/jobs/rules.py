@@ -51,9 +51,10 @@ def load_rule_links(spark: SparkSession, responses_path: str, output_dir: str) -
     """
     responses = readers.scan_rule_responses(spark, responses_path)
     pages = materialize(listings.without_usable_bodies(listings.parse_responses(responses)))
-    writers.replace_partitions(listings.unusable_responses(pages), f"{output_dir}/unusable_responses", "listing_no")
+    loaded = pages.select("listing_no")
+    writers.replace_partitions(listings.unusable_responses(pages), f"{output_dir}/unusable_responses", loaded)
     links = listings.distinct_rule_links(listings.listed_links(pages), "listing_no")
-    return writers.replace_partitions(links, f"{output_dir}/rule_links", "listing_no")
+    return writers.replace_partitions(links, f"{output_dir}/rule_links", loaded)
 
 
 def distinct_rules(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ be read in that form too; the reader tells by the file names and returns the sam
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residua import files
+from residua.operators.joins import join_skewed
 from residua.operators.listings import listed_rules, parse_responses
 from residua.operators.ordering import with_row_number
 from residua.scratch import materialize
@@ -62,29 +63,33 @@ def scan_request_log(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(_parquet(spark, path, schemas.REQUEST_LOG), ["request_id"])
 
 
-def scan_profile_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the two list cells of a request profile exported as CSV.
+def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16) -> DataFrame:
+    """Read the two list cells of request profiles exported as CSV.
 
-    Cells may span lines. The header says where the two columns are, and further columns are
-    ignored. ``row_id`` is unique and rises within each file.
+    Cells may span lines. Each file's own header says which of its ``leading_columns`` are the two,
+    and all others are ignored. ``row_id`` follows file name and place in the file.
     """
-    options = {"header": True, "multiLine": True, "escape": '"'}
-    header = [name.upper() for name in spark.read.options(**options).csv(path).columns]
-
-    def cell_under(names: tuple[str, ...]) -> str:
-        for index, name in enumerate(header):
-            if name in names:
-                return f"cell_{index}"
-        raise ValueError(f"{path} has no column {' or '.join(names)}; its header is {header}")
-
-    schema = ", ".join(f"cell_{index} string" for index in range(len(header)))
-    sources, fields = cell_under(SOURCE_HEADERS), cell_under(FIELD_HEADERS)
-    return (
-        spark.read.options(**options)
-        .csv(path, schema=schema)
-        .select(F.monotonically_increasing_id(), sources, fields)
-        .toDF("row_id", "data_source", "all_fields")
+    schema = ", ".join(f"cell_{index} string" for index in range(leading_columns))
+    records = materialize(
+        spark.read.csv(path, schema=schema, multiLine=True, escape='"').select(
+            "_metadata.file_path", F.monotonically_increasing_id().alias("serial"), F.array("*").alias("cells")
+        )
     )
+    header_serials = records.groupBy("file_path").agg(F.min("serial").alias("serial"))
+    headers = records.join(header_serials, ["file_path", "serial"]).toDF("file_path", "header_serial", "header")
+
+    def cell_under(names: tuple[str, ...]) -> Column:
+        position = F.array_position(F.transform("header", lambda name: F.upper(name).isin(*names)), True)
+        failure = F.raise_error(F.format_string(f"%s has no column {' or '.join(names)}", "file_path"))
+        return F.when(position > 0, F.element_at("cells", position.cast("int"))).otherwise(failure)
+
+    rows = (
+        join_skewed(records, headers, ["file_path"])
+        .where(F.col("serial") > F.col("header_serial"))
+        .select("file_path", "serial", cell_under(SOURCE_HEADERS), cell_under(FIELD_HEADERS))
+        .toDF("file_path", "serial", "data_source", "all_fields")
+    )
+    return with_row_number(rows, ["file_path", "serial"], "row_id").select("row_id", "data_source", "all_fields")
 
 
 def scan_shape_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -191,5 +196,6 @@ def scan_link_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the old watcher's printed link lists from Parquet or from files named ``SITE.txt``."""
     if _is_parquet(spark, path):
         return _parquet(spark, path, schemas.LINK_ARCHIVES)
-    site = F.regexp_replace("file_name", r"\.txt\z", "")
+    file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    site = F.regexp_replace(file_name, r"\.txt\z", "")
     return _whole_files(spark, path).select(site.alias("site"), F.col("text").alias("archive_text"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from residua import files
 from residua.operators.ordering import with_row_number
 from residua.operators.profile import MEASURES, sort_profile
 
@@ -19,10 +20,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace just the partitions for which ``rows`` has any, and return a scan of the whole table."""
+def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of some partitions of a table, and return a scan of the whole table.
+
+    The one column of ``partitions`` lists them, so that a partition without rows is emptied too.
+    """
+    spark, (column,) = rows.sparkSession, partitions.columns
+    if files.exists(spark, path):
+        for (value,) in partitions.subtract(rows.select(column)).toLocalIterator():
+            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_profile_csv(shapes: DataFrame, path: str) -> None:
@@ -36,13 +44,12 @@ def write_profile_csv(shapes: DataFrame, path: str) -> None:
 
 
 def write_daily_latency_csv(series: DataFrame, path: str) -> None:
-    """Export daily latency with an unnamed index column and day-first dates."""
+    """Export daily latency with an unnamed index column, day-first dates and no exponents."""
     export = with_row_number(series, ["day", "data_source"], "number").sortWithinPartitions("number").select(
         (F.col("number") - 1).alias(""),
         F.date_format("day", "dd/MM/yyyy").alias("DAY"),
         F.col("data_source").alias("DATA_SOURCE"),
-        # A decimal is printed without an exponent, however small the mean is.
-        F.col("avg_query_time_s").try_cast("decimal(38,15)").cast("string").alias("AVG_QUERY_TIME_S"),
+        F.expr("format_number(avg_query_time_s, '0.0###############')").alias("AVG_QUERY_TIME_S"),
     )
     export.write.options(emptyValue="", **_EXACT_CSV).csv(path, mode="overwrite")
 

@@ -130,3 +130,22 @@ def poll(site: str, seq: int, *links: str, stored: int | None = None, status: in
     """A row of the page snapshots, fetched ``seq`` and stored ``stored`` minutes after the start."""
     stored_at = START + timedelta(minutes=seq if stored is None else stored)
     return site, seq, START + timedelta(minutes=seq), stored_at, status, page(*links)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped("stopped for the test")
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a text output, in the order of its files."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def paths(tmp_path: Path, **rows_by_table: list[tuple]) -> tuple[str, ...]:
+    """Write the tables to a new folder, and return their paths followed by the test's output folder."""
+    folder = write_tables(tmp_path / f"input{len(list(tmp_path.iterdir()))}", **rows_by_table)
+    return *(f"{folder}/{name}.parquet" for name in rows_by_table), str(tmp_path / "out")
