@@ -109,7 +109,7 @@ def _arguments_for(target: Callable, options: argparse.Namespace) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="residua", description="Cache advice, rule assignment and link watch on Spark.")
+    parser = argparse.ArgumentParser(prog="residua", description="Cache advice, rule assignment and link watch.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Show the named queries.")
     for job in COMMANDS:

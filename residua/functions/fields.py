@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from residua.functions.values import constant, or_empty
+from residua.functions.values import constant, or_empty, without_characters
 from residua.policy import DEFAULT_POLICY, CachePolicy
 
 
@@ -26,8 +26,9 @@ def flatten_fields(base: Column, nested_lists: Column) -> Column:
 
 def parse_list_text(text: Column) -> Column:
     """The sorted tokens of a list printed as text, whatever its nesting and indentation."""
-    bare = F.regexp_replace(F.translate(text, '"[]', ""), r"(?U)\A\s+|\s+\z", "")
-    return F.sort_array(F.split(bare, r"(?U)\s*+,\s*+"))
+    # With a comma at either end, the split also strips the first and the last token.
+    pieces = F.split(F.concat(F.lit(","), without_characters(text, '"[]'), F.lit(",")), r"(?U)\s*,\s*")
+    return F.slice(F.sort_array(pieces), 3, F.length(text) + 1)
 
 
 def drop_empty_fields(fields: Column) -> Column:
@@ -58,12 +59,29 @@ def add_required_fields(fields: Column, required: Sequence[str] = DEFAULT_POLICY
 
 def model_fields(fields: Column, policy: CachePolicy = DEFAULT_POLICY) -> Column:
     """The fields that a cache must hold to serve a request for ``fields``."""
-    return add_required_fields(rewrite_tag_fields(drop_empty_fields(fields), policy.tag_fields), policy.required_fields)
+    raw_fields = rewrite_tag_fields(drop_empty_fields(fields), policy.tag_fields)
+    return add_required_fields(raw_fields, policy.required_fields)
+
+
+def model_columns(data_source: Column, fields: Column) -> dict[str, Column]:
+    """The two columns of a model, for rows that are known to have one.
+
+    They are declared as never null. Otherwise a join on them would add a null check that
+    computes both a second time.
+    """
+    return {"data_source": F.coalesce(data_source, F.lit("")), "fields": or_empty(fields)}
+
+
+def model_of(sources: Column, fields: Column, policy: CachePolicy = DEFAULT_POLICY) -> dict[str, Column]:
+    """The columns of the model that serves a request for two non-null lists."""
+    return model_columns(source_label(sources), model_fields(fields, policy))
 
 
 def model_key(data_source: Column, fields: Column) -> Column:
     """A model's identity: its source and its fields, sorted with nulls last but not cleaned."""
-    return F.struct(data_source.alias("data_source"), F.array_sort(fields).alias("fields"))
+    # The faster of Spark's two sorts puts nulls first, so it serves the lists that have none.
+    ordered = F.when(F.exists(fields, F.isnull), F.array_sort(fields)).otherwise(F.sort_array(fields))
+    return F.struct(data_source.alias("data_source"), ordered.alias("fields"))
 
 
 def field_set(fields: Column) -> Column:

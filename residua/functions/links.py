@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from residua.functions.values import without_characters
+
 
 def url_segment(href: Column, index: int = 4) -> Column:
     """The slash-separated piece at ``index``, by default the product name; null for short links."""
@@ -24,4 +26,4 @@ def links_lacking_in(links: Column, previous_links: Column) -> Column:
 
 def parse_printed_links(text: Column) -> Column:
     """The links in a list printed as ``['a', 'b']``. Damaged lists are not repaired."""
-    return F.array_remove(F.split(F.translate(text, "[]'", ""), ", "), "")
+    return F.array_remove(F.split(without_characters(text, "[]'"), ", "), "")

@@ -49,7 +49,7 @@ def _link_pattern(css_class: str) -> str:
 
 def _numbered_character(reference: Column) -> Column:
     digits = F.regexp_extract(reference, "([0-9a-fA-F]+)", 1)
-    is_hex = F.lower(reference).startswith("&#x")
+    is_hex = reference.substr(3, 1).isin("x", "X")
     from_hex = F.when(digits.rlike(r"\A0*+.{0,6}\z"), F.conv(digits, 16, 10))
     number = F.when(is_hex, from_hex).otherwise(digits).try_cast("int")
     # Browsers read the control range 128 to 159 as Windows-1252.

@@ -1,4 +1,4 @@
-"""Constants, times and HTTP outcomes as columns."""
+"""General helpers: constants, text, bits, times and HTTP outcomes."""
 
 import json
 from datetime import date, datetime
@@ -17,6 +17,24 @@ def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def without_characters(text: Column, characters: str) -> Column:
+    """The text with each of the characters deleted."""
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
+def bit_word(positions: Column | str, index: Column | int) -> Column:
+    """The 64-bit word at ``index`` of the bit set in which exactly ``positions`` are set."""
+    zero = F.lit(0).cast("bigint")
+
+    def with_bit(word: Column, position: Column) -> Column:
+        bit = F.call_function("shiftleft", zero + 1, (position % 64).cast("int"))
+        return F.when(F.shiftright(position, 6) == index, word.bitwiseOR(bit)).otherwise(word)
+
+    return F.aggregate(positions, zero, with_bit)
+
+
 def local_time(moment: datetime | date) -> Column:
     """A zone-less timestamp literal that does not depend on any time zone setting."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

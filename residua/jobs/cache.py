@@ -39,7 +39,8 @@ def recommend_from_export(
     recommended = models.recommend(exported, readers.scan_cache_catalog(spark, catalog_path))
     writers.write_cache_config(recommended, f"{output_dir}/recommendations")
     written = readers.scan_cache_config(spark, f"{output_dir}/recommendations")
-    writers.write_validation_requests(models.validation_requests(written, company_id), f"{output_dir}/validation_requests")
+    payloads = models.validation_requests(written, company_id)
+    writers.write_validation_requests(payloads, f"{output_dir}/validation_requests")
     return written
 
 

@@ -25,14 +25,19 @@ def import_link_archives(spark: SparkSession, old_archive_path: str, output_dir:
 
 
 def refresh_link_archive(
-    spark: SparkSession, polls_path: str, output_dir: str, old_archive_path: str | None = None, css_class: str = LINK_CLASS
+    spark: SparkSession,
+    polls_path: str,
+    output_dir: str,
+    old_archive_path: str | None = None,
+    css_class: str = LINK_CLASS,
 ) -> DataFrame:
     """Upsert each site's latest links into the archive, which starts from the old watcher's lists."""
     archive_path = f"{output_dir}/link_archive"
     if old_archive_path and not has_link_archive(spark, archive_path):
         import_link_archives(spark, old_archive_path, output_dir)
     latest = link_watch.latest_polls(readers.scan_page_snapshots(spark, polls_path), css_class)
-    return write_link_archive(link_watch.refresh_link_archive(read_link_archive(spark, archive_path), latest), archive_path)
+    refreshed = link_watch.refresh_link_archive(read_link_archive(spark, archive_path), latest)
+    return write_link_archive(refreshed, archive_path)
 
 
 def link_alerts(
@@ -43,7 +48,7 @@ def link_alerts(
     css_class: str = LINK_CLASS,
     subject: str = ALERT_SUBJECT,
 ) -> DataFrame:
-    """Append an alert to ``outbox`` for each new poll that shows new links, then update the archive.
+    """Append an alert to the outbox ``alerts`` for each new poll that shows new links, then update the archive.
 
     The old watcher's lists stand in until there is an archive. The alerts are written first and
     are recognised by their ids, so a stop between the two writes neither loses nor repeats one.
@@ -58,6 +63,7 @@ def link_alerts(
         archive = read_link_archive(spark, archive_path)
         polls = link_watch.polls_after(polls, archive)
     polls = materialize(polls)
-    outbox = write_outbox(link_watch.alert_digest(link_watch.with_new_links(polls, archive), subject), f"{output_dir}/outbox")
+    alerts = link_watch.alert_digest(link_watch.with_new_links(polls, archive), subject)
+    outbox = write_outbox(alerts, f"{output_dir}/alerts")
     write_link_archive(link_watch.refresh_link_archive(archive, polls), archive_path)
     return outbox

@@ -1,6 +1,7 @@
 """Jobs that turn the raw request log and old latency exports into tables and exports."""
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,18 @@ def kept_requests(spark: SparkSession, log_path: str, policy: CachePolicy = DEFA
 def extract_requests(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
     """Parse the log into a typed table and set unreadable documents aside.
 
-    New requests are appended to ``requests``, partitioned by ``day``, or with their raw text to
-    ``quarantine``. Returns each request of the log once.
+    Each new request is appended once. Readable ones go to ``requests/part=typed``, partitioned by
+    ``day``, and the others with their raw ``info`` to ``requests/part=quarantine``. As two parts of
+    one table they need only one pass over the log. Returns all stored requests.
     """
-    is_ok = F.col("parse_state") == "ok"
+    path, is_ok = f"{output_dir}/requests", F.col("parse_state") == "ok"
     parsed = requests.extract_requests(readers.scan_request_log(spark, log_path).drop("loaded_at"))
-    parsed = materialize(parsed.withColumn("info", F.when(~is_ok, F.col("info"))).distinct())
-    typed = parsed.where(is_ok).drop("info", "parse_state").withColumn("day", F.col("created_at").cast("date"))
-    append_new(typed, f"{output_dir}/requests", ["request_id"], partition_by=["day"])
-    unreadable = parsed.where(~is_ok).select("request_id", "company_id", "created_at", "parse_state", "info")
-    append_new(unreadable, f"{output_dir}/quarantine", ["request_id"])
-    return parsed.drop("info")
+    distinct = parsed.withColumn("info", F.when(~is_ok, F.col("info"))).distinct()
+    place = {
+        "part": F.when(is_ok, "typed").otherwise("quarantine"),
+        "day": F.when(is_ok, F.col("created_at").cast("date")),
+    }
+    return append_new(distinct.withColumns(place), path, ["request_id"], partition_by=list(place)).drop("info", *place)
 
 
 def hot_request_shapes(
@@ -47,9 +49,10 @@ def hot_request_shapes(
     return profile.with_latency_rank(shapes)
 
 
-def _monthly_load(log: DataFrame, month: date) -> DataFrame:
+def _without_load(log: DataFrame, month: date) -> DataFrame:
+    """Leave a month out by plain bounds, which let the scan skip its files."""
     next_month = (month + timedelta(days=31)).replace(day=1)
-    return log.where((log.loaded_at >= local_time(month)) & (log.loaded_at < local_time(next_month)))
+    return log.where((log.loaded_at < local_time(month)) | (log.loaded_at >= local_time(next_month)))
 
 
 def incremental_request_profile(
@@ -60,21 +63,21 @@ def incremental_request_profile(
     A load is one calendar month of ``loaded_at`` and is merged once, so offer it when it is
     complete. Each version of ``profile`` is labelled with the load that it added.
     """
-    log = readers.scan_request_log(spark, log_path)
     table = SnapshotTable(spark, f"{output_dir}/profile")
-    months = {row[0] for row in log.select(F.trunc(log.loaded_at.cast("date"), "month")).distinct().collect()}
-    for month in sorted(months - set(map(date.fromisoformat, table.labels()))):
-        kept = requests.filter_requests(requests.extract_requests(_monthly_load(log, month)), policy)
-        merged = profile.merge_profiles(table.read(profile.STORED_PROFILE), profile.load_profile(kept, month, policy))
-        table.publish(merged, month.isoformat())
-    return table.read(profile.STORED_PROFILE)
+    unmerged = reduce(_without_load, map(date.fromisoformat, table.labels()), kept_requests(spark, log_path, policy))
+    loads = materialize(profile.monthly_profiles(unmerged, policy), partition_by=["last_load"])
+    stored = table.read(profile.STORED_PROFILE)
+    for (month,) in sorted(loads.select("last_load").distinct().collect()):
+        stored = table.publish(profile.merge_profiles(stored, loads.where(loads.last_load == month)), month.isoformat())
+    return stored
 
 
 def daily_source_latency(
     spark: SparkSession, log_path: str, output_dir: str, policy: CachePolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Build the mean latency per day and source, and export it as CSV to ``daily_latency``."""
-    series = materialize(latency.daily_source_latency(requests.sourced_requests(kept_requests(spark, log_path, policy))))
+    sourced = requests.sourced_requests(kept_requests(spark, log_path, policy))
+    series = materialize(latency.daily_source_latency(sourced))
     writers.write_daily_latency_csv(series, f"{output_dir}/daily_latency")
     return series
 
@@ -87,7 +90,8 @@ def import_daily_latency(spark: SparkSession, exports_path: str, output_dir: str
     lines = materialize(latency.parse_latency_lines(readers.scan_latency_lines(spark, exports_path)))
     is_good = F.col("problem").isNull()
     writers.write_table(lines.where(is_good).drop("problem", "line_text"), f"{output_dir}/imported_latency")
-    writers.write_table(lines.where(~is_good).select("file_id", "line_no", "line_text", "problem"), f"{output_dir}/bad_lines")
+    bad_lines = lines.where(~is_good).select("file_id", "line_no", "line_text", "problem")
+    writers.write_table(bad_lines, f"{output_dir}/bad_lines")
     return lines.drop("line_text")
 
 
@@ -95,7 +99,8 @@ def merge_latency_history(
     spark: SparkSession, exports_path: str, log_path: str, output_dir: str, policy: CachePolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Upsert the old exports, then the series from the log, into the table ``latency_history``."""
-    from_files = latency.history_from_files(latency.parse_latency_lines(readers.scan_latency_lines(spark, exports_path)))
+    lines = latency.parse_latency_lines(readers.scan_latency_lines(spark, exports_path))
+    from_files = latency.history_from_files(lines)
     series = latency.daily_source_latency(requests.sourced_requests(kept_requests(spark, log_path, policy)))
     table = SnapshotTable(spark, f"{output_dir}/latency_history")
     history = table.publish(latency.upsert_latency_history(table.read(latency.LATENCY_HISTORY), from_files), "files")

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.fields import added_fields, drop_empty_fields, field_set, model_key, raw_field_of_tag
+from residua.functions.fields import (
+    added_fields,
+    drop_empty_fields,
+    field_set,
+    model_columns,
+    model_key,
+    raw_field_of_tag,
+)
 from residua.functions.values import constant
 from residua.operators.joins import join_skewed, lacking
 from residua.operators.ordering import with_row_number
@@ -32,7 +39,7 @@ def _has_model() -> Column:
 
 def modelled_entries(catalog: DataFrame) -> DataFrame:
     """The flat entries that name both a source and a field list."""
-    return expand_catalog(catalog.where(_has_model()))
+    return expand_catalog(catalog.where(_has_model())).withColumns(model_columns(*map(F.col, MODEL)))
 
 
 def duplicate_models(catalog: DataFrame) -> DataFrame:
@@ -69,7 +76,8 @@ def number_models(catalog: DataFrame) -> DataFrame:
     """The nested catalog with the ids 1, 2, 3 in its own order. An entry without a request gets none."""
     requests_first = [F.col("source_request").isNull(), "entry_pos"]
     numbered = with_row_number(catalog, requests_first, "number")
-    return numbered.withColumn("source_request", numbered.source_request.withField("_id", F.col("number"))).drop("number")
+    with_new_id = numbered.source_request.withField("_id", F.col("number"))
+    return numbered.withColumn("source_request", with_new_id).drop("number")
 
 
 def previous_model(entries: DataFrame, *order: Column | str) -> DataFrame:
@@ -97,10 +105,8 @@ def catalog_added_fields(catalog: DataFrame) -> DataFrame:
 
 def catalog_sorted_neighbours(catalog: DataFrame) -> DataFrame:
     """Sort the entries by fields and source, and show how each differs from the one before."""
-    entries = modelled_entries(catalog).where(F.forall("fields", lambda field: field.isNotNull()))
-    same_model = F.col("fields").eqNullSafe(F.col("previous_fields")) & F.col("data_source").eqNullSafe(
-        F.col("previous_source")
-    )
+    entries = modelled_entries(catalog.where(F.forall("source_request.fields", F.isnotnull)))
+    same_model = F.equal_null("fields", "previous_fields") & F.equal_null("data_source", "previous_source")
     return previous_model(entries, F.array_append("fields", F.col("data_source")), "entry_pos").select(
         "entry_pos",
         "sort_pos",

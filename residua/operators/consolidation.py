@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.fields import field_set
+from residua.functions.fields import field_set, model_columns
 from residua.operators.components import with_component
 from residua.operators.joins import join_skewed
 from residua.operators.requests import MODEL
@@ -13,8 +13,9 @@ from residua.scratch import materialize
 
 def _entry_sets(catalog: DataFrame) -> DataFrame:
     request = F.col("source_request")
-    entries = catalog.select("entry_pos", "source_request.data_source", field_set(request.fields).alias("fields"))
-    return entries.where(F.col("data_source").isNotNull() & (F.size("fields") > 0))
+    with_fields = catalog.where(request.data_source.isNotNull() & F.exists(request.fields, F.isnotnull))
+    model = model_columns(request.data_source, field_set(request.fields))
+    return with_fields.withColumns(model).select("entry_pos", *MODEL)
 
 
 def _distinct_sets(catalog: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from residua.operators.catalog import expand_catalog
 from residua.operators.joins import join_skewed
 from residua.operators.models import project_models, uncached_models, with_cached_flag
 from residua.operators.profile import flatten_shapes
-from residua.operators.requests import MODEL, is_hot, is_slow
+from residua.operators.requests import MODEL, REQUEST_LISTS, is_hot, is_slow, modelled_requests
 from residua.operators.taxonomy import classify_fields, field_classes
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
@@ -20,6 +20,10 @@ def _request_counts(policy: CachePolicy) -> list[Column]:
     return [F.count("*").alias("n_requests"), F.count_if(is_slow(policy)).alias("n_slow")]
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _sum_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
@@ -29,20 +33,26 @@ def is_hot_model(policy: CachePolicy = DEFAULT_POLICY) -> Column:
     return is_hot(F.col("n_requests"), F.col("n_slow"), policy)
 
 
-def model_traffic(modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+def _model_totals(requests: DataFrame, policy: CachePolicy, *per: str) -> DataFrame:
+    """Sum requests per spelling first, so that each spelling is normalised once and not once per request."""
+    total_ms = F.coalesce(F.sum("elapsed_ms"), F.lit(0.0)).alias("total_ms")
+    spellings = requests.groupBy(*per, *REQUEST_LISTS).agg(*_request_counts(policy), total_ms)
+    return modelled_requests(spellings, policy).groupBy(*per, *MODEL).agg(*_sums("n_requests", "n_slow", "total_ms"))
+
+
+def model_traffic(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per model, ``n_requests``, ``n_slow`` and the summed latency ``total_s``."""
-    total_s = F.coalesce(F.sum("elapsed_ms"), F.lit(0.0)) / 1000
-    return modelled.groupBy(*MODEL).agg(*_request_counts(policy), total_s.alias("total_s"))
+    return _model_totals(requests, policy).withColumn("total_s", F.col("total_ms") / 1000).drop("total_ms")
 
 
-def model_demand(modelled: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+def model_demand(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """The traffic of every model, with ``is_cached``."""
-    return with_cached_flag(model_traffic(modelled, policy), catalog)
+    return with_cached_flag(model_traffic(requests, policy), catalog)
 
 
-def uncached_demand(modelled: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+def uncached_demand(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """The traffic of the models that the catalog lacks."""
-    return uncached_models(model_traffic(modelled, policy), catalog)
+    return uncached_models(model_traffic(requests, policy), catalog)
 
 
 def missed_hot_models(profile: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -77,11 +87,9 @@ def top_cache_candidates(uncached: DataFrame, taxonomy: DataFrame, per_source: i
     )
 
 
-def daily_cache_coverage(modelled: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+def daily_cache_coverage(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per day and source, how much of the traffic and of the slow traffic the catalog covers."""
-    daily = modelled.groupBy(F.col("created_at").cast("date").alias("day"), *MODEL).agg(
-        *_request_counts(policy), F.coalesce(F.sum("elapsed_ms"), F.lit(0.0)).alias("total_ms")
-    )
+    daily = _model_totals(requests.withColumn("day", F.col("created_at").cast("date")), policy, "day")
     cached = F.col("is_cached")
     return (
         with_cached_flag(daily, catalog)
@@ -104,7 +112,8 @@ def merge_models_by_dimensions(
 
     A pool's metric set is no larger than the taxonomy, however many models it has.
     """
-    fully_typed = classify_fields(uncached, taxonomy).where(F.size("dimensions") + F.size("metrics") == F.size("fields"))
+    n_typed = F.size("dimensions") + F.size("metrics")
+    fully_typed = classify_fields(uncached, taxonomy).where(n_typed == F.size("fields"))
     once_per_model = F.coalesce("index", F.lit(0)) == 0
     return (
         fully_typed.select("*", F.posexplode_outer("metrics").alias("index", "metric"))
@@ -124,15 +133,15 @@ def field_usage(traffic: DataFrame, taxonomy: DataFrame) -> DataFrame:
     used = (
         traffic.withColumn("slug", F.explode("fields"))
         .groupBy("slug")
-        .agg(F.count("*").alias("n_models"), F.sum("n_requests").alias("n_requests"), F.sum("n_slow").alias("n_slow"))
+        .agg(F.count("*").alias("n_models"), *_sums("n_requests", "n_slow"))
     )
     return field_classes(taxonomy).join(used, "slug", "full").fillna({"field_class": "unknown"}).fillna(0)
 
 
-def monthly_hot_model_churn(modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+def monthly_hot_model_churn(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per month, the models that ``entered``, ``stayed`` in or ``left`` the set of hot models."""
-    month = F.trunc(F.col("created_at").cast("date"), "month").alias("month_start")
-    monthly = materialize(modelled.groupBy(month, *MODEL).agg(*_request_counts(policy)))
+    dated = requests.withColumn("month_start", F.trunc(F.col("created_at").cast("date"), "month"))
+    monthly = materialize(_model_totals(dated, policy, "month_start").drop("total_ms"))
     latest_month = monthly.agg(F.max("month_start")).scalar()
     hot_a_month_ago = (
         monthly.where(is_hot_model(policy) & (F.col("month_start") < latest_month))

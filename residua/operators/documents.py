@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
 
 
 def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
@@ -17,13 +21,13 @@ def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
     more tolerant variant parser sees just the rows that the typed one rejects.
     """
     enveloped = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
-    envelope = f"items array<struct<{members}>>, closed boolean"
+    envelope = f"items array<struct<{members}>>, closed boolean, rejected string"
     typed = F.col("_typed")
     tolerant = F.try_variant_get(F.try_parse_json(enveloped), "$", f"struct<{envelope}>")
-    parsed = F.when(typed.rejected.isNull(), typed.dropFields("rejected")).otherwise(tolerant)
+    parsed = F.when(typed.rejected.isNull(), typed).otherwise(tolerant)
     is_whole = F.col("_parsed.closed") & (F.size("_parsed.items") == 1)
     return (
-        rows.withColumn("_typed", F.from_json(enveloped, f"{envelope}, rejected string", _STRICT_JSON))
+        rows.withColumn("_typed", F.from_json(enveloped, envelope, _STRICT_JSON))
         # No filter is pushed below a generator; otherwise each predicate would parse the text again.
         .withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumn("document", F.when(is_whole, F.get("_parsed.items", 0)))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.values import constant
+from residua.functions.values import bit_word, constant
 from residua.operators.joins import join_skewed
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
@@ -20,21 +20,17 @@ from residua.scratch import materialize
 
 def _bit_words(items: Column, n_items: int) -> Column:
     """A set of item numbers as a list of 64-bit words."""
-
-    def word(index: Column) -> Column:
-        own = F.filter(items, lambda item: F.shiftright(item, 6) == index)
-        one = F.lit(1).cast("bigint")
-        return F.aggregate(own, one - 1, lambda bits, item: bits.bitwiseOR(F.call_function("shiftleft", one, item % 64)))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(n_items // 64)), word)
+    return F.transform(F.sequence(F.lit(0), F.lit(n_items // 64)), lambda index: bit_word(items, index))
 
 
 def _common_items(n_items: int) -> Column:
     """An aggregate: the items that all baskets of a group have."""
     common = F.array(*(F.bit_and(F.col("words")[index]) for index in range(n_items // 64 + 1)))
-    return F.filter(
-        F.sequence(F.lit(0), F.lit(n_items)), lambda item: F.bit_get(F.get(common, F.shiftright(item, 6)), item % 64) == 1
-    )
+
+    def is_common(item: Column) -> Column:
+        return F.bit_get(F.get(common, F.shiftright(item, 6)), item % 64) == 1
+
+    return F.filter(F.sequence(F.lit(0), F.lit(n_items)), is_common)
 
 
 def closed_itemsets(baskets: DataFrame, n_items: int, min_weight: int) -> DataFrame:
@@ -44,9 +40,8 @@ def closed_itemsets(baskets: DataFrame, n_items: int, min_weight: int) -> DataFr
     still extend that set. An extension counts only if it is the lowest item that it brings into
     the closure, so each closed set is reached along exactly one path.
     """
-    pending = baskets.select(
-        F.array().cast("array<int>").alias("parent"), "items", _bit_words(F.col("items"), n_items).alias("words"), "weight"
-    )
+    empty_set = F.array().cast("array<int>")
+    pending = baskets.withColumns({"parent": empty_set, "words": _bit_words(F.col("items"), n_items)})
     levels = []
     while True:
         extended = pending.withColumn("item", F.explode("items"))
@@ -67,14 +62,14 @@ def closed_itemsets(baskets: DataFrame, n_items: int, min_weight: int) -> DataFr
         )
 
 
-def frequent_field_sets(modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY, min_share: float = 0.01) -> DataFrame:
+def frequent_field_sets(traffic: DataFrame, policy: CachePolicy = DEFAULT_POLICY, min_share: float = 0.01) -> DataFrame:
     """The sets of optional fields that at least ``min_share`` of the requests ask for together.
 
     A set is left out if a wider one is asked for just as often. Only the frequent fields are
     collected; there are at most (mean fields per request) / ``min_share`` of them.
     """
     optional = F.array_except("fields", constant(policy.required_fields, "array<string>"))
-    baskets = materialize(modelled.groupBy(optional.alias("fields")).agg(F.count("*").alias("weight")))
+    baskets = materialize(traffic.select(optional.alias("fields"), F.col("n_requests").alias("weight")))
     n_baskets = baskets.agg(F.sum("weight")).first()[0] or 0
     min_weight = math.ceil(n_baskets * Fraction(str(min_share)))
 

@@ -20,6 +20,9 @@ from residua.scratch import materialize
 # At most this many terms, the most requested ones, are fitted jointly.
 MAX_JOINT_TERMS = 2**14
 
+# Up to this many terms, solving the normal equations in one pass beats iterating.
+_MAX_DIRECT_TERMS = 1536
+
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(weight))
@@ -74,7 +77,8 @@ def slowness_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
     outcome = F.col("is_slow").cast("double")
     slow_share = training.agg(F.avg(outcome)).first()[0] or 0.0
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
-    area = evaluator.evaluate(scores.groupBy(F.round("slow_probability", 4).alias("score"), outcome.alias("label")).count())
+    histogram = scores.groupBy(F.round("slow_probability", 4).alias("score"), outcome.alias("label")).count()
+    area = evaluator.evaluate(histogram)
     error, constant_error = F.avg((outcome - F.col("slow_probability")) ** 2), F.avg((outcome - slow_share) ** 2)
     return scores.agg(
         F.count("*").alias("n_scored"),
@@ -93,14 +97,14 @@ def _fit_jointly(models: DataFrame, vocabulary: list[str], penalty: float) -> tu
         return mean or 0.0, [0.0] * len(vocabulary), models.withColumn("prediction", F.lit(mean or 0.0))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(models)
     # MLlib divides its penalty by the spread of the label.
-    regression = LinearRegression(
-        weightCol="n_requests", regParam=penalty * spread, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-5
-    )
-    fitted = regression.fit(vectors)
+    regression = LinearRegression(weightCol="n_requests", regParam=penalty * spread, standardization=False, tol=1e-5)
+    fitted = regression.setSolver("normal" if len(vocabulary) <= _MAX_DIRECT_TERMS else "l-bfgs").fit(vectors)
     return fitted.intercept, fitted.coefficients.toArray().tolist(), fitted.transform(vectors)
 
 
-def field_latency_effects(modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY, penalty: float = 0.001) -> DataFrame:
+def field_latency_effects(
+    modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY, penalty: float = 0.001
+) -> DataFrame:
     """The ``weight`` that each source and field adds to log(1 + latency), by ridge regression.
 
     Requests of one model have the same terms, so they are fitted as one weighted row. Terms too
@@ -115,22 +119,25 @@ def field_latency_effects(modelled: DataFrame, policy: CachePolicy = DEFAULT_POL
     n_requests = F.col("n_requests")
     total = models.agg(F.sum(n_requests)).first()[0] or 0
     terms = models.withColumn("name", F.explode("terms")).groupBy("name").agg(F.sum(n_requests).alias("n_requests"))
-    vocabulary = [row.name for row in terms.orderBy(F.desc("n_requests"), "name").take(MAX_JOINT_TERMS)]
+    weighty = terms.where(n_requests >= total * penalty / 10)
+    vocabulary = [row.name for row in weighty.orderBy(F.desc("n_requests"), "name").take(MAX_JOINT_TERMS)]
     intercept, joint_weights, predicted = _fit_jointly(models, vocabulary, penalty)
 
     one_row = modelled.sparkSession.range(0, 1, 1, 1)
-    fitted = [{"name": name, "weight": weight} for name, weight in zip(vocabulary, joint_weights)]
-    weights = one_row.select(F.inline(constant(fitted, "array<struct<name string, weight double>>")))
-    if len(vocabulary) == MAX_JOINT_TERMS:
-        residual = F.sum(n_requests * (F.col("label") - F.col("prediction")))
-        rare = predicted.withColumn("name", F.explode("terms")).join(F.broadcast(weights), "name", "left_anti")
-        weights = weights.union(rare.groupBy("name").agg(residual / (F.sum(n_requests * F.size("terms")) + penalty * total)))
-
+    weight_by_name = constant(dict(zip(vocabulary, joint_weights)), "map<string, double>")
+    jointly_fitted = one_row.select(F.explode(weight_by_name).alias("name", "joint_weight"))
+    residual = F.sum(n_requests * (F.col("label") - F.col("prediction")))
+    residual_share = residual / (F.sum(n_requests * F.size("terms")) + penalty * total)
     kind_and_term = F.split("name", ":", 2)
-    named = terms.join(weights, "name").select(
-        kind_and_term[0].alias("term_kind"), kind_and_term[1].alias("term"), "n_requests", "weight"
+    return (
+        predicted.withColumn("name", F.explode("terms"))
+        .groupBy("name")
+        .agg(F.sum(n_requests).alias("n_requests"), residual_share.alias("residual_share"))
+        .join(F.broadcast(jointly_fitted), "name", "left")
+        .select(kind_and_term[0], kind_and_term[1], "n_requests", F.coalesce("joint_weight", "residual_share"))
+        .union(one_row.select(F.lit("intercept"), F.lit(""), F.lit(total), F.lit(intercept)))
+        .toDF("term_kind", "term", "n_requests", "weight")
     )
-    return named.union(one_row.select(F.lit("intercept"), F.lit(""), F.lit(total), F.lit(intercept)))
 
 
 def forecast_source_latency(series: DataFrame, horizon_days: int = 14, half_life_days: float = 21.0) -> DataFrame:

@@ -112,6 +112,11 @@ def latest_polls(snapshots: DataFrame, css_class: str = LINK_CLASS) -> DataFrame
     return _parse_one_per_site(snapshots, F.max_by, css_class)
 
 
+def latest_links(polls: DataFrame) -> DataFrame:
+    """The link archive that the polls amount to: each site's latest links."""
+    return _one_per_site(polls.select(*POLL, "links"), F.max_by)
+
+
 def refresh_link_archive(archive: DataFrame, polls: DataFrame) -> DataFrame:
     """Upsert each site's latest links, even if there are none, unless the archive is as recent.
 
@@ -119,7 +124,7 @@ def refresh_link_archive(archive: DataFrame, polls: DataFrame) -> DataFrame:
     """
     state = F.struct("poll_seq", "links")
     stored = archive.select("site", state.alias("stored"))
-    polled = polls.groupBy("site").agg(F.max_by(state, "poll_seq").alias("polled"))
+    polled = latest_links(polls).select("site", state.alias("polled"))
     stays = F.col("polled").isNull() | (F.col("stored.poll_seq") >= F.col("polled.poll_seq"))
     outcome = F.when(stays, "kept").when(F.col("stored").isNull(), "inserted").otherwise("replaced")
     return (
@@ -137,7 +142,9 @@ def polls_after(polls: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def polls_in_time(polls: DataFrame) -> DataFrame:
-    """The distinct polls that no later poll of their site overtook on the way into storage."""
-    descending = F.bitwise_not("poll_seq")
-    timed = with_running(polls, ["site"], descending, F.min, F.col("stored_at"), "overtaken_at")
-    return timed.where(timed.overtaken_at.isNull() | (timed.stored_at <= timed.overtaken_at)).drop("overtaken_at")
+    """Each poll once, unless a later poll of its site overtook it on the way into storage."""
+    arrivals = polls.select(*POLL, "stored_at").distinct()
+    latest_first = F.bitwise_not("poll_seq")
+    timed = with_running(arrivals, ["site"], latest_first, F.min, F.col("stored_at"), "later_poll_stored_at")
+    overtaken = materialize(timed.where(timed.later_poll_stored_at < timed.stored_at).select(*POLL))
+    return polls.dropDuplicates(POLL).join(overtaken, POLL, "left_anti")

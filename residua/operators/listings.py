@@ -38,11 +38,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("document").isNull(), "malformed_body")
         .when(F.col("document.data").isNull(), "no_data_list")
     )
-    return (
-        with_document(responses, "body", _LISTING)
-        .withColumns({"problem": problem, "rules": F.when(problem.isNull(), F.transform("document.data", _with_integer_id))})
-        .drop("document")
-    )
+    rules = F.when(problem.isNull(), F.transform("document.data", _with_integer_id))
+    return with_document(responses, "body", _LISTING).withColumns({"problem": problem, "rules": rules}).drop("document")
 
 
 def unusable_responses(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.fields import model_fields, parse_list_text, source_label
+from residua.functions.fields import model_of, parse_list_text
 from residua.functions.messages import cache_record, validation_payload
 from residua.operators.catalog import modelled_entries
 from residua.operators.joins import lacking, matching, with_match_flag
@@ -15,17 +15,15 @@ from residua.policy import DEFAULT_POLICY, CachePolicy
 
 def project_models(shapes: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Replace ``sources`` and ``all_fields`` by the shape's model; a shape lacking either has none."""
-    model = {"data_source": source_label(F.col("sources")), "fields": model_fields(F.col("all_fields"), policy)}
+    model = model_of(F.col("sources"), F.col("all_fields"), policy)
     return shapes.dropna(subset=["sources", "all_fields"]).withColumns(model).drop("sources", "all_fields")
 
 
 def export_models(exports: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """The model of each exported row in which both cells are filled."""
-    return exports.where((F.col("data_source") != "") & (F.col("all_fields") != "")).select(
-        "row_id",
-        source_label(parse_list_text(F.col("data_source"))).alias("data_source"),
-        model_fields(parse_list_text(F.col("all_fields")), policy).alias("fields"),
-    )
+    sources, fields = F.col("data_source"), F.col("all_fields")
+    model = model_of(parse_list_text(sources), parse_list_text(fields), policy)
+    return exports.where((sources != "") & (fields != "")).withColumns(model).select("row_id", *MODEL)
 
 
 def sort_models(models: DataFrame) -> DataFrame:

@@ -49,16 +49,14 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, desce
     return ranked.select(*rows.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = (), block_bits: int | None = None
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``previous``: ``order`` and ``columns`` of the key's row with the next lower ``order``.
 
     The keys are not null, and ``order`` is a bigint that is unique within a key. A block's last
     row is also sent to the key's next block, which then has all it needs. The block ends come
     from a second read of ``rows`` that touches only the keys and ``order``.
     """
-    block = F.shiftright(order, BLOCK_BITS if block_bits is None else block_bits)
+    block = F.shiftright(order, BLOCK_BITS)
     block_ends = (
         rows.groupBy(*keys, block.alias("_block"))
         .agg(F.max(order).alias(order))

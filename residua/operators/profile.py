@@ -1,6 +1,6 @@
 """Volume and latency per request shape, that is, per exact spelling of a request's lists."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +39,14 @@ def _with_mean(totals: DataFrame, *other_columns: str) -> DataFrame:
     return totals.withColumn("avg_query_time_s", mean).select(*SHAPE, *MEASURES, *other_columns)
 
 
-def request_profile(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row of ``MEASURES`` per shape. Requests without latency count in the mean's divisor."""
+def request_profile(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY, per: Sequence[str] = ()) -> DataFrame:
+    """One row of ``MEASURES`` per shape, or per shape and value of the columns ``per``.
+
+    Requests without latency count in the mean's divisor.
+    """
     totals = (
         with_shape(requests)
-        .groupBy(*SHAPE)
+        .groupBy(*SHAPE, *per)
         .agg(
             (F.sum("elapsed_ms") / 1000).alias("total_time_elapsed_s"),
             F.count("*").alias("total_queries"),
@@ -52,12 +55,13 @@ def request_profile(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -
             (F.min("elapsed_ms") / 1000).alias("min_query_time_s"),
         )
     )
-    return _with_mean(totals)
+    return _with_mean(totals, *per)
 
 
-def load_profile(requests: DataFrame, load: date, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """The profile of a single load, in the form that ``merge_profiles`` takes."""
-    return request_profile(requests, policy).withColumns({"n_loads": F.lit(1).cast("bigint"), "last_load": F.lit(load)})
+def monthly_profiles(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The profile of each monthly load on its own, in the form that ``merge_profiles`` takes."""
+    loads = requests.withColumn("last_load", F.trunc(F.col("loaded_at").cast("date"), "month"))
+    return request_profile(loads, policy, per=["last_load"]).withColumn("n_loads", F.lit(1).cast("bigint"))
 
 
 def merge_profiles(stored: DataFrame, arrived: DataFrame) -> DataFrame:

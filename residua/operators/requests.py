@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.fields import model_fields, source_label
+from residua.functions.fields import model_of, source_label
 from residua.functions.values import local_time, or_empty
 from residua.operators.documents import with_document
 from residua.policy import DEFAULT_POLICY, CachePolicy
 
 MODEL = ["data_source", "fields"]
 
+REQUEST_LISTS = ["sources", "base", "extra", "comparison"]
+
 SUBREQUEST_LISTS = "properties struct<data_sources array<string>>, fields array<string>"
 
 _NUMBER = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,2})?\z"
@@ -87,8 +89,8 @@ def sourced_requests(requests: DataFrame) -> DataFrame:
 def modelled_requests(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Keep the requests that have a model, and add it as ``data_source`` and ``fields``."""
     requested = F.concat("base", or_empty("extra"), or_empty("comparison"))
-    with_base = sourced_requests(requests).where(F.col("base").isNotNull())
-    return with_base.withColumn("fields", model_fields(requested, policy))
+    complete = requests.where(F.col("sources").isNotNull() & F.col("base").isNotNull())
+    return complete.withColumns(model_of(F.col("sources"), requested, policy))
 
 
 def request_log_audit(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:

@@ -9,7 +9,7 @@ from residua.functions.values import epoch_micros
 from residua.operators.catalog import SETTINGS, first_entries
 from residua.operators.joins import matching
 from residua.operators.models import recommend_cache_models
-from residua.operators.requests import MODEL, modelled_requests
+from residua.operators.requests import MODEL, REQUEST_LISTS, modelled_requests
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
@@ -21,42 +21,45 @@ SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 
 
 def _gap_counts(modelled: DataFrame) -> DataFrame:
-    """Per model, how often (``n_gaps``) each ``gap`` in microseconds lies between two requests.
+    """Per model, the ``count`` of requests that came each ``gap`` microseconds after the one before.
 
-    A busy model is ordered stretch by stretch in many tasks. The gaps between its stretches
-    follow from the first and last time of each.
+    A busy model is ordered stretch by stretch in many tasks. The request that opens a stretch
+    carries its first and last time along, and gets its gap from those of the stretch before.
+    The model's very first request is left with a null gap.
     """
-    times = (
-        modelled.select("request_id", *MODEL, epoch_micros(F.col("created_at")).alias("time"))
-        .distinct()
-        .withColumn("stretch", F.shiftright("time", _STRETCH_BITS))
+    time = F.col("time")
+    times = modelled.select("request_id", *MODEL, epoch_micros(F.col("created_at")).alias("time")).distinct()
+    latest_first = Window.partitionBy(*MODEL, "stretch").orderBy(time.desc())
+    stretch_bounds = F.struct(time.alias("first"), F.col("latest").alias("last"))
+    stretch_before = F.lag("bounds").over(Window.partitionBy(*MODEL).orderBy("bounds"))
+    return (
+        times.withColumn("stretch", F.shiftright(time, _STRETCH_BITS))
+        .withColumns({"gap": time - F.lead(time).over(latest_first), "latest": F.first(time).over(latest_first)})
+        .groupBy(*MODEL, "gap", F.when(F.col("gap").isNull(), stretch_bounds).alias("bounds"))
+        .count()
+        .withColumn("gap", F.coalesce("gap", F.col("bounds.first") - stretch_before["last"]))
     )
-    in_stretch = Window.partitionBy(*MODEL, "stretch").orderBy("time")
-    inner_gaps = times.select(*MODEL, (F.col("time") - F.lag("time").over(in_stretch)).alias("gap"))
-    stretches = times.groupBy(*MODEL, "stretch").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    in_model = Window.partitionBy(*MODEL).orderBy("stretch")
-    outer_gaps = stretches.select(*MODEL, (F.col("first") - F.lag("last").over(in_model)).alias("gap"))
-    return inner_gaps.union(outer_gaps).dropna(subset="gap").groupBy(*MODEL, "gap").agg(F.count("*").alias("n_gaps"))
 
 
-def model_reuse_gaps(modelled: DataFrame) -> DataFrame:
-    """The exact median, 90th percentile and maximum of the gaps between each model's requests.
+def _gap_statistics(modelled: DataFrame) -> DataFrame:
+    """The gap figures of every model, null for a model that was requested once.
 
-    The window holds one row per distinct gap. As the gaps add up to the length of the log, there
-    are at most sqrt(2 * length) of them, however many requests the model has.
+    A model's window holds one row per stretch and per distinct gap. As its gaps add up to at most
+    the length of the log, only sqrt(2 * length) can be distinct, however many requests it has.
     """
     ascending = Window.partitionBy(*MODEL).orderBy("gap")
     whole_model = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_gaps = F.sum(F.when(F.col("gap").isNull(), 0).otherwise(F.col("count")))
 
     def gap_at_tenths(tenths: int) -> Column:
         return F.min(F.when(F.col("n_up_to_here") * 10 >= F.col("n_in_model") * tenths, F.col("gap"))) / 1e6
 
     return (
         _gap_counts(modelled)
-        .withColumns({"n_up_to_here": F.sum("n_gaps").over(ascending), "n_in_model": F.sum("n_gaps").over(whole_model)})
+        .withColumns({"n_up_to_here": n_gaps.over(ascending), "n_in_model": n_gaps.over(whole_model)})
         .groupBy(*MODEL)
         .agg(
-            F.sum("n_gaps").alias("n_gaps"),
+            n_gaps.alias("n_gaps"),
             gap_at_tenths(5).alias("median_gap_s"),
             gap_at_tenths(9).alias("p90_gap_s"),
             gap_at_tenths(10).alias("max_gap_s"),
@@ -64,6 +67,11 @@ def model_reuse_gaps(modelled: DataFrame) -> DataFrame:
     )
 
 
+def model_reuse_gaps(modelled: DataFrame) -> DataFrame:
+    """The exact median, 90th percentile and maximum of the gaps between each model's requests."""
+    return _gap_statistics(modelled).where(F.col("n_gaps") > 0)
+
+
 def _smallest_step_reaching(seconds: Column, steps: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(seconds <= step, step) for step in sorted(steps)), F.lit(max(steps))).cast("bigint")
 
@@ -80,15 +88,11 @@ def tune_cache_settings(
     the longest step gets the shortest duration and is not refreshed within it. ``basis`` names
     the case, and is ``gaps`` otherwise.
     """
-    requests = materialize(
-        requests.select("request_id", "created_at", "sources", "base", "extra", "comparison", "elapsed_ms")
-    )
+    requests = materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
     cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
     recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
     models = materialize(cached.unionByName(recommended, allowMissingColumns=True))
     served = matching(modelled_requests(requests, policy).select("request_id", "created_at", *MODEL), models, MODEL)
-    served = materialize(served.distinct())
-    counts = served.groupBy(*MODEL).agg(F.count("*").alias("n_requests"))
 
     basis = (
         F.when(F.col("n_requests") == 0, "idle")
@@ -101,9 +105,8 @@ def tune_cache_settings(
         return F.when(basis == "gaps", _smallest_step_reaching(F.col(gap), steps)).otherwise(min(steps))
 
     return (
-        models.join(counts, MODEL, "left")
-        .join(model_reuse_gaps(served), MODEL, "left")
-        .fillna({"n_requests": 0})
+        models.join(_gap_statistics(served), MODEL, "left")
+        .withColumn("n_requests", F.coalesce(F.col("n_gaps") + 1, F.lit(0)))
         .select(
             *models.columns,
             "n_requests",

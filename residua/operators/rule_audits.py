@@ -93,7 +93,8 @@ def overlapping_rules(rules: DataFrame) -> DataFrame:
         names = [f"{name}_{side}" for name in ("rule", "scope", "platform", "n_accounts")]
         pairs = join_skewed(pairs, details.toDF(*names), [f"rule_{side}"])
     same_target = ((pairs.scope_a == pairs.scope_b) & (pairs.platform_a == pairs.platform_b)).eqNullSafe(True)
-    return pairs.select("rule_a", "rule_b", "n_shared", "n_accounts_a", "n_accounts_b", same_target.alias("same_target"))
+    counts = ["n_shared", "n_accounts_a", "n_accounts_b"]
+    return pairs.select("rule_a", "rule_b", *counts, same_target.alias("same_target"))
 
 
 def company_account_groups(accounts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.values import constant
+from residua.functions.values import bit_word, constant
 from residua.operators.joins import join_skewed, matching, with_match_flag
 from residua.scratch import materialize
 
@@ -39,7 +39,8 @@ def _tokens_by_rarity(sets: DataFrame) -> Column:
 
     counts = dict(sets.select(F.explode("fields").alias("field")).groupBy(bucket(F.col("field"))).count().collect())
     # Half a step per doubling is precise enough, and leaves most of the token to the hash.
-    commonness = constant([(counts.get(index, 0) ** 2).bit_length() for index in range(_RARITY_BUCKETS)], "array<bigint>")
+    steps = [(counts.get(index, 0) ** 2).bit_length() for index in range(_RARITY_BUCKETS)]
+    commonness = constant(steps, "array<bigint>")
 
     def token(field: Column) -> Column:
         return F.shiftleft(F.get(commonness, bucket(field)), 55) + F.shiftrightunsigned(F.xxhash64(field), 9)
@@ -49,20 +50,13 @@ def _tokens_by_rarity(sets: DataFrame) -> Column:
 
 def _signed(sets: DataFrame, tokens: Column, side: str) -> DataFrame:
     """Reduce sets to their id, size and signature, with the ``key`` so far and the unused tokens as ``rest``."""
-
-    def word(index: int) -> Column:
-        def set_bit(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (token % 64).cast("int"))
-            return F.when(F.shiftright(token, 6) % _SIGNATURE_WORDS == index, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate("rest", F.lit(0).cast("bigint"), set_bit)
-
+    positions = F.transform("rest", lambda token: token % (64 * _SIGNATURE_WORDS))
     return sets.select(
         F.col("set_id").alias(f"{side}_id"),
         F.size("fields").alias(f"{side}_size"),
         F.xxhash64("data_source").alias("key"),
         tokens.alias("rest"),
-    ).withColumns({f"{side}_bits_{index}": word(index) for index in range(_SIGNATURE_WORDS)})
+    ).withColumns({f"{side}_bits_{index}": bit_word(positions, index) for index in range(_SIGNATURE_WORDS)})
 
 
 def _signature_words() -> list[tuple[Column, Column]]:
@@ -92,6 +86,12 @@ def _is_contained() -> Column:
     return F.size(F.array_except("small.fields", "large.fields")) == 0
 
 
+def _crowded_keys(small: DataFrame, large: DataFrame) -> DataFrame:
+    sides = small.select("key", F.lit(True).alias("is_small")).union(large.select("key", F.lit(False)))
+    smaller_side = F.least(F.count_if("is_small"), F.count_if(~F.col("is_small")))
+    return sides.groupBy("key").agg(smaller_side.alias("n_sets")).where(F.col("n_sets") > CROWDED)
+
+
 def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
     """Every pair of rows, as the structs ``small`` and ``large``, whose first set lies in the second.
 
@@ -105,9 +105,7 @@ def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
     candidates = []
     while True:
         small, large = _extend_key(small, F.lit(1)), _extend_key(large, F.size("rest"))
-        sides = small.where(can_extend).select("key", F.lit(True).alias("is_small")).union(large.select("key", F.lit(False)))
-        smaller_side = F.least(F.count_if("is_small"), F.count_if(~F.col("is_small")))
-        crowded = materialize(sides.groupBy("key").agg(smaller_side.alias("n")).where(F.col("n") > CROWDED))
+        crowded = materialize(_crowded_keys(small.where(can_extend), large))
         if crowded.isEmpty():
             candidates.append(_meet_on_key(small, large, may_fit))
             break
@@ -119,42 +117,53 @@ def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
     return _with_sets(reduce(DataFrame.union, candidates), small_sets, large_sets).where(_is_contained())
 
 
+def _keyed_by_rarest_fields(sized: DataFrame, bound: Fraction) -> DataFrame:
+    """Similar sets miss only a few of each other's fields, so the rarest that they share come early in both."""
+    size, smaller = F.col("large_size"), F.col("smaller_size")
+    min_overlap = F.ceil((size + smaller) * bound.numerator / (bound.numerator + bound.denominator)).cast("int")
+    padded = F.concat("rest", F.array_repeat(F.lit(-1).cast("bigint"), _RAREST_SHARED - 1))
+    keyed = sized.withColumns({"key": F.xxhash64("key", smaller), "rest": padded, "slack": size - min_overlap})
+    for _ in range(_RAREST_SHARED):
+        keyed = _extend_key(keyed, F.col("slack") + 1).withColumn("slack", F.col("slack") - F.col("skipped"))
+    return keyed.select(sized.columns)
+
+
+def _keyed_by_slices(sized: DataFrame, bound: Fraction) -> DataFrame:
+    """Cut by hash into more slices than they have differences, similar sets agree on a whole slice."""
+
+    def slices_for(size: Column) -> Column:
+        return F.floor(size * (bound.denominator - bound.numerator) / bound.numerator) + 1
+
+    smaller = F.col("smaller_size")
+    n_slices = slices_for(smaller)
+
+    def slice_key(index: Column) -> Column:
+        return F.xxhash64("key", n_slices, index, F.filter("rest", lambda token: token % n_slices == index))
+
+    last_of_its_slicing = (smaller == F.col("large_size")) | (n_slices < slices_for(smaller + 1))
+    keys = F.transform(F.sequence(F.lit(0), n_slices - 1), slice_key)
+    return sized.where(last_of_its_slicing).withColumn("key", F.explode(keys))
+
+
 def similar_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Every pair of sets, once, whose Jaccard ``similarity`` reaches the bound.
+    """Every pair of rows, once as the structs ``small`` and ``large``, whose Jaccard ``similarity`` reaches the bound.
 
-    A set is keyed once for each size that the smaller set of such a pair could have.
-    Narrow sets can miss only a few of each other's fields, so the three rarest that they share are
-    among the first few of both. Wide sets are cut by hash into more slices than they can have
-    differences, so at least one slice is identical.
+    A set is keyed for each size that the smaller set of such a pair could have.
     """
     bound = Fraction(str(min_similarity))
     shared, total = bound.numerator, bound.denominator
     size, smaller = F.col("large_size"), F.col("smaller_size")
-    sized = (
-        _signed(sets, _tokens_by_rarity(sets), "large")
-        .withColumn("smaller_size", F.explode(F.sequence(F.ceil(size * shared / total).cast("int"), size)))
-        .withColumn("key", F.xxhash64("key", smaller))
-    )
-
-    min_overlap = F.ceil((size + smaller) * shared / (shared + total)).cast("int")
-    padding = F.array_repeat(F.lit(-1).cast("bigint"), _RAREST_SHARED - 1)
-    narrow = sized.where(smaller <= _NARROW).withColumns({"slack": size - min_overlap, "rest": F.concat("rest", padding)})
-    for _ in range(_RAREST_SHARED):
-        narrow = _extend_key(narrow, F.col("slack") + 1).withColumn("slack", F.col("slack") - F.col("skipped"))
-
-    n_slices = F.floor(smaller * (total - shared) / shared) + 1
-    slice_keys = F.transform(
-        F.sequence(F.lit(0), n_slices - 1),
-        lambda index: F.xxhash64("key", index, F.filter("rest", lambda token: token % n_slices == index)),
-    )
-    wide = sized.where(smaller > _NARROW).withColumn("key", F.explode(slice_keys))
+    smaller_sizes = F.sequence(F.ceil(size * shared / total).cast("int"), size)
+    sized = _signed(sets, _tokens_by_rarity(sets), "large").withColumn("smaller_size", F.explode(smaller_sizes))
+    narrow = _keyed_by_rarest_fields(sized.where(smaller <= _NARROW), bound)
+    wide = _keyed_by_slices(sized.where((size > _NARROW) & (smaller > _NARROW)), bound)
 
-    large = narrow.select(sized.columns).union(wide).drop("rest")
+    large = narrow.union(wide).drop("rest")
     small = large.where(size == smaller).toDF(*(name.replace("large_", "small_") for name in large.columns))
     differing_bits = reduce(add, (F.bit_count(own.bitwiseXOR(other)) for own, other in _signature_words()))
     may_be_close = differing_bits * (total + shared) <= (F.col("small_size") + size) * (total - shared)
     in_order = F.array("small_size", "small_id") < F.array("large_size", "large_id")
-    pairs = _with_sets(_meet_on_key(small, large, in_order & may_be_close).distinct(), sets, sets)
+    pairs = _with_sets(_meet_on_key(small, large, may_be_close & in_order).distinct(), sets, sets)
 
     n_common = F.size(F.array_intersect("small.fields", "large.fields"))
     n_either = F.size("small.fields") + F.size("large.fields") - n_common

@@ -67,6 +67,8 @@ def approx_heavy_models(modelled: DataFrame, min_share: float = 0.002) -> DataFr
         modelled.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_requests"))
+        # Unlike a global aggregate, a constant key gives no sketch to estimate from for an empty log.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n_requests").alias("total_requests"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))), "total_requests")
         .where(F.col("count") >= 0.75 * min_share * F.col("total_requests"))

@@ -8,10 +8,13 @@ from residua.operators.models import with_cached_flag
 from residua.operators.requests import MODEL, filter_requests, is_slow, with_request_values
 from residua.policy import DEFAULT_POLICY, CachePolicy
 
-_NODE = "struct<type string, taxon string, operator string, clauses array<variant>>"
 _LEAVES = "array<struct<condition struct<taxon string, operator string>, depth int>>"
 _SHORTEST_GROUP = '{"type":"group","clauses":[]}'
 
+# A tree's top two levels, which are all that most trees have, are parsed into structs at once.
+_NODE = "struct<type string, taxon string, operator string, clauses array<variant>>"
+_ROOT = f"struct<type string, taxon string, operator string, clauses array<{_NODE}>>"
+
 
 def _is_first_occurrence(items: Column, item: Column, index: Column) -> Column:
     """Lets a plain count stand in for counting distinct log rows, which have no unique key."""
@@ -45,26 +48,31 @@ def later_subrequest_models(log: DataFrame, catalog: DataFrame, policy: CachePol
     return with_cached_flag(demand, catalog)
 
 
-def _filter_leaves(tree: Column, max_depth: Column) -> Column:
-    """The leaves of a filter tree with their depth, gathered level by level within the row."""
+def _is_group(node: Column) -> Column:
+    return (node.type == "group") & node.clauses.isNotNull()
+
 
-    def walk(pending: Column, leaves: Column) -> Column:
-        return F.struct(pending.alias("pending"), leaves.alias("leaves"))
+def _leaves_among(nodes: Column, depth: Column) -> Column:
+    leaves = F.filter(nodes, lambda node: node.type == "taxon_value")
+    return F.transform(leaves, lambda leaf: F.struct(F.struct(leaf.taxon, leaf.operator), depth)).cast(_LEAVES)
 
-    def nodes(variants: Column) -> Column:
-        return F.transform(variants, lambda node: F.try_variant_get(node, "$", _NODE))
+
+def _filter_leaves(root: Column, max_depth: Column) -> Column:
+    """The leaves of a filter tree with their depth, gathered level by level within the row."""
+
+    def walk(nodes: Column, leaves: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), leaves.alias("leaves"))
 
     def descend(state: Column, depth: Column) -> Column:
-        groups = F.filter(state.pending, lambda node: (node.type == "group") & node.clauses.isNotNull())
-        leaves = F.transform(
-            F.filter(state.pending, lambda node: node.type == "taxon_value"),
-            lambda leaf: F.struct(F.struct(leaf.taxon, leaf.operator), depth),
-        )
-        below = walk(nodes(F.flatten(groups.clauses)), F.concat(state.leaves, leaves.cast(_LEAVES)))
-        return F.when(F.size(state.pending) == 0, state).otherwise(below)
+        clauses = F.flatten(F.filter(state.nodes, _is_group).clauses)
+        children = F.transform(clauses, lambda clause: F.try_variant_get(clause, "$", _NODE))
+        below = walk(children, F.concat(state.leaves, _leaves_among(state.nodes, depth)))
+        return F.when(F.size(state.nodes) > 0, below).otherwise(state)
 
-    start = walk(nodes(F.array(tree)), F.array().cast(_LEAVES))
-    return F.aggregate(F.sequence(F.lit(0), max_depth), start, descend, lambda state: state.leaves)
+    depths = F.sequence(F.lit(1), max_depth)
+    nested = F.aggregate(depths, walk(root.clauses, F.array().cast(_LEAVES)), descend, lambda state: state.leaves)
+    below_root = F.when(F.exists(root.clauses, _is_group), nested).otherwise(_leaves_among(root.clauses, F.lit(1)))
+    return F.when(_is_group(root), below_root).otherwise(_leaves_among(F.array(root), F.lit(0)))
 
 
 def request_filter_usage(log: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -74,7 +82,7 @@ def request_filter_usage(log: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -
     leaf = F.col("leaf")
     first_in_request = _is_first_occurrence(F.col("leaves.condition"), leaf.condition, F.col("index"))
     return (
-        filter_requests(with_request_values(log, "scope struct<filters variant>"), policy)
+        filter_requests(with_request_values(log, f"scope struct<filters {_ROOT}>"), policy)
         .select("elapsed_ms", _filter_leaves(F.get("subrequests", 0).scope.filters, depth_bound).alias("leaves"))
         .select("*", F.posexplode_outer("leaves").alias("index", "leaf"))
         .where(leaf.isNotNull())

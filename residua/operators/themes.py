@@ -21,7 +21,8 @@ def _with_theme(models: DataFrame, n_themes: int, seed: int) -> DataFrame:
     stages = [
         HashingTF(inputCol="topics", outputCol="hashed", numFeatures=2**12, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
-        KMeans(k=n_themes, seed=seed, maxIter=12, weightCol="weight", predictionCol="theme"),
+        # Only the row solver copes with fewer distinct vectors than themes.
+        KMeans(k=n_themes, seed=seed, maxIter=12, solver="row", weightCol="weight", predictionCol="theme"),
     ]
     return materialize(Pipeline(stages=stages).fit(weighted).transform(weighted).select(*models.columns, "theme"))
 

@@ -26,7 +26,7 @@ def merge_cache_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic of every model, and whether it is cached."""
     inputs = Inputs(spark, data_dir)
-    return demand.model_demand(inputs.modelled_requests(), inputs.catalog())
+    return demand.model_demand(inputs.requests(), inputs.catalog())
 
 
 def missed_hot_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def top_cache_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and source, the share of the traffic that the catalog covers."""
     inputs = Inputs(spark, data_dir)
-    return demand.daily_cache_coverage(inputs.modelled_requests(), inputs.catalog())
+    return demand.daily_cache_coverage(inputs.requests(), inputs.catalog())
 
 
 def covering_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def merge_models_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each known or requested field is used."""
     inputs = Inputs(spark, data_dir)
-    return demand.field_usage(demand.model_traffic(inputs.modelled_requests()), inputs.taxonomy())
+    return demand.field_usage(demand.model_traffic(inputs.requests()), inputs.taxonomy())
 
 
 def monthly_hot_model_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that become, stay and cease to be hot from month to month."""
-    return demand.monthly_hot_model_churn(Inputs(spark, data_dir).modelled_requests())
+    return demand.monthly_hot_model_churn(Inputs(spark, data_dir).requests())
 
 
 def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def tune_cache_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_field_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed sets of fields that are often requested together."""
-    return itemsets.frequent_field_sets(Inputs(spark, data_dir).modelled_requests())
+    return itemsets.frequent_field_sets(demand.model_traffic(Inputs(spark, data_dir).requests()))
 
 
 def greedy_cache_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def greedy_cache_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_request_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report themes among the requested models, each with one proposed cache."""
     inputs = Inputs(spark, data_dir)
-    return themes.cluster_request_models(demand.model_traffic(inputs.modelled_requests()), inputs.taxonomy())
+    return themes.cluster_request_models(demand.model_traffic(inputs.requests()), inputs.taxonomy())
 
 
 def stream_cache_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,12 @@ def previous_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.previous_model(expand_catalog(spark, data_dir))
 
 
+def added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each catalog entry has and the entry before it lacks."""
+    added = fields.added_fields(F.col("fields"), F.col("previous_fields"))
+    return previous_model(spark, data_dir).select("entry_pos", "fields", added.alias("added_fields"))
+
+
 def write_cache_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renumbered catalog, as read from the JSON files that it is written to."""
     path = scratch_path(spark)

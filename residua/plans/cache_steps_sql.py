@@ -1,6 +1,6 @@
 """The results of the single steps of cache advice, in DuckDB SQL."""
 
-from residua.plans.cache_catalog_sql import NUMBER_MODELS
+from residua.plans.cache_catalog_sql import CATALOG_ADDED_FIELDS, NUMBER_MODELS
 from residua.plans.exports_sql import EXPORT_MODELS
 from residua.plans.inputs_sql import (
     CATALOG,
@@ -58,7 +58,9 @@ counted AS (SELECT data_source, fields, count(*) AS n_rows FROM exported GROUP B
 SELECT counted.*, {FIELD_CLASSES} FROM counted, slugs
 """
 
-VALIDATE_MODELS = f"SELECT * EXCLUDE (dimensions, metrics), len(unknown_fields) = 0 AS is_valid FROM ({CLASSIFY_FIELDS})"
+VALIDATE_MODELS = f"""
+SELECT * EXCLUDE (dimensions, metrics), len(unknown_fields) = 0 AS is_valid FROM ({CLASSIFY_FIELDS})
+"""
 
 EXPAND_CATALOG = f"WITH {CATALOG} SELECT * FROM entries"
 
@@ -71,4 +73,8 @@ SELECT row_number() OVER w AS sort_pos, entry_pos, data_source, fields, lag(entr
 FROM entries WINDOW w AS (ORDER BY entry_pos)
 """
 
+ADDED_FIELDS = f"""
+SELECT entry_pos, fields, added_fields FROM ({CATALOG_ADDED_FIELDS}) JOIN ({EXPAND_CATALOG}) USING (entry_pos)
+"""
+
 WRITE_CACHE_CATALOG = NUMBER_MODELS

@@ -24,7 +24,8 @@ def json_list_sql(document: str, path: str) -> str:
 def list_tokens_sql(cell: str) -> str:
     """The expression for the sorted tokens of an exported cell."""
     return rf"""list_sort([
-        regexp_replace(t, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') FOR t IN string_split(translate({cell}, '"[]', ''), ',')])"""
+        regexp_replace(t, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')
+        FOR t IN string_split(translate({cell}, '"[]', ''), ',')])"""
 
 
 REQUESTS = rf"""

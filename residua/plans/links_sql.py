@@ -27,7 +27,10 @@ def alerts_sql(compared: str) -> str:
     """
 
 
-EXTRACT_LINKS = f"WITH {POLLS} SELECT site, poll_seq, link_no, href, string_split(href, '/')[5] AS product_name FROM shown"
+EXTRACT_LINKS = f"""
+WITH {POLLS}
+SELECT site, poll_seq, link_no, href, string_split(href, '/')[5] AS product_name FROM shown
+"""
 
 NEW_LINKS = f"""
 WITH {POLLS}
@@ -110,13 +113,17 @@ FROM changes GROUP BY ALL
 
 PRODUCT_SPREAD = f"""
 WITH {POLLS},
-listings AS (SELECT string_split(href, '/')[5] AS product_name, site, min(fetched_at) AS listed_at FROM shown GROUP BY ALL)
+listings AS (
+    SELECT string_split(href, '/')[5] AS product_name, site, min(fetched_at) AS listed_at FROM shown GROUP BY ALL)
 SELECT product_name, count(*) AS n_sites, first(site ORDER BY listed_at, site) AS first_site,
     min(listed_at) AS first_listed_at, max(listed_at) AS last_listed_at
 FROM listings WHERE product_name <> '' GROUP BY ALL
 """
 
-STREAM_NEW_LINKS = f"WITH {_ACCEPTED} SELECT site, poll_seq, previous_seq, len(links) AS n_links, {_NEW_LINKS} FROM watched"
+STREAM_NEW_LINKS = f"""
+WITH {_ACCEPTED}
+SELECT site, poll_seq, previous_seq, len(links) AS n_links, {_NEW_LINKS} FROM watched
+"""
 
 STREAM_ALERTS = f"""
 WITH {_ACCEPTED}

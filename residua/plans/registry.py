@@ -22,8 +22,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def _queries_of(module: ModuleType) -> dict[str, Query]:
-    members = vars(module).items()
-    return {name: member for name, member in members if inspect.isfunction(member) and member.__module__ == module.__name__}
+    functions = filter(inspect.isfunction, vars(module).values())
+    return {function.__name__: function for function in functions if function.__module__ == module.__name__}
 
 
 def named_queries() -> dict[str, Query]:

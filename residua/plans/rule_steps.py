@@ -88,4 +88,5 @@ def distinct_rule_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rules, numbered by descending platform."""
-    return listings.sort_rules(Inputs(spark, data_dir).rules().select(F.col("id").alias("rule_id"), "platform", "scope"))
+    rules = Inputs(spark, data_dir).rules().select(F.col("id").alias("rule_id"), "platform", "scope")
+    return listings.sort_rules(rules)

@@ -15,7 +15,9 @@ ASSIGNMENT_SUMMARY = f"""
 WITH {ACCOUNTS},
 totals AS (SELECT (SELECT count(*) FROM missing) AS n_missing, (SELECT count(*) FROM matches) AS n_matches)
 SELECT *,
-    CASE WHEN n_missing = 0 THEN 'nothing_missing' WHEN n_matches = 0 THEN 'nothing_matched' ELSE 'assign' END AS outcome
+    CASE WHEN n_missing = 0 THEN 'nothing_missing'
+         WHEN n_matches = 0 THEN 'nothing_matched'
+         ELSE 'assign' END AS outcome
 FROM totals
 """
 

@@ -20,8 +20,7 @@ def read_rule_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 def write_outbox(actions: DataFrame, path: str) -> DataFrame:
     """Append the actions whose ``action_id`` the outbox does not hold yet, and return a scan of it."""
-    append_new(actions, path, ["action_id"])
-    return read_or_empty(actions.sparkSession, path, actions.schema)
+    return append_new(actions, path, ["action_id"])
 
 
 def write_rule_outbox(actions: DataFrame, path: str) -> None:

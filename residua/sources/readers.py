@@ -79,7 +79,7 @@ def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16)
     headers = records.join(header_serials, ["file_path", "serial"]).toDF("file_path", "header_serial", "header")
 
     def cell_under(names: tuple[str, ...]) -> Column:
-        position = F.array_position(F.transform("header", lambda name: F.upper(name).isin(*names)), True)
+        position = F.array_position(F.transform("header", lambda name: name.isin(*names)), True)
         failure = F.raise_error(F.format_string(f"%s has no column {' or '.join(names)}", "file_path"))
         return F.when(position > 0, F.element_at("cells", position.cast("int"))).otherwise(failure)
 
@@ -94,7 +94,9 @@ def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16)
 
 def scan_shape_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported request profile from Parquet or CSV."""
-    return _parquet(spark, path, schemas.SHAPE_EXPORTS) if _is_parquet(spark, path) else scan_profile_csv(spark, path)
+    if _is_parquet(spark, path):
+        return spread_small_input(_parquet(spark, path, schemas.SHAPE_EXPORTS), ["row_id"])
+    return scan_profile_csv(spark, path)
 
 
 def scan_cache_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +152,7 @@ def scan_latency_lines(spark: SparkSession, path: str) -> DataFrame:
     A file whose name sorts later counts as a later export.
     """
     if _is_parquet(spark, path):
-        return _parquet(spark, path, schemas.LATENCY_LINES)
+        return spread_small_input(_parquet(spark, path, schemas.LATENCY_LINES), ["file_id", "line_no"])
     numbered = with_row_number(_whole_files(spark, path), ["file_path"], "file_id")
     lines = numbered.select("file_id", F.posexplode(F.split("text", r"\r?\n")).alias("index", "line_text"))
     return lines.select("file_id", (F.col("index") + 1).alias("line_no"), "line_text")
@@ -171,7 +173,8 @@ def scan_rules(spark: SparkSession, path: str) -> DataFrame:
     if _is_parquet(spark, path):
         return _parquet(spark, path, schemas.ACCOUNT_RULES)
     texts = spark.read.text(path, wholetext=not _is_json_lines(spark, path)).where(F.col("value").rlike(r"\S"))
-    pages = parse_responses(texts.select("_metadata.file_path", F.lit(200).alias("http_status"), texts.value.alias("body")))
+    responses = texts.select("_metadata.file_path", F.lit(200).alias("http_status"), texts.value.alias("body"))
+    pages = parse_responses(responses)
     failure = F.raise_error(F.format_string("Unusable rule listing (%s) in %s", "problem", "file_path"))
     checked = pages.select(F.when(F.col("problem").isNull(), F.col("rules")).otherwise(failure).alias("rules"))
     return materialize(listed_rules(checked).select("id", "platform", "scope", "attachments").distinct())
@@ -179,7 +182,7 @@ def scan_rules(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_rule_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored pages of earlier rule listings."""
-    return _parquet(spark, path, schemas.RULE_RESPONSES)
+    return spread_small_input(_parquet(spark, path, schemas.RULE_RESPONSES), ["response_id"])
 
 
 def scan_rule_calls(spark: SparkSession, path: str) -> DataFrame:

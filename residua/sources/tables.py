@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from residua import files
 
@@ -14,8 +14,8 @@ _MARKER = "_PUBLISHED"
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(row)))).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -23,8 +23,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Append the rows whose non-null keys the table lacks.
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append the rows whose non-null keys the table lacks, and return a scan of the table.
 
     Repeating the call completes an interrupted append and adds nothing twice.
     """
@@ -34,6 +34,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     if partition_by:
         new_rows = new_rows.hint("rebalance", *partition_by)
     new_rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Version(NamedTuple):

@@ -13,15 +13,8 @@ from residua.scratch import materialize
 from residua.sources import schemas
 from residua.sources.link_archive import LINK_ARCHIVE
 from residua.sources.tables import read_or_empty
-from residua.streaming.runner import (
-    UNTIL_DONE,
-    Pace,
-    StreamTable,
-    append_batch,
-    first_arrivals,
-    read_arrivals,
-    run_stream,
-)
+from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
+from residua.streaming.state import KeyedState
 
 NEW_LINKS = "site string, poll_seq bigint, previous_seq bigint, n_links bigint, new_links array<string>"
 ALERTS = "action_id string, site string, poll_seq bigint, n_new bigint, subject string, html string"
@@ -29,25 +22,25 @@ FIRST_SEEN_LINKS = "site string, href string, poll_seq bigint, fetched_at timest
 
 
 def _arriving_polls(spark: SparkSession, polls_path: str, css_class: str, pace: Pace) -> DataFrame:
-    return link_watch.with_links(read_arrivals(spark, polls_path, schemas.PAGE_SNAPSHOTS, pace, spread_by=POLL), css_class)
+    snapshots = read_arrivals(spark, polls_path, schemas.PAGE_SNAPSHOTS, pace, spread_by=POLL)
+    return link_watch.with_links(snapshots, css_class)
 
 
 def _watch(polls: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, output_dir: str, pace: Pace) -> None:
     """Compare each accepted poll with the one before, and append ``report`` of that to ``path``.
 
     A poll is accepted only if no poll of its site with the same or a higher ``poll_seq`` arrived
-    earlier. The state is the link archive. Keeping it as a table, not per key in the state store,
-    lets the backlog of one busy site be compared by many tasks.
+    earlier. The state is each site's last accepted poll with its links.
     """
-    state = StreamTable(polls.sparkSession, f"{output_dir}/link_archive")
+    state = KeyedState(polls.sparkSession, f"{output_dir}/link_state", LINK_ARCHIVE, "site", link_watch.latest_links)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.includes(batch_id):
             return
-        archive = state.read(LINK_ARCHIVE)
-        accepted = materialize(link_watch.polls_in_time(link_watch.polls_after(batch, archive).dropDuplicates(POLL)))
-        append_batch(report(link_watch.with_new_links(accepted, archive)), path, batch_id, POLL)
-        state.update(link_watch.refresh_link_archive(archive, accepted), batch_id)
+        archive = state.look_up(batch)
+        recent = link_watch.polls_after(batch, archive)
+        append_batch(report(link_watch.with_new_links(link_watch.polls_in_time(recent), archive)), path, batch_id, POLL)
+        state.update(link_watch.latest_links(recent), batch_id)
 
     run_stream(polls.select(*POLL, "stored_at", "links"), handle, output_dir, pace)
 

@@ -13,10 +13,11 @@ from residua.operators.requests import MODEL
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.sources import readers, schemas
 from residua.sources.tables import read_or_empty
-from residua.streaming.runner import UNTIL_DONE, Pace, StreamTable, append_batch, read_arrivals, run_stream
+from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, read_arrivals, run_stream
+from residua.streaming.state import KeyedState, StreamTable
 
 SHAPE_COUNTS = (
-    "sources array<string>, base array<string>, nested_lists array<array<string>>, "
+    "shape struct<sources array<string>, base array<string>, nested_lists array<array<string>>>, "
     "n_requests int, n_slow int, hot_at timestamp_ntz"
 )
 HOURLY_LATENCY = (
@@ -34,36 +35,40 @@ def _arriving_requests(spark: SparkSession, log_path: str, policy: CachePolicy,
     return requests.filter_requests(requests.extract_requests(log), policy)
 
 
+def _highest_counts() -> list[Column]:
+    """Aggregates for a shape's present state among its stored ones: counts only ever rise."""
+    counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_requests", "n_slow")]
+    return [*counts, F.max("hot_at").alias("hot_at")]
+
+
+def _present_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("shape").agg(*_highest_counts())
+
+
 def advance_shape_counts(counts: DataFrame, arrivals: DataFrame, policy: CachePolicy) -> DataFrame:
-    """Add a batch of arrivals to the counts per shape, and note when a shape turns hot.
+    """Add a batch of arrivals to the counts of the shapes that are not yet hot, and note when one turns hot.
 
-    Counts stop just above their thresholds, so only a shape's first few slow and fast arrivals
-    matter. Each task keeps just those before the shuffle, however busy the shape is.
+    Only the thresholds matter, and so only a shape's first few slow and fast arrivals do. Each
+    task keeps just those before the shuffle, however busy the shape is.
     """
-    enough = {"n_requests": policy.min_requests + 1, "n_slow": policy.min_slow + 1}
-    earliest_first = Window.partitionBy(*SHAPE, "is_slow").orderBy("loaded_at")
-    early = arrivals.withColumn("place", F.row_number().over(earliest_first)).where(F.col("place") <= max(enough.values()))
-    shapes = (
+    place = F.row_number().over(Window.partitionBy("shape", "is_slow").orderBy("loaded_at"))
+    early = arrivals.withColumn("place", place).where(F.col("place") <= max(policy.min_requests, policy.min_slow) + 1)
+    n_requests, n_slow = F.col("n_requests") + F.size("times"), F.col("n_slow") + F.size("slow_times")
+    frequent_at = F.get("times", policy.min_requests - F.col("n_requests"))
+    slow_at = F.get("slow_times", policy.min_slow - F.col("n_slow"))
+    hot_at = F.when(requests.is_hot(n_requests, n_slow, policy), F.greatest(frequent_at, slow_at))
+    return (
         counts.unionByName(early, allowMissingColumns=True)
-        .groupBy(*SHAPE)
+        .groupBy("shape")
         .agg(
-            *(F.coalesce(F.max(count), F.lit(0)).alias(count) for count in enough),
-            F.max("hot_at").alias("hot_at"),
-            F.sort_array(F.collect_list("loaded_at")).alias("n_requests_times"),
-            F.sort_array(F.collect_list(F.when(F.col("is_slow"), F.col("loaded_at")))).alias("n_slow_times"),
+            *_highest_counts(),
+            F.sort_array(F.collect_list("loaded_at")).alias("times"),
+            F.sort_array(F.collect_list(F.when(F.col("is_slow"), F.col("loaded_at")))).alias("slow_times"),
         )
+        .where(F.col("hot_at").isNull())
+        .select("shape", n_requests.alias("n_requests"), n_slow.alias("n_slow"), hot_at.alias("hot_at"))
     )
 
-    def raised(count: str) -> Column:
-        return F.least(F.col(count) + F.size(f"{count}_times"), F.lit(enough[count]))
-
-    def reached_at(count: str) -> Column:
-        return F.get(f"{count}_times", enough[count] - 1 - F.col(count))
-
-    turns_hot = requests.is_hot(raised("n_requests"), raised("n_slow"), policy)
-    hot_at = F.coalesce("hot_at", F.when(turns_hot, F.greatest(*map(reached_at, enough))))
-    return shapes.select(*SHAPE, *(raised(count).alias(count) for count in enough), hot_at.alias("hot_at"))
-
 
 def stream_cache_recommendations(
     spark: SparkSession,
@@ -77,17 +82,17 @@ def stream_cache_recommendations(
 
     Returns the recommended models with the time at which each turned hot.
     """
-    catalog = readers.scan_cache_catalog(spark, catalog_path)
-    state, path = StreamTable(spark, f"{output_dir}/shape_counts"), f"{output_dir}/recommendations"
+    catalog, path = readers.scan_cache_catalog(spark, catalog_path), f"{output_dir}/recommendations"
+    state = KeyedState(spark, f"{output_dir}/shape_counts", SHAPE_COUNTS, "shape", _present_counts)
 
     def due_models() -> DataFrame:
-        hot_shapes = profile.flatten_shapes(state.read(SHAPE_COUNTS).dropna(subset="hot_at"))
+        hot_shapes = profile.flatten_shapes(state.rows().where(F.col("hot_at").isNotNull()).select("shape.*", "hot_at"))
         hot_models = models.project_models(hot_shapes, policy).groupBy(*MODEL).agg(F.min("hot_at").alias("hot_at"))
         return models.uncached_models(hot_models, catalog)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not state.includes(batch_id):
-            state.update(advance_shape_counts(state.read(SHAPE_COUNTS), batch, policy), batch_id)
+            state.update(advance_shape_counts(state.look_up(batch), batch, policy), batch_id)
         due = due_models()
         if files.exists(spark, path):
             due = lacking(due, readers.scan_cache_config(spark, path), MODEL)
@@ -95,7 +100,7 @@ def stream_cache_recommendations(
 
     shaped = profile.with_shape(_arriving_requests(spark, log_path, policy, pace))
     is_slow = requests.is_slow(policy).eqNullSafe(True).alias("is_slow")
-    run_stream(shaped.select(*SHAPE, "loaded_at", is_slow), handle, output_dir, pace)
+    run_stream(shaped.select(F.struct(*SHAPE).alias("shape"), "loaded_at", is_slow), handle, output_dir, pace)
     return due_models()
 
 

@@ -7,15 +7,8 @@ from residua.operators import assignment, listings
 from residua.sources import readers, schemas
 from residua.sources.outbox import RULE_OUTBOX
 from residua.sources.tables import read_or_empty
-from residua.streaming.runner import (
-    UNTIL_DONE,
-    Pace,
-    StreamTable,
-    append_batch,
-    first_arrivals,
-    read_arrivals,
-    run_stream,
-)
+from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
+from residua.streaming.state import StreamTable
 
 
 def stream_account_assignment(
@@ -35,7 +28,8 @@ def stream_account_assignment(
         matches = assignment.match_accounts_to_rules(assignment.unlinked_accounts(batch, rules), rules)
         steps = (assignment.link_actions(matches, "first_loaded_at"), assignment.run_actions(matches))
         for send_order, actions in enumerate(steps, start=2 * batch_id + 1):
-            append_batch(actions.withColumn("send_order", F.lit(send_order).cast("bigint")), path, batch_id, ["action_id"])
+            ordered = actions.withColumn("send_order", F.lit(send_order).cast("bigint"))
+            append_batch(ordered, path, batch_id, ["action_id"])
 
     run_stream(firsts.withColumnRenamed("first", "first_loaded_at"), handle, output_dir, pace, "update")
     outbox = read_or_empty(spark, path, f"{RULE_OUTBOX}, first_loaded_at timestamp_ntz")

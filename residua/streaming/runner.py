@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from residua.scratch import scratch_path, scratch_scope
 from residua.sources.readers import spread_small_input
-from residua.sources.tables import SnapshotTable, append_new
+from residua.sources.tables import append_new
 
 
 @dataclass(frozen=True)
@@ -82,18 +82,3 @@ def run_stream(
 def append_batch(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
     """Append rows to the batch's own partition of a table; a replay adds only what is missing there."""
     append_new(rows, f"{path}/batch_id={batch_id}", keys)
-
-
-class StreamTable(SnapshotTable):
-    """A snapshot table that a stream updates once per batch."""
-
-    def includes(self, batch_id: int) -> bool:
-        """Tell whether the present version was written by this batch, which is then being replayed."""
-        latest = self.latest()
-        return latest is not None and latest.label == f"batch{batch_id}"
-
-    def update(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Publish the table's content after this batch and return a scan of it."""
-        published = self.publish(rows, f"batch{batch_id}")
-        self.retire_own_versions()
-        return published

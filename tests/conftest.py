@@ -1,5 +1,6 @@
 """The Spark session and the table folders that the tests share."""
 
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -8,12 +9,27 @@ import pytest
 
 from residua import build_session
 
+UNREAD_EVENTS = [
+    *(f"SparkListener{event}" for event in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_dir):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_dir),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -30,6 +46,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def new_plans(spark, event_dir):
+    """A function that returns the physical plans run since the test began, from Spark's event log."""
+    with next(event_dir.glob("local-*")).open() as log:
+
+        def read() -> list[str]:
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            starts = [json.loads(line) for line in log.readlines() if "SparkListenerSQLExecutionStart" in line[:99]]
+            return [event["physicalPlanDescription"] for event in starts]
+
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        log.seek(0, os.SEEK_END)
+        yield read
+
+
 @pytest.fixture
 def with_settings(spark):
     """A context manager that changes session settings for the length of a block."""

@@ -99,7 +99,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert actual.num_rows == expected.num_rows
 
 
-def info(sources=("ads",), fields=("spend",), elapsed=1000, extra=None, comparison=None, filters=None, **members) -> str:
+def info(
+    sources=("ads",), fields=("spend",), elapsed=1000, extra=None, comparison=None, filters=None, **members
+) -> str:
     """The document of a successful production request."""
     subrequest = {"properties": {"data_sources": sources}, "fields": fields, "scope": {"filters": filters}}
     request = {

@@ -20,10 +20,10 @@ def test_requests_are_stored_by_day_once_and_bad_ones_set_aside(spark, tmp_path)
     rows = log_rows([info(), info(), "not json", None], timedelta(days=1))
     for load in (rows[:3] * 2, rows):
         request_log.extract_requests(spark, *paths(tmp_path, request_log=load))
-    one_day = spark.read.parquet(f"{tmp_path}/out/requests/day=2020-02-04")
+    one_day = spark.read.parquet(f"{tmp_path}/out/requests/part=typed/day=2020-02-04")
     assert rows_of(one_day, "request_id", "base") == [(1, ["spend"])]
-    assert spark.read.parquet(f"{tmp_path}/out/requests").count() == 2
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert spark.read.parquet(f"{tmp_path}/out/requests/part=typed").count() == 2
+    quarantine = spark.read.parquet(f"{tmp_path}/out/requests/part=quarantine")
     assert rows_of(quarantine, "parse_state", "info") == [("malformed", "not json"), ("missing", None)]
 
 

@@ -26,7 +26,9 @@ def exact(data_dir, statement):
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    timed = "SELECT data_source, date_trunc('week', created_at)::DATE, elapsed_ms FROM sourced WHERE elapsed_ms IS NOT NULL"
+    timed = """
+        SELECT data_source, date_trunc('week', created_at)::DATE, elapsed_ms FROM sourced WHERE elapsed_ms IS NOT NULL
+    """
     for source, week, elapsed in exact(data_dir, timed):
         groups[source, week].append(elapsed)
         groups[source, None].append(elapsed)
@@ -60,7 +62,8 @@ def assert_heavy_hitters(result, counts):
 
 
 def test_heavy_models_of_the_log(spark, data_dir):
-    counts = Counter((source, tuple(fields)) for source, fields in exact(data_dir, "SELECT data_source, fields FROM modelled"))
+    requested = exact(data_dir, "SELECT data_source, fields FROM modelled")
+    counts = Counter((source, tuple(fields)) for source, fields in requested)
     assert_heavy_hitters(traffic.approx_heavy_models(spark, data_dir), counts)
 
 
@@ -103,10 +106,12 @@ def test_field_effects_come_close_to_the_exact_ridge_solution(spark, data_dir, m
     monkeypatch.setattr(latency_models, "MAX_JOINT_TERMS", joint_terms)
     effects = rows_of(traffic.field_latency_effects(spark, data_dir))
     index = {(kind, term): position for position, (kind, term, _, _) in enumerate(effects)}
-    timed = exact(data_dir, "SELECT DISTINCT request_id, data_source, fields, elapsed_ms FROM modelled WHERE elapsed_ms >= 0")
+    columns = "request_id, data_source, fields, elapsed_ms"
+    timed = exact(data_dir, f"SELECT DISTINCT {columns} FROM modelled WHERE elapsed_ms >= 0")
     design = np.zeros((len(timed), len(effects)))
     for row, (_, source, fields, _) in enumerate(timed):
-        terms = [("intercept", ""), ("source", source), *(("field", name) for name in set(fields) - {"date", "account_id"})]
+        optional = set(fields) - {"date", "account_id"}
+        terms = [("intercept", ""), ("source", source), *(("field", name) for name in optional)]
         design[row, [index[term] for term in terms]] = 1
     assert design.sum(axis=0).tolist() == [row[2] for row in effects]
 
@@ -133,7 +138,8 @@ def test_the_forecast_sees_nothing_of_the_test_period(spark):
         series = [(day, "ads", 100, recent_mean if recent else 2.0 + day.weekday()) for day, recent in days]
         series += [(days[-1][0], "new", 5, 1.0), (date(2020, 6, 1), "ads", 1, None)]
         schema = "day date, data_source string, n_requests bigint, avg_query_time_s double"
-        return rows_of(latency_models.forecast_source_latency(frame(spark, series, schema)), "day", "naive_s", "forecast_s")
+        result = latency_models.forecast_source_latency(frame(spark, series, schema))
+        return rows_of(result, "day", "naive_s", "forecast_s")
 
     calm, stormy = forecast(1.0), forecast(500.0)
     assert [row[2] for row in calm] == pytest.approx([row[2] for row in stormy])
@@ -162,6 +168,7 @@ def test_theme_caches_serve_the_requests_they_claim(spark, data_dir):
     requested = exact(data_dir, "SELECT data_source, fields FROM modelled")
     caches = rows_of(cache_advice.cluster_request_models(spark, data_dir), "data_source", "fields", "n_served")
     served = sum(
-        any(source == own_source and set(fields) <= set(held) for own_source, held, _ in caches) for source, fields in requested
+        any(source == own_source and set(fields) <= set(held) for own_source, held, _ in caches)
+        for source, fields in requested
     )
     assert served >= sum(row[2] for row in caches) >= 0.3 * len(requested)

@@ -47,7 +47,8 @@ def test_the_policy_decides_tags_and_required_fields(spark):
     custom = CachePolicy(tag_fields=(("label:", "item_id"),), required_fields=("day",))
     bare = CachePolicy(tag_fields=(), required_fields=())
     requested = [["label:x", "ad_tags:y"]]
-    assert applied(spark, lambda each: fields.model_fields(each, custom), requested) == [["ad_tags:y", "day", "item_id"]]
+    customised = applied(spark, lambda each: fields.model_fields(each, custom), requested)
+    assert customised == [["ad_tags:y", "day", "item_id"]]
     assert applied(spark, lambda each: fields.model_fields(each, bare), requested) == [["ad_tags:y", "label:x"]]
 
 
@@ -58,7 +59,8 @@ def test_a_shape_keeps_empty_lists_and_omits_absent_ones(spark):
         "id int, base array<string>, extra array<string>, comparison array<string>",
     )
     shape = fields.merge_field_lists(lists.base, lists.extra, lists.comparison)
-    shapes = lists.orderBy("id").select(shape.base, shape.nested_lists, fields.flatten_fields(shape.base, shape.nested_lists))
+    flat = fields.flatten_fields(shape.base, shape.nested_lists)
+    shapes = lists.orderBy("id").select(shape.base, shape.nested_lists, flat)
     assert [tuple(row) for row in shapes.collect()] == [
         (["a"], [["b", None], ["c"]], ["a", "b", None, "c"]),
         (["a"], [[]], ["a"]),

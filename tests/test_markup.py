@@ -49,7 +49,8 @@ REFERENCES = {
 
 
 def mapped(spark, function, texts) -> dict:
-    return dict(frame(spark, [(text,) for text in texts], "text string").select("text", function(F.col("text"))).collect())
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 class LinkCollector(HTMLParser):

@@ -40,7 +40,8 @@ def test_ranks_with_ties_and_null_keys(rows, with_settings):
 
 def test_previous_rows_across_blocks(rows):
     previous = F.lag(F.struct("position", "value")).over(Window.partitionBy("key").orderBy("position"))
-    assert_same_table(ordering.with_previous(rows, ["key"], "position", ["value"]), rows.withColumn("previous", previous))
+    lagged = ordering.with_previous(rows, ["key"], "position", ["value"])
+    assert_same_table(lagged, rows.withColumn("previous", previous))
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])

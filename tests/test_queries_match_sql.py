@@ -1,13 +1,51 @@
-"""Every named query that SQL can state returns what its DuckDB statement returns."""
+"""Every named query against its DuckDB statement, and the shape of the plans that it runs."""
+
+import re
 
 import pytest
 
-from tests.support import QUERIES, assert_same_table, run_sql, sql_of
+from residua.sources.schemas import TABLES
+from tests.awkward_tables import AwkwardTables
+from tests.support import QUERIES, assert_same_table, run_sql, sql_of, write_tables
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
+WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
+WHOLE_JOBS = [name for name in WITH_SQL if not QUERIES[name].__module__.endswith("_steps")]
+
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    tables = AwkwardTables(seed=1)
+    return write_tables(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in TABLES})
+
 
+def assert_scalable(plans: list[str]) -> None:
+    assert plans
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
+        assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan), "a window without partitions"
+        assert not re.search(r"Condition : .*(from_json|regexp_extract_all)\(", plan), "a filter that parses again"
 
-@pytest.mark.parametrize("name", WITH_SQL)
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
     assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables_without_automatic_broadcasts(spark, awkward_dir, with_settings, new_plans, name):
+    with with_settings(AS_IF_LARGE):
+        result = QUERIES[name](spark, awkward_dir).toArrow()
+    assert_scalable(new_plans())
+    assert result.num_rows > 0
+    if name in WITH_SQL:
+        assert_same_table(result, run_sql(sql_of(name), awkward_dir))
+
+
+@pytest.mark.parametrize("name", [*WITHOUT_SQL, "assignment_summary", "attachment_history", "stream_alerts"])
+def test_on_empty_tables(spark, tmp_path, name):
+    always_one_row = name in ("assignment_summary", "field_latency_effects")
+    assert QUERIES[name](spark, write_tables(tmp_path)).count() == always_one_row

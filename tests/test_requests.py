@@ -42,7 +42,8 @@ def test_a_member_of_the_wrong_type_spoils_no_other(spark):
         info(later=[5, "text"], status=200),
         info(request=[1]),
     ]
-    assert rows_of(parsed(spark, documents), "request_id", "status", "sources", "base", "extra", "comparison", "elapsed_ms") == [
+    columns = ["request_id", "status", "sources", "base", "extra", "comparison", "elapsed_ms"]
+    assert rows_of(parsed(spark, documents), *columns) == [
         (0, "successful", None, ["a", "1", "true", None], None, [], 1000.0),
         (1, "200", ["ads"], ["spend"], None, None, 1000.0),
         (2, "successful", None, None, None, None, 1000.0),
@@ -111,7 +112,7 @@ def test_filter_trees_are_flattened_at_any_depth(spark):
     deep = leaf("deep")
     for _ in range(150):
         deep = group(deep)
-    ignored = [None, 5, {"type": "not", "clauses": [leaf("hidden")]}, {"type": "group"}, {"type": "group", "clauses": 1}]
+    ignored = [None, 5, {"type": "not", "clauses": [leaf("x")]}, {"type": "group"}, {"type": "group", "clauses": 1}]
     documents = [
         info(filters=group(leaf("a"), group(leaf("a"), leaf(None), leaf(None), *ignored)), elapsed=30000),
         info(filters=leaf("a")),
@@ -130,7 +131,8 @@ def test_later_subrequests_count_per_element_and_per_row(spark):
     later = {"properties": {"data_sources": ["ads"]}, "fields": ["x"]}
     documents = [info(later=[later, None, later, {"fields": ["y"]}]), info(later=[7, later]), info()]
     log, catalog = frame(spark, log_rows(documents), "request_log"), frame(spark, [], "cache_catalog")
-    assert rows_of(subrequests.later_subrequest_models(log, catalog)) == [("ads", ["account_id", "date", "x"], 3, 2, False)]
+    demand = subrequests.later_subrequest_models(log, catalog)
+    assert rows_of(demand) == [("ads", ["account_id", "date", "x"], 3, 2, False)]
 
 
 def test_gaps_ignore_repeats_and_daylight_saving(spark):

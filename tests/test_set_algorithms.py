@@ -39,7 +39,12 @@ def ids(pairs):
 
 
 def matching_ids(left, right, condition):
-    return [(a, b) for a, source, small in left for b, other, large in right if source == other and condition(small, large)]
+    return [
+        (small_id, large_id)
+        for small_id, small_source, small in left
+        for large_id, large_source, large in right
+        if small_source == large_source and condition(small, large)
+    ]
 
 
 @pytest.mark.parametrize("crowded", [256, 3])
@@ -79,8 +84,9 @@ def test_components_of_long_chains_a_hub_and_random_edges(spark):
 
 
 def mined(spark, baskets):
-    requests = frame(spark, [(sorted({"date", "account_id", *basket}),) for basket in baskets], "fields array<string>")
-    return rows_of(itemsets.frequent_field_sets(requests))
+    traffic = Counter(tuple(sorted({"date", "account_id", *basket})) for basket in baskets)
+    schema = "fields array<string>, n_requests bigint"
+    return rows_of(itemsets.frequent_field_sets(frame(spark, list(traffic.items()), schema)))
 
 
 def test_closed_frequent_sets(spark):

@@ -6,9 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from residua.streaming import links, request_log, rules, runner
+from residua.sources.schemas import PAGE_SNAPSHOTS
+from residua.streaming import links, request_log, rules, runner, state
 from residua.streaming.runner import Pace
-from tests.support import START, assert_same_table, deliver, info, lines_in, paths, poll, rows_of, run_sql, sql_of, stop
+from tests.support import (
+    START,
+    arrow_table,
+    assert_same_table,
+    deliver,
+    info,
+    lines_in,
+    paths,
+    poll,
+    rows_of,
+    run_sql,
+    sql_of,
+    stop,
+)
 
 # Each stream with the table it follows, that table's order of arrival, and the static tables it needs.
 STREAMS = {
@@ -58,6 +72,18 @@ def test_batches_a_replay_and_a_restart_change_nothing(spark, data_root, tmp_pat
         assert len(lines_in(tmp_path / "out/recommendations")) == result.count()
 
 
+def test_state_survives_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    batches = [[poll("a", 1, "x"), poll("b", 1, "x")], [poll("a", 2, "y")], [poll("c", 1, "x")]]
+    batches += [[poll("a", 2, "y")], [poll(site, 9, "x", "y") for site in "abc"]]
+    for rows in batches:
+        arrivals = deliver(tmp_path / "in", arrow_table(rows, PAGE_SNAPSHOTS))
+    result = links.stream_new_links(spark, arrivals, str(tmp_path / "out"), pace=Pace(max_files=1))
+    last_polls = rows_of(result.where("poll_seq = 9"), "site", "previous_seq", "new_links")
+    assert last_polls == [("a", 2, ["x"]), ("b", 1, ["y"]), ("c", 1, ["y"])]
+    assert len(list((tmp_path / "out/link_state").iterdir())) == 1
+
+
 def test_a_stop_between_alerts_and_state_repeats_no_alert(spark, tmp_path, monkeypatch):
     polls = [poll("a", 1, "x"), poll("a", 3, "y"), poll("a", 2, "late", stored=9), poll("a", 4, "y", "z", stored=9)]
     arguments = paths(tmp_path, page_snapshots=polls * 2)
