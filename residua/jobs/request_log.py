@@ -16,8 +16,15 @@ from residua.sources.tables import SnapshotTable, append_new
 
 
 def kept_requests(spark: SparkSession, log_path: str, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """The typed requests of a log that the policy admits. Repeated rows stay."""
-    return requests.filter_requests(requests.extract_requests(readers.scan_request_log(spark, log_path)), policy)
+    """The requests that the policy admits, from the raw log or from the table of ``extract_requests``.
+
+    That table needs no parsing and holds each request once, whereas the raw log's repeated rows count.
+    """
+    if readers.holds_typed_requests(spark, log_path):
+        typed = readers.scan_typed_requests(spark, log_path).where(F.col("day") >= policy.since.date()).drop("day")
+    else:
+        typed = requests.extract_requests(readers.scan_request_log(spark, log_path))
+    return requests.filter_requests(typed, policy)
 
 
 def extract_requests(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
@@ -28,13 +35,14 @@ def extract_requests(spark: SparkSession, log_path: str, output_dir: str) -> Dat
     one table they need only one pass over the log. Returns all stored requests.
     """
     path, is_ok = f"{output_dir}/requests", F.col("parse_state") == "ok"
-    parsed = requests.extract_requests(readers.scan_request_log(spark, log_path).drop("loaded_at"))
+    parsed = requests.extract_requests(readers.scan_request_log(spark, log_path))
     distinct = parsed.withColumn("info", F.when(~is_ok, F.col("info"))).distinct()
     place = {
         "part": F.when(is_ok, "typed").otherwise("quarantine"),
         "day": F.when(is_ok, F.col("created_at").cast("date")),
     }
-    return append_new(distinct.withColumns(place), path, ["request_id"], partition_by=list(place)).drop("info", *place)
+    stored = append_new(distinct.withColumns(place), path, ["request_id"], partition_by=list(place))
+    return stored.drop("loaded_at", "info", *place)
 
 
 def hot_request_shapes(

@@ -1,13 +1,13 @@
 """Cache entries that could serve more than their own model, or be folded into one another."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.fields import field_set, model_columns
 from residua.operators.components import with_component
 from residua.operators.joins import join_skewed
 from residua.operators.requests import MODEL
-from residua.operators.set_joins import contained_pairs, one_field_apart, similar_pairs
+from residua.operators.set_joins import narrowest_containers, one_field_apart, similar_pairs
 from residua.scratch import materialize
 
 
@@ -24,10 +24,6 @@ def _distinct_sets(catalog: DataFrame) -> DataFrame:
     return materialize(grouped.agg(F.min("entry_pos").alias("set_id"), F.count("*").alias("n_entries")))
 
 
-def _narrowest_large_set() -> Column:
-    return F.min(F.struct(F.size("large.fields").alias("n_fields"), F.col("large.set_id").alias("entry_pos")))
-
-
 def as_sets(models: DataFrame) -> DataFrame:
     """Store distinct models with a ``set_id``, ready for the set joins."""
     return materialize(models.withColumn("set_id", F.monotonically_increasing_id()))
@@ -36,11 +32,7 @@ def as_sets(models: DataFrame) -> DataFrame:
 def covering_cache_entries(uncached: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each uncached model, the narrowest entry that holds all its fields and what that entry has to spare."""
     models, entries = as_sets(uncached.select(*MODEL, "n_requests")), _distinct_sets(catalog)
-    best = (
-        contained_pairs(models, entries)
-        .groupBy(F.col("small.set_id").alias("set_id"))
-        .agg(_narrowest_large_set().entry_pos.alias("entry_pos"))
-    )
+    best = narrowest_containers(models, entries).select("small_id", "large_id").toDF("set_id", "entry_pos")
     held = entries.select(F.col("set_id").alias("entry_pos"), F.col("fields").alias("held_fields"))
     return models.join(join_skewed(best, held, ["entry_pos"]), "set_id", "left").select(
         *MODEL, "n_requests", "entry_pos", F.array_except("held_fields", "fields").alias("spare_fields")
@@ -50,17 +42,10 @@ def covering_cache_entries(uncached: DataFrame, catalog: DataFrame) -> DataFrame
 def subsumed_cache_entries(catalog: DataFrame) -> DataFrame:
     """The entries whose fields a wider entry of the same source holds, with the narrowest such entry."""
     sets = _distinct_sets(catalog)
-    wider = (
-        contained_pairs(sets, sets)
-        .where(F.col("small.set_id") != F.col("large.set_id"))
-        .groupBy(*(F.col("small")[name].alias(name) for name in MODEL))
-        .agg(_narrowest_large_set().alias("wider"))
-    )
-    return join_skewed(_entry_sets(catalog), wider, MODEL).select(
-        "entry_pos",
-        F.col("wider.entry_pos").alias("wider_pos"),
-        (F.col("wider.n_fields") - F.size("fields")).alias("n_extra_fields"),
-    )
+    subsumed = sets.join(narrowest_containers(sets), F.col("set_id") == F.col("small_id"))
+    n_extra_fields = (F.col("large_size") - F.size("fields")).alias("n_extra_fields")
+    entries = join_skewed(_entry_sets(catalog), subsumed, MODEL)
+    return entries.select("entry_pos", F.col("large_id").alias("wider_pos"), n_extra_fields)
 
 
 def similar_cache_models(catalog: DataFrame, min_similarity: float = 0.8) -> DataFrame:

@@ -1,5 +1,7 @@
 """From raw log rows to typed, filtered and modelled requests."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,12 @@ REQUEST_LISTS = ["sources", "base", "extra", "comparison"]
 
 SUBREQUEST_LISTS = "properties struct<data_sources array<string>>, fields array<string>"
 
-_NUMBER = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,2})?\z"
+_NUMBER = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
+
+
+def _finite_number(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def with_request_values(log: DataFrame, subrequest_members: str = SUBREQUEST_LISTS) -> DataFrame:
@@ -29,7 +36,6 @@ def with_request_values(log: DataFrame, subrequest_members: str = SUBREQUEST_LIS
         metrics_internal struct<executor_time_elapsed string>
     """
     document = F.col("document")
-    elapsed = document.metrics_internal.executor_time_elapsed
     values = {
         "parse_state": F.when(log.info.isNull(), "missing").when(document.isNull(), "malformed").otherwise("ok"),
         "status": document.status,
@@ -37,7 +43,7 @@ def with_request_values(log: DataFrame, subrequest_members: str = SUBREQUEST_LIS
         "subrequests": document.request.subrequests,
         "extra": document.data_request.fields,
         "comparison": document.request.comparison.fields,
-        "elapsed_ms": F.when(elapsed.rlike(_NUMBER), elapsed.try_cast("double")),
+        "elapsed_ms": _finite_number(document.metrics_internal.executor_time_elapsed),
     }
     return with_document(log, "info", members).withColumns(values).drop("document")
 

@@ -38,7 +38,7 @@ def _tokens_by_rarity(sets: DataFrame) -> Column:
         return F.pmod(F.xxhash64(field), F.lit(_RARITY_BUCKETS)).cast("int")
 
     counts = dict(sets.select(F.explode("fields").alias("field")).groupBy(bucket(F.col("field"))).count().collect())
-    # Half a step per doubling is precise enough, and leaves most of the token to the hash.
+    # Two steps per doubling are precise enough, and leave most of the token to the hash.
     steps = [(counts.get(index, 0) ** 2).bit_length() for index in range(_RARITY_BUCKETS)]
     commonness = constant(steps, "array<bigint>")
 
@@ -50,13 +50,14 @@ def _tokens_by_rarity(sets: DataFrame) -> Column:
 
 def _signed(sets: DataFrame, tokens: Column, side: str) -> DataFrame:
     """Reduce sets to their id, size and signature, with the ``key`` so far and the unused tokens as ``rest``."""
-    positions = F.transform("rest", lambda token: token % (64 * _SIGNATURE_WORDS))
-    return sets.select(
-        F.col("set_id").alias(f"{side}_id"),
-        F.size("fields").alias(f"{side}_size"),
-        F.xxhash64("data_source").alias("key"),
-        tokens.alias("rest"),
-    ).withColumns({f"{side}_bits_{index}": bit_word(positions, index) for index in range(_SIGNATURE_WORDS)})
+    signature = {f"{side}_bits_{index}": bit_word("positions", index) for index in range(_SIGNATURE_WORDS)}
+    return (
+        sets.select("set_id", F.size("fields"), F.xxhash64("data_source"), tokens)
+        .toDF(f"{side}_id", f"{side}_size", "key", "rest")
+        .withColumn("positions", F.transform("rest", lambda token: token % (64 * _SIGNATURE_WORDS)))
+        .withColumns(signature)
+        .drop("positions")
+    )
 
 
 def _signature_words() -> list[tuple[Column, Column]]:
@@ -72,18 +73,23 @@ def _extend_key(rows: DataFrame, n_choices: Column) -> DataFrame:
 
 def _meet_on_key(small: DataFrame, large: DataFrame, condition: Column) -> DataFrame:
     # Spark cannot see how much the keys multiplied the rows, so it must not choose to broadcast them.
-    return small.join(large.hint("merge"), "key").where(condition).select("small_id", "large_id")
+    return small.join(large.hint("merge"), "key").where(condition).select("small_id", "large_size", "large_id")
 
 
-def _with_sets(pairs: DataFrame, small: DataFrame, large: DataFrame) -> DataFrame:
+def _with_sets(candidates: DataFrame, small: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the rows of both sets, as the structs ``small`` and ``large``."""
     for side, sets in (("small", small), ("large", large)):
         rows = sets.select(F.col("set_id").alias(f"{side}_id"), F.struct("*").alias(side))
-        pairs = join_skewed(pairs, rows, [f"{side}_id"])
-    return pairs.where(F.col("small.data_source") == F.col("large.data_source")).select("small", "large")
+        candidates = join_skewed(candidates, rows, [f"{side}_id"])
+    return candidates
+
+
+def _same_source() -> Column:
+    return F.col("small.data_source") == F.col("large.data_source")
 
 
 def _is_contained() -> Column:
-    return F.size(F.array_except("small.fields", "large.fields")) == 0
+    return _same_source() & F.forall("small.fields", lambda field: F.array_contains("large.fields", field))
 
 
 def _crowded_keys(small: DataFrame, large: DataFrame) -> DataFrame:
@@ -92,8 +98,8 @@ def _crowded_keys(small: DataFrame, large: DataFrame) -> DataFrame:
     return sides.groupBy("key").agg(smaller_side.alias("n_sets")).where(F.col("n_sets") > CROWDED)
 
 
-def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
-    """Every pair of rows, as the structs ``small`` and ``large``, whose first set lies in the second.
+def _containment_candidates(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
+    """The ids of all pairs whose first set lies in the second, and of a few other pairs, each once.
 
     A set meets only the sets that hold its rarest field. Where many do, and many others share
     that rarest field, the next rarest joins the key, until one side of every key is small.
@@ -107,14 +113,42 @@ def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
         small, large = _extend_key(small, F.lit(1)), _extend_key(large, F.size("rest"))
         crowded = materialize(_crowded_keys(small.where(can_extend), large))
         if crowded.isEmpty():
-            candidates.append(_meet_on_key(small, large, may_fit))
-            break
+            return reduce(DataFrame.union, candidates, _meet_on_key(small, large, may_fit))
         small = with_match_flag(small, crowded, ["key"], "is_crowded")
         is_deferred = F.col("is_crowded") & can_extend
         candidates.append(_meet_on_key(small.where(~is_deferred), large, may_fit))
         small = materialize(small.where(is_deferred).drop("is_crowded"))
         large = materialize(matching(large.where(can_extend), crowded, ["key"]))
-    return _with_sets(reduce(DataFrame.union, candidates), small_sets, large_sets).where(_is_contained())
+
+
+def contained_pairs(small_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
+    """Every pair of rows, as the structs ``small`` and ``large``, whose first set lies in the second."""
+    return _with_sets(_containment_candidates(small_sets, large_sets), small_sets, large_sets).where(_is_contained())
+
+
+def narrowest_containers(small_sets: DataFrame, large_sets: DataFrame | None = None) -> DataFrame:
+    """For each ``small_id`` that has one, the ``large_size`` and ``large_id`` of the smallest set around it.
+
+    Ties go to the lowest id. Without ``large_sets``, each set is looked for in the other ones.
+    A small set may lie in very many, so only its best candidate is checked against the real
+    fields. The others are checked just for the few sets whose best candidate is false.
+    """
+    within_one_table = large_sets is None
+    large_sets = small_sets if within_one_table else large_sets
+    candidates = materialize(_containment_candidates(small_sets, large_sets))
+    if within_one_table:
+        candidates = candidates.where(F.col("small_id") != F.col("large_id"))
+
+    def narrowest(pairs: DataFrame) -> DataFrame:
+        best = F.min(F.struct("large_size", "large_id")).alias("best")
+        return pairs.groupBy("small_id").agg(best).select("small_id", "best.*")
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        return _with_sets(pairs, small_sets, large_sets).select(*pairs.columns, _is_contained().alias("is_true"))
+
+    favourites = materialize(checked(narrowest(candidates)))
+    others = checked(matching(candidates, favourites.where("NOT is_true"), ["small_id"]))
+    return favourites.where("is_true").drop("is_true").union(narrowest(others.where("is_true")))
 
 
 def _keyed_by_rarest_fields(sized: DataFrame, bound: Fraction) -> DataFrame:
@@ -167,7 +201,8 @@ def similar_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
 
     n_common = F.size(F.array_intersect("small.fields", "large.fields"))
     n_either = F.size("small.fields") + F.size("large.fields") - n_common
-    return pairs.where(n_common * total >= n_either * shared).withColumn("similarity", n_common / n_either)
+    is_similar = _same_source() & (n_common * total >= n_either * shared)
+    return pairs.where(is_similar).withColumn("similarity", n_common / n_either)
 
 
 def one_field_apart(sets: DataFrame) -> DataFrame:
@@ -176,11 +211,12 @@ def one_field_apart(sets: DataFrame) -> DataFrame:
     A set's key is the exclusive or of its fields' hashes, so leaving a field out takes one step.
     """
     whole = F.aggregate("fields", F.xxhash64("data_source"), lambda key, field: key.bitwiseXOR(F.xxhash64(field)))
-    small = sets.select(F.col("set_id").alias("small_id"), whole.alias("key"))
+    keyed = sets.select("set_id", F.size("fields"), whole, "fields")
+    small = keyed.toDF("small_id", "small_size", "key", "small_fields")
     large = (
-        sets.select(F.col("set_id").alias("large_id"), whole.alias("whole"), "fields")
-        .select("large_id", "whole", F.explode("fields").alias("left_out"))
+        keyed.toDF("large_id", "large_size", "whole", "large_fields")
+        .withColumn("left_out", F.explode("large_fields"))
         .withColumn("key", F.col("whole").bitwiseXOR(F.xxhash64("left_out")))
     )
-    pairs = _with_sets(_meet_on_key(small, large, F.lit(True)), sets, sets)
-    return pairs.where(_is_contained() & (F.size("large.fields") == F.size("small.fields") + 1))
+    candidates = _meet_on_key(small, large, F.col("large_size") - F.col("small_size") == 1)
+    return _with_sets(candidates, sets, sets).where(_is_contained())

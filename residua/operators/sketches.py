@@ -2,26 +2,36 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from residua.operators.requests import MODEL
 
-# The sketches of the scan tasks are merged in this many groups before the final merge.
+# Every scan task makes its own sketches. Merging them in this many groups first keeps the
+# sketches of a very large scan from all meeting in one task.
 _MERGE_GROUPS = 256
 
 
-def approx_latency_percentiles(sourced: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Median and tail latency per source and week, and over all weeks with null ``week_start``."""
-    week_start = F.trunc(F.col("created_at").cast("date"), "week")
-    quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], math.ceil(1 / rank_error))
+def _by_merge_group(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group", *keys)
+
+
+def approx_latency_percentiles(sourced: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Median and tail latency per source and week, and over all weeks with null ``week_start``.
+
+    Each week gets a KLL sketch, and their union gives the whole period. The default size is exact
+    up to that many requests, and off by about 0.15% of the ranks beyond.
+    """
+    week_start = F.trunc(F.col("created_at").cast("date"), "week").alias("week_start")
+    ranks = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return (
-        sourced.dropna(subset="elapsed_ms")
-        .withColumn("week_start", week_start)
-        .groupingSets([["data_source", "week_start"], ["data_source"]], "data_source", "week_start")
-        .agg(F.count("*").alias("n_requests"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])})
-        .drop("quantiles")
+        _by_merge_group(sourced.dropna(subset="elapsed_ms"), "data_source", week_start)
+        .agg(F.count("*").alias("n_requests"), F.kll_sketch_agg_double("elapsed_ms", sketch_size).alias("sketch"))
+        .withColumn("week_start", F.explode(F.array("week_start", F.lit(None))))
+        .groupBy("data_source", "week_start")
+        .agg(F.sum("n_requests").alias("n_requests"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in ranks.items()})
+        .drop("sketch")
     )
 
 
@@ -38,7 +48,7 @@ def approx_distinct_models(modelled: DataFrame, precision_bits: int = 14) -> Dat
     day = F.col("day")
     periods = F.array(period("day", day), period("month", F.trunc(day, "month")), period("all", F.lit(None)))
     return (
-        modelled.groupBy(F.col("created_at").cast("date").alias("day"))
+        _by_merge_group(modelled, F.col("created_at").cast("date").alias("day"))
         .agg(
             F.count("*").alias("n_requests"),
             F.hll_sketch_agg(F.xxhash64(*MODEL), precision_bits).alias("models"),
@@ -64,8 +74,7 @@ def approx_heavy_models(modelled: DataFrame, min_share: float = 0.002) -> DataFr
     sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.struct(*MODEL)), F.lit(counters))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     return (
-        modelled.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
+        _by_merge_group(modelled)
         .agg(sketch.alias("sketch"), F.count("*").alias("n_requests"))
         # Unlike a global aggregate, a constant key gives no sketch to estimate from for an empty log.
         .groupBy(F.lit("all"))

@@ -6,9 +6,9 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.fields import add_required_fields
-from residua.functions.values import constant, or_empty
-from residua.operators.taxonomy import classify_fields
+from residua.functions.values import constant
+from residua.operators.requests import MODEL
+from residua.operators.taxonomy import analyze_models
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
@@ -17,14 +17,33 @@ def _with_theme(models: DataFrame, n_themes: int, seed: int) -> DataFrame:
     """Add ``theme`` by k-means on unit vectors of the ``topics``. Busy models weigh more, but not in proportion."""
     if models.isEmpty():
         return models.withColumn("theme", F.lit(0))
-    weighted = models.withColumn("weight", F.sqrt("n_requests"))
+    # The first centres are sampled per partition, so a fixed layout makes the themes repeatable.
+    n_partitions = int(models.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = models.repartition(n_partitions, *MODEL).sortWithinPartitions(*MODEL)
     stages = [
         HashingTF(inputCol="topics", outputCol="hashed", numFeatures=2**12, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
         # Only the row solver copes with fewer distinct vectors than themes.
         KMeans(k=n_themes, seed=seed, maxIter=12, solver="row", weightCol="weight", predictionCol="theme"),
     ]
-    return materialize(Pipeline(stages=stages).fit(weighted).transform(weighted).select(*models.columns, "theme"))
+    fitted = Pipeline(stages=stages).fit(arranged.withColumn("weight", F.sqrt("n_requests")))
+    return materialize(fitted.transform(models).select(*models.columns, "theme"))
+
+
+def _shared_caches(models: DataFrame, min_field_share: float) -> DataFrame:
+    """Per theme, its busiest source and the fields that enough of that source's requests ask for."""
+    n_requests = F.sum("n_requests").alias("n_requests")
+    busiest = F.max(F.struct(F.col("n_requests").alias("n_in_source"), "data_source")).alias("busiest")
+    sources = models.groupBy("theme", "data_source").agg(n_requests).groupBy("theme").agg(busiest)
+    is_common = F.col("n_requests") >= min_field_share * F.col("n_in_source")
+    return (
+        models.join(F.broadcast(sources.select("theme", "busiest.*")), ["theme", "data_source"])
+        .withColumn("field", F.explode("fields"))
+        .groupBy("theme", "data_source", "n_in_source", "field")
+        .agg(n_requests)
+        .groupBy("theme", F.col("data_source").alias("cache_source"))
+        .agg(F.sort_array(F.collect_list(F.when(is_common, F.col("field")))).alias("cache_fields"))
+    )
 
 
 def cluster_request_models(
@@ -35,45 +54,29 @@ def cluster_request_models(
     min_field_share: float = 0.02,
     seed: int = 7,
 ) -> DataFrame:
-    """Cluster models by their known optional fields, and propose one shared cache per theme.
+    """Cluster the models by their known optional fields, and propose one shared cache per theme.
 
-    A cache has one source, so a theme's cache is for its busiest one. It holds the required fields
-    and those in at least ``min_field_share`` of that source's requests in the theme, which also
-    bounds its width. ``n_served`` counts the theme's requests that the cache could answer.
+    The cache is built for the theme's valid models; a theme without any has a null cache. As a cache
+    has one source, it is for their busiest one. It holds the fields of at least ``min_field_share``
+    of that source's requests, which also bounds its width. ``n_served`` counts the theme's requests
+    that the cache could answer.
     """
-    topics = F.array_except(F.concat("dimensions", "metrics"), constant(policy.required_fields, "array<string>"))
-    described = classify_fields(traffic, taxonomy).select(*traffic.columns, topics.alias("topics"))
-    models = _with_theme(materialize(described.where(F.size("topics") > 0)), n_themes, seed)
-
-    n_requests = F.sum("n_requests").alias("n_requests")
-    busiest = F.max(F.struct(F.col("n_requests").alias("n_in_source"), "data_source")).alias("busiest")
-    sources = models.groupBy("theme", "data_source").agg(n_requests).groupBy("theme").agg(busiest)
-    sources = F.broadcast(sources.select("theme", "busiest.*"))
-    common_topics = (
-        models.join(sources, ["theme", "data_source"])
-        .withColumn("topic", F.explode("topics"))
-        .groupBy("theme", "n_in_source", "topic")
-        .agg(n_requests)
-        .where(F.col("n_requests") >= min_field_share * F.col("n_in_source"))
-        .groupBy("theme")
-        .agg(F.collect_list("topic").alias("topics"))
-    )
-    caches = sources.join(common_topics, "theme", "left").select(
-        "theme",
-        F.col("data_source").alias("cache_source"),
-        add_required_fields(or_empty("topics"), policy.required_fields).alias("cache_fields"),
-    )
+    uninformative = F.concat("unknown_fields", constant(policy.required_fields, "array<string>"))
+    analyzed = analyze_models(traffic, taxonomy).withColumn("topics", F.array_except("fields", uninformative))
+    described = materialize(analyzed.select(*MODEL, "n_requests", "n_slow", "is_valid", "topics"))
+    models = _with_theme(described, n_themes, seed)
 
     def served(count: str) -> Column:
-        fits = (F.col("data_source") == F.col("cache_source")) & (F.size(F.array_except("fields", "cache_fields")) == 0)
+        has_all_fields = F.size(F.array_except("fields", "cache_fields")) == 0
+        fits = (F.col("data_source") == F.col("cache_source")) & has_all_fields
         return F.sum(F.when(fits, F.col(count)).otherwise(0))
 
     return (
-        models.join(F.broadcast(caches), "theme")
+        models.join(F.broadcast(_shared_caches(models.where("is_valid"), min_field_share)), "theme", "left")
         .groupBy("theme", "cache_source", "cache_fields")
         .agg(
             F.count("*").alias("n_models"),
-            n_requests,
+            F.sum("n_requests").alias("n_requests"),
             F.sum("n_slow").alias("n_slow"),
             served("n_requests").alias("n_served"),
             served("n_slow").alias("n_slow_served"),

@@ -95,7 +95,7 @@ def cache_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cache_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those cache records, as read from the folder that they are written to."""
+    """The cache records of the uncached exported rows, as read from the folder that they are written to."""
     path = scratch_path(spark)
     writers.write_cache_config(cache_config(spark, data_dir), path)
     return readers.scan_cache_config(spark, path)

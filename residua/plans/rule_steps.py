@@ -58,7 +58,7 @@ def run_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both kinds of calls, as read from a new outbox with their order of sending."""
+    """The link and run calls, as read from a new outbox with their order of sending."""
     path = scratch_path(spark)
     outbox.write_rule_outbox(assignment.rule_actions(match_accounts_to_rules(spark, data_dir)), path)
     return outbox.read_rule_outbox(spark, path)
@@ -70,7 +70,7 @@ def explode_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rule_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rows without repeated attachments."""
+    """Each link between a current rule and an account, once."""
     return listings.distinct_rule_links(explode_attachments(spark, data_dir))
 
 

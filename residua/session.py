@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that can be made only when the session starts.
+LAUNCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One batch of a stream uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings for which the cluster's own configuration takes precedence.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -16,15 +24,14 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session.
-
-    ``settings`` win over the cluster's configuration, which wins over ``DEFAULT_SETTINGS``.
-    """
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    """Start or join a session. ``settings`` override everything else."""
+    settings = {**LAUNCH_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("residua").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if name not in settings and not configured.contains(name):
+    context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
+        if name not in settings and not context.getConf().contains(name):
             spark.conf.set(name, value)
     return spark

@@ -1,13 +1,15 @@
 """One reader per input.
 
-Every input can be a Parquet table. Inputs that other tools export as CSV, JSON or plain text can
-be read in that form too; the reader tells by the file names and returns the same columns.
+Every input can be a Parquet path, or ``table:NAME`` for a table in Spark's catalog. Inputs that
+other tools export as CSV, JSON or plain text can be read in that form too; the reader tells by the
+file names and returns the same columns.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from residua import files
 from residua.operators.joins import join_skewed
@@ -17,17 +19,28 @@ from residua.scratch import materialize
 from residua.sources import schemas
 from residua.sources.tables import SnapshotTable
 
+CATALOG_PREFIX = "table:"
+
 # The headers under which an exported profile lists its sources and its fields.
 SOURCE_HEADERS = ("DATA_SOURCE",)
 FIELD_HEADERS = ("ALL_FIELDS", "ALL_FIELDSS")
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
+def _in_catalog(path: str) -> bool:
+    return path.startswith(CATALOG_PREFIX)
+
+
+def _is_table(spark: SparkSession, path: str) -> bool:
+    if _in_catalog(path) or path.rstrip("/").endswith(".parquet"):
+        return True
     name = files.first_data_file(spark, path)
-    return name is None or name.endswith(".parquet") or path.rstrip("/").endswith(".parquet")
+    return name is None or name.endswith(".parquet")
 
 
-def _parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if _in_catalog(path):
+        declared = StructType.fromDDL(schema)
+        return spark.table(path.removeprefix(CATALOG_PREFIX)).select(declared.names).to(declared)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -43,7 +56,7 @@ def _is_json_lines(spark: SparkSession, path: str) -> bool:
 
 
 def _present_version(spark: SparkSession, path: str) -> str:
-    latest = SnapshotTable(spark, path).latest()
+    latest = None if _in_catalog(path) else SnapshotTable(spark, path).latest()
     return latest.path if latest else path
 
 
@@ -60,7 +73,17 @@ def spread_small_input(rows: DataFrame, keys: Sequence[str], stored: DataFrame |
 
 def scan_request_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw request log."""
-    return spread_small_input(_parquet(spark, path, schemas.REQUEST_LOG), ["request_id"])
+    return spread_small_input(_table(spark, path, schemas.REQUEST_LOG), ["request_id"])
+
+
+def holds_typed_requests(spark: SparkSession, path: str) -> bool:
+    """Tell the table that ``extract_requests`` writes from a raw log."""
+    return not _in_catalog(path) and bool(files.glob(spark, f"{path}/part=typed"))
+
+
+def scan_typed_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Read the readable requests of that table, which is partitioned by ``day``."""
+    return _table(spark, f"{path}/part=typed", schemas.TYPED_REQUESTS)
 
 
 def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16) -> DataFrame:
@@ -94,8 +117,8 @@ def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16)
 
 def scan_shape_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported request profile from Parquet or CSV."""
-    if _is_parquet(spark, path):
-        return spread_small_input(_parquet(spark, path, schemas.SHAPE_EXPORTS), ["row_id"])
+    if _is_table(spark, path):
+        return spread_small_input(_table(spark, path, schemas.SHAPE_EXPORTS), ["row_id"])
     return scan_profile_csv(spark, path)
 
 
@@ -108,8 +131,8 @@ def scan_cache_catalog(spark: SparkSession, path: str) -> DataFrame:
     a large catalog should come in one of the other two forms.
     """
     path = _present_version(spark, path)
-    if _is_parquet(spark, path):
-        return _parquet(spark, path, schemas.CACHE_CATALOG)
+    if _is_table(spark, path):
+        return _table(spark, path, schemas.CACHE_CATALOG)
     if _is_json_lines(spark, path):
         entries = spark.read.json(path, schema=schemas.CACHE_CATALOG, mode="FAILFAST")
         if entries.where(F.col("entry_pos").isNull()).isEmpty():
@@ -136,7 +159,7 @@ def scan_cache_config(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_field_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     """Read the table of known fields."""
-    return _parquet(spark, path, schemas.FIELD_TAXONOMY)
+    return _table(spark, path, schemas.FIELD_TAXONOMY)
 
 
 def scan_daily_latency(spark: SparkSession, path: str) -> DataFrame:
@@ -151,8 +174,8 @@ def scan_latency_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A file whose name sorts later counts as a later export.
     """
-    if _is_parquet(spark, path):
-        return spread_small_input(_parquet(spark, path, schemas.LATENCY_LINES), ["file_id", "line_no"])
+    if _is_table(spark, path):
+        return spread_small_input(_table(spark, path, schemas.LATENCY_LINES), ["file_id", "line_no"])
     numbered = with_row_number(_whole_files(spark, path), ["file_path"], "file_id")
     lines = numbered.select("file_id", F.posexplode(F.split("text", r"\r?\n")).alias("index", "line_text"))
     return lines.select("file_id", (F.col("index") + 1).alias("line_no"), "line_text")
@@ -160,45 +183,47 @@ def scan_latency_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Read the advertising accounts."""
-    return _parquet(spark, path, schemas.AD_ACCOUNTS)
+    return _table(spark, path, schemas.AD_ACCOUNTS)
 
 
 def scan_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read one snapshot of the rules from Parquet or from JSON listings with a ``data`` list.
 
     A listing is a whole file or one line of a file. A rule on two overlapping pages comes out
-    once. An unreadable listing fails the read, since its accounts would look unattached.
+    once, with the attachments of both. An unreadable listing fails the read, since its accounts
+    would look unattached.
     """
     path = _present_version(spark, path)
-    if _is_parquet(spark, path):
-        return _parquet(spark, path, schemas.ACCOUNT_RULES)
+    if _is_table(spark, path):
+        return _table(spark, path, schemas.ACCOUNT_RULES)
     texts = spark.read.text(path, wholetext=not _is_json_lines(spark, path)).where(F.col("value").rlike(r"\S"))
     responses = texts.select("_metadata.file_path", F.lit(200).alias("http_status"), texts.value.alias("body"))
     pages = parse_responses(responses)
     failure = F.raise_error(F.format_string("Unusable rule listing (%s) in %s", "problem", "file_path"))
     checked = pages.select(F.when(F.col("problem").isNull(), F.col("rules")).otherwise(failure).alias("rules"))
-    return materialize(listed_rules(checked).select("id", "platform", "scope", "attachments").distinct())
+    attachments = F.when(F.count("attachments") > 0, F.flatten(F.sort_array(F.collect_set("attachments"))))
+    return materialize(listed_rules(checked).groupBy("id", "platform", "scope").agg(attachments.alias("attachments")))
 
 
 def scan_rule_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored pages of earlier rule listings."""
-    return spread_small_input(_parquet(spark, path, schemas.RULE_RESPONSES), ["response_id"])
+    return spread_small_input(_table(spark, path, schemas.RULE_RESPONSES), ["response_id"])
 
 
 def scan_rule_calls(spark: SparkSession, path: str) -> DataFrame:
     """Read the calls that earlier assignment runs sent to the rule service."""
-    return _parquet(spark, path, schemas.RULE_CALLS)
+    return _table(spark, path, schemas.RULE_CALLS)
 
 
 def scan_page_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read the polled pages."""
-    return spread_small_input(_parquet(spark, path, schemas.PAGE_SNAPSHOTS), ["site", "poll_seq"])
+    return spread_small_input(_table(spark, path, schemas.PAGE_SNAPSHOTS), ["site", "poll_seq"])
 
 
 def scan_link_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the old watcher's printed link lists from Parquet or from files named ``SITE.txt``."""
-    if _is_parquet(spark, path):
-        return _parquet(spark, path, schemas.LINK_ARCHIVES)
+    if _is_table(spark, path):
+        return _table(spark, path, schemas.LINK_ARCHIVES)
     file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     site = F.regexp_replace(file_name, r"\.txt\z", "")
     return _whole_files(spark, path).select(site.alias("site"), F.col("text").alias("archive_text"))

@@ -2,6 +2,12 @@
 
 REQUEST_LOG = "request_id bigint, company_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz, info string"
 
+TYPED_REQUESTS = (
+    "request_id bigint, company_id bigint, created_at timestamp_ntz, loaded_at timestamp_ntz, status string, "
+    "system string, sources array<string>, base array<string>, extra array<string>, comparison array<string>, "
+    "elapsed_ms double, day date"
+)
+
 SHAPE_EXPORTS = "row_id bigint, data_source string, all_fields string"
 
 CACHE_CATALOG = (

@@ -25,6 +25,7 @@ def spark(tmp_path_factory, event_dir):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_dir),
         "spark.eventLog.compress": "false",

@@ -156,7 +156,8 @@ def test_planted_themes_are_found(spark):
     ]
     models.append(("ads", ["a1", "a2", "account_id", "date", "unknown"], 1, 0))
     demand = frame(spark, models, "data_source string, fields array<string>, n_requests bigint, n_slow bigint")
-    taxonomy = frame(spark, [(slug, "metric") for pool in pools.values() for slug in pool], "field_taxonomy")
+    slugs = ["account_id", "date", *pools["ads"], *pools["mail"]]
+    taxonomy = frame(spark, [(slug, "metric") for slug in slugs], "field_taxonomy")
     found = themes.cluster_request_models(demand, taxonomy, n_themes=2)
     assert rows_of(found, "data_source", "fields", "n_models", "n_requests", "n_served") == [
         ("ads", ["a1", "a2", "a3", "a4", "account_id", "date"], 5, 41, 40),

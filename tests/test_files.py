@@ -63,6 +63,13 @@ def test_a_cut_off_catalog_fails_the_read(spark, tmp_path):
         readers.scan_cache_catalog(spark, written(tmp_path / "c.json", json.dumps([record("a")] * 2)[:-9])).collect()
 
 
+def test_a_table_in_sparks_catalog_is_brought_to_the_declared_schema(spark):
+    schema = "note string, source_request struct<fields array<string>, data_source string, _id int>, entry_pos int"
+    table = frame(spark, [("x", (["a"], "ads", 1), 4)], schema)
+    table.selectExpr("*", "3600 AS cache_duration", "900 AS refresh_interval").createOrReplaceTempView("entries")
+    assert rows_of(readers.scan_cache_catalog(spark, "table:entries")) == [entry(4, ["a"])]
+
+
 def test_catalog_round_trip(spark, tmp_path):
     rows = [entry(3, ["b", None, 'q"é']), entry(9, None, None, None), (12, None, None, None), entry(40, [])]
     catalog = frame(spark, rows, "cache_catalog")

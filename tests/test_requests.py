@@ -29,8 +29,8 @@ def test_only_one_complete_object_is_readable(spark):
 
 
 def test_latency_may_be_quoted_or_fractional_but_must_be_a_number(spark):
-    numbers = {12: 12.0, 20000.5: 20000.5, "7.25": 7.25, -3: -3.0, 123456789.5: 123456789.5}
-    others = [None, "n/a", "", "NaN", "Infinity", "12d", " 12", True, [1], {"ms": 1}]
+    numbers = {12: 12.0, 20000.5: 20000.5, "7.25": 7.25, -3: -3.0, 123456789.5: 123456789.5, 1e100: 1e100}
+    others = [None, "n/a", "", "NaN", "Infinity", "1e999", "12d", " 12", True, [1], {"ms": 1}]
     result = parsed(spark, [info(elapsed=value) for value in [*numbers, *others]])
     assert column(result, "elapsed_ms") == list(numbers.values()) + [None] * len(others)
     assert set(column(result, "status")) == {"successful"}

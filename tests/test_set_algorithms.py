@@ -55,6 +55,16 @@ def test_containment(spark, monkeypatch, crowded):
     assert ids(found) == matching_ids(sets, sets[::2], frozenset.issubset)
 
 
+def test_the_narrowest_container_is_found_behind_false_candidates(spark):
+    """A set of thousands of fields has every bit of its signature set, and so seems to hold anything."""
+    filler = {f"filler{number}" for number in range(3000)}
+    small = [(1, "a", {"x", "y"}), (2, "a", {"x"}), (3, "a", {"x", "z"})]
+    large = [{"x"}, {"y"}, {"z"}, {"x", "y", "v", "w"}, {"x", "y", "v"}, {"x", "y", "w"}]
+    large = [(number, "a", fields | filler) for number, fields in enumerate(large)]
+    found = set_joins.narrowest_containers(as_frame(spark, small), as_frame(spark, large))
+    assert rows_of(found) == [(1, 3003, 4), (2, 3001, 0)]
+
+
 @pytest.mark.parametrize("bound", [0.8, 0.5])
 def test_similarity(spark, bound):
     sets = edited_sets(2, 400)
