@@ -13,8 +13,8 @@ from residua.functions.values import constant
 from residua.operators.joins import join_skewed
 from residua.scratch import materialize
 
-# A block spans 2**BLOCK_BITS consecutive values of the ordering column.
-BLOCK_BITS = 13
+# No window holds more than about 2**BLOCK_BITS rows. A block spans that many values of the order.
+BLOCK_BITS = 12
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -49,26 +49,35 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, desce
     return ranked.select(*rows.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name))
 
 
+def _fits_in_windows(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return rows.groupBy(*keys).count().where(F.col("count") > 2**BLOCK_BITS).isEmpty()
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``previous``: ``order`` and ``columns`` of the key's row with the next lower ``order``.
 
-    The keys are not null, and ``order`` is a bigint that is unique within a key. A block's last
-    row is also sent to the key's next block, which then has all it needs. The block ends come
-    from a second read of ``rows`` that touches only the keys and ``order``.
+    The keys are not null, and ``order`` is a bigint that is unique within a key. If a key is too
+    large for one window, the rows are cut into blocks, and each block's last row is also sent to
+    the key's next block. Finding that next block is the same problem on a smaller table.
+    ``rows`` is read several times, but all except once only for the keys and ``order``.
     """
-    block = F.shiftright(order, BLOCK_BITS)
-    block_ends = (
-        rows.groupBy(*keys, block.alias("_block"))
-        .agg(F.max(order).alias(order))
-        .select(*keys, order, F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block")).alias("_next_block"))
-        .where(F.col("_next_block").isNotNull())
-    )
-    blocks = F.when(F.col("_next_block").isNull(), F.array(block)).otherwise(F.array(block, "_next_block"))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+
+    def previous_within(*partition: str) -> Column:
+        return F.lag(F.struct(order, *columns)).over(Window.partitionBy(*partition).orderBy(order))
+
+    if _fits_in_windows(rows, keys):
+        return rows.withColumn("previous", previous_within(*keys))
+
+    # Blocks are numbered downwards, which makes a block's successor its ``previous``.
+    block = F.bitwise_not(F.shiftright(order, BLOCK_BITS))
+    ends = materialize(rows.groupBy(*keys, block.alias("block")).agg(F.max(order).alias("last")))
+    handovers = with_previous(ends, keys, "block").where(F.col("previous").isNotNull())
+    handovers = handovers.select(*keys, F.col("last").alias(order), F.col("previous.block").alias("_next_block"))
     return (
-        rows.join(block_ends, [*keys, order], "left")
-        .withColumn("_block", F.explode(blocks))
-        .withColumn("previous", F.lag(F.struct(order, *columns)).over(in_block))
+        rows.join(handovers, [*keys, order], "left")
+        .withColumn("_block", F.explode(F.array(block, "_next_block")))
+        .where(F.col("_block").isNotNull())
+        .withColumn("previous", previous_within(*keys, "_block"))
         .where(F.col("_block") == block)
         .select(*rows.columns, "previous")
     )
@@ -80,24 +89,25 @@ def with_running(
     """Add ``name``: the ``aggregate`` of ``value`` over the key's earlier rows, null for the first.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``, and ``order`` is a bigint that is unique
-    within a key. Each block starts with one extra row that sums up the key's earlier blocks.
-    ``rows`` is read twice.
+    within a key. If a key is too large for one window, the rows are cut into blocks, and each block
+    starts with an extra row that sums up the key's earlier blocks. Making those rows is the same
+    problem on a smaller table. ``rows`` is read several times.
     """
 
-    def over_earlier_rows(partition: Sequence[str], ordered_by: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(ordered_by).rowsBetween(Window.unboundedPreceding, -1)
+    def running_within(*partition: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
         return aggregate(F.col("_value")).over(earlier)
 
-    blocked = rows.withColumns({"_order": order, "_block": F.shiftright(order, BLOCK_BITS), "_value": value})
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(aggregate(F.col("_value")).alias("_value"))
-        .withColumn("_value", over_earlier_rows(keys, "_block"))
-        .where(F.col("_value").isNotNull())
-    )
+    valued = rows.withColumns({"_order": order, "_value": value, "_block": F.shiftright(order, BLOCK_BITS)})
+    if _fits_in_windows(rows, keys):
+        return valued.select(*rows.columns, running_within(*keys).alias(name))
+
+    totals = materialize(valued.groupBy(*keys, "_block").agg(aggregate(F.col("_value"))).toDF(*keys, "block", "total"))
+    carried = with_running(totals, keys, F.col("block"), aggregate, F.col("total"), "carried")
+    opening_rows = carried.select(*keys, F.col("block").alias("_block"), F.col("carried").alias("_value"))
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, over_earlier_rows([*keys, "_block"], "_order"))
+        valued.unionByName(opening_rows.dropna(subset="_value"), allowMissingColumns=True)
+        .withColumn(name, running_within(*keys, "_block"))
         .where(F.col("_order").isNotNull())
         .select(*rows.columns, name)
     )

@@ -1,5 +1,7 @@
 """The inputs of the named queries, found as ``NAME.parquet`` in one folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.jobs.request_log import kept_requests
@@ -23,7 +25,7 @@ class Inputs:
         self._spark = spark
         self._data_dir = data_dir
 
-    def _read(self, reader, name: str) -> DataFrame:
+    def _read(self, reader: Callable[[SparkSession, str], DataFrame], name: str) -> DataFrame:
         return reader(self._spark, table(self._data_dir, name))
 
     def log(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from residua import files
 from residua.operators.assignment import run_actions
 from residua.operators.joins import join_skewed
-from residua.sources.tables import append_new, read_or_empty
+from residua.sources.tables import append_new, appender, read_or_empty
 
 RULE_OUTBOX = (
     "action_id string, kind string, rule_id bigint, account_id string, path string, payload string, "
@@ -18,6 +19,12 @@ def read_rule_outbox(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, RULE_OUTBOX)
 
 
+def _last_send_order(spark: SparkSession, path: str) -> int:
+    if not files.exists(spark, path):
+        return 0
+    return read_rule_outbox(spark, path).agg(F.max("send_order")).first()[0] or 0
+
+
 def write_outbox(actions: DataFrame, path: str) -> DataFrame:
     """Append the actions whose ``action_id`` the outbox does not hold yet, and return a scan of it."""
     return append_new(actions, path, ["action_id"])
@@ -31,7 +38,7 @@ def write_rule_outbox(actions: DataFrame, path: str) -> None:
     the two appends loses no run, and a rule that gains accounts on another day runs again.
     """
     spark = actions.sparkSession
-    last_order = read_rule_outbox(spark, path).agg(F.max("send_order")).first()[0] or 0
+    last_order = _last_send_order(spark, path)
 
     def at(rows: DataFrame, send_order: int) -> DataFrame:
         return rows.withColumn("send_order", F.lit(send_order).cast("bigint"))
@@ -45,4 +52,4 @@ def write_rule_outbox(actions: DataFrame, path: str) -> None:
     due = join_skewed(reasons, last_runs, ["rule_id"], "left").where(
         F.col("last_run").isNull() | (F.col("send_order") > F.col("last_run"))
     )
-    at(run_actions(due), last_order + 2).write.parquet(path, mode="append")
+    appender(at(run_actions(due), last_order + 2)).parquet(path)

@@ -1,9 +1,10 @@
 """Parquet tables that jobs add to or update, and that a stop at any moment leaves usable."""
 
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,6 +24,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends these rows and no others.
+
+    Hadoop publishes all finished task files under a job's attempt number, which is normally always
+    0. That would include the files that a killed append left behind.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose non-null keys the table lacks, and return a scan of the table.
 
@@ -33,7 +44,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     new_rows = rows.join(stored, list(keys), "left_anti").select(rows.columns)
     if partition_by:
         new_rows = new_rows.hint("rebalance", *partition_by)
-    new_rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    appender(new_rows).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

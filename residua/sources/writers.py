@@ -72,4 +72,5 @@ def write_cache_catalog(catalog: DataFrame, path: str) -> None:
 def write_report(summary: DataFrame, path: str) -> None:
     """Write a one-row summary as JSON and log it."""
     summary.write.json(path, mode="overwrite", ignoreNullFields=False)
-    _LOG.info("%s: %s", path, summary.sparkSession.read.text(path).first().value)
+    if _LOG.isEnabledFor(logging.INFO):
+        _LOG.info("%s: %s", path, summary.sparkSession.read.text(path).first().value)

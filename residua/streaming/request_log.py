@@ -12,7 +12,7 @@ from residua.operators.profile import SHAPE
 from residua.operators.requests import MODEL
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.sources import readers, schemas
-from residua.sources.tables import read_or_empty
+from residua.sources.tables import appender, read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, read_arrivals, run_stream
 from residua.streaming.state import KeyedState, StreamTable
 
@@ -96,7 +96,7 @@ def stream_cache_recommendations(
         due = due_models()
         if files.exists(spark, path):
             due = lacking(due, readers.scan_cache_config(spark, path), MODEL)
-        models.cache_config(due).select("config_json").write.mode("append").text(path)
+        appender(models.cache_config(due).select("config_json")).text(path)
 
     shaped = profile.with_shape(_arriving_requests(spark, log_path, policy, pace))
     is_slow = requests.is_slow(policy).eqNullSafe(True).alias("is_slow")

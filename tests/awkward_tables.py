@@ -131,7 +131,7 @@ class AwkwardTables:
         return self.with_copies([call(call_id) for call_id in range(130)])
 
     def page_snapshots(self) -> list:
-        polls = {("hot", self.rng.randrange(-30_000, 30_000)) for _ in range(70)}
+        polls = {("hot", self.rng.randrange(-1500, 1500)) for _ in range(250)}
         polls |= {(self.pick(["a", "A", "", "sparse"]), self.rng.randrange(self.pick([9, 10**12]))) for _ in range(70)}
         rows = []
         for place, (site, poll_seq) in enumerate(sorted(polls | {("once", 1)})):

@@ -38,14 +38,19 @@ def test_ranks_with_ties_and_null_keys(rows, with_settings):
     assert_same_table(ranked, rows.withColumn("rank", F.rank().over(window)))
 
 
-def test_previous_rows_across_blocks(rows):
+@pytest.fixture(params=[ordering.BLOCK_BITS, 6], ids=["whole keys", "blocks of blocks"])
+def block_bits(request, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", request.param)
+
+
+def test_previous_rows(rows, block_bits):
     previous = F.lag(F.struct("position", "value")).over(Window.partitionBy("key").orderBy("position"))
     lagged = ordering.with_previous(rows, ["key"], "position", ["value"])
     assert_same_table(lagged, rows.withColumn("previous", previous))
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
-def test_running_aggregates_across_blocks(rows, aggregate):
+def test_running_aggregates(rows, block_bits, aggregate):
     earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     running = ordering.with_running(rows, ["key"], F.col("position"), aggregate, F.col("value"), "running")
     assert_same_table(running, rows.withColumn("running", aggregate("value").over(earlier)))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from residua.operators import ordering
 from residua.sources.schemas import TABLES
 from tests.awkward_tables import AwkwardTables
 from tests.support import QUERIES, assert_same_table, run_sql, sql_of, write_tables
@@ -36,7 +37,8 @@ def test_on_the_sample_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_without_automatic_broadcasts(spark, awkward_dir, with_settings, new_plans, name):
+def test_on_awkward_tables_planned_as_if_large(spark, awkward_dir, with_settings, monkeypatch, new_plans, name):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 6)
     with with_settings(AS_IF_LARGE):
         result = QUERIES[name](spark, awkward_dir).toArrow()
     assert_scalable(new_plans())

@@ -47,7 +47,9 @@ def test_the_accounts_of_one_large_company_are_matched_by_several_tasks(spark, r
     assert was_split(assignment.new_matches(assignment.normalize_accounts(accounts), rules))
 
 
-def test_no_task_orders_a_whole_hot_key(rows):
+@pytest.mark.parametrize("stride", [1, 60_000_000], ids=["dense", "sparse"])
+def test_no_task_orders_a_whole_hot_key(rows, stride):
+    rows = rows.withColumn("id", F.col("id") * stride)
     assert largest_task_share(ordering.with_previous(rows, ["key"], "id")) < 0.1
     assert largest_task_share(ordering.with_running(rows, ["key"], F.col("id"), F.sum, F.lit(1), "earlier")) < 0.1
 

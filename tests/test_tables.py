@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from residua import scratch
 from residua.sources.tables import SnapshotTable, append_new
-from tests.support import rows_of
+from tests.support import arrow_table, deliver, rows_of
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spark):
@@ -35,6 +35,11 @@ def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(number,) for number in range(5)]
 
 
+def test_the_leftovers_of_a_killed_append_are_not_published_by_the_next(spark, tmp_path):
+    deliver(tmp_path / "_temporary/0/task_0001_m_000000", arrow_table([(0,), (1,)], "id bigint"))
+    assert rows_of(append_new(spark.range(3), str(tmp_path), ["id"])) == [(0,), (1,), (2,)]
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     assert table.read("id bigint").isEmpty()
