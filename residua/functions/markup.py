@@ -17,10 +17,10 @@ _GAP = rf"[{_SPACE}/]*+"
 _EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
 _VALUE = rf"""(?>"[^"]*"?|'[^']*'?|[^{_SPACE}>]*)"""
 _ATTRIBUTE = rf"(?>[^{_SPACE}/>][^{_SPACE}/>=]*)(?:{_EQUALS}{_VALUE})?+"
-_ATTRIBUTES = rf"{_GAP}(?:{_ATTRIBUTE}{_GAP})*+"
+_REST_OF_TAG = rf"(?>[^>=]*)(?:=[{_SPACE}]*{_VALUE}[^>=]*)*+"
 _COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!-!?>))*+)"
 _RAW_TEXT = "|".join(
-    rf"(?i:{tag})(?=[{_SPACE}/>]){_ATTRIBUTES}(?:[^<]+|<(?!/(?i:{tag})[{_SPACE}/>]))*+" for tag in ("script", "style")
+    rf"(?i:{tag})(?=[{_SPACE}/>]){_REST_OF_TAG}(?:[^<]+|<(?!/(?i:{tag})[{_SPACE}/>]))*+" for tag in ("script", "style")
 )
 
 # The characters that must be escaped in an attribute value or text, with their escapes.
@@ -41,10 +41,10 @@ def _link_pattern(css_class: str) -> str:
     has_class = rf"{_up_to_attribute('class')}{_EQUALS}(?:{'|'.join(quoted)}|{word}[{_SPACE}>])"
     to_href = _up_to_attribute("href")
     wanted_anchor = rf"[aA](?=[{_SPACE}/])(?={has_class}){to_href}"
-    other_tag = rf"(?!{wanted_anchor})(?:[a-zA-Z][^{_SPACE}/>]*(?:>|{_ATTRIBUTES}))?+"
-    skipped = rf"[^<]*+(?:<(?:/|{_COMMENT}|{_RAW_TEXT}|{other_tag})[^<]*)*+"
+    other_tag = rf"(?!{wanted_anchor})(?:[a-zA-Z]{_REST_OF_TAG})?+"
+    skipped = rf"(?>[^<]*)(?:<(?:/|{_COMMENT}|(?=[sS])(?:{_RAW_TEXT})|{other_tag})[^<]*)*+"
     value = rf"""(?:{_EQUALS}["']?((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)["']?)?+"""
-    return rf"\G{skipped}<[aA]{to_href}{value}{_ATTRIBUTES}>"
+    return rf"\G{skipped}<[aA]{to_href}{value}{_REST_OF_TAG}>"
 
 
 def _numbered_character(reference: Column) -> Column:
@@ -93,6 +93,11 @@ def page_links(page: Column, css_class: str = LINK_CLASS) -> Column:
     return F.transform(written, decode_references)
 
 
+def shows_links(page: Column, css_class: str = LINK_CLASS) -> Column:
+    """Whether ``page_links`` would find any link. The search ends at the first."""
+    return F.coalesce(page, F.lit("")).rlike(_link_pattern(css_class))
+
+
 def escape_html(text: Column) -> Column:
     """Make text safe inside an element or a double-quoted attribute."""
     for character, escape in _ESCAPES:

@@ -73,11 +73,12 @@ def incremental_request_profile(
     """
     table = SnapshotTable(spark, f"{output_dir}/profile")
     unmerged = reduce(_without_load, map(date.fromisoformat, table.labels()), kept_requests(spark, log_path, policy))
-    loads = materialize(profile.monthly_profiles(unmerged, policy), partition_by=["last_load"])
+    loads = materialize(profile.monthly_totals(unmerged, policy), partition_by=["last_load"])
     stored = table.read(profile.STORED_PROFILE)
     for (month,) in sorted(loads.select("last_load").distinct().collect()):
-        stored = table.publish(profile.merge_profiles(stored, loads.where(loads.last_load == month)), month.isoformat())
-    return stored
+        merged = profile.merge_into_profile(stored, loads.where(loads.last_load == month))
+        stored = table.publish(merged, month.isoformat())
+    return stored.drop("total_ms")
 
 
 def daily_source_latency(

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.links import url_segment
+from residua.functions.markup import shows_links
 from residua.functions.values import http_succeeded, or_empty
 from residua.operators.link_watch import POLL
 from residua.operators.ordering import with_previous, with_running
+from residua.policy import LINK_CLASS
 from residua.scratch import materialize
 
 _AFTER_ANY_POLL = 2**63 - 1
@@ -101,13 +103,14 @@ def link_lifetimes(polls: DataFrame) -> DataFrame:
     )
 
 
-def site_outages(polls: DataFrame) -> DataFrame:
-    """One row per run of a site's polls without links.
+def site_outages(snapshots: DataFrame, css_class: str = LINK_CLASS) -> DataFrame:
+    """One row per run of a site's polls without links, from the raw pages.
 
     The polls of a run and the poll that ends it all follow the same poll with links, which
     therefore identifies the run.
     """
-    polls = materialize(polls.select(*POLL, "fetched_at", "http_status", (~_has_links()).alias("is_blank")))
+    is_blank = (~shows_links(F.col("html"), css_class)).alias("is_blank")
+    polls = materialize(snapshots.select(*POLL, "fetched_at", "http_status", is_blank).distinct())
     blank, seq = F.col("is_blank"), F.col("poll_seq")
     return (
         with_running(polls, ["site"], seq, F.max, F.when(~blank, seq), "last_good_seq")

@@ -1,8 +1,6 @@
 """Volume and latency per request shape, that is, per exact spelling of a request's lists."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.fields import flatten_fields, merge_field_lists
@@ -24,7 +22,7 @@ MEASURES = [
 STORED_PROFILE = (
     "sources array<string>, base array<string>, nested_lists array<array<string>>, total_time_elapsed_s double, "
     "total_queries bigint, total_queries_over_20s bigint, avg_query_time_s double, max_query_time_s double, "
-    "min_query_time_s double, n_loads bigint, last_load date"
+    "min_query_time_s double, n_loads bigint, last_load date, total_ms double"
 )
 
 
@@ -34,50 +32,47 @@ def with_shape(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"base": lists.base, "nested_lists": lists.nested_lists}).drop("extra", "comparison")
 
 
-def _with_mean(totals: DataFrame, *other_columns: str) -> DataFrame:
-    mean = F.col("total_time_elapsed_s") / F.col("total_queries")
-    return totals.withColumn("avg_query_time_s", mean).select(*SHAPE, *MEASURES, *other_columns)
-
-
-def request_profile(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY, per: Sequence[str] = ()) -> DataFrame:
-    """One row of ``MEASURES`` per shape, or per shape and value of the columns ``per``.
-
-    Requests without latency count in the mean's divisor.
-    """
-    totals = (
+def _shape_totals(requests: DataFrame, policy: CachePolicy, *per: Column) -> DataFrame:
+    return (
         with_shape(requests)
         .groupBy(*SHAPE, *per)
         .agg(
-            (F.sum("elapsed_ms") / 1000).alias("total_time_elapsed_s"),
+            F.sum("elapsed_ms").alias("total_ms"),
             F.count("*").alias("total_queries"),
             F.count_if(is_slow(policy)).alias("total_queries_over_20s"),
             (F.max("elapsed_ms") / 1000).alias("max_query_time_s"),
             (F.min("elapsed_ms") / 1000).alias("min_query_time_s"),
         )
     )
-    return _with_mean(totals, *per)
 
 
-def monthly_profiles(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """The profile of each monthly load on its own, in the form that ``merge_profiles`` takes."""
-    loads = requests.withColumn("last_load", F.trunc(F.col("loaded_at").cast("date"), "month"))
-    return request_profile(loads, policy, per=["last_load"]).withColumn("n_loads", F.lit(1).cast("bigint"))
+def _with_measures(totals: DataFrame, *other_columns: str) -> DataFrame:
+    total_s = F.col("total_ms") / 1000
+    derived = {"total_time_elapsed_s": total_s, "avg_query_time_s": total_s / F.col("total_queries")}
+    return totals.withColumns(derived).select(*SHAPE, *MEASURES, *other_columns)
+
 
+def request_profile(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row of ``MEASURES`` per shape. Requests without latency count in the mean's divisor."""
+    return _with_measures(_shape_totals(requests, policy))
 
-def merge_profiles(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine the profiles of different loads into that of all their requests."""
+
+def monthly_totals(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The totals per shape of each monthly load, whose first day is ``last_load``."""
+    month = F.trunc(F.col("loaded_at").cast("date"), "month").alias("last_load")
+    return _shape_totals(requests, policy, month).withColumn("n_loads", F.lit(1).cast("bigint"))
+
+
+def merge_into_profile(stored: DataFrame, load_totals: DataFrame) -> DataFrame:
+    """The stored profile after a load. It keeps ``total_ms``, so that merging adds no rounding error."""
+    sums = [F.sum(name).alias(name) for name in ("total_ms", "total_queries", "total_queries_over_20s", "n_loads")]
+    maxima = [F.max(name).alias(name) for name in ("max_query_time_s", "last_load")]
     totals = (
-        stored.unionByName(arrived)
+        stored.unionByName(load_totals, allowMissingColumns=True)
         .groupBy(*SHAPE)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("total_time_elapsed_s", "total_queries", "total_queries_over_20s")),
-            F.max("max_query_time_s").alias("max_query_time_s"),
-            F.min("min_query_time_s").alias("min_query_time_s"),
-            F.sum("n_loads").alias("n_loads"),
-            F.max("last_load").alias("last_load"),
-        )
+        .agg(*sums, *maxima, F.min("min_query_time_s").alias("min_query_time_s"))
     )
-    return _with_mean(totals, "n_loads", "last_load")
+    return _with_measures(totals, "n_loads", "last_load", "total_ms")
 
 
 def filter_hot_shapes(profile: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:

@@ -55,7 +55,7 @@ def link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a site's polls showed no links."""
-    return link_history.site_outages(Inputs(spark, data_dir).polls())
+    return link_history.site_outages(Inputs(spark, data_dir).snapshots())
 
 
 def site_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from residua.operators import link_watch
 from residua.operators.joins import with_match_flag
 from residua.operators.link_watch import POLL
 from residua.policy import ALERT_SUBJECT, LINK_CLASS
-from residua.scratch import materialize
 from residua.sources import schemas
 from residua.sources.link_archive import LINK_ARCHIVE
 from residua.sources.tables import read_or_empty

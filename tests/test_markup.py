@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from residua.functions.links import parse_printed_links, url_segment
-from residua.functions.markup import decode_references, escape_html, page_links
+from residua.functions.markup import decode_references, escape_html, page_links, shows_links
 from tests.support import frame
 
 ANCHOR = '<a class="look_for_me" href="/yes">'
@@ -86,6 +86,7 @@ def random_page(rng: random.Random) -> str:
 
 def test_awkward_pages(spark):
     assert mapped(spark, page_links, PAGES) == PAGES
+    assert mapped(spark, shows_links, PAGES) == {page: bool(links) for page, links in PAGES.items()}
 
 
 def test_random_pages_give_the_links_that_a_full_parser_finds(spark):
