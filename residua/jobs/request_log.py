@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +131,8 @@ def predict_slow_requests(
     examples = materialize(latency_models.slowness_examples(modelled, train_before, policy))
     training = examples.where("is_training")
     latency_models.train_slowness_model(training).write().overwrite().save(f"{output_dir}/model")
-    scores = latency_models.score_slowness(PipelineModel.load(f"{output_dir}/model"), examples.where("not is_training"))
+    saved_model = LogisticRegressionModel.load(f"{output_dir}/model")
+    scores = latency_models.score_slowness(saved_model, examples.where("NOT is_training"))
     scores = writers.write_table(scores, f"{output_dir}/scores")
     writers.write_report(latency_models.slowness_quality(scores, training), f"{output_dir}/quality")
     return scores

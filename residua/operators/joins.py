@@ -22,17 +22,21 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return _forget_partitioning(joined, keys[0])
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``other``."""
-    return join_skewed(rows, other.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the boolean ``name``: whether a row's keys occur in ``other``. Null keys occur nowhere."""
+    marks = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return join_skewed(rows, marks, keys, "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
-def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``other``. Null keys occur nowhere."""
-    return join_skewed(rows, other.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
+def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``.
 
+    This and ``lacking`` avoid semi and anti joins, which Spark moves below earlier aggregations and
+    projections. Costly keys would then be computed for every raw row, and more than once.
+    """
+    return join_skewed(rows, other.select(*keys).distinct(), keys).select(rows.columns)
 
-def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the boolean ``name``: whether a row's keys occur in ``other``."""
-    marks = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return join_skewed(rows, marks, keys, "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
+
+def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``other``."""
+    return with_match_flag(rows, other, keys, "_matched").where(~F.col("_matched")).drop("_matched")

@@ -3,8 +3,7 @@
 import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +16,8 @@ from residua.operators.requests import MODEL, is_slow
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
+_HASHED_FEATURES = 2**15
+
 # At most this many terms, the most requested ones, are fitted jointly.
 MAX_JOINT_TERMS = 2**14
 
@@ -51,7 +52,11 @@ def slowness_examples(modelled: DataFrame, train_before: datetime, policy: Cache
     )
 
 
-def train_slowness_model(training: DataFrame, prior_strength: float = 2.0) -> PipelineModel:
+def _with_features(examples: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True).transform(examples)
+
+
+def train_slowness_model(training: DataFrame, prior_strength: float = 2.0) -> LogisticRegressionModel:
     """Fit a logistic regression on hashed tokens, so its size is fixed and unseen fields can be scored.
 
     Equal examples are fitted as one weighted row. One tokenless example of each class keeps the
@@ -62,14 +67,14 @@ def train_slowness_model(training: DataFrame, prior_strength: float = 2.0) -> Pi
     regression = LogisticRegression(
         weightCol="count", regParam=prior_strength / (training.count() + 2), standardization=False, maxIter=30, tol=1e-4
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**15, binary=True)
-    return Pipeline(stages=[hashing, regression]).fit(materialize(counted.union(prior)))
+    return regression.fit(_with_features(materialize(counted.union(prior)), _HASHED_FEATURES))
 
 
-def score_slowness(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score_slowness(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Each example's ``slow_probability`` beside its true outcome."""
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select("request_id", "is_slow", probability.alias("slow_probability"))
+    scored = model.transform(_with_features(examples, model.numFeatures))
+    return scored.select("request_id", "is_slow", probability.alias("slow_probability"))
 
 
 def slowness_quality(scores: DataFrame, training: DataFrame) -> DataFrame:

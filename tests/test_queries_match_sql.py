@@ -28,6 +28,7 @@ def assert_scalable(plans: list[str]) -> None:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
         assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan), "a window without partitions"
         assert not re.search(r"Condition : .*(from_json|regexp_extract_all)\(", plan), "a filter that parses again"
+        assert not re.search(r"(Left|Right) keys .*lambdafunction", plan), "a join that normalises again"
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
