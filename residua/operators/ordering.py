@@ -42,7 +42,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, desce
     """Add ``name``: one plus the number of rows with equal keys whose ``value`` sorts earlier."""
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     peer_keys = {"_tie": F.struct(*keys, value), "_group": F.struct(*keys)}
-    ranked = numbered = with_row_number(rows, [*keys, order], "_number").withColumns(peer_keys)
+    spread_ties = F.xxhash64(*rows.columns)
+    ranked = numbered = with_row_number(rows, [*keys, order, spread_ties], "_number").withColumns(peer_keys)
     for peers in peer_keys:
         starts = numbered.groupBy(peers).agg(F.min("_number").alias(f"{peers}_start"))
         ranked = join_skewed(ranked, starts, [peers])

@@ -23,21 +23,23 @@ SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 def _gap_counts(modelled: DataFrame) -> DataFrame:
     """Per model, the ``count`` of requests that came each ``gap`` microseconds after the one before.
 
-    A busy model is ordered stretch by stretch in many tasks. The request that opens a stretch
-    carries its first and last time along, and gets its gap from those of the stretch before.
-    The model's very first request is left with a null gap.
+    Simultaneous requests are counted first and give gaps of 0. A busy model's distinct times are then
+    ordered stretch by stretch in many tasks. The time that opens a stretch carries the stretch's
+    bounds along, and gets its gap from those of the stretch before. The very first has a null gap.
     """
-    time = F.col("time")
-    times = modelled.select("request_id", *MODEL, epoch_micros(F.col("created_at")).alias("time")).distinct()
+    time, gap = F.col("time"), F.col("gap")
     latest_first = Window.partitionBy(*MODEL, "stretch").orderBy(time.desc())
-    stretch_bounds = F.struct(time.alias("first"), F.col("latest").alias("last"))
+    stretch_bounds = F.when(gap.isNull(), F.struct(time.alias("first"), F.col("latest").alias("last")))
     stretch_before = F.lag("bounds").over(Window.partitionBy(*MODEL).orderBy("bounds"))
     return (
-        times.withColumn("stretch", F.shiftright(time, _STRETCH_BITS))
+        modelled.groupBy(*MODEL, epoch_micros(F.col("created_at")).alias("time"))
+        .agg(F.count_distinct("request_id").alias("n_requests"))
+        .withColumn("stretch", F.shiftright(time, _STRETCH_BITS))
         .withColumns({"gap": time - F.lead(time).over(latest_first), "latest": F.first(time).over(latest_first)})
-        .groupBy(*MODEL, "gap", F.when(F.col("gap").isNull(), stretch_bounds).alias("bounds"))
-        .count()
-        .withColumn("gap", F.coalesce("gap", F.col("bounds.first") - stretch_before["last"]))
+        .withColumn("gap", F.explode(F.when(F.col("n_requests") > 1, F.array(gap, F.lit(0))).otherwise(F.array(gap))))
+        .groupBy(*MODEL, "gap", stretch_bounds.alias("bounds"))
+        .agg(F.sum(F.when(gap == 0, F.col("n_requests") - 1).otherwise(1)).alias("count"))
+        .withColumn("gap", F.coalesce(gap, F.col("bounds.first") - stretch_before["last"]))
     )
 
 

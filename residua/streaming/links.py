@@ -90,12 +90,13 @@ def stream_first_seen_links(
         .select("*", F.posexplode(F.concat("links", F.array(F.lit(None)))).alias("index", "href"))
         .where(F.col("href").isNotNull() | (F.col("index") > 0))
     )
-    firsts = first_arrivals(shown, ["site", "href"], F.struct("stored_at", "poll_seq", "fetched_at"))
+    first_poll = F.min(F.struct("stored_at", "poll_seq", "fetched_at")).alias("first")
+    firsts = first_arrivals(shown, ["site", "href"], first_poll)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         baselines = batch.where(F.col("href").isNull())
         links = with_match_flag(batch.dropna(subset="href"), baselines, POLL, "is_baseline")
         append_batch(links, path, batch_id, ["site", "href"])
 
-    run_stream(firsts.select("site", "href", "first.poll_seq", "first.fetched_at"), handle, output_dir, pace, "update")
+    run_stream(firsts.select("site", "href", "first.poll_seq", "first.fetched_at"), handle, output_dir, pace)
     return read_or_empty(spark, path, FIRST_SEEN_LINKS).drop("batch_id")

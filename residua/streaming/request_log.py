@@ -13,7 +13,7 @@ from residua.operators.requests import MODEL
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.sources import readers, schemas
 from residua.sources.tables import appender, read_or_empty
-from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, read_arrivals, run_stream
+from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
 from residua.streaming.state import KeyedState, StreamTable
 
 SHAPE_COUNTS = (
@@ -143,13 +143,11 @@ def stream_hourly_latency(
     A row that is further behind the newest load than that is taken to be a redelivery.
     """
     table = StreamTable(spark, f"{output_dir}/hourly_latency")
-    distinct_requests = (
+    timed = (
         requests.sourced_requests(_arriving_requests(spark, log_path, policy, pace))
         .select("request_id", "created_at", "loaded_at", "data_source", "elapsed_ms")
         .withColumn("load_time", F.col("loaded_at").cast("timestamp_ltz"))
         .withWatermark("load_time", redelivery_window)
-        .dropDuplicates(["request_id", "load_time"])
-        .drop("load_time")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +157,7 @@ def stream_hourly_latency(
         append_batch(batch.where(is_too_late), f"{output_dir}/too_late", batch_id, ["request_id"])
         table.update(add_to_hourly_latency(table.read(HOURLY_LATENCY), batch.where(~is_too_late), policy), batch_id)
 
-    run_stream(distinct_requests, handle, output_dir, pace)
+    run_stream(first_arrivals(timed, timed.columns).drop("load_time"), handle, output_dir, pace)
     return table.read(HOURLY_LATENCY).drop("total_ms")
 
 
@@ -174,14 +172,11 @@ def stream_slow_cache_misses(
     """Append each slow request whose model is not cached to ``cache_misses``, once however often it arrives."""
     catalog, path = readers.scan_cache_catalog(spark, catalog_path), f"{output_dir}/cache_misses"
     slow = _arriving_requests(spark, log_path, policy, pace).where(requests.is_slow(policy))
-    distinct_slow = (
-        requests.modelled_requests(slow, policy)
-        .select("request_id", "company_id", "created_at", *MODEL, (F.col("elapsed_ms") / 1000).alias("elapsed_s"))
-        .dropDuplicates(["request_id"])
-    )
+    elapsed_s = (F.col("elapsed_ms") / 1000).alias("elapsed_s")
+    slow = requests.modelled_requests(slow, policy).select("request_id", "company_id", "created_at", *MODEL, elapsed_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(models.uncached_models(batch, catalog), path, batch_id, ["request_id"])
 
-    run_stream(distinct_slow, handle, output_dir, pace)
+    run_stream(first_arrivals(slow, slow.columns), handle, output_dir, pace)
     return read_or_empty(spark, path, CACHE_MISSES).drop("batch_id")

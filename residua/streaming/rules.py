@@ -22,7 +22,7 @@ def stream_account_assignment(
     rules, path = readers.scan_rules(spark, rules_path), f"{output_dir}/rule_outbox"
     keys = ["account_id", *assignment.TARGET]
     accounts = assignment.normalize_accounts(read_arrivals(spark, accounts_path, schemas.AD_ACCOUNTS, pace))
-    firsts = first_arrivals(accounts.dropna(subset=keys), keys, F.col("loaded_at"))
+    firsts = first_arrivals(accounts.dropna(subset=keys), keys, F.min("loaded_at").alias("first_loaded_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         matches = assignment.match_accounts_to_rules(assignment.unlinked_accounts(batch, rules), rules)
@@ -31,7 +31,7 @@ def stream_account_assignment(
             ordered = actions.withColumn("send_order", F.lit(send_order).cast("bigint"))
             append_batch(ordered, path, batch_id, ["action_id"])
 
-    run_stream(firsts.withColumnRenamed("first", "first_loaded_at"), handle, output_dir, pace, "update")
+    run_stream(firsts, handle, output_dir, pace)
     outbox = read_or_empty(spark, path, f"{RULE_OUTBOX}, first_loaded_at timestamp_ntz")
     return outbox.where(F.col("kind") == "link").select("rule_id", "account_id", "path", "first_loaded_at")
 

@@ -39,25 +39,23 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, pace: Pace, sprea
     return spread_small_input(stream, spread_by, spark.read.schema(schema).parquet(path)) if spread_by else stream
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], arrival: Column) -> DataFrame:
-    """Emit each key once, in the first batch that has it, with its lowest ``arrival`` as ``first``.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Emit each key once, in the first batch that has it, with ``aggregates`` over its rows there.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch. This keeps an aggregate per key
-    in the state store instead, and so needs the ``update`` output mode. In a stream the current
-    time is that of the batch, and a replayed batch gets the same one.
+    ``dropDuplicates`` would keep an arbitrary row, and would send all copies of a key to one task.
+    This aggregates before the shuffle instead. In a stream the current time is that of the batch,
+    and a replayed batch gets the same one.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min(arrival).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(*aggregates, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
 
 
-def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, pace: Pace) -> None:
     """Pass each batch and its id to ``handle``, with the checkpoint in ``output_dir``.
 
     After a stop, Spark repeats the last batch with the same id and rows, which ``handle`` must
@@ -75,7 +73,7 @@ def run_stream(
                 handle(rows, batch_id)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint")
     writer.trigger(**trigger).foreachBatch(on_batch).start().awaitTermination()
 
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -24,6 +25,7 @@ def event_dir(tmp_path_factory) -> Path:
 def spark(tmp_path_factory, event_dir):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "8g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.eventLog.enabled": "true",
@@ -47,22 +49,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def new_plans(spark, event_dir):
-    """A function that returns the physical plans run since the test began, from Spark's event log."""
+@pytest.fixture(scope="session")
+def plans_of(spark, event_dir):
+    """A function from a job description to the physical plans run under it, read from Spark's event log."""
+    plans = defaultdict(list)
     with next(event_dir.glob("local-*")).open() as log:
 
-        def read() -> list[str]:
+        def read(description: str) -> list[str]:
             spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            starts = [json.loads(line) for line in log.readlines() if "SparkListenerSQLExecutionStart" in line[:99]]
-            return [event["physicalPlanDescription"] for event in starts]
+            for line in log.readlines():
+                if "SparkListenerSQLExecutionStart" in line[:99]:
+                    event = json.loads(line)
+                    plans[event["description"]].append(event["physicalPlanDescription"])
+            return plans[description]
 
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        log.seek(0, os.SEEK_END)
         yield read
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def with_settings(spark):
     """A context manager that changes session settings for the length of a block."""
 

@@ -27,13 +27,14 @@ def test_requests_are_stored_by_day_once_and_bad_ones_set_aside(spark, tmp_path)
     assert rows_of(quarantine, "parse_state", "info") == [("malformed", "not json"), ("missing", None)]
 
 
-def test_the_typed_table_stands_in_for_the_raw_log(spark, tmp_path, new_plans):
+def test_the_typed_table_stands_in_for_the_raw_log(spark, tmp_path, plans_of):
     log, out = paths(tmp_path, request_log=log_rows([*hot(extra=["x"]), *hot(status="failed"), None]))
     from_raw = rows_of(request_log.hot_request_shapes(spark, log, out))
     request_log.extract_requests(spark, log, out)
-    new_plans()
+    spark.sparkContext.setJobDescription("from the typed table")
     assert rows_of(request_log.hot_request_shapes(spark, f"{out}/requests", out)) == from_raw
-    scan = new_plans()[0]
+    spark.sparkContext.setJobDescription(None)
+    scan = plans_of("from the typed table")[0]
     assert "from_json" not in scan and "EqualTo(status,successful)" in scan and "PartitionFilters" in scan
 
 

@@ -1,6 +1,10 @@
-"""Every named query against its DuckDB statement, and the shape of the plans that it runs."""
+"""Every named query against its DuckDB statement, and the shape of the plans that it runs.
+
+On small tables a query mostly waits for planning, so the fixtures run several at a time.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -12,43 +16,71 @@ from tests.support import QUERIES, assert_same_table, run_sql, sql_of, write_tab
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 WHOLE_JOBS = [name for name in WITH_SQL if not QUERIES[name].__module__.endswith("_steps")]
+WITH_LOOPS_OR_TOTALS = [*WITHOUT_SQL, "assignment_summary", "attachment_history", "stream_alerts"]
+
+UNWANTED_IN_PLANS = {
+    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python on the executors": r"EvalPython|InPandas",
+    "a window without partitions": r"windowspecdefinition\(\S+ (ASC|DESC)",
+    "a filter that parses again": r"Condition : .*(from_json|regexp_extract_all)\(",
+    "a join that normalises again": r"(Left|Right) keys .*lambdafunction",
+}
+
+
+def run_all(spark, names: list[str], data_dir: str, label: str) -> dict[str, Future]:
+    def run(name: str):
+        spark.sparkContext.setJobDescription(f"{label} {name}")
+        return QUERIES[name](spark, data_dir).toArrow()
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
+def sample_results(spark, data_root):
+    return run_all(spark, WHOLE_JOBS, str(data_root / "sf0.01"), "sample")
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
     tables = AwkwardTables(seed=1)
     return write_tables(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in TABLES})
 
 
-def assert_scalable(plans: list[str]) -> None:
-    assert plans
-    for plan in plans:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
-        assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan), "a window without partitions"
-        assert not re.search(r"Condition : .*(from_json|regexp_extract_all)\(", plan), "a filter that parses again"
-        assert not re.search(r"(Left|Right) keys .*lambdafunction", plan), "a join that normalises again"
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, with_settings):
+    """The queries planned as if the tables were large: nothing is broadcast unasked, and keys span many blocks."""
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "BLOCK_BITS", 6)
+        return run_all(spark, list(QUERIES), awkward_dir, "awkward")
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, tmp_path_factory):
+    return run_all(spark, WITH_LOOPS_OR_TOTALS, write_tables(tmp_path_factory.mktemp("empty")), "empty")
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+def test_on_the_sample_tables(sample_results, data_root, name):
+    assert_same_table(sample_results[name].result(), run_sql(sql_of(name), data_root / "sf0.01"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_dir, with_settings, monkeypatch, new_plans, name):
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 6)
-    with with_settings(AS_IF_LARGE):
-        result = QUERIES[name](spark, awkward_dir).toArrow()
-    assert_scalable(new_plans())
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
+    result = awkward_results[name].result()
     assert result.num_rows > 0
     if name in WITH_SQL:
         assert_same_table(result, run_sql(sql_of(name), awkward_dir))
 
 
-@pytest.mark.parametrize("name", [*WITHOUT_SQL, "assignment_summary", "attachment_history", "stream_alerts"])
-def test_on_empty_tables(spark, tmp_path, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_plans_scale(awkward_results, plans_of, name):
+    plans = "\n".join(plans_of(f"awkward {name}"))
+    assert plans
+    assert [flaw for flaw, pattern in UNWANTED_IN_PLANS.items() if re.search(pattern, plans)] == []
+
+
+@pytest.mark.parametrize("name", WITH_LOOPS_OR_TOTALS)
+def test_on_empty_tables(empty_results, name):
     always_one_row = name in ("assignment_summary", "field_latency_effects")
-    assert QUERIES[name](spark, write_tables(tmp_path)).count() == always_one_row
+    assert empty_results[name].result().num_rows == always_one_row
