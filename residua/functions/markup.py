@@ -33,7 +33,10 @@ def _up_to_attribute(name: str) -> str:
 
 
 def _link_pattern(css_class: str) -> str:
-    """A pattern that skips to the next anchor of the class and captures its ``href``."""
+    """A pattern that skips to the next anchor of the class and captures its ``href``.
+
+    Each match starts where the last one ended, so no match can begin inside a comment or a script.
+    """
     if not re.fullmatch(r"""[^\s"'>]+""", css_class):
         raise ValueError(f"Not a single CSS class: {css_class!r}")
     word = re.escape(css_class)
@@ -67,6 +70,7 @@ def decode_references(text: Column) -> Column:
 
     A name without its semicolon stays as written before ``=``, so ``?a=1&copy=2`` survives.
     """
+    # Spark searches a map from the front, so the names of ASCII characters come first.
     names = sorted(html.entities.html5, key=lambda name: (html.entities.html5[name], name))
     named = constant({f"&{name}": html.entities.html5[name] for name in names}, "map<string,string>")
 

@@ -64,20 +64,26 @@ def _without_load(log: DataFrame, month: date) -> DataFrame:
 
 
 def incremental_request_profile(
-    spark: SparkSession, log_path: str, output_dir: str, policy: CachePolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    log_path: str,
+    output_dir: str,
+    complete_until: datetime | None = None,
+    policy: CachePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge each new monthly load of the log into the stored request profile.
 
-    A load is one calendar month of ``loaded_at`` and is merged once, so offer it when it is
-    complete. Each version of ``profile`` is labelled with the load that it added.
+    A load is one calendar month of ``loaded_at``. The table ``profile`` records its loads and takes
+    each only once, so for a log that still grows, pass the time up to which it is complete.
     """
     table = SnapshotTable(spark, f"{output_dir}/profile")
-    unmerged = reduce(_without_load, map(date.fromisoformat, table.labels()), kept_requests(spark, log_path, policy))
+    unmerged = reduce(_without_load, map(date.fromisoformat, table.loads()), kept_requests(spark, log_path, policy))
+    if complete_until:
+        unmerged = unmerged.where(unmerged.loaded_at < local_time(complete_until.date().replace(day=1)))
     loads = materialize(profile.monthly_totals(unmerged, policy), partition_by=["last_load"])
     stored = table.read(profile.STORED_PROFILE)
     for (month,) in sorted(loads.select("last_load").distinct().collect()):
         merged = profile.merge_into_profile(stored, loads.where(loads.last_load == month))
-        stored = table.publish(merged, month.isoformat())
+        stored = table.publish_with_load(merged, month.isoformat())
     return stored.drop("total_ms")
 
 

@@ -72,7 +72,7 @@ def attachment_history(spark: SparkSession, responses_path: str, output_dir: str
     merged listing is refused, because the periods after it are already written.
     """
     table = SnapshotTable(spark, f"{output_dir}/attachment_history")
-    merged = [int(label) for label in table.labels()]
+    merged = sorted(map(int, table.loads()))
     responses = readers.scan_rule_responses(spark, responses_path).where(~F.col("listing_no").isin(merged))
     links = listings.listed_links(listings.parse_responses(responses))
     links = materialize(links.select("rule_id", "account_id", "listing_no"), partition_by=["listing_no"])
@@ -80,6 +80,6 @@ def attachment_history(spark: SparkSession, responses_path: str, output_dir: str
     for (listing_no,) in sorted(links.select("listing_no").distinct().collect()):
         if merged and listing_no < merged[-1]:
             raise ValueError(f"Listing {listing_no} is older than listing {merged[-1]}, which is already merged.")
-        listed = links.where(F.col("listing_no") == listing_no)
-        history = table.publish(listings.extend_attachment_history(history, listed, listing_no), str(listing_no))
+        extended = listings.extend_attachment_history(history, links.where(links.listing_no == listing_no), listing_no)
+        history = table.publish_with_load(extended, str(listing_no))
     return history

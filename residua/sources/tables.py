@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from residua import files
 
 _MARKER = "_PUBLISHED"
+_LOAD_MARKER = "_LOAD-"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -59,8 +60,9 @@ class Version(NamedTuple):
 class SnapshotTable:
     """A table that is updated by writing its next version beside the present one.
 
-    A version counts only once its marker file exists, so readers never see half of one. Its
-    label records which load went into it, in the same atomic step. One job writes at a time.
+    A version counts only once its marker file exists, so readers never see half of one. It can
+    list the loads that went into it, which become part of it in the same atomic step. One job
+    writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,24 +83,34 @@ class SnapshotTable:
         """The present version, if any was published."""
         return max(self.versions(), default=None)
 
-    def labels(self) -> list[str]:
-        """The labels of the published versions, oldest first."""
-        return [version.label for version in self.versions()]
+    def loads(self) -> list[str]:
+        """The names of the loads that the present version holds."""
+        latest = self.latest()
+        markers = files.glob(self._spark, f"{latest.path}/{_LOAD_MARKER}*") if latest else []
+        return [marker.rpartition(_LOAD_MARKER)[2] for marker in markers]
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The present version of a Parquet table; empty before the first."""
         latest = self.latest()
         return self._spark.read.schema(schema).parquet(latest.path) if latest else empty_table(self._spark, schema)
 
-    def publish(self, rows: DataFrame, label: str = "full", file_format: str = "parquet") -> DataFrame:
+    def publish(
+        self, rows: DataFrame, label: str = "full", file_format: str = "parquet", loads: Sequence[str] = ()
+    ) -> DataFrame:
         """Write ``rows`` as the next version and return a scan of it."""
         latest = self.latest()
         folder = files.OwnFolder(self._spark, self._path, f"v{latest.number + 1 if latest else 1:08d}-{label}")
         rows.write.save(folder.path, format=file_format)
+        for load in loads:
+            files.touch(self._spark, f"{folder.path}/{_LOAD_MARKER}{load}")
         files.touch(self._spark, f"{folder.path}/{_MARKER}")
         self._written.append(folder)
         return self._spark.read.load(folder.path, format=file_format, schema=rows.schema)
 
+    def publish_with_load(self, rows: DataFrame, load: str) -> DataFrame:
+        """Publish the version that holds one more load than the present one."""
+        return self.publish(rows, load, loads=[*self.loads(), load])
+
     def retire_own_versions(self, keep: int = 3) -> None:
         """Remove the versions that this object published, except for the ``keep`` newest."""
         while len(self._written) > keep:

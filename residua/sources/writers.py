@@ -65,8 +65,8 @@ def write_validation_requests(requests: DataFrame, path: str) -> None:
 
 
 def write_cache_catalog(catalog: DataFrame, path: str) -> None:
-    """Write a catalog as JSON Lines in its nested form. ``entry_pos`` carries the order."""
-    catalog.orderBy("entry_pos").write.json(path, mode="overwrite", ignoreNullFields=False)
+    """Write a catalog as JSON Lines in its nested form. ``entry_pos`` carries the order across files."""
+    catalog.sortWithinPartitions("entry_pos").write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def write_report(summary: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -90,15 +90,16 @@ def test_numbering_the_written_catalog_again_changes_nothing(spark, tmp_path):
 
 def test_monthly_loads_are_merged_once_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
     rows = log_rows([info(fields=None, elapsed=1000 * (number + 1)) for number in range(3)], timedelta(days=31))
-    request_log.incremental_request_profile(spark, *paths(tmp_path, request_log=rows[:1]))
     log, out = paths(tmp_path, request_log=rows)
+    february = request_log.incremental_request_profile(spark, log, out, complete_until=datetime(2020, 3, 20))
+    assert rows_of(february, "total_queries", "last_load") == [(1, date(2020, 2, 1))]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr("residua.files.touch", stop)
         request_log.incremental_request_profile(spark, log, out)
     for offered in (paths(tmp_path, request_log=rows[1:])[0], log):
         profile = request_log.incremental_request_profile(spark, offered, out)
         assert rows_of(profile) == [(["ads"], None, None, 6.0, 3, 0, 2.0, 3.0, 1.0, 3, date(2020, 4, 1))]
-    assert SnapshotTable(spark, f"{out}/profile").labels() == ["2020-02-01", "2020-03-01", "2020-04-01"]
+    assert SnapshotTable(spark, f"{out}/profile").loads() == ["2020-02-01", "2020-03-01", "2020-04-01"]
 
 
 def test_latency_loads_can_be_repeated(spark, tmp_path):

@@ -43,18 +43,19 @@ def test_the_leftovers_of_a_killed_append_are_not_published_by_the_next(spark, t
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     assert table.read("id bigint").isEmpty()
-    table.publish(spark.range(1), "2020-01-01")
+    table.publish_with_load(spark.range(1), "2020-01-01")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.publish(spark.range(0, 9, 1, 3).where(F.assert_true(F.col("id") < 8).isNull()), "broken")
+        table.publish_with_load(spark.range(0, 9, 1, 3).where(F.assert_true(F.col("id") < 8).isNull()), "broken")
     assert rows_of(table.read("id bigint")) == [(0,)]
-    table.publish(spark.range(5, 6), "-4")
-    assert rows_of(table.read("id bigint")) == [(5,)] and table.labels() == ["2020-01-01", "-4"]
+    table.publish_with_load(spark.range(5, 6), "-4")
+    assert rows_of(table.read("id bigint")) == [(5,)] and table.loads() == ["-4", "2020-01-01"]
 
 
 def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).publish(spark.range(1), "earlier")
     table = SnapshotTable(spark, str(tmp_path))
     for label in "abc":
-        table.publish(spark.range(1), label)
+        table.publish_with_load(spark.range(1), label)
     table.retire_own_versions(keep=1)
-    assert table.labels() == ["earlier", "c"]
+    assert [version.label for version in table.versions()] == ["earlier", "c"]
+    assert table.loads() == ["a", "b", "c"]
