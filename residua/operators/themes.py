@@ -1,5 +1,7 @@
 """Report themes: clusters of models that ask for similar fields."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -12,14 +14,17 @@ from residua.operators.taxonomy import analyze_models
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
+_MODELS_PER_PARTITION = 10_000
+_MAX_PARTITIONS = 20_000
+
 
 def _with_theme(models: DataFrame, n_themes: int, seed: int) -> DataFrame:
     """Add ``theme`` by k-means on unit vectors of the ``topics``. Busy models weigh more, but not in proportion."""
-    if models.isEmpty():
+    n_partitions = math.ceil(models.count() / _MODELS_PER_PARTITION)
+    if n_partitions == 0:
         return models.withColumn("theme", F.lit(0))
-    # The first centres are sampled per partition, so a fixed layout makes the themes repeatable.
-    n_partitions = int(models.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = models.repartition(n_partitions, *MODEL).sortWithinPartitions(*MODEL)
+    # The first centres are sampled per partition, so a layout fixed by the data makes the themes repeatable.
+    arranged = models.repartition(min(n_partitions, _MAX_PARTITIONS), *MODEL).sortWithinPartitions(*MODEL)
     stages = [
         HashingTF(inputCol="topics", outputCol="hashed", numFeatures=2**12, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
