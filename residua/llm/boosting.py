@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 N_BINS = 64
-_RIDGE = 1.0
 _ROWS_PER_PASS = 1024
 
 
@@ -61,7 +60,7 @@ def _bin_edges(features: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray, hessians: np.ndarray
+    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray, hessians: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the row of ``bins`` to split on and the last bin that goes left."""
     cells = nodes * N_BINS + bins
@@ -72,7 +71,7 @@ def _best_splits(
 
     g_left, h_left = left_sums(gradients), left_sums(hessians)
     g_right, h_right = g_left[..., -1:] - g_left, h_left[..., -1:] - h_left
-    gains = g_left**2 / (h_left + _RIDGE) + g_right**2 / (h_right + _RIDGE)
+    gains = g_left**2 / (h_left + ridge) + g_right**2 / (h_right + ridge)
     chosen = gains.max(axis=2).argmax(axis=1)
     gains = gains[np.arange(n_nodes), chosen]
     # Empty bins tie; their middle leaves the widest margin. The last bin stands for no split.
@@ -87,6 +86,7 @@ def fit_forest(
     depth: int = 4,
     learning_rate: float = 0.25,
     feature_share: float = 0.5,
+    ridge: float = 1.0,
 ) -> Forest:
     """Fit trees to 0/1 ``labels`` under logistic loss, each tree on a random share of the finite ``features``.
 
@@ -108,11 +108,11 @@ def fit_forest(
         offered = random.permutation(len(bins))[: int(np.ceil(feature_share * len(bins)))]
         nodes = np.zeros(len(labels), np.intp)
         for width in 2 ** np.arange(depth):
-            chosen, last_left = _best_splits(bins[offered], nodes, width, gradients, hessians)
+            chosen, last_left = _best_splits(bins[offered], nodes, width, gradients, hessians, ridge)
             forest.feature[tree, width : 2 * width] = split = offered[chosen]
             forest.threshold[tree, width : 2 * width] = edges[split, last_left]
             nodes = 2 * nodes + (bins[split[nodes], rows] > last_left[nodes])
-        steps = np.bincount(nodes, gradients, 2**depth) / (np.bincount(nodes, hessians, 2**depth) + _RIDGE)
+        steps = np.bincount(nodes, gradients, 2**depth) / (np.bincount(nodes, hessians, 2**depth) + ridge)
         forest.value[tree, 2**depth :] = learning_rate * steps
         margins += learning_rate * steps[nodes]
     return forest

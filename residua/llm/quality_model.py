@@ -118,7 +118,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     )
     features = text_udf(lambda texts: feature_lists(_features(texts)), "array<float>")
     examples = labelled.withColumn("features", features("text")).groupBy("doc_id", "label")
-    return fit_on_sample(examples.agg(F.min("features").alias("features")))
+    # With few statistics per tree, the forest learns every sign of junk and not just the first that fits.
+    settings = {"n_trees": 100, "learning_rate": 0.15, "feature_share": 0.2, "ridge": 0.1}
+    return fit_on_sample(examples.agg(F.min("features").alias("features")), **settings)
 
 
 def with_quality_score(docs: DataFrame, model: Forest, name: str = "score") -> DataFrame:
