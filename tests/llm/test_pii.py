@@ -103,6 +103,7 @@ def test_sample_keeps_all_certain_spans_and_adds_credentials(spark, sample_dir):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PATTERNS)
-        secrets = re.finditer(r'(?<=password=)\w+|(?<=token = ")\w+|AKIA\w{16}', text)
-        assert set(row.spans.split(",")) - {""} == {*listed, *(f"secret:{s.start()}:{s.end()}" for s in secrets)}
+        planted = re.finditer(r'(?P<secret>(?<=password=)\w+|(?<=token = ")\w+|AKIA\w{16})|(?P<card>\b4\d{15}\b)', text)
+        further = [f"{match.lastgroup}:{match.start()}:{match.end()}" for match in planted]
+        assert set(row.spans.split(",")) - {""} == {*listed, *further}
     assert not texts
