@@ -164,6 +164,6 @@ def parse_pages(pages: list[str | None]) -> Nodes:
     nodes = Nodes()
     for html in pages:
         reader = _PageReader(nodes)
-        reader.feed((html or "").removeprefix("﻿"))
+        reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}"))
         reader.close()
     return nodes

@@ -81,6 +81,11 @@ def node_features(nodes: Nodes) -> np.ndarray:
     core = trees.best(np.bincount(holder, free_prose, len(flags)))
 
     depth = trees.above(np.ones(len(flags)))
+    holds_core = (trees.index <= core) & (core < trees.end)
+    # A branch is a largest subtree that does not hold the core. Its nodes tend to share their fate.
+    branch = trees.nearest(holds_core[parent])
+    link_lists = trees.before(own_links * (own_prose < own_links))
+    free_share = _ratio(trees.below(free_prose), trees.below(free_prose)[root])
     columns = [
         *has.values(),
         *(trees.above(has[role] * is_aside) for role in ROLE_WORDS if role != "content"),
@@ -91,7 +96,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         np.where(in_aside, prose_share[aside], -1),
         np.where(in_aside, titles[aside], -1),
         np.where(in_aside, articles[aside], -1),
-        np.where(content != root, _ratio(trees.below(free_prose), trees.below(free_prose)[root])[content], -1),
+        np.where(content != root, free_share[content], -1),
         np.log1p(chars),
         np.log1p(blocks),
         np.log1p(_ratio(chars, trees.end - trees.index)),
@@ -100,7 +105,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         link_density[parent[parent]],
         _ratio(trees.below(own_stops), chars),
         prose_share,
-        _ratio(trees.below(free_prose), trees.below(free_prose)[root]),
+        free_share,
         _ratio(prose, prose[parent]),
         titles,
         titles[parent],
@@ -116,8 +121,14 @@ def node_features(nodes: Nodes) -> np.ndarray:
         _ratio(trees.before(own_chars), chars[root]),
         np.where(trees.below(free_titles)[root] > 0, trees.before(free_titles) + trees.below(free_titles), -1),
         (core <= trees.index) & (trees.index < trees.end[core]),
-        (trees.index <= core) & (core < trees.end),
+        holds_core,
         trees.index >= trees.end[core],
-        depth[core] - depth[trees.nearest((trees.index <= core) & (core < trees.end))],
+        depth[core] - depth[trees.nearest(holds_core)],
+        depth - depth[branch],
+        link_density[branch],
+        titles[branch],
+        np.log1p(abs(link_lists - link_lists[core])),
+        np.where(content[core] != root, trees.above(has["content"] * holds_core), -1),
+        np.where(titles[root] > 0, trees.above(holds_core * (titles > 0))[core] - depth[trees.nearest(holds_core)], -9),
     ]
     return np.stack(columns, axis=1, dtype=np.float32)

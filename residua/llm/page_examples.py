@@ -15,13 +15,16 @@ from residua.llm.dom import ROLE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
+# How likely a site is to give a part of the page its semantic tag, and failing that a telling class name.
+_MARKUP_STYLES = ((1, 1), (1, 0), (0.6, 0.7), (0, 1), (0, 0.6), (0, 0), (0, 0))
+
 
 class _Page:
     """Writes one page, and notes the blocks of its article in ``main_text``."""
 
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._semantic, self._named = self._random.choice(((1, 1), (1, 1), (0.6, 0.8), (0, 1), (0, 0.8), (0, 0)))
+        self._semantic, self._named = self._random.choice(_MARKUP_STYLES)
         self.main_text: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -68,21 +71,22 @@ class _Page:
         return self._box("header", name + self._maybe(0.3, lambda: self._prose(1)) + self._maybe(0.6, self._menu))
 
     def _footer(self) -> str:
-        return self._box("footer", self._maybe(0.5, self._links) + self._several(1, 2, lambda: self._prose(3)))
+        small_print = self._several(1, 2, lambda: self._prose(3)) + self._maybe(0.3, self._link)
+        return self._box("footer", self._maybe(0.5, self._links) + small_print)
 
     def _sidebar(self) -> str:
         teaser = self._random.choice((lambda: self._links(7), lambda: self._link(7) + self._prose(3)))
         inner = self._several(1, 3, self._random.choice((teaser, teaser, lambda: self._prose(5))))
         return self._box("sidebar", self._maybe(0.7, self._caption) + inner)
 
-    def _interruption(self) -> str:
+    def _interruption(self, is_in_article: bool = False) -> str:
         role = self._random.choice(("notice", "advert", "advert", "form", "extras", "sidebar"))
-        if self._chance(0.2):
+        if self._chance(0.2 * self._named):
             tag, name = self._random.choice(("p", "span")), self._random.choice(ROLE_WORDS[role].split())
             return f'<{tag} class="{name}">{filler.sentences(self._random, 1, 3)}</{tag}>'
         if self._chance(0.25):
             return self._box(role, self._maybe(0.5, self._caption) + self._links(6))
-        return self._box(role, self._prose(4) + self._maybe(0.4, self._link), always_named=True)
+        return self._box(role, self._prose(6) + self._maybe(0.4, self._link), always_named=is_in_article)
 
     def _comments(self) -> str:
         tag, is_named = self._random.choice(("div", "div", "article", "li")), self._chance(0.5)
@@ -107,7 +111,7 @@ class _Page:
 
     def _passage(self, paragraph_tag: str) -> str:
         def paragraph(tags: str = paragraph_tag) -> str:
-            return self._main_block(tags, filler.sentences(self._random, 1, self._random.choice((1, 4, 8))))
+            return self._main_block(tags, filler.sentences(self._random, 1, self._random.choice((1, 4, 12))))
 
         def row() -> str:
             return self._tagged("tr", self._several(2, 3, lambda: self._phrase("td", 3)))
@@ -119,8 +123,7 @@ class _Page:
             lambda: self._tagged("blockquote", paragraph("p -")),
             lambda: self._tagged("figure", self._phrase("figcaption")),
             lambda: paragraph("pre"),
-            self._interruption,
-            self._interruption,
+            *[lambda: self._interruption(is_in_article=True)] * 2,
         )
         return self._maybe(0.3, self._random.choice(extras)) + paragraph()
 
@@ -132,16 +135,24 @@ class _Page:
         def section() -> str:
             return self._several(1, self._random.choice((1, 3, 6, 10)), lambda: self._passage(paragraph_tag))
 
+        def wrapped_section() -> str:
+            pause = self._maybe(0.4, lambda: self._interruption(is_in_article=True))
+            return pause + self._tagged("section div", section())
+
         paragraph_tag = self._random.choice(("p", "p", "p", "p", "div"))
         head = self._maybe(0.9, headline)
         head += self._maybe(0.2, lambda: self._box("extras", self._link() + self._prose(1), always_named=True))
         head = self._box("header", head) if self._chance(0.25) else head
-        body = self._several(2, 4, lambda: self._tagged("section div", section())) if self._chance(0.2) else section()
+        if self._chance(0.25):
+            head = self._tagged("div", head + section()) if self._chance(0.5) else head
+            body = self._several(1, 3, wrapped_section)
+        else:
+            body = section()
         body = self._box("content", body) if self._chance(0.3) else body
         tail = self._maybe(0.15 * self._named, self._footer) + self._maybe(0.15 * self._named, self._comments)
         if self._chance(0.1):
             return head + self._box("content", body + tail, "article")
-        return self._box("content", head + body + tail, "article") if self._chance(0.92) else head + body + tail
+        return self._box("content", head + body + tail, "article") if self._chance(0.85) else head + body + tail
 
     def html(self) -> str:
         """The whole page. A few have no article, and a few nothing else."""
@@ -150,11 +161,17 @@ class _Page:
         middle = self._maybe(0.15, self._menu) + self._maybe(0.95, self._article)
         middle += self._maybe(0.2, self._sidebar) + self._maybe(0.35, self._comments)
         middle = self._box("content", middle, "main") if self._chance(0.4) else middle
-        middle = self._maybe(0.2, self._sidebar) + middle + self._maybe(0.3, self._sidebar)
+        columns = self._maybe(0.2, self._sidebar), middle, self._maybe(0.3, self._sidebar)
+        top = [self._maybe(0.6, self._header), self._maybe(0.6, self._menu)]
+        top.insert(self._random.choice((0, 2)), self._maybe(0.5, self._interruption))
+        bottom = self._maybe(0.3, self._interruption), self._maybe(0.9, self._footer)
+        if not self._semantic and self._chance(0.15):
+            name, small_print = filler.words(self._random, 1, 3), filler.words(self._random, 1, 9)
+            rows = [name], [self._links(), *columns], [self._random.choice((small_print, bottom[1]))]
+            return "<table>" + "".join("<tr><td>" + "<td>".join(filter(None, cells)) for cells in rows)
+        middle = "".join(columns)
         middle = self._box("sidebar", middle, "div") if self._chance(0.05) else self._tagged("div - -", middle)
-        top = self._maybe(0.6, self._header) + self._maybe(0.6, self._menu) + self._maybe(0.5, self._interruption)
-        bottom = self._maybe(0.2, self._interruption) + self._maybe(0.9, self._footer)
-        return self._tagged("form" if self._chance(0.04) else "div - -", top + middle + bottom)
+        return self._tagged("form" if self._chance(0.04) else "div - -", "".join([*top, middle, *bottom]))
 
 
 def example_page(seed: int) -> tuple[str, str]:
@@ -163,7 +180,7 @@ def example_page(seed: int) -> tuple[str, str]:
     return page.html(), "\n\n".join(page.main_text)
 
 
-def example_pages(spark: SparkSession, n_pages: int = 1500) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 2000) -> DataFrame:
     """A table of ``html`` and ``text`` for ``fit_extractor``. The same ``n_pages`` give the same rows."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
