@@ -29,11 +29,26 @@ def _slots(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
+def _places(sized: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each piece's ``serial`` and ``place``: its rank picks a slot, and the ranks in a sequence give the offsets."""
+    rank = F.col("rank")
+    earlier = Window.partitionBy("sequence_id").orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("length").over(earlier), F.lit(0))
+    return (
+        with_row_number(sized, ["length", "doc_id", "start", "serial"], "rank")
+        .join(F.broadcast(slots), "size")
+        .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .select("serial", F.struct("sequence_id", offset.alias("offset")).alias("place"))
+    )
+
+
 def pack_pieces(pieces: DataFrame, sequence_length: int = 2048, max_classes: int = 512) -> DataFrame:
     """Add ``sequence_id`` (dense, from 0) and ``offset`` (gapless, from 0) to rows of ``token_pieces``.
 
     Lengths are rounded up into at most ``max_classes`` classes, which bounds the histogram, the
     linear program and the broadcast plan. It costs each piece less than one class width of padding.
+    Places are worked out from the lengths alone, so the ids are shuffled just once.
 
     Pieces of equal length are ranked by ``doc_id`` (null first) and ``start``, so reruns agree. Repeated
     rows each get a place. Other columns are kept, but for those with the two new names. An empty table
@@ -41,26 +56,19 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048, max_classes: int
     """
     capacity = min(sequence_length, max_classes)
     size = F.when(F.col("length").between(1, sequence_length), F.ceil(F.col("length") * capacity / sequence_length))
-    order = F.struct("length", "doc_id", "start", F.monotonically_increasing_id().alias("serial"))
-    sized = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size"), order.alias("order")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size"), serial))
+    sized = stored.select("serial", "size", "piece.length", "piece.doc_id", "piece.start")
     histogram = dict(sized.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {sequence_length}.")
     sizes, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
     slots = pieces.sparkSession.createDataFrame(_slots(sizes, counts, capacity))
 
-    earlier = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("piece.length").over(earlier), F.lit(0))
     place = unused_name(pieces, "place")
-    return (
-        with_row_number(sized, ["order"], "rank")
-        .join(F.broadcast(slots), "size")
-        .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("piece.*", F.struct("sequence_id", offset.alias("offset")).alias(place))
-        .withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")})
-        .drop(place)
-    )
+    placed = stored.join(_places(sized, slots).hint("shuffle_hash"), "serial")
+    placed = placed.select("piece.*", F.col("place").alias(place))
+    return placed.withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")}).drop(place)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -46,12 +46,11 @@ def quality_model_for(docs: DataFrame, data_dir: str) -> Forest:
     return fit_quality_model(docs, labels.where(~_is_held_out()))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, with a checksum in place of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of ``docs``, each with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_path, END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_LENGTH)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(_documents(spark, data_dir))
+    return pack_pieces(checksummed_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from residua.llm.kd_tree import FARTHEST, KDTree
 from residua.scratch import materialize
+from residua.sources.tables import empty_table
 
 _WAVE_GROWTH = 8
 
@@ -80,7 +81,7 @@ def top_inner_products(
     def each_of(first: int, end: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(end - 1)))
 
-    best, first = vectors.sparkSession.createDataFrame([], f"{found_schema}, rank int").limit(0), 0
+    best, first = empty_table(vectors.sparkSession, f"{found_schema}, rank int"), 0
     while first < n_shards:
         end = min(max(first * _WAVE_GROWTH, 1), n_shards)
         kth = best.where(F.col("rank") == k).drop("rank").toDF("query_id", "kth_distance", "kth_id")

@@ -14,7 +14,7 @@ def odd_rows() -> list[tuple]:
     """Ordinary rows, then nulls in every column, blank, long and non-ASCII texts, copies and repeated ids."""
     random = Random(1)
     texts = [filler.sentences(random, 8, 40) for _ in range(40)]
-    texts += ["", " \t\r\n", "one", "Ünï cödé 😀 no break\x1cend", filler.sentences(random, 4000, 4000)]
+    texts += ["", " \t\r\n", "one", "Ünï cödé 😀 no\xa0break\x1cend", filler.sentences(random, 4000, 4000)]
     texts += [texts[0], texts[1].replace(" ", "\n "), f"{texts[2]} tail", "again " * 300]
     rows = [(index, text, "en", f"source{index % 4}", len(text)) for index, text in enumerate(texts)]
     return rows + [

@@ -63,7 +63,7 @@ def test_plan_holds_every_item_once(histogram):
 def test_pieces_are_the_tokenizers_ids(odd_docs, odd_rows, tokenizer_dir, with_settings, file_name):
     path = f"{tokenizer_dir}/{file_name}"
     with with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        pieces = bag(token_pieces(with_clashing_columns(odd_docs), path, 1, 256), "doc_id", "start", "doc_tokens", "ids")
+        pieces = bag(token_pieces(with_clashing_columns(odd_docs), path, 1, 256).drop("length"))
     assert pieces == Counter(expected_pieces(odd_rows, path, 256))
 
 
@@ -87,7 +87,7 @@ def test_overlong_pieces_are_refused(spark):
 
 
 def test_empty_table(odd_docs):
-    assert queries.packing_layout(odd_docs.limit(0)).isEmpty()
+    assert pack_pieces(queries.checksummed_pieces(odd_docs.limit(0))).isEmpty()
 
 
 def test_sample_is_packed_whole_with_little_padding(spark, sample_dir, tokenizer_dir):
