@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from residua import build_session
 from residua.llm import mixing
 from residua.llm.frames import unused_name
+from residua.llm.packing import assemble_sequences, pack_pieces
 from residua.llm.pii import fit_pii_model, redact
 from residua.llm.pii_examples import example_texts
 from residua.llm.quality_model import with_quality_score
-from residua.llm.queries import MIN_QUALITY_SCORE, packing_layout, quality_model_for
+from residua.llm.queries import MIN_QUALITY_SCORE, SEQUENCE_LENGTH, checksummed_pieces, quality_model_for
 from residua.llm.simhash import drop_near_duplicates
 from residua.plans.inputs import table
 from residua.scratch import materialize, scratch_scope
@@ -52,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences. A null text is just the end marker."""
-    return packing_layout(docs)
+    """Place the token ids of every row, repeats included, in sequences. A null text is just the end marker."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -77,10 +78,11 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="new folder for the layout of the sequences")
+    parser.add_argument("output_dir", help="new folder for the padded sequences")
     arguments = parser.parse_args()
     with scratch_scope():
-        run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+        pieces = run(build_session(), arguments.data_dir)
+        assemble_sequences(pieces, SEQUENCE_LENGTH).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
