@@ -1,35 +1,73 @@
-"""Strict parsing of JSON text whose members may have the wrong type."""
+"""Strict parsing of JSON text whose members may have the wrong type.
 
-from pyspark.sql import DataFrame
+Spark's parsers stop at the end of the first value. So a text is parsed as the first item of a list
+whose second item is a seal, and it is whole only if the list has just these two. The key of the list
+and of the seal is drawn at random, so no text can bring its own.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SEAL = f"s{uuid4().hex[-14:]}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# All up to the next number with a fraction or an exponent outside a string, and that number.
+_UP_TO_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+_FRACTION = r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?!\s*+:)"
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _envelope(members: str) -> str:
+    return f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, rejected string"
+
+
+def _unsealed(envelope: Column) -> Column:
+    items = envelope[_SEAL]
+    return F.when((F.size(items) == 2) & F.get(items, 1)[_SEAL], F.get(items, 0).dropFields(_SEAL))
+
+
+def _with_quoted_fractions(text: Column) -> Column:
+    """Turn fractional numbers into strings, because each parser would print them in a way of its own."""
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"')
+    return F.when(text.rlike("[0-9][.eE]"), quoted).otherwise(text)
+
 
 def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed into a struct with the DDL fields ``members``.
 
     The struct is null unless the text is exactly one complete JSON object. A member of the wrong
-    type is null and spoils no other member.
+    type is null and spoils no other member. Of repeated keys the last counts. A number read as a
+    string stays as written, and fractions can only be read that way.
 
-    Spark's parsers stop at the end of the first value, so the text is parsed inside an envelope
-    that only closes if nothing trails it. The typed parser reads nearly every row; the slower,
-    more tolerant variant parser sees just the rows that the typed one rejects.
+    The typed parser reads nearly every row. The slower, more tolerant variant parser sees just the rows
+    that the typed one rejects; it takes repeated keys only through a session setting, which is made here.
     """
-    enveloped = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
-    envelope = f"items array<struct<{members}>>, closed boolean, rejected string"
-    typed = F.col("_typed")
-    tolerant = F.try_variant_get(F.try_parse_json(enveloped), "$", f"struct<{envelope}>")
-    parsed = F.when(typed.rejected.isNull(), typed).otherwise(tolerant)
-    is_whole = F.col("_parsed.closed") & (F.size("_parsed.items") == 1)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed, typed = _sealed(_with_quoted_fractions(F.col(text))), F.col("_typed")
+    tolerant = F.try_variant_get(F.try_parse_json(sealed), "$", f"struct<{_envelope(members)}>")
     return (
-        rows.withColumn("_typed", F.from_json(enveloped, envelope, _STRICT_JSON))
+        rows.withColumn("_typed", F.from_json(sealed, _envelope(members), _STRICT_JSON))
         # No filter is pushed below a generator; otherwise each predicate would parse the text again.
-        .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("document", F.when(is_whole, F.get("_parsed.items", 0)))
+        .withColumn("_parsed", F.explode(F.array(F.when(typed.rejected.isNull(), typed).otherwise(tolerant))))
+        .withColumn("document", _unsealed(F.col("_parsed")))
         .drop("_typed", "_parsed")
     )
+
+
+def records_in(text: Column, members: str) -> Column:
+    """The one object, or the list of objects, in a text. Null if anything follows it; broken JSON fails the job."""
+    listed = F.when(text.rlike(r"\A\s*+\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    holder = F.concat(F.lit(f'{{"{_SEAL}_records":'), listed, F.lit("}"))
+    envelope = _envelope(f"{_SEAL}_records array<struct<{members}>>")
+    records = _unsealed(F.from_json(_sealed(holder), envelope, {"mode": "FAILFAST"}))[f"{_SEAL}_records"]
+    return F.when(F.size(F.json_object_keys(holder)) > 1, None).otherwise(records)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from residua import files
-from residua.operators.joins import join_skewed
+from residua.operators.documents import records_in
+from residua.operators.joins import join_skewed, lacking, matching
 from residua.operators.listings import listed_rules, parse_responses
 from residua.operators.ordering import with_row_number
 from residua.scratch import materialize
@@ -49,10 +50,19 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     return texts.select("_metadata.file_path", "_metadata.file_name", F.col("value").alias("text"))
 
 
-def _is_json_lines(spark: SparkSession, path: str) -> bool:
+def _json_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``place`` and ``text`` of each JSON value in some files. No text is passed over.
+
+    A file whose first line holds a complete value has one value per line. Any other file is one value.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    first = lines.select(F.col("value").rlike(r"\A\s*\{") & F.try_parse_json("value").isNotNull()).first()
-    return first is None or first[0]
+    lines = lines.select("_metadata.file_path", place.alias("place"), F.col("value").alias("text"))
+    openings = lines.groupBy("file_path").agg(F.min_by("text", "place").alias("opening"))
+    multi_line = materialize(openings.where(F.get_json_object("opening", "$").isNull()).select("file_path"))
+    whole_text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text"))).text, "\n")
+    whole_files = matching(lines, multi_line, ["file_path"]).groupBy("file_path").agg(F.min("place"), whole_text)
+    return lacking(lines, multi_line, ["file_path"]).union(whole_files)
 
 
 def _present_version(spark: SparkSession, path: str) -> str:
@@ -60,6 +70,11 @@ def _present_version(spark: SparkSession, path: str) -> str:
     return latest.path if latest else path
 
 
+def count_splits(spark: SparkSession, path: str, schema: str) -> int:
+    """The number of tasks that reading a table takes, as a measure of its size."""
+    return _table(spark, path, schema).rdd.getNumPartitions()
+
+
 def spread_small_input(rows: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
     """Deal an input with very few splits out to all cores, because parsing its rows is costly.
 
@@ -86,18 +101,24 @@ def scan_typed_requests(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, f"{path}/part=typed", schemas.TYPED_REQUESTS)
 
 
-def scan_profile_csv(spark: SparkSession, path: str, leading_columns: int = 16) -> DataFrame:
+def _csv_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of CSV files as lists of ``cells``. A column named ``raw`` gets the text of longer records."""
+    schema = ", ".join(f"{name} string" for name in columns)
+    records = spark.read.csv(path, schema=schema, multiLine=True, escape='"', columnNameOfCorruptRecord="raw")
+    serial = F.monotonically_increasing_id()
+    return records.select("_metadata.file_path", serial.alias("serial"), F.array(*columns).alias("cells"))
+
+
+def scan_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the two list cells of request profiles exported as CSV.
 
-    Cells may span lines. Each file's own header says which of its ``leading_columns`` are the two,
-    and all others are ignored. ``row_id`` follows file name and place in the file.
+    Cells may span lines. Each file's own header says which of its columns are the two, and all
+    others are ignored. ``row_id`` follows file name and place in the file.
     """
-    schema = ", ".join(f"cell_{index} string" for index in range(leading_columns))
-    records = materialize(
-        spark.read.csv(path, schema=schema, multiLine=True, escape='"').select(
-            "_metadata.file_path", F.monotonically_increasing_id().alias("serial"), F.array("*").alias("cells")
-        )
-    )
+    n_commas = F.min_by(F.regexp_count(F.col("cells")[1], F.lit(",")), "serial").alias("n_commas")
+    header_commas = _csv_records(spark, path, ["cell", "raw"]).groupBy("file_path").agg(n_commas)
+    width = (header_commas.agg(F.max("n_commas")).first()[0] or 0) + 1
+    records = materialize(_csv_records(spark, path, [f"cell_{index}" for index in range(width)]))
     header_serials = records.groupBy("file_path").agg(F.min("serial").alias("serial"))
     headers = records.join(header_serials, ["file_path", "serial"]).toDF("file_path", "header_serial", "header")
 
@@ -125,24 +146,20 @@ def scan_shape_exports(spark: SparkSession, path: str) -> DataFrame:
 def scan_cache_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read the cache catalog from Parquet, JSON Lines or the caching tool's JSON arrays.
 
-    Lines keep their own ``entry_pos`` if all have one. Other entries are numbered from 0 in the
-    order of file name and place in the file. Unreadable JSON fails the read, since a partial
-    catalog would make cached models look uncached. An array file is parsed by a single task, so
-    a large catalog should come in one of the other two forms.
+    Files of both JSON forms may be mixed. Entries keep their own ``entry_pos`` if all have one, and are
+    otherwise numbered from 0 in the order of file name and place in the file. Unreadable JSON fails
+    the read, since a partial catalog would make cached models look uncached. An array is parsed by a
+    single task, so a large catalog should come in one of the other two forms.
     """
     path = _present_version(spark, path)
     if _is_table(spark, path):
         return _table(spark, path, schemas.CACHE_CATALOG)
-    if _is_json_lines(spark, path):
-        entries = spark.read.json(path, schema=schemas.CACHE_CATALOG, mode="FAILFAST")
-        if entries.where(F.col("entry_pos").isNull()).isEmpty():
-            return entries
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
-        placed = entries.select("_metadata.file_path", place.alias("place"), F.struct("*").alias("entry"))
-    else:
-        array = F.from_json("text", f"array<struct<{schemas.CACHE_CATALOG}>>", {"mode": "FAILFAST"})
-        placed = _whole_files(spark, path).select("file_path", F.posexplode(array).alias("place", "entry"))
-    return with_row_number(placed, ["file_path", "place"], "number").select(
+    failure = F.raise_error(F.format_string("Other text follows a JSON value in %s", "file_path"))
+    entries = F.posexplode(F.coalesce(records_in(F.col("text"), schemas.CACHE_CATALOG), failure))
+    placed = materialize(_json_texts(spark, path).select("file_path", "place", entries.alias("index", "entry")))
+    if placed.where(F.col("entry.entry_pos").isNull()).isEmpty():
+        return placed.select("entry.*")
+    return with_row_number(placed, ["file_path", "place", "index"], "number").select(
         (F.col("number") - 1).alias("entry_pos"),
         "entry.cache_duration",
         "entry.refresh_interval",
@@ -196,8 +213,7 @@ def scan_rules(spark: SparkSession, path: str) -> DataFrame:
     path = _present_version(spark, path)
     if _is_table(spark, path):
         return _table(spark, path, schemas.ACCOUNT_RULES)
-    texts = spark.read.text(path, wholetext=not _is_json_lines(spark, path)).where(F.col("value").rlike(r"\S"))
-    responses = texts.select("_metadata.file_path", F.lit(200).alias("http_status"), texts.value.alias("body"))
+    responses = _json_texts(spark, path).selectExpr("file_path", "200 AS http_status", "text AS body")
     pages = parse_responses(responses)
     failure = F.raise_error(F.format_string("Unusable rule listing (%s) in %s", "problem", "file_path"))
     checked = pages.select(F.when(F.col("problem").isNull(), F.col("rules")).otherwise(failure).alias("rules"))

@@ -32,6 +32,12 @@ def test_profile_files_may_differ_in_their_columns(spark, tmp_path):
     assert rows_of(readers.scan_shape_exports(spark, str(tmp_path))) == [(1, "s1", "f1"), (2, "s2", "f2")]
 
 
+def test_profile_columns_are_found_however_far_right(spark, tmp_path):
+    written(tmp_path / "a.csv", "DATA_SOURCE,ALL_FIELDS\ns1,f1\n")
+    written(tmp_path / "b.csv", f'"two\nlines",DATA_SOURCE{"," * 70}ALL_FIELDS\n0,s2{"," * 70}f2\n')
+    assert rows_of(readers.scan_shape_exports(spark, str(tmp_path))) == [(1, "s1", "f1"), (2, "s2", "f2")]
+
+
 def test_profile_csv_without_a_field_column_is_refused(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="ALL_FIELDS"):
         readers.scan_shape_exports(spark, written(tmp_path / "profile.csv", "DATA_SOURCE,OTHER\na,b\n")).collect()
@@ -58,6 +64,21 @@ def test_catalog_files_keep_their_order(spark, tmp_path, render):
     assert rows_of(readers.scan_cache_catalog(spark, str(tmp_path))) == expected
 
 
+def test_each_catalog_file_has_its_own_form(spark, tmp_path):
+    records = [record(f"source{number}") for number in range(15)]
+    written(tmp_path / "1.json", as_array(records[:5]))
+    written(tmp_path / "2.json", as_lines(records[5:9]))
+    written(tmp_path / "3.json", as_lines([records[9:12], records[12:]]))
+    catalog = rows_of(readers.scan_cache_catalog(spark, str(tmp_path)), "entry_pos", "source_request.data_source")
+    assert catalog == [(number, f"source{number}") for number in range(15)]
+
+
+@pytest.mark.parametrize("trailer", [as_array([record("b")]), ',"more":[]', "}]} x"], ids=["array", "member", "end"])
+def test_text_after_a_catalog_array_fails_the_read(spark, tmp_path, trailer):
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD|Other text follows"):
+        readers.scan_cache_catalog(spark, written(tmp_path / "c.json", as_array([record("a")]) + trailer))
+
+
 def test_a_cut_off_catalog_fails_the_read(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
         readers.scan_cache_catalog(spark, written(tmp_path / "c.json", json.dumps([record("a")] * 2)[:-9])).collect()
@@ -77,11 +98,11 @@ def test_catalog_round_trip(spark, tmp_path):
     assert_same_table(readers.scan_cache_catalog(spark, str(tmp_path / "catalog")), catalog)
 
 
-@pytest.mark.parametrize("indent", [None, 2])
-def test_rule_listings_with_overlapping_pages(spark, tmp_path, indent):
+@pytest.mark.parametrize("indents", [(None, None), (2, 2), (None, 2)])
+def test_rule_listings_with_overlapping_pages(spark, tmp_path, indents):
     rule = {"id": 1, "platform": "ads", "scope": 7, "attachments": [{"account_id": 12, "state": "A"}]}
-    written(tmp_path / "1.json", json.dumps({"data": [rule, {"id": None}]}, indent=indent))
-    written(tmp_path / "2.json", json.dumps({"data": [rule, {"id": 2}]}, indent=indent))
+    written(tmp_path / "1.json", json.dumps({"data": [rule, {"id": None}]}, indent=indents[0]))
+    written(tmp_path / "2.json", json.dumps({"data": [rule, {"id": 2}]}, indent=indents[1]))
     assert rows_of(readers.scan_rules(spark, str(tmp_path))) == [(1, "ads", "7", [("12", "A")]), (2, None, None, None)]
 
 

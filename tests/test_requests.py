@@ -23,6 +23,8 @@ def test_only_one_complete_object_is_readable(spark):
     whole = info()
     broken = ["", "null", "7", f"[{whole}]", whole[:-1], whole + "}", whole + " x", whole * 2, f"{whole},{whole}"]
     broken += ["{'status': 'successful'}", '{"a": NaN}', '{"a": 1,}']
+    broken += [whole + end for end in ('],"x":[1', '],"closed":true} junk', ",{}]} junk", '],"items":[{}')]
+    broken += ["{1.5: 2}", '{"a": 01.5}', '{"a": 1.}']
     result = parsed(spark, [None, *broken, "{}", f" {whole}\n"])
     assert column(result, "parse_state") == ["missing"] + ["malformed"] * len(broken) + ["ok", "ok"]
     assert column(result, "status") == [None] * (len(broken) + 2) + ["successful"]
@@ -50,6 +52,13 @@ def test_a_member_of_the_wrong_type_spoils_no_other(spark):
     ]
 
 
+def test_values_read_the_same_beside_a_member_of_the_wrong_type(spark):
+    lists = r'"request": {"subrequests": [{"fields": [12345678.5, 1.50, -2E+3, 7, "a\" 1.5"]}]}'
+    documents = [f'{{"status": 1, "status": "last", {lists}, "data_request": {{"fields": {x}}}}}' for x in ("null", 1)]
+    expected = ("ok", "last", ["12345678.5", "1.50", "-2E+3", "7", 'a" 1.5'], None)
+    assert rows_of(parsed(spark, documents), "parse_state", "status", "base", "extra") == [expected] * 2
+
+
 def test_the_filter_is_exact_and_its_time_bound_strict(spark):
     new_year = datetime(2020, 1, 1)
     times = [new_year, new_year + timedelta(microseconds=1), None]
