@@ -3,6 +3,7 @@
 import html
 import html.entities
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _VALUE = rf"""(?>"[^"]*"?|'[^']*'?|[^{_SPACE}>]*)"""
 _ATTRIBUTE = rf"(?>[^{_SPACE}/>][^{_SPACE}/>=]*)(?:{_EQUALS}{_VALUE})?+"
 _REST_OF_TAG = rf"(?>[^>=]*)(?:=[{_SPACE}]*{_VALUE}[^>=]*)*+"
 _COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!-!?>))*+)"
+_CHARACTER_DATA = r"!\[CDATA\[(?:[^\]]+|\](?!\]>))*+"
+_END_TAG_OR_DECLARATION = rf"/[a-zA-Z]{_REST_OF_TAG}|[/!?][^>]*+"
 _RAW_TEXT = "|".join(
     rf"(?i:{tag})(?=[{_SPACE}/>]){_REST_OF_TAG}(?:[^<]+|<(?!/(?i:{tag})[{_SPACE}/>]))*+" for tag in ("script", "style")
 )
@@ -32,6 +35,28 @@ def _up_to_attribute(name: str) -> str:
     return rf"{_GAP}(?:(?!{wanted}){_ATTRIBUTE}{_GAP})*+{wanted}"
 
 
+def _reference_to(characters: str) -> str:
+    """A pattern for the character references that stand for one of the characters."""
+    decimal, hexadecimal = ("|".join(format(ord(character), base) for character in characters) for base in "dx")
+    names = sorted((name for name, text in html.entities.html5.items() if text in set(characters)), reverse=True)
+    numbers = [rf"#0*+(?:{decimal})(?![0-9]);?", rf"#[xX]0*+(?i:{hexadecimal})(?![0-9a-fA-F]);?"]
+    return f"&(?>{'|'.join(numbers + names)})"
+
+
+def _class_list(css_class: str) -> str:
+    """A pattern for an attribute value, up to the class in it. Any character may be written as a reference."""
+    word = "".join(f"(?:{_reference_to(character)}|{re.escape(character)})" for character in css_class)
+    coded_space = _reference_to("\t\n\f\r ")
+
+    def up_to_word(separator: str, end: str) -> str:
+        other_class = rf"(?:[^{_SPACE}&{end}]++|(?!{coded_space})&)++"
+        return rf"(?:(?!{word}(?:[{_SPACE}{end}]|{coded_space}))(?:{separator}|{other_class}))*+{word}"
+
+    quoted = [quote + up_to_word(f"[{_SPACE}]|{coded_space}", quote) for quote in "\"'"]
+    return "|".join([*quoted, "(?![\"'])" + up_to_word(coded_space, ">")])
+
+
+@cache
 def _link_pattern(css_class: str) -> str:
     """A pattern that skips to the next anchor of the class and captures its ``href``.
 
@@ -39,13 +64,12 @@ def _link_pattern(css_class: str) -> str:
     """
     if not re.fullmatch(r"""[^\s"'>]+""", css_class):
         raise ValueError(f"Not a single CSS class: {css_class!r}")
-    word = re.escape(css_class)
-    quoted = [rf"{q}(?:(?!{word}[{_SPACE}{q}])(?:[{_SPACE}]+|[^{_SPACE}{q}]+))*+{word}" for q in "\"'"]
-    has_class = rf"{_up_to_attribute('class')}{_EQUALS}(?:{'|'.join(quoted)}|{word}[{_SPACE}>])"
+    has_class = rf"{_up_to_attribute('class')}{_EQUALS}(?:{_class_list(css_class)})"
     to_href = _up_to_attribute("href")
     wanted_anchor = rf"[aA](?=[{_SPACE}/])(?={has_class}){to_href}"
     other_tag = rf"(?!{wanted_anchor})(?:[a-zA-Z]{_REST_OF_TAG})?+"
-    skipped = rf"(?>[^<]*)(?:<(?:/|{_COMMENT}|(?=[sS])(?:{_RAW_TEXT})|{other_tag})[^<]*)*+"
+    no_element = rf"(?=[/!?])(?:{_COMMENT}|{_CHARACTER_DATA}|{_END_TAG_OR_DECLARATION})"
+    skipped = rf"(?>[^<]*)(?:<(?:{no_element}|(?=[sS])(?:{_RAW_TEXT})|{other_tag})[^<]*)*+"
     value = rf"""(?:{_EQUALS}["']?((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)["']?)?+"""
     return rf"\G{skipped}<[aA]{to_href}{value}{_REST_OF_TAG}>"
 
@@ -90,7 +114,7 @@ def decode_references(text: Column) -> Column:
 def page_links(page: Column, css_class: str = LINK_CLASS) -> Column:
     """The ``href`` of every ``<a>`` element of the class, in page order with repeats.
 
-    Comments, scripts and styles hold no elements. Anchors without ``href`` are skipped, and a
+    Comments, declarations, scripts and styles hold no elements. Anchors without ``href`` are skipped, and a
     null page has no links. Apart from character references, a link stays as written.
     """
     written = F.regexp_extract_all(F.coalesce(page, F.lit("")), F.lit(_link_pattern(css_class)), 1)

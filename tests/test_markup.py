@@ -37,6 +37,11 @@ PAGES = {
     f"{ANCHOR}<!-- never closed {ANCHOR}": ["/yes"],
     f"{ANCHOR}<script>never closed {ANCHOR}": ["/yes"],
     f'{ANCHOR}<a class="look_for_me" href="/cut': ["/yes"],
+    f'</p title="> <a class=look_for_me href=/no>">{ANCHOR}': ["/yes"],
+    f"<?php echo '{ANCHOR}' ?><![CDATA[ > {ANCHOR} ]]><!DOCTYPE html></>{ANCHOR}": ["/yes"],
+    '<a class="x&#32;look_for_me" href="/a"><a class=look&lowbar;for&#x5F;me&Tab;x href=/b>': ["/a", "/b"],
+    '<a class="x&#320;look_for_me" href="/no"><a class="look_for_me&amp;" href="/no">': [],
+    '<a class=x look_for_me href="/no"><a class="x" look_for_me href="/no">': [],
 }
 
 REFERENCES = {
