@@ -1,28 +1,24 @@
 """Statistical models of latency: which requests will be slow, why, and what the next weeks bring."""
 
-import math
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.values import constant, local_time
 from residua.operators.requests import MODEL, is_slow
+from residua.operators.ridge import fit_ridge
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
-_HASHED_FEATURES = 2**15
-
-# At most this many terms, the most requested ones, are fitted jointly.
-MAX_JOINT_TERMS = 2**14
+_LOG = logging.getLogger(__name__)
 
-# Up to this many terms, solving the normal equations in one pass beats iterating.
-_MAX_DIRECT_TERMS = 1536
+_HASHED_FEATURES = 2**15
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
@@ -56,18 +52,23 @@ def _with_features(examples: DataFrame, n_features: int) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True).transform(examples)
 
 
-def train_slowness_model(training: DataFrame, prior_strength: float = 2.0) -> LogisticRegressionModel:
+def train_slowness_model(
+    training: DataFrame, prior_strength: float = 2.0, max_passes: int = 1000
+) -> LogisticRegressionModel:
     """Fit a logistic regression on hashed tokens, so its size is fixed and unseen fields can be scored.
 
     Equal examples are fitted as one weighted row. One tokenless example of each class keeps the
-    model defined for a history that is empty or has no slow request.
+    model defined for a history that is empty or has no slow request. The fit ends when the loss settles,
+    and logs a warning if ``max_passes`` come first.
     """
     counted = training.groupBy("tokens", F.col("is_slow").cast("double").alias("label")).count()
     prior = training.sparkSession.range(0, 2, 1, 1).select(F.array(), F.col("id").cast("double"), F.lit(1))
-    regression = LogisticRegression(
-        weightCol="count", regParam=prior_strength / (training.count() + 2), standardization=False, maxIter=30, tol=1e-4
-    )
-    return regression.fit(_with_features(materialize(counted.union(prior)), _HASHED_FEATURES))
+    regression = LogisticRegression(weightCol="count", standardization=False, maxIter=max_passes, tol=1e-4)
+    regression.setRegParam(prior_strength / (training.count() + 2))
+    model = regression.fit(_with_features(materialize(counted.union(prior)), _HASHED_FEATURES))
+    if model.summary.totalIterations >= max_passes:
+        _LOG.warning("The slowness model did not converge in %d passes.", max_passes)
+    return model
 
 
 def score_slowness(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
@@ -93,54 +94,23 @@ def slowness_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _fit_jointly(models: DataFrame, vocabulary: list[str], penalty: float) -> tuple[float, list[float], DataFrame]:
-    """Ridge regression on the vocabulary: the intercept, the weights, and ``models`` with a ``prediction``."""
-    label, n_requests = F.col("label"), F.col("n_requests")
-    mean, mean_square = models.agg(_weighted_mean(label, n_requests), _weighted_mean(label * label, n_requests)).first()
-    spread = math.sqrt(max(mean_square - mean * mean, 0.0)) if vocabulary else 0.0
-    if spread < 1e-6:
-        return mean or 0.0, [0.0] * len(vocabulary), models.withColumn("prediction", F.lit(mean or 0.0))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(models)
-    # MLlib divides its penalty by the spread of the label.
-    regression = LinearRegression(weightCol="n_requests", regParam=penalty * spread, standardization=False, tol=1e-5)
-    fitted = regression.setSolver("normal" if len(vocabulary) <= _MAX_DIRECT_TERMS else "l-bfgs").fit(vectors)
-    return fitted.intercept, fitted.coefficients.toArray().tolist(), fitted.transform(vectors)
-
-
 def field_latency_effects(
     modelled: DataFrame, policy: CachePolicy = DEFAULT_POLICY, penalty: float = 0.001
 ) -> DataFrame:
     """The ``weight`` that each source and field adds to log(1 + latency), by ridge regression.
 
-    Requests of one model have the same terms, so they are fitted as one weighted row. Terms too
-    rare for the joint fit are held near 0 by the penalty; each gets its share of the residuals.
+    Requests of one model have the same terms, so they are fitted as one weighted row. Every term takes
+    part, however rare, and the loss is provably within half a percent of its minimum.
     """
     timed = modelled.where(F.col("elapsed_ms") >= 0).select("request_id", *MODEL, "elapsed_ms").distinct()
-    models = materialize(
-        timed.groupBy(*MODEL)
-        .agg(F.count("*").alias("n_requests"), F.avg(F.log1p("elapsed_ms")).alias("label"))
-        .select(_model_terms(policy).alias("terms"), "n_requests", "label")
-    )
-    n_requests = F.col("n_requests")
-    total = models.agg(F.sum(n_requests)).first()[0] or 0
-    terms = models.withColumn("name", F.explode("terms")).groupBy("name").agg(F.sum(n_requests).alias("n_requests"))
-    weighty = terms.where(n_requests >= total * penalty / 10)
-    vocabulary = [row.name for row in weighty.orderBy(F.desc("n_requests"), "name").take(MAX_JOINT_TERMS)]
-    intercept, joint_weights, predicted = _fit_jointly(models, vocabulary, penalty)
-
-    one_row = modelled.sparkSession.range(0, 1, 1, 1)
-    weight_by_name = constant(dict(zip(vocabulary, joint_weights)), "map<string, double>")
-    jointly_fitted = one_row.select(F.explode(weight_by_name).alias("name", "joint_weight"))
-    residual = F.sum(n_requests * (F.col("label") - F.col("prediction")))
-    residual_share = residual / (F.sum(n_requests * F.size("terms")) + penalty * total)
-    kind_and_term = F.split("name", ":", 2)
+    label = F.log1p("elapsed_ms")
+    sums = F.count("*").alias("n"), F.sum(label).alias("total"), F.sum(label * label).alias("squares")
+    models = timed.groupBy(*MODEL).agg(*sums).withColumn("terms", _model_terms(policy)).drop(*MODEL)
+    terms, intercept, n_requests = fit_ridge(models, penalty)
+    kind_and_term, one_row = F.split("name", ":", 2), modelled.sparkSession.range(0, 1, 1, 1)
     return (
-        predicted.withColumn("name", F.explode("terms"))
-        .groupBy("name")
-        .agg(F.sum(n_requests).alias("n_requests"), residual_share.alias("residual_share"))
-        .join(F.broadcast(jointly_fitted), "name", "left")
-        .select(kind_and_term[0], kind_and_term[1], "n_requests", F.coalesce("joint_weight", "residual_share"))
-        .union(one_row.select(F.lit("intercept"), F.lit(""), F.lit(total), F.lit(intercept)))
+        terms.select(kind_and_term[0], kind_and_term[1], "n", "weight")
+        .union(one_row.select(F.lit("intercept"), F.lit(""), F.lit(n_requests), F.lit(intercept)))
         .toDF("term_kind", "term", "n_requests", "weight")
     )
 

@@ -1,6 +1,6 @@
 """Report themes: clusters of models that ask for similar fields."""
 
-import math
+import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -14,24 +14,26 @@ from residua.operators.taxonomy import analyze_models
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
-_MODELS_PER_PARTITION = 10_000
-_MAX_PARTITIONS = 20_000
+_LOG = logging.getLogger(__name__)
 
 
-def _with_theme(models: DataFrame, n_themes: int, seed: int) -> DataFrame:
+def _with_theme(models: DataFrame, n_themes: int, seed: int, max_passes: int) -> DataFrame:
     """Add ``theme`` by k-means on unit vectors of the ``topics``. Busy models weigh more, but not in proportion."""
-    n_partitions = math.ceil(models.count() / _MODELS_PER_PARTITION)
-    if n_partitions == 0:
+    if models.isEmpty():
         return models.withColumn("theme", F.lit(0))
-    # The first centres are sampled per partition, so a layout fixed by the data makes the themes repeatable.
-    arranged = models.repartition(min(n_partitions, _MAX_PARTITIONS), *MODEL).sortWithinPartitions(*MODEL)
+    # The first centres are sampled per partition, so a fixed layout makes the themes repeatable on a cluster.
+    n_cores = models.sparkSession.sparkContext.defaultParallelism
+    arranged = models.repartition(n_cores, *MODEL).sortWithinPartitions(*MODEL)
+    # Only the row solver copes with fewer distinct vectors than themes.
+    k_means = KMeans(k=n_themes, seed=seed, maxIter=max_passes, tol=0.01, solver="row")
     stages = [
         HashingTF(inputCol="topics", outputCol="hashed", numFeatures=2**12, binary=True),
         Normalizer(inputCol="hashed", outputCol="features"),
-        # Only the row solver copes with fewer distinct vectors than themes.
-        KMeans(k=n_themes, seed=seed, maxIter=12, solver="row", weightCol="weight", predictionCol="theme"),
+        k_means.setWeightCol("weight").setPredictionCol("theme"),
     ]
     fitted = Pipeline(stages=stages).fit(arranged.withColumn("weight", F.sqrt("n_requests")))
+    if fitted.stages[-1].summary.numIter >= max_passes:
+        _LOG.warning("The themes did not converge in %d passes.", max_passes)
     return materialize(fitted.transform(models).select(*models.columns, "theme"))
 
 
@@ -58,18 +60,20 @@ def cluster_request_models(
     n_themes: int = 24,
     min_field_share: float = 0.02,
     seed: int = 7,
+    max_passes: int = 500,
 ) -> DataFrame:
     """Cluster the models by their known optional fields, and propose one shared cache per theme.
 
     The cache is built for the theme's valid models; a theme without any has a null cache. As a cache
     has one source, it is for their busiest one. It holds the fields of at least ``min_field_share``
     of that source's requests, which also bounds its width. ``n_served`` counts the theme's requests
-    that the cache could answer.
+    that the cache could answer. Clustering ends when no centre moves by more than a hundredth of a
+    vector's length, and logs a warning if ``max_passes`` come first.
     """
     uninformative = F.concat("unknown_fields", constant(policy.required_fields, "array<string>"))
     analyzed = analyze_models(traffic, taxonomy).withColumn("topics", F.array_except("fields", uninformative))
     described = materialize(analyzed.select(*MODEL, "n_requests", "n_slow", "is_valid", "topics"))
-    models = _with_theme(described, n_themes, seed)
+    models = _with_theme(described, n_themes, seed, max_passes)
 
     def served(count: str) -> Column:
         has_all_fields = F.size(F.array_except("fields", "cache_fields")) == 0

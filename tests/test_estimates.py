@@ -101,9 +101,7 @@ def test_scores_do_not_depend_on_the_scored_latencies(spark, tmp_path):
     assert 1 > probabilities[0][0] > probabilities[0][2] > 0
 
 
-@pytest.mark.parametrize("joint_terms", [latency_models.MAX_JOINT_TERMS, 400])
-def test_field_effects_come_close_to_the_exact_ridge_solution(spark, data_dir, monkeypatch, joint_terms):
-    monkeypatch.setattr(latency_models, "MAX_JOINT_TERMS", joint_terms)
+def test_field_effects_come_close_to_the_exact_ridge_solution(spark, data_dir):
     effects = rows_of(traffic.field_latency_effects(spark, data_dir))
     index = {(kind, term): position for position, (kind, term, _, _) in enumerate(effects)}
     columns = "request_id, data_source, fields, elapsed_ms"
@@ -125,6 +123,28 @@ def test_field_effects_come_close_to_the_exact_ridge_solution(spark, data_dir, m
     assert loss(np.array([row[3] for row in effects])) <= 1.002 * loss(best)
 
 
+def test_field_effects_fit_fields_that_only_one_request_has(spark):
+    n, penalty = 11_000, 0.001
+    target = np.random.default_rng(0).normal(8, 1, n)
+    common = [f"common{index}" for index in range(14)]
+    rows = [(index, "ads", [*common, f"own{index}"], np.expm1(label)) for index, label in enumerate(target)]
+    modelled = frame(spark, rows, "request_id bigint, data_source string, fields array<string>, elapsed_ms double")
+    weights = dict(rows_of(latency_models.field_latency_effects(modelled), "term", "weight"))
+    intercept = weights.pop("")
+    predicted = [intercept + sum(weights[term] for term in (source, *fields)) for _, source, fields, _ in rows]
+    loss = np.mean((predicted - target) ** 2) + penalty * sum(weight**2 for weight in weights.values())
+    assert loss <= 1.002 * target.var() * n * penalty / (1 + n * penalty)
+
+
+def test_a_fit_warns_only_if_it_ends_on_its_limit(spark, data_dir, caplog):
+    traffic.predict_slow_requests(spark, data_dir)
+    cache_advice.cluster_request_models(spark, data_dir)
+    assert "converge" not in caplog.text
+    examples = spark.range(99).selectExpr("array(string(id % 7)) AS tokens", "id % 7 < 2 AS is_slow")
+    latency_models.train_slowness_model(examples, max_passes=1)
+    assert "did not converge in 1 passes" in caplog.text
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_historic_mean(spark, data_root, scale):
     forecast = traffic.forecast_source_latency(spark, str(data_root / scale))
