@@ -1,6 +1,7 @@
 """General helpers: constants, text, bits, times and HTTP outcomes."""
 
 import json
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -12,6 +13,15 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among_sql(value: str, texts: Collection[str]) -> str:
+    """SQL that tests the expression ``value`` against a set of texts, which Spark turns into one hash lookup.
+
+    ``Column.isin`` would make several calls into the JVM for every text.
+    """
+    literals = (f"'{text}'" if text.isidentifier() else f"string(X'{text.encode().hex()}')" for text in sorted(texts))
+    return f"coalesce({value} IN ({', '.join(literals)}), false)" if texts else "false"
+
+
 def or_empty(items: Column | str) -> Column:
     """The list, or an empty one in place of null."""
     return F.coalesce(items, F.array())

@@ -6,9 +6,9 @@ Requests are summed per model before any join, so a busy model is one row by the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from residua.operators.catalog import expand_catalog
+from residua.operators.catalog import expand_catalog, modelled_entries
 from residua.operators.joins import join_skewed
-from residua.operators.models import project_models, uncached_models, with_cached_flag
+from residua.operators.models import project_models, with_cached_flag
 from residua.operators.profile import flatten_shapes
 from residua.operators.requests import MODEL, REQUEST_LISTS, is_hot, is_slow, modelled_requests
 from residua.operators.taxonomy import classify_fields, field_classes
@@ -46,13 +46,14 @@ def model_traffic(requests: DataFrame, policy: CachePolicy = DEFAULT_POLICY) ->
 
 
 def model_demand(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """The traffic of every model, with ``is_cached``."""
-    return with_cached_flag(model_traffic(requests, policy), catalog)
+    """The traffic of every model, with ``is_cached``. No key can be hot, so the join reuses both sides' shuffles."""
+    cached = modelled_entries(catalog).groupBy(*MODEL).agg(F.lit(True).alias("is_cached"))
+    return model_traffic(requests, policy).join(cached, MODEL, "left").fillna({"is_cached": False})
 
 
 def uncached_demand(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """The traffic of the models that the catalog lacks."""
-    return uncached_models(model_traffic(requests, policy), catalog)
+    return model_demand(requests, catalog, policy).where("NOT is_cached").drop("is_cached")
 
 
 def missed_hot_models(profile: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:

@@ -2,9 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+# A table of up to this many short rows may become part of a plan, in place of a join with it.
+MAX_LOOKUP_ROWS = 10_000
+
+
+def lookup_rows(table: DataFrame) -> list[Row] | None:
+    """All rows of a table that has at most ``MAX_LOOKUP_ROWS``; otherwise None, and the caller joins instead."""
+    rows = table.take(MAX_LOOKUP_ROWS + 1)
+    return rows if len(rows) <= MAX_LOOKUP_ROWS else None
+
 
 def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.explode(F.array(key)))

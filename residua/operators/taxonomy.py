@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.operators.joins import join_skewed
+from residua.functions.values import is_among_sql, or_empty
+from residua.operators.joins import join_skewed, lookup_rows
 
 
 def taxonomy_slugs(taxonomy: DataFrame, field_type: str) -> DataFrame:
@@ -21,20 +22,14 @@ def field_classes(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.where(F.col("slug").isNotNull()).groupBy("slug").agg(field_class.alias("field_class"))
 
 
-def classify_fields(models: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Add the sorted lists ``dimensions``, ``metrics`` and ``unknown_fields`` to distinct rows.
-
-    A known field of another type is in none of them. The fields are joined one by one, so the
-    taxonomy may have any size; Spark broadcasts it when it is small.
-    """
-
+def _classify_by_join(models: DataFrame, classes: DataFrame) -> DataFrame:
     def fields_where(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("slug"))))
 
     field_class = F.col("field_class")
     single_fields = models.withColumn("slug", F.explode_outer("fields"))
     return (
-        join_skewed(single_fields, field_classes(taxonomy), ["slug"], "left")
+        join_skewed(single_fields, classes, ["slug"], "left")
         .groupBy(*models.columns)
         .agg(
             fields_where(field_class == "dimension").alias("dimensions"),
@@ -44,6 +39,32 @@ def classify_fields(models: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def classify_fields(models: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Add the sorted lists ``dimensions``, ``metrics`` and ``unknown_fields`` to distinct rows.
+
+    A known field of another type is in none of them. A taxonomy of the usual size is looked up
+    within each row, without a shuffle. A larger one is joined field by field, with the same result.
+    """
+    classes = field_classes(taxonomy)
+    if (known := lookup_rows(classes)) is None:
+        return _classify_by_join(models, classes)
+
+    def is_in(*wanted: str) -> str:
+        return is_among_sql("slug", [slug for slug, field_class in known if field_class in wanted])
+
+    conditions = {
+        "dimensions": is_in("dimension"),
+        "metrics": is_in("metric"),
+        "unknown_fields": f"slug IS NOT NULL AND NOT {is_in('dimension', 'metric', 'other')}",
+    }
+    lists = [
+        F.sort_array(or_empty(F.expr(f"filter(fields, slug -> {condition})"))).alias(name)
+        for name, condition in conditions.items()
+    ]
+    # The generator keeps later filters from being pushed down and doing the lookups again.
+    return models.select("*", F.inline(F.array(F.struct(*lists))))
+
+
 def validate_models(classified: DataFrame) -> DataFrame:
     """Add ``is_valid`` to classified models: whether the taxonomy knows all their fields."""
     return classified.withColumn("is_valid", F.size("unknown_fields") == 0)
