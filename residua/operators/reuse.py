@@ -2,71 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.values import epoch_micros
 from residua.operators.catalog import SETTINGS, first_entries
-from residua.operators.joins import matching
+from residua.operators.joins import join_skewed, matching
 from residua.operators.models import recommend_cache_models
+from residua.operators.ordering import with_previous, with_running
 from residua.operators.requests import MODEL, REQUEST_LISTS, modelled_requests
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
-# Requests are ordered within stretches of 2**32 microseconds, about 72 minutes.
-_STRETCH_BITS = 32
-
 # The settings to choose from, in seconds: from five minutes to a week.
 SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 
 
-def _gap_counts(modelled: DataFrame) -> DataFrame:
-    """Per model, the ``count`` of requests that came each ``gap`` microseconds after the one before.
+def _ranked_gaps(times: DataFrame) -> DataFrame:
+    """Per ``model_key`` and ``gap`` in microseconds, the ``count`` of such gaps and that of ``shorter`` ones.
 
-    Simultaneous requests are counted first and give gaps of 0. A busy model's distinct times are then
-    ordered stretch by stretch in many tasks. The time that opens a stretch carries the stretch's
-    bounds along, and gets its gap from those of the stretch before. The very first has a null gap.
+    Both orderings, by time and by gap, are done in blocks of bounded size, however busy a model is.
     """
-    time, gap = F.col("time"), F.col("gap")
-    latest_first = Window.partitionBy(*MODEL, "stretch").orderBy(time.desc())
-    stretch_bounds = F.when(gap.isNull(), F.struct(time.alias("first"), F.col("latest").alias("last")))
-    stretch_before = F.lag("bounds").over(Window.partitionBy(*MODEL).orderBy("bounds"))
-    return (
-        modelled.groupBy(*MODEL, epoch_micros(F.col("created_at")).alias("time"))
-        .agg(F.count_distinct("request_id").alias("n_requests"))
-        .withColumn("stretch", F.shiftright(time, _STRETCH_BITS))
-        .withColumns({"gap": time - F.lead(time).over(latest_first), "latest": F.first(time).over(latest_first)})
-        .withColumn("gap", F.explode(F.when(F.col("n_requests") > 1, F.array(gap, F.lit(0))).otherwise(F.array(gap))))
-        .groupBy(*MODEL, "gap", stretch_bounds.alias("bounds"))
-        .agg(F.sum(F.when(gap == 0, F.col("n_requests") - 1).otherwise(1)).alias("count"))
-        .withColumn("gap", F.coalesce(gap, F.col("bounds.first") - stretch_before["last"]))
-    )
+    gap = (F.col("time") - F.col("previous.time")).alias("gap")
+    apart = with_previous(times.select("model_key", "time"), ["model_key"], "time")
+    apart = apart.select("model_key", gap, F.lit(1).alias("n")).dropna()
+    simultaneous = times.where(F.col("n_requests") > 1).select("model_key", F.lit(0), F.col("n_requests") - 1)
+    gaps = materialize(apart.union(simultaneous).groupBy("model_key", "gap").agg(F.sum("n").alias("count")))
+    return with_running(gaps, ["model_key"], F.col("gap"), F.sum, F.col("count"), "shorter").fillna({"shorter": 0})
 
 
 def _gap_statistics(modelled: DataFrame) -> DataFrame:
     """The gap figures of every model, null for a model that was requested once.
 
-    A model's window holds one row per stretch and per distinct gap. As its gaps add up to at most
-    the length of the log, only sqrt(2 * length) can be distinct, however many requests it has.
+    A digest stands in for the model, so that no ordering carries its field list.
     """
-    ascending = Window.partitionBy(*MODEL).orderBy("gap")
-    whole_model = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_gaps = F.sum(F.when(F.col("gap").isNull(), 0).otherwise(F.col("count")))
+    times = materialize(
+        modelled.groupBy(*MODEL, epoch_micros(F.col("created_at")).alias("time"))
+        .agg(F.count_distinct("request_id").alias("n_requests"))
+        .withColumn("model_key", F.unhex(F.sha1(F.to_json(F.struct(*MODEL)))))
+    )
+    models = times.groupBy("model_key", *MODEL).agg((F.sum("n_requests") - 1).alias("n_gaps"))
 
     def gap_at_tenths(tenths: int) -> Column:
-        return F.min(F.when(F.col("n_up_to_here") * 10 >= F.col("n_in_model") * tenths, F.col("gap"))) / 1e6
+        return F.max(F.when(F.col("shorter") * 10 < F.col("n_gaps") * tenths, F.col("gap"))) / 1e6
 
-    return (
-        _gap_counts(modelled)
-        .withColumns({"n_up_to_here": n_gaps.over(ascending), "n_in_model": n_gaps.over(whole_model)})
-        .groupBy(*MODEL)
+    figures = (
+        join_skewed(_ranked_gaps(times), models.select("model_key", "n_gaps"), ["model_key"])
+        .groupBy("model_key")
         .agg(
-            n_gaps.alias("n_gaps"),
             gap_at_tenths(5).alias("median_gap_s"),
             gap_at_tenths(9).alias("p90_gap_s"),
             gap_at_tenths(10).alias("max_gap_s"),
         )
     )
+    return models.join(figures, "model_key", "left").drop("model_key")
 
 
 def model_reuse_gaps(modelled: DataFrame) -> DataFrame:

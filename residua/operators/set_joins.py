@@ -130,14 +130,16 @@ def narrowest_containers(small_sets: DataFrame, large_sets: DataFrame | None = N
     """For each ``small_id`` that has one, the ``large_size`` and ``large_id`` of the smallest set around it.
 
     Ties go to the lowest id. Without ``large_sets``, each set is looked for in the other ones.
-    A small set may lie in very many, so only its best candidate is checked against the real
-    fields. The others are checked just for the few sets whose best candidate is false.
+    A small set may lie in very many, so its candidates are reduced to the best one as the join forms
+    them, and only that is checked against the real fields. The pairs are formed again just for the few
+    sets whose best candidate is false.
     """
     within_one_table = large_sets is None
     large_sets = small_sets if within_one_table else large_sets
-    candidates = materialize(_containment_candidates(small_sets, large_sets))
-    if within_one_table:
-        candidates = candidates.where(F.col("small_id") != F.col("large_id"))
+
+    def candidates(sets: DataFrame) -> DataFrame:
+        pairs = _containment_candidates(sets, large_sets)
+        return pairs.where(F.col("small_id") != F.col("large_id")) if within_one_table else pairs
 
     def narrowest(pairs: DataFrame) -> DataFrame:
         best = F.min(F.struct("large_size", "large_id")).alias("best")
@@ -146,9 +148,12 @@ def narrowest_containers(small_sets: DataFrame, large_sets: DataFrame | None = N
     def checked(pairs: DataFrame) -> DataFrame:
         return _with_sets(pairs, small_sets, large_sets).select(*pairs.columns, _is_contained().alias("is_true"))
 
-    favourites = materialize(checked(narrowest(candidates)))
-    others = checked(matching(candidates, favourites.where("NOT is_true"), ["small_id"]))
-    return favourites.where("is_true").drop("is_true").union(narrowest(others.where("is_true")))
+    favourites = materialize(checked(narrowest(candidates(small_sets))))
+    confirmed, misled = favourites.where("is_true").drop("is_true"), favourites.where("NOT is_true")
+    if misled.isEmpty():
+        return confirmed
+    others = checked(candidates(materialize(small_sets.join(misled.selectExpr("small_id AS set_id"), "set_id"))))
+    return confirmed.union(narrowest(others.where("is_true")))
 
 
 def _keyed_by_rarest_fields(sized: DataFrame, bound: Fraction) -> DataFrame:
