@@ -50,3 +50,9 @@ def alert_html(links: Column) -> Column:
 def action_id(*parts: Column) -> Column:
     """An id that depends on ``parts`` alone, so that a repeated action is recognised."""
     return F.sha2(F.to_json(F.array(*(part.cast("string") for part in parts))), 256)
+
+
+def set_digest(member: Column | str) -> Column:
+    """An aggregate that identifies a set of distinct texts, whatever their order, without gathering them."""
+    halves = (F.conv(F.substring(F.sha2(member, 256), start, 15), 16, 10).cast("bigint") for start in (1, 16))
+    return F.concat_ws(":", *map(F.bit_xor, halves))

@@ -1,23 +1,34 @@
 """Jobs that assign accounts to rules and keep track of the rule service's listings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residua.operators import assignment, listings
+from residua.policy import PLATFORM_ALIASES, PlatformAliases
 from residua.scratch import materialize
 from residua.sources import readers, writers
 from residua.sources.outbox import write_rule_outbox
-from residua.sources.tables import SnapshotTable
+from residua.sources.tables import SnapshotTable, read_or_empty
+
+_LOG = logging.getLogger(__name__)
 
 
-def assign_accounts(spark: SparkSession, accounts_path: str, rules_path: str, output_dir: str) -> DataFrame:
+def assign_accounts(
+    spark: SparkSession,
+    accounts_path: str,
+    rules_path: str,
+    output_dir: str,
+    platform_aliases: PlatformAliases = PLATFORM_ALIASES,
+) -> DataFrame:
     """Link unattached accounts to their company's rules, and run those rules again.
 
     The calls are appended to ``outbox``; no service is contacted. ``summary`` reports whether
     nothing was missing, nothing matched or accounts were assigned. Returns this run's calls.
     """
     rules = readers.scan_rules(spark, rules_path)
-    accounts = assignment.normalize_accounts(readers.scan_accounts(spark, accounts_path))
+    accounts = assignment.normalize_accounts(readers.scan_accounts(spark, accounts_path), platform_aliases)
     missing = materialize(assignment.missing_accounts(accounts, rules))
     actions = assignment.rule_actions(assignment.match_accounts_to_rules(missing, rules))
     write_rule_outbox(actions, f"{output_dir}/outbox")
@@ -25,16 +36,23 @@ def assign_accounts(spark: SparkSession, accounts_path: str, rules_path: str, ou
     return actions
 
 
-def apply_link_actions(spark: SparkSession, accounts_path: str, rules_path: str, output_dir: str) -> DataFrame:
+def apply_link_actions(
+    spark: SparkSession,
+    accounts_path: str,
+    rules_path: str,
+    output_dir: str,
+    platform_aliases: PlatformAliases = PLATFORM_ALIASES,
+) -> DataFrame:
     """Merge the new links into the rules, so that the next assignment finds nothing to do.
 
     All rules are published as the next version of ``rules``, and that folder can be the
     ``rules_path`` of later jobs. Returns the attachments, with the new ones marked.
     """
     rules = readers.scan_rules(spark, rules_path)
-    accounts = assignment.normalize_accounts(readers.scan_accounts(spark, accounts_path))
-    updated = assignment.apply_link_actions(rules, assignment.new_matches(accounts, rules))
-    return assignment.attachment_slots(SnapshotTable(spark, f"{output_dir}/rules").publish(updated), rules)
+    accounts = assignment.normalize_accounts(readers.scan_accounts(spark, accounts_path), platform_aliases)
+    matches = materialize(assignment.new_matches(accounts, rules))
+    SnapshotTable(spark, f"{output_dir}/rules").publish(assignment.apply_link_actions(rules, matches))
+    return assignment.attachment_slots(rules, matches)
 
 
 def resume_rule_calls(spark: SparkSession, calls_path: str, rules_path: str, output_dir: str) -> DataFrame:
@@ -65,15 +83,28 @@ def distinct_rules(spark: SparkSession, responses_path: str, output_dir: str) ->
     return rules
 
 
+def _report_late_pages(pages_of_merged: DataFrame, output_dir: str) -> None:
+    seen = read_or_empty(pages_of_merged.sparkSession, f"{output_dir}/merged_responses", "response_id bigint")
+    late = writers.write_table(pages_of_merged.join(seen, "response_id", "left_anti"), f"{output_dir}/late_responses")
+    if n_late := late.count():
+        _LOG.warning("%d pages came after their listing was merged; see %s/late_responses.", n_late, output_dir)
+
+
 def attachment_history(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:
     """Merge each new listing, oldest first, into the table ``attachment_history``.
 
-    A listing is merged once, so offer it when it is complete. One that is older than the last
-    merged listing is refused, because the periods after it are already written.
+    A listing is merged once, so offer it when it is complete. Pages that come after that are reported
+    in ``late_responses``. A listing that is older than the last merged one is refused, because the
+    periods after it are already written.
     """
     table = SnapshotTable(spark, f"{output_dir}/attachment_history")
     merged = sorted(map(int, table.loads()))
-    responses = readers.scan_rule_responses(spark, responses_path).where(~F.col("listing_no").isin(merged))
+    offered, is_merged = readers.scan_rule_responses(spark, responses_path), F.col("listing_no").isin(merged)
+    if merged:
+        _report_late_pages(offered.where(is_merged).drop("body"), output_dir)
+    responses = offered.where(~is_merged)
+    page_ids = responses.select("response_id", "listing_no")
+    writers.replace_partitions(page_ids, f"{output_dir}/merged_responses", page_ids.select("listing_no"))
     links = listings.listed_links(listings.parse_responses(responses))
     links = materialize(links.select("rule_id", "account_id", "listing_no"), partition_by=["listing_no"])
     history = table.read(listings.ATTACHMENT_HISTORY)

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.messages import action_id, link_payload, rule_path
-from residua.functions.values import http_succeeded, or_empty
-from residua.operators.joins import join_skewed, lacking, matching, with_match_flag
+from residua.functions.messages import action_id, link_payload, rule_path, set_digest
+from residua.functions.values import http_succeeded, is_among_sql, or_empty
+from residua.operators.joins import join_skewed, lacking, lookup_rows, matching, with_match_flag
 from residua.operators.listings import distinct_rule_scopes, explode_attachments
+from residua.operators.ordering import with_row_number_within
 from residua.policy import ACTIVE_STATE, PLATFORM_ALIASES
 from residua.scratch import materialize
 
@@ -55,9 +56,17 @@ def accounts_in_scope(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     return matching(accounts, distinct_rule_scopes(rules), ["scope"])
 
 
+def with_platform_flag(accounts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``platform_has_rule``. The few platforms are looked up in place; only very many need a join."""
+    platforms = rule_targets(rules).select("data_source").dropna().distinct()
+    if (ruled := lookup_rows(platforms)) is None:
+        return with_match_flag(accounts, platforms, ["data_source"], "platform_has_rule")
+    return accounts.withColumn("platform_has_rule", F.expr(is_among_sql("data_source", [name for (name,) in ruled])))
+
+
 def accounts_on_ruled_platforms(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """The normalised accounts on platforms for which any company has a rule."""
-    return matching(accounts, rule_targets(rules), ["data_source"])
+    return with_platform_flag(accounts, rules).where("platform_has_rule").drop("platform_has_rule")
 
 
 def unlinked_accounts(accounts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -67,8 +76,8 @@ def unlinked_accounts(accounts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def missing_accounts(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct unattached accounts whose company and whose platform each have some rule."""
-    candidates = accounts_on_ruled_platforms(accounts_in_scope(accounts, rules), rules)
-    return unlinked_accounts(distinct_accounts(candidates), rules)
+    unlinked = unlinked_accounts(accounts_on_ruled_platforms(accounts, rules), rules)
+    return distinct_accounts(accounts_in_scope(unlinked, rules))
 
 
 def with_rule_count(accounts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -91,29 +100,24 @@ def assignment_summary(missing: DataFrame, rules: DataFrame) -> DataFrame:
     return totals.withColumn("outcome", outcome.otherwise("assign"))
 
 
-def _action(kind: str, endpoint: str, account_id: Column, payload: Column, n_links: Column) -> list[Column]:
-    rule_id = F.col("rule_id")
-    return [
-        action_id(F.lit(kind), rule_id, account_id).alias("action_id"),
-        F.lit(kind).alias("kind"),
-        rule_id,
-        account_id.cast("string").alias("account_id"),
-        rule_path(rule_id, endpoint).alias("path"),
-        payload.cast("string").alias("payload"),
-        n_links.cast("bigint").alias("n_links"),
-    ]
+def _action(kind: str, endpoint: str, subject: Column, **details: Column) -> list[Column]:
+    rule_id, types = F.col("rule_id"), {"account_id": "string", "payload": "string", "n_links": "bigint"}
+    account_id, payload, n_links = (F.lit(details.get(name)).cast(types[name]).alias(name) for name in types)
+    identity = action_id(F.lit(kind), rule_id, subject).alias("action_id"), F.lit(kind).alias("kind")
+    return [*identity, rule_id, account_id, rule_path(rule_id, endpoint).alias("path"), payload, n_links]
 
 
 def link_actions(matches: DataFrame, *other_columns: str) -> DataFrame:
     """The call that attaches each matched account to its rule."""
     account_id = F.col("account_id")
-    return matches.select(*_action("link", "links", account_id, link_payload(account_id), F.lit(None)), *other_columns)
+    call = _action("link", "links", account_id, account_id=account_id, payload=link_payload(account_id))
+    return matches.select(*call, *other_columns)
 
 
 def run_actions(matches: DataFrame) -> DataFrame:
-    """One call per matched rule that runs it again, with its number of new accounts."""
-    gains = matches.groupBy("rule_id").agg(F.count("account_id").alias("n_links"))
-    return gains.select(*_action("run", "run", F.lit(None), F.lit(None), F.col("n_links")))
+    """One call per rule of the distinct matches that runs it again. Its id depends on the set of new accounts."""
+    gains = matches.groupBy("rule_id").agg(F.count("account_id").alias("n"), set_digest("account_id").alias("digest"))
+    return gains.select(*_action("run", "run", F.col("digest"), n_links=F.col("n")))
 
 
 def rule_actions(matches: DataFrame) -> DataFrame:
@@ -136,19 +140,16 @@ def apply_link_actions(rules: DataFrame, matches: DataFrame) -> DataFrame:
     return rules.join(gained, "id", "left").withColumn("attachments", F.coalesce(updated, "attachments")).drop("gained")
 
 
-def attachment_slots(updated_rules: DataFrame, earlier_rules: DataFrame) -> DataFrame:
-    """One row per element of the updated attachment lists, with ``is_new`` for the appended ones."""
-    earlier_sizes = earlier_rules.select("id", F.size(or_empty("attachments")).alias("n_earlier"))
-    return (
-        updated_rules.join(earlier_sizes, "id")
-        .select("id", "n_earlier", F.posexplode("attachments").alias("index", "attachment"))
-        .select(
-            F.col("id").alias("rule_id"),
-            (F.col("index") + 1).cast("bigint").alias("slot_no"),
-            "attachment.*",
-            (F.col("index") >= F.col("n_earlier")).alias("is_new"),
-        )
-    )
+def attachment_slots(rules: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per element of the attachment lists once the ``new_matches`` are appended, with ``is_new`` for those.
+
+    The slots are numbered in range partitions, so the accounts of one rule are spread over many tasks.
+    """
+    earlier = rules.select(F.col("id").alias("rule_id"), F.posexplode("attachments").alias("index", "attachment"))
+    earlier = earlier.select("rule_id", "index", "attachment.*", F.lit(False).alias("is_new"))
+    appended = matches.select("rule_id", F.lit(None), "account_id", F.lit(ACTIVE_STATE), F.lit(True))
+    slots = with_row_number_within(earlier.union(appended), "rule_id", ["is_new", "index", "account_id"], "slot_no")
+    return slots.select("rule_id", "slot_no", "account_id", "state", "is_new")
 
 
 def owed_rule_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -38,6 +38,19 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return ranged.withColumn(name, number).drop("_range", "_serial")
 
 
+def with_row_number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, which numbers the rows of each non-null ``key`` from 1 in the given order.
+
+    Only a range's first key can have rows in earlier ranges, so at most one count per range is broadcast.
+    """
+    ranged = materialize(rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(key, "_range").count().withColumn("_carried", F.sum("count").over(earlier_ranges))
+    number = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)) + F.coalesce("_carried", F.lit(0))
+    joined = ranged.join(F.broadcast(carried.drop("count").dropna()), [key, "_range"], "left")
+    return joined.select(*rows.columns, number.alias(name))
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, descending: bool = False) -> DataFrame:
     """Add ``name``: one plus the number of rows with equal keys whose ``value`` sorts earlier."""
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)

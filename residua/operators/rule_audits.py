@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from residua.operators.assignment import ACCOUNT, TARGET, attachments, distinct_accounts, rule_targets, with_rule_count
+from residua.functions.values import http_succeeded
+from residua.operators.assignment import (
+    ACCOUNT,
+    TARGET,
+    attachments,
+    distinct_accounts,
+    rule_targets,
+    with_platform_flag,
+    with_rule_count,
+)
 from residua.operators.components import with_component
 from residua.operators.joins import join_skewed, lacking, with_match_flag
 from residua.scratch import materialize
@@ -13,24 +22,30 @@ _RULES_PER_TILE = 128
 
 
 def account_assignment_status(accounts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The reason why each distinct account is or is not due to be assigned."""
-    attached, targets = attachments(rules), rule_targets(rules)
-    checked = distinct_accounts(accounts)
-    for name, known, keys in (
-        ("platform_has_rule", targets, ["data_source"]),
-        ("company_has_rule", targets, ["scope"]),
-        ("has_fitting_rule", targets, TARGET),
-        ("on_any_rule", attached, ["account_id"]),
-        ("on_fitting_rule", attached, ["account_id", *TARGET]),
-    ):
-        checked = with_match_flag(checked, known, keys, name)
+    """The reason why each distinct account is or is not due to be assigned.
+
+    The shuffle that removes repeated accounts also brings them together with their own rules' attachments.
+    """
+    attached = attachments(rules)
+    checked = (
+        accounts.select(*ACCOUNT, "scope", F.lit(True).alias("is_listed"))
+        .union(attached.select(F.lit(None), "account_id", "data_source", "scope", F.lit(False)))
+        .groupBy("account_id", *TARGET)
+        .agg(F.max("company_id"), F.bool_or("is_listed"), ~F.bool_and("is_listed"))
+        .toDF("account_id", *TARGET, "company_id", "is_listed", "on_like_rule")
+        .where("is_listed")
+    )
+    checked = with_match_flag(with_platform_flag(checked, rules), attached, ["account_id"], "on_any_rule")
+    companies = rule_targets(rules).groupBy("scope").agg(F.collect_set("data_source").alias("ruled_platforms"))
+    checked = join_skewed(checked, companies, ["scope"], "left")
+    has_fitting_rule = F.array_contains("ruled_platforms", F.col("data_source"))
     status = (
-        F.when(checked.account_id.isNull(), "no_account_id")
-        .when(checked.on_fitting_rule, "attached")
+        F.when(F.col("account_id").isNull(), "no_account_id")
+        .when(checked.on_like_rule & has_fitting_rule, "attached")
         .when(checked.on_any_rule, "attached_elsewhere")
-        .when(~checked.company_has_rule, "company_without_rule")
+        .when(checked.ruled_platforms.isNull(), "company_without_rule")
         .when(~checked.platform_has_rule, "platform_without_rule")
-        .when(~checked.has_fitting_rule, "no_fitting_rule")
+        .when(~has_fitting_rule, "no_fitting_rule")
         .otherwise("to_assign")
     )
     return checked.select(*ACCOUNT, status.alias("status"))
@@ -46,6 +61,33 @@ def stale_attachments(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     return stale.select("rule_id", "account_id", reason.otherwise("unknown_account").alias("reason"), "n_listed")
 
 
+def reconcile_link_calls(calls: DataFrame, listed_links: DataFrame, rules: DataFrame) -> DataFrame:
+    """What became of each link that the rule service accepted, by its later listings and the present rules.
+
+    ``confirmed_at`` is the first listing page after the last accepted call that shows the link.
+    """
+    link = ["rule_id", "account_id"]
+    is_accepted = (F.col("kind") == "link") & F.col("account_id").isNotNull() & http_succeeded(F.col("http_status"))
+    accepted = calls.where(is_accepted).groupBy(*link)
+    accepted = accepted.agg(F.count_distinct("call_id").alias("n_accepted"), F.max("called_at").alias("linked_at"))
+    sightings = materialize(listed_links.select(*link, "fetched_at").distinct())
+    later = join_skewed(sightings, accepted, link).where(F.col("fetched_at") > F.col("linked_at"))
+    checked = accepted.join(later.groupBy(*link).agg(F.min("fetched_at").alias("confirmed_at")), link, "left")
+    checked = with_match_flag(checked, attachments(rules), link, "is_attached")
+
+    last_listed = sightings.groupBy("rule_id").agg(F.max("fetched_at").alias("last_listed_at"))
+    present = rules.select(F.col("id").alias("rule_id"), F.lit(True).alias("rule_exists"))
+    checked = join_skewed(checked, present.join(last_listed, "rule_id", "left"), ["rule_id"], "left")
+    status = (
+        F.when(F.col("rule_exists").isNull(), "rule_gone")
+        .when(F.col("is_attached"), "attached")
+        .when(F.col("confirmed_at").isNotNull(), "detached")
+        .when(F.col("last_listed_at") > F.col("linked_at"), "not_shown")
+        .otherwise("unchecked")
+    )
+    return checked.select(*link, "n_accepted", "linked_at", "confirmed_at", status.alias("status"))
+
+
 def rule_coverage(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per company and platform, the share of its accounts that its own rules have attached."""
     complete = distinct_accounts(accounts.dropna(subset=ACCOUNT))

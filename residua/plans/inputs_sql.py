@@ -137,23 +137,26 @@ matches AS (
     SELECT rule_id, account_id, min(loaded_at) AS first_loaded_at
     FROM unattached JOIN rules USING (scope, data_source) GROUP BY ALL),
 calls AS (
-    SELECT 'link' AS kind, rule_id, account_id, '/api/' || rule_id || '/links' AS path,
+    SELECT account_id AS subject, 'link' AS kind, rule_id, account_id, '/api/' || rule_id || '/links' AS path,
         to_json({'account_id': account_id, 'state': 'A'})::VARCHAR AS payload, NULL::BIGINT AS n_links
     FROM matches
     UNION ALL
-    SELECT 'run', rule_id, NULL, '/api/' || rule_id || '/run', NULL, count(*) FROM matches GROUP BY rule_id),
-actions AS (SELECT sha256(to_json([kind, rule_id::VARCHAR, account_id])::VARCHAR) AS action_id, * FROM calls)
+    SELECT bit_xor(('0x' || digest[1:15])::BIGINT) || ':' || bit_xor(('0x' || digest[16:30])::BIGINT),
+        'run', rule_id, NULL, '/api/' || rule_id || '/run', NULL, count(*)
+    FROM (SELECT rule_id, sha256(account_id) AS digest FROM matches) GROUP BY rule_id),
+actions AS (
+    SELECT sha256(to_json([kind, rule_id::VARCHAR, subject])::VARCHAR) AS action_id, * EXCLUDE (subject) FROM calls)
 """
 
 LISTINGS = """
 listing_pages AS (
-    SELECT response_id, listing_no, CASE WHEN json_valid(body) THEN json_extract(body, '$.data[*]') END AS items
+    SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN json_extract(body, '$.data[*]') END AS items
     FROM rule_responses WHERE http_status < 400),
 listing_items AS (
-    SELECT response_id, listing_no, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM listing_pages),
+    SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1) AS place FROM listing_pages),
 listed AS (
     SELECT response_id, listing_no, place, (item ->> '$.id')::BIGINT AS rule_id, item ->> '$.platform' AS platform,
-        item ->> '$.scope' AS scope,
+        item ->> '$.scope' AS scope, fetched_at,
         [json_extract_string(a, '$.account_id') FOR a IN json_extract(item, '$.attachments[*]')] AS account_ids
     FROM listing_items WHERE json_type(item, '$.id') IN ('BIGINT', 'UBIGINT')),
 listed_links AS (

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.jobs import rules as jobs
-from residua.operators import assignment, rule_audits
+from residua.operators import assignment, listings, rule_audits
 from residua.plans.inputs import Inputs, table
 from residua.scratch import scratch_path
+from residua.sources import readers
 from residua.streaming import rules as streams
 
 
@@ -44,6 +45,13 @@ def resume_rule_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_link_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each link that the rule service accepted has held."""
+    inputs, calls = Inputs(spark, data_dir), readers.scan_rule_calls(spark, table(data_dir, "rule_calls"))
+    listed = listings.listed_links(listings.parse_responses(inputs.responses()))
+    return rule_audits.reconcile_link_calls(calls, listed, inputs.rules())
+
+
 def account_assignment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each account is or is not due to be assigned."""
     inputs = Inputs(spark, data_dir)

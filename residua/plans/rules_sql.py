@@ -143,3 +143,21 @@ WITH {LISTINGS}
 SELECT rule_id, listing_no, platform, scope, list_sort(list_distinct(account_ids)) AS account_ids FROM listed
 QUALIFY row_number() OVER (PARTITION BY rule_id ORDER BY listing_no DESC, response_id DESC, place DESC) = 1
 """
+
+RECONCILE_LINK_CALLS = f"""
+WITH {ACCOUNTS}, {LISTINGS},
+accepted AS (
+    SELECT rule_id, account_id, count(DISTINCT call_id) AS n_accepted, max(called_at) AS linked_at
+    FROM rule_calls WHERE kind = 'link' AND account_id IS NOT NULL AND http_status < 400 GROUP BY ALL),
+followed AS (
+    SELECT a.*, count(l.rule_id) AS n_later,
+        min(fetched_at) FILTER (list_contains(account_ids, account_id)) AS confirmed_at
+    FROM accepted a LEFT JOIN listed l ON l.rule_id = a.rule_id AND fetched_at > linked_at GROUP BY ALL)
+SELECT * EXCLUDE (n_later),
+    CASE WHEN rule_id NOT IN (SELECT rule_id FROM rules) THEN 'rule_gone'
+         WHEN EXISTS (FROM attached t WHERE t.rule_id = f.rule_id AND t.account_id = f.account_id) THEN 'attached'
+         WHEN confirmed_at IS NOT NULL THEN 'detached'
+         WHEN n_later > 0 THEN 'not_shown'
+         ELSE 'unchecked' END AS status
+FROM followed f
+"""

@@ -37,7 +37,8 @@ class CachePolicy:
 DEFAULT_POLICY = CachePolicy()
 
 # Former platform names that accounts may still carry, each with its present name.
-PLATFORM_ALIASES = (("facebook_old", "facebook"),)
+PlatformAliases = tuple[tuple[str, str], ...]
+PLATFORM_ALIASES: PlatformAliases = (("facebook_old", "facebook"),)
 
 # The state in which a newly linked account is attached to its rule.
 ACTIVE_STATE = "A"

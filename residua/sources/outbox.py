@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from residua import files
 from residua.operators.assignment import run_actions
-from residua.operators.joins import join_skewed
+from residua.operators.joins import lacking
+from residua.scratch import materialize
 from residua.sources.tables import append_new, appender, read_or_empty
 
 RULE_OUTBOX = (
@@ -19,37 +20,34 @@ def read_rule_outbox(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, RULE_OUTBOX)
 
 
-def _last_send_order(spark: SparkSession, path: str) -> int:
-    if not files.exists(spark, path):
-        return 0
-    return read_rule_outbox(spark, path).agg(F.max("send_order")).first()[0] or 0
-
-
 def write_outbox(actions: DataFrame, path: str) -> DataFrame:
     """Append the actions whose ``action_id`` the outbox does not hold yet, and return a scan of it."""
     return append_new(actions, path, ["action_id"])
 
 
-def write_rule_outbox(actions: DataFrame, path: str) -> None:
-    """Append new link actions, and after them one run action for each rule that is due.
+def _append_step(actions: DataFrame, path: str, send_order: int) -> None:
+    appender(actions.withColumn("send_order", F.lit(send_order).cast("bigint"))).parquet(path)
 
-    A rule is due if the outbox holds links for it that no run follows, or if ``actions`` asks
-    for a run and the outbox has none. Because that is read from the outbox itself, a stop between
-    the two appends loses no run, and a rule that gains accounts on another day runs again.
-    """
-    spark = actions.sparkSession
-    last_order = _last_send_order(spark, path)
 
-    def at(rows: DataFrame, send_order: int) -> DataFrame:
-        return rows.withColumn("send_order", F.lit(send_order).cast("bigint"))
+def _finish_last_steps(spark: SparkSession, path: str) -> int:
+    """Add the runs that a stopped job still owed for its links, and return the ``send_order`` of the last runs."""
+    outbox = read_rule_outbox(spark, path)
+    last_order = outbox.agg(F.max("send_order")).first()[0] or 0
+    run_order = last_order + last_order % 2
+    links, runs = (outbox.where(F.col("send_order") == order) for order in (run_order - 1, run_order))
+    _append_step(run_actions(lacking(links, runs, ["rule_id"])), path, run_order)
+    return run_order
 
-    is_link = F.col("kind") == "link"
-    write_outbox(at(actions.where(is_link), last_order + 1), path)
 
-    outbox = read_rule_outbox(spark, path)
-    last_runs = outbox.where(~is_link).groupBy("rule_id").agg(F.max("send_order").alias("last_run"))
-    reasons = outbox.where(is_link).unionByName(at(actions.where(~is_link), 0))
-    due = join_skewed(reasons, last_runs, ["rule_id"], "left").where(
-        F.col("last_run").isNull() | (F.col("send_order") > F.col("last_run"))
-    )
-    appender(at(run_actions(due), last_order + 2)).parquet(path)
+def write_rule_outbox(actions: DataFrame, path: str) -> None:
+    """Append the actions that the outbox lacks: links at an odd ``send_order``, then runs at the next one.
+
+    Runs that an earlier job did not get to are worked out from the outbox itself, so none is lost even
+    if their links have been delivered meanwhile. Every row has an ``action_id`` of its own.
+    """
+    spark, last_order = actions.sparkSession, 0
+    if files.exists(spark, path):
+        last_order = _finish_last_steps(spark, path)
+        actions = materialize(actions.join(read_rule_outbox(spark, path), "action_id", "left_anti"))
+    for send_order, kind in enumerate(("link", "run"), start=last_order + 1):
+        _append_step(actions.where(F.col("kind") == kind), path, send_order)

@@ -48,11 +48,16 @@ def test_a_missing_account_that_no_rule_fits_is_reported(spark, tmp_path):
     assert outcome(tmp_path) == "nothing_matched" and calls_in(spark, f"{tmp_path}/out/outbox") == []
 
 
-def test_the_outbox_survives_a_stop_a_rerun_and_later_accounts(spark, tmp_path, monkeypatch):
-    arguments = paths(tmp_path, ad_accounts=[account("a"), account("b")], account_rules=RULES[:1])
+def assign_until_the_runs(spark, arguments, monkeypatch):
+    append = outbox._append_step
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(outbox, "run_actions", stop)
+        patch.setattr(outbox, "_append_step", lambda *step: append(*step) if step[-1] == 1 else stop())
         jobs.assign_accounts(spark, *arguments)
+
+
+def test_the_outbox_survives_a_stop_a_rerun_and_later_accounts(spark, tmp_path, monkeypatch):
+    arguments = paths(tmp_path, ad_accounts=[account("a"), account("b")], account_rules=RULES[:1])
+    assign_until_the_runs(spark, arguments, monkeypatch)
     for _ in range(2):
         jobs.assign_accounts(spark, *arguments)
     jobs.assign_accounts(spark, *paths(tmp_path, ad_accounts=[account("b"), account("c")], account_rules=RULES[:1]))
@@ -61,8 +66,23 @@ def test_the_outbox_survives_a_stop_a_rerun_and_later_accounts(spark, tmp_path,
         ("link", 1, "b", None),
         ("run", 1, None, 2),
         ("link", 1, "c", None),
-        ("run", 1, None, 1),
+        ("run", 1, None, 2),
     ]
+    assert len(set(rows_of(outbox.read_rule_outbox(spark, f"{tmp_path}/out/outbox"), "action_id"))) == 5
+
+
+def test_a_run_is_not_lost_if_its_links_are_delivered_before_the_restart(spark, tmp_path, monkeypatch):
+    assign_until_the_runs(spark, paths(tmp_path, ad_accounts=[account("a")], account_rules=RULES[:1]), monkeypatch)
+    applied = [(1, "facebook", "7", [("a", "A")])]
+    assert jobs.assign_accounts(spark, *paths(tmp_path, ad_accounts=[account("a")], account_rules=applied)).isEmpty()
+    assert calls_in(spark, f"{tmp_path}/out/outbox") == [(1, "link", 1, "a", None), (2, "run", 1, None, 1)]
+
+
+def test_platform_aliases_are_an_option(spark, tmp_path):
+    accounts = [account("a", "fb"), account("b", "facebook_old")]
+    arguments = paths(tmp_path, ad_accounts=accounts, account_rules=RULES[1:])
+    links = jobs.assign_accounts(spark, *arguments, platform_aliases=(("fb", "facebook"),)).where("kind = 'link'")
+    assert rows_of(links, "rule_id", "account_id") == [(2, "a"), (5, "b")]
 
 
 def test_applied_links_leave_nothing_to_do(spark, tmp_path):
@@ -123,3 +143,17 @@ def test_history_grows_listing_by_listing(spark, tmp_path):
     assert rows_of(history) == [(1, "a", 1, 3, 4), (1, "a", 5, 5, None)]
     with pytest.raises(ValueError, match="older than listing 5"):
         jobs.attachment_history(spark, *paths(tmp_path, rule_responses=[response(2)]))
+
+
+def test_a_page_that_comes_after_its_listing_was_merged_is_reported(spark, tmp_path):
+    pages = [response(1, "a"), response(1, "b", status=201), response(2, "a")]
+    for offered in (pages[:1], pages):
+        jobs.attachment_history(spark, *paths(tmp_path, rule_responses=offered))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/late_responses"), "response_id") == [(1201,)]
+
+
+def test_a_numeric_scope_reads_the_same_on_a_page_with_a_wrong_element(spark, tmp_path):
+    rule = '{"id": 1, "scope": 12345678.0, "attachments": [{"account_id": 123456789012}]}'
+    pages = [(1, 1, START, 200, f'{{"data": [{rule}]}}'), (2, 2, START, 200, f'{{"data": [{rule}, 3]}}')]
+    links = jobs.load_rule_links(spark, *paths(tmp_path, rule_responses=pages))
+    assert rows_of(links, "scope", "account_id") == [("12345678.0", "123456789012")] * 2

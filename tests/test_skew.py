@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from residua.operators import assignment, joins, ordering, rule_audits
+from residua.operators import assignment, joins, ordering, reuse, rule_audits
 from tests.support import frame, rows_of
 
 # Thresholds scaled down to the size of the test data.
@@ -54,6 +54,20 @@ def test_no_task_orders_a_whole_hot_key(rows, stride):
     assert largest_task_share(ordering.with_running(rows, ["key"], F.col("id"), F.sum, F.lit(1), "earlier")) < 0.1
 
 
+def test_no_task_numbers_all_new_accounts_of_a_hot_rule(spark, rows):
+    matches = rows.selectExpr("key AS rule_id", "string(id) AS account_id")
+    rules = frame(spark, [(key, "ads", "1", [("old", "A")]) for key in range(5000)], "account_rules")
+    slots = assignment.attachment_slots(rules, matches)
+    assert largest_task_share(slots.select("slot_no")) < 0.1
+    hot = rows_of(slots.where("rule_id = 0 AND is_new"), "slot_no", "account_id")
+    assert hot == list(enumerate(sorted(str(n) for n in range(N_ROWS) if n % 3 == 0 or n % 5000 == 0), start=2))
+
+
+def test_no_task_ranks_all_gaps_of_a_hot_model(rows):
+    times = rows.selectExpr("key AS model_key", "id * id AS time", "1 AS n_requests")
+    assert largest_task_share(reuse._ranked_gaps(times).selectExpr("nullif(shorter, 0) AS shorter")) < 0.1
+
+
 def test_an_account_on_many_rules_gives_each_pair_once(spark):
     rules = [(number, "ads", "1", [("everywhere", "A"), (f"pair{number // 2}", "A")]) for number in range(300)]
     overlaps = rule_audits.overlapping_rules(frame(spark, rules, "account_rules"))
