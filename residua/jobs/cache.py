@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.jobs.request_log import kept_requests
-from residua.operators import catalog, models, taxonomy
+from residua.operators import catalog, models, profile, taxonomy
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 from residua.sources import readers, writers
-from residua.sources.tables import SnapshotTable
+from residua.sources.tables import SnapshotTable, empty_table
 
 
 def recommend_cache_models(
@@ -44,6 +44,35 @@ def recommend_from_export(
     return written
 
 
+def publish_valid_recommendations(
+    spark: SparkSession,
+    catalog_path: str,
+    taxonomy_path: str,
+    output_dir: str,
+    log_path: str | None = None,
+    export_path: str | None = None,
+    policy: CachePolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Recommend from a log, an export or both, but hold back the models that have unknown fields.
+
+    The valid models' cache records replace ``recommendations``, and the other models replace
+    ``held_back``. Returns all candidates with their origin and outcome.
+    """
+    if not (log_path or export_path):
+        raise ValueError("Name a log, an export or both.")
+    hot = exported = empty_table(spark, "data_source string, fields array<string>")
+    if log_path:
+        hot = models.project_models(profile.hot_request_shapes(kept_requests(spark, log_path, policy), policy), policy)
+    if export_path:
+        exported = models.export_models(readers.scan_shape_exports(spark, export_path), policy)
+    entries, slugs = readers.scan_cache_catalog(spark, catalog_path), readers.scan_field_taxonomy(spark, taxonomy_path)
+    judged = materialize(models.validated_recommendations(hot, exported, entries, slugs))
+    is_published = judged.outcome == "published"
+    writers.write_table(judged.where(~is_published).drop("outcome", "config_json"), f"{output_dir}/held_back")
+    writers.write_cache_config(judged.where(is_published), f"{output_dir}/recommendations")
+    return judged
+
+
 def validation_requests(
     spark: SparkSession, export_path: str, output_dir: str, company_id: int = 1, policy: CachePolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -4,15 +4,19 @@ from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from residua import files
 from residua.functions.values import local_time
 from residua.operators import latency, latency_models, profile, requests
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
-from residua.sources import readers, writers
-from residua.sources.tables import SnapshotTable, append_new
+from residua.sources import readers, schemas, writers
+from residua.sources.tables import SnapshotTable, appender
+
+# Even if a whole load falls on one day, a task lays out the requests of at most this many input splits.
+_SPLITS_PER_BUCKET = 16
 
 
 def kept_requests(spark: SparkSession, log_path: str, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -32,17 +36,29 @@ def extract_requests(spark: SparkSession, log_path: str, output_dir: str) -> Dat
 
     Each new request is appended once. Readable ones go to ``requests/part=typed``, partitioned by
     ``day``, and the others with their raw ``info`` to ``requests/part=quarantine``. As two parts of
-    one table they need only one pass over the log. Returns all stored requests.
+    one table they need only one pass over the log. A single shuffle lays the rows out and brings each
+    together with its copies and with the ids already stored for the load's days. Returns all stored requests.
     """
-    path, is_ok = f"{output_dir}/requests", F.col("parse_state") == "ok"
-    parsed = requests.extract_requests(readers.scan_request_log(spark, log_path))
-    distinct = parsed.withColumn("info", F.when(~is_ok, F.col("info"))).distinct()
-    place = {
-        "part": F.when(is_ok, "typed").otherwise("quarantine"),
-        "day": F.when(is_ok, F.col("created_at").cast("date")),
-    }
-    stored = append_new(distinct.withColumns(place), path, ["request_id"], partition_by=list(place))
-    return stored.drop("loaded_at", "info", *place)
+    path, log = f"{output_dir}/requests", readers.scan_request_log(spark, log_path)
+    is_ok, day = F.col("parse_state") == "ok", F.col("created_at").cast("date")
+    place = {"part": F.when(is_ok, "typed").otherwise("quarantine"), "day": F.when(is_ok, day)}
+    typed = requests.extract_requests(log).withColumns({"info": F.when(~is_ok, F.col("info")), **place})
+    rows, table = typed.withColumn("is_new", F.lit(True)), spark.read.schema(typed.schema)
+    if files.exists(spark, path):
+        may_recur = F.col("day").isNull() | F.col("day").between(*log.agg(F.min(day), F.max(day)).first())
+        stored = table.parquet(path).where(may_recur).select("request_id", *place, F.lit(False).alias("is_new"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+
+    n_buckets = readers.count_splits(spark, log_path, schemas.REQUEST_LOG) // _SPLITS_PER_BUCKET + 1
+    copies = Window.partitionBy(*place, "bucket", "request_id").orderBy("is_new")
+    new_rows = (
+        rows.withColumn("bucket", F.pmod(F.xxhash64("request_id"), F.lit(n_buckets)))
+        .repartition(*place, "bucket")
+        .withColumn("copy", F.row_number().over(copies))
+        .where(F.col("is_new") & (F.col("copy") == 1))
+    )
+    appender(new_rows.select(typed.columns)).parquet(path, partitionBy=list(place))
+    return table.parquet(path).drop("loaded_at", "info", *place)
 
 
 def hot_request_shapes(
@@ -67,18 +83,17 @@ def incremental_request_profile(
     spark: SparkSession,
     log_path: str,
     output_dir: str,
-    complete_until: datetime | None = None,
+    complete_until: datetime,
     policy: CachePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge each new monthly load of the log into the stored request profile.
 
     A load is one calendar month of ``loaded_at``. The table ``profile`` records its loads and takes
-    each only once, so for a log that still grows, pass the time up to which it is complete.
+    each only once, so a month is merged only if it has ended by ``complete_until``.
     """
     table = SnapshotTable(spark, f"{output_dir}/profile")
     unmerged = reduce(_without_load, map(date.fromisoformat, table.loads()), kept_requests(spark, log_path, policy))
-    if complete_until:
-        unmerged = unmerged.where(unmerged.loaded_at < local_time(complete_until.date().replace(day=1)))
+    unmerged = unmerged.where(unmerged.loaded_at < local_time(complete_until.date().replace(day=1)))
     loads = materialize(profile.monthly_totals(unmerged, policy), partition_by=["last_load"])
     stored = table.read(profile.STORED_PROFILE)
     for (month,) in sorted(loads.select("last_load").distinct().collect()):

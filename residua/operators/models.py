@@ -10,6 +10,7 @@ from residua.operators.joins import lacking, matching, with_match_flag
 from residua.operators.ordering import with_row_number
 from residua.operators.profile import hot_request_shapes
 from residua.operators.requests import MODEL
+from residua.operators.taxonomy import analyze_models
 from residua.policy import DEFAULT_POLICY, CachePolicy
 
 
@@ -82,3 +83,22 @@ def recommend(models: DataFrame, catalog: DataFrame) -> DataFrame:
 def recommend_cache_models(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Cache configuration for the uncached models of frequent, slow request shapes."""
     return recommend(project_models(hot_request_shapes(requests, policy), policy), catalog)
+
+
+def validated_recommendations(
+    hot: DataFrame, exported: DataFrame, catalog: DataFrame, taxonomy: DataFrame
+) -> DataFrame:
+    """The distinct uncached models of both origins. One with unknown fields is ``held_back`` whole, never shortened."""
+    candidates = (
+        hot.select(*MODEL, F.lit(True).alias("is_hot"))
+        .union(exported.select(*MODEL, F.lit(False)))
+        .groupBy(*MODEL)
+        .agg(F.bool_or("is_hot").alias("from_log"), F.bool_or(~F.col("is_hot")).alias("from_export"))
+    )
+    is_valid = F.col("is_valid")
+    return cache_config(analyze_models(uncached_models(candidates, catalog), taxonomy)).select(
+        *candidates.columns,
+        F.when(is_valid, "published").otherwise("held_back").alias("outcome"),
+        "unknown_fields",
+        F.when(is_valid, F.col("config_json")).alias("config_json"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.fields import flatten_fields, merge_field_lists
-from residua.operators.ordering import with_rank
+from residua.operators.ordering import with_rank, with_row_number
 from residua.operators.requests import is_hot, is_slow
 from residua.policy import DEFAULT_POLICY, CachePolicy
 
@@ -96,6 +96,16 @@ def with_latency_rank(shapes: DataFrame) -> DataFrame:
     return with_rank(shapes, ["sources"], "avg_query_time_s", "latency_rank", descending=True)
 
 
+def _export_order() -> list[Column | str]:
+    first = F.asc_nulls_last("sources"), F.desc_nulls_last("avg_query_time_s"), F.asc_nulls_last("all_fields")
+    return [*first, *MEASURES]
+
+
 def sort_profile(shapes: DataFrame) -> DataFrame:
     """Order shapes by sources, then from slow to fast."""
-    return shapes.orderBy(F.asc_nulls_last("sources"), F.desc_nulls_last("avg_query_time_s"), "all_fields")
+    return shapes.orderBy(_export_order())
+
+
+def with_sort_position(shapes: DataFrame) -> DataFrame:
+    """Add ``sort_pos``, which numbers the shapes from 1 in the order of ``sort_profile``."""
+    return with_row_number(shapes, _export_order(), "sort_pos")

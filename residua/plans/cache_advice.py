@@ -16,6 +16,14 @@ def recommend_cache_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_valid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncached models of the log and the exports, published if the taxonomy knows all their fields."""
+    catalog, taxonomy, log, exports = (
+        table(data_dir, name) for name in ("cache_catalog", "field_taxonomy", "request_log", "shape_exports")
+    )
+    return jobs.publish_valid_recommendations(spark, catalog, taxonomy, scratch_path(spark), log, exports)
+
+
 def merge_cache_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next catalog: without duplicates, with the recommended models, numbered afresh."""
     return jobs.merge_cache_catalog(

@@ -4,6 +4,7 @@ from residua.plans.inputs_sql import (
     CATALOG,
     CONFIG_JSON,
     DEMAND,
+    EXPORTED,
     FIELD_CLASSES,
     PROFILE,
     REQUESTS,
@@ -22,6 +23,18 @@ WITH {PROFILE}, {CATALOG}
 SELECT DISTINCT data_source, fields, {CONFIG_JSON} FROM hot_models ANTI JOIN cached USING (data_source, fields)
 """
 
+PUBLISH_VALID_RECOMMENDATIONS = f"""
+WITH {PROFILE}, {EXPORTED}, {CATALOG}, {TAXONOMY},
+candidates AS (
+    SELECT data_source, fields, bool_or(is_hot) AS from_log, bool_or(NOT is_hot) AS from_export
+    FROM (SELECT *, true AS is_hot FROM hot_models UNION SELECT data_source, fields, false FROM exported)
+    ANTI JOIN cached USING (data_source, fields) GROUP BY ALL),
+classified AS (SELECT candidates.*, {FIELD_CLASSES}, {CONFIG_JSON} FROM candidates, slugs)
+SELECT data_source, fields, from_log, from_export, if(unknown_fields = [], 'published', 'held_back') AS outcome,
+    unknown_fields, if(unknown_fields = [], config_json, NULL) AS config_json
+FROM classified
+"""
+
 MERGE_CACHE_CATALOG = f"""
 WITH {PROFILE}, {CATALOG},
 merged AS (

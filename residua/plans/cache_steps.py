@@ -45,8 +45,8 @@ def filter_hot_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot shapes in the order of their export."""
-    return profile.sort_profile(profile.hot_request_shapes(Inputs(spark, data_dir).requests()))
+    """The hot shapes, numbered in the order of their export."""
+    return profile.with_sort_position(profile.hot_request_shapes(Inputs(spark, data_dir).requests()))
 
 
 def project_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,11 @@ SOURCE_LABEL = f"WITH {REQUESTS} SELECT sources, data_source, count(*) AS n_requ
 
 FILTER_HOT_SHAPES = f"WITH {PROFILE} SELECT * FROM profile WHERE total_queries > 50 AND total_queries_over_20s > 5"
 
-SORT_PROFILE = f"WITH {PROFILE} SELECT * FROM hot_shapes ORDER BY sources NULLS LAST, avg_query_time_s DESC, all_fields"
+SORT_PROFILE = f"""
+WITH {PROFILE}
+SELECT *, row_number() OVER (ORDER BY sources NULLS LAST, avg_query_time_s DESC, all_fields NULLS LAST, h) AS sort_pos
+FROM hot_shapes h
+"""
 
 PROJECT_MODELS = f"WITH {PROFILE} SELECT * FROM hot_models"
 

@@ -1,5 +1,7 @@
 """Queries about the request log itself: its shapes, its latency and its quality."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.jobs import request_log as jobs
@@ -30,8 +32,8 @@ def hot_request_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request profile, built by merging one monthly load after another."""
-    return jobs.incremental_request_profile(spark, table(data_dir, "request_log"), scratch_path(spark))
+    """The profile of a closed log, built by merging one monthly load after another."""
+    return jobs.incremental_request_profile(spark, table(data_dir, "request_log"), scratch_path(spark), datetime.max)
 
 
 def request_filter_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,9 @@ def test_monthly_loads_are_merged_once_and_resume_after_a_stop(spark, tmp_path,
     assert rows_of(february, "total_queries", "last_load") == [(1, date(2020, 2, 1))]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr("residua.files.touch", stop)
-        request_log.incremental_request_profile(spark, log, out)
+        request_log.incremental_request_profile(spark, log, out, datetime(2020, 5, 1))
     for offered in (paths(tmp_path, request_log=rows[1:])[0], log):
-        profile = request_log.incremental_request_profile(spark, offered, out)
+        profile = request_log.incremental_request_profile(spark, offered, out, datetime(2020, 5, 1))
         assert rows_of(profile) == [(["ads"], None, None, 6.0, 3, 0, 2.0, 3.0, 1.0, 3, date(2020, 4, 1))]
     assert SnapshotTable(spark, f"{out}/profile").loads() == ["2020-02-01", "2020-03-01", "2020-04-01"]
 

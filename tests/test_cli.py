@@ -15,6 +15,12 @@ def test_every_command_explains_itself(job, capsys):
     assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_a_month_cannot_be_closed_by_default(capsys):
+    with pytest.raises(SystemExit):
+        cli.main("incremental_request_profile --log-path log --output-dir out".split())
+    assert "required: --complete-until" in capsys.readouterr().err
+
+
 def test_list_names_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
