@@ -42,6 +42,7 @@ COMMANDS = (
     request_log.predict_slow_requests,
     cache.recommend_cache_models,
     cache.recommend_from_export,
+    cache.publish_valid_recommendations,
     cache.validation_requests,
     cache.analyze_models,
     cache.duplicate_models,
@@ -63,6 +64,7 @@ COMMANDS = (
     rule_streams.stream_account_assignment,
     rule_streams.stream_rule_table,
     link_streams.stream_alerts,
+    link_streams.stream_watch_from_archive,
     link_streams.stream_new_links,
     link_streams.stream_first_seen_links,
 )

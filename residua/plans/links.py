@@ -78,6 +78,13 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_alerts(spark, table(data_dir, "page_snapshots"), scratch_path(spark))
 
 
+def stream_watch_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts and the final archive of a stream that starts from the old watcher's lists."""
+    return streams.stream_watch_from_archive(
+        spark, table(data_dir, "page_snapshots"), table(data_dir, "link_archives"), scratch_path(spark)
+    )
+
+
 def stream_first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with the poll in which a stream first saw it on its site."""
     return streams.stream_first_seen_links(spark, table(data_dir, "page_snapshots"), scratch_path(spark))

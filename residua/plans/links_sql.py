@@ -130,6 +130,17 @@ WITH {_ACCEPTED}
 SELECT action_id, site, poll_seq, len(new_links) AS n_new, subject, html FROM ({alerts_sql("watched")})
 """
 
+STREAM_WATCH_FROM_ARCHIVE = f"""
+WITH {_ACCEPTED}, {ARCHIVES},
+continued AS (
+    SELECT site, poll_seq, w.links, coalesce(previous_links, a.links) AS previous_links
+    FROM watched w LEFT JOIN archives a USING (site)),
+states AS (SELECT site, poll_seq, links FROM accepted UNION ALL SELECT site, NULL, links FROM archives)
+SELECT 'alert' AS kind, site, poll_seq, new_links AS links FROM ({alerts_sql("continued")})
+UNION ALL
+SELECT 'archive', * FROM states QUALIFY row_number() OVER (PARTITION BY site ORDER BY poll_seq DESC NULLS LAST) = 1
+"""
+
 STREAM_FIRST_SEEN_LINKS = f"""
 WITH {POLLS}
 SELECT site, href, poll_seq, fetched_at, rank() OVER (PARTITION BY site ORDER BY stored_at, poll_seq) = 1 AS is_baseline

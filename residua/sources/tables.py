@@ -1,7 +1,7 @@
 """Parquet tables that jobs add to or update, and that a stop at any moment leaves usable."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,17 +35,14 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose non-null keys the table lacks, and return a scan of the table.
 
     Repeating the call completes an interrupted append and adds nothing twice.
     """
     spark = rows.sparkSession
     stored = read_or_empty(spark, path, rows.schema).select(*keys)
-    new_rows = rows.join(stored, list(keys), "left_anti").select(rows.columns)
-    if partition_by:
-        new_rows = new_rows.hint("rebalance", *partition_by)
-    appender(new_rows).parquet(path, partitionBy=list(partition_by))
+    appender(rows.join(stored, list(keys), "left_anti").select(rows.columns)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -95,12 +92,17 @@ class SnapshotTable:
         return self._spark.read.schema(schema).parquet(latest.path) if latest else empty_table(self._spark, schema)
 
     def publish(
-        self, rows: DataFrame, label: str = "full", file_format: str = "parquet", loads: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str = "full",
+        file_format: str = "parquet",
+        loads: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``rows`` as the next version and return a scan of it."""
         latest = self.latest()
         folder = files.OwnFolder(self._spark, self._path, f"v{latest.number + 1 if latest else 1:08d}-{label}")
-        rows.write.save(folder.path, format=file_format)
+        rows.write.save(folder.path, format=file_format, partitionBy=list(partition_by))
         for load in loads:
             files.touch(self._spark, f"{folder.path}/{_LOAD_MARKER}{load}")
         files.touch(self._spark, f"{folder.path}/{_MARKER}")
@@ -111,7 +113,9 @@ class SnapshotTable:
         """Publish the version that holds one more load than the present one."""
         return self.publish(rows, load, loads=[*self.loads(), load])
 
-    def retire_own_versions(self, keep: int = 3) -> None:
-        """Remove the versions that this object published, except for the ``keep`` newest."""
-        while len(self._written) > keep:
-            self._written.pop(0).remove()
+    def retire_own_versions(self, keep: int = 3, in_use: Collection[str] = ()) -> None:
+        """Remove the versions that this object published, but for the ``keep`` newest and the folders ``in_use``."""
+        for folder in self._written[:-keep]:
+            if folder.path.rpartition("/")[2] not in in_use:
+                self._written.remove(folder)
+                folder.remove()

@@ -9,11 +9,11 @@ from residua.operators import link_watch
 from residua.operators.joins import with_match_flag
 from residua.operators.link_watch import POLL
 from residua.policy import ALERT_SUBJECT, LINK_CLASS
-from residua.sources import schemas
-from residua.sources.link_archive import LINK_ARCHIVE
-from residua.sources.tables import read_or_empty
+from residua.scratch import materialize
+from residua.sources import readers, schemas
+from residua.sources.link_archive import LINK_ARCHIVE, has_link_archive, read_link_archive, write_link_archive
+from residua.sources.tables import SnapshotTable, read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
-from residua.streaming.state import KeyedState
 
 NEW_LINKS = "site string, poll_seq bigint, previous_seq bigint, n_links bigint, new_links array<string>"
 ALERTS = "action_id string, site string, poll_seq bigint, n_new bigint, subject string, html string"
@@ -25,21 +25,23 @@ def _arriving_polls(spark: SparkSession, polls_path: str, css_class: str, pace:
     return link_watch.with_links(snapshots, css_class)
 
 
-def _watch(polls: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, output_dir: str, pace: Pace) -> None:
-    """Compare each accepted poll with the one before, and append ``report`` of that to ``path``.
+def _watch(
+    polls: DataFrame, report: Callable[[DataFrame, int], None], archive_path: str, output_dir: str, pace: Pace
+) -> None:
+    """Compare each accepted poll with the one before, ``report`` that with the batch's id, and update the archive.
 
     A poll is accepted only if no poll of its site with the same or a higher ``poll_seq`` arrived
-    earlier. The state is each site's last accepted poll with its links.
+    earlier. The only state is the link archive of the batch jobs, with its one row per site. It is
+    written last, and a batch that is replayed after that has no polls left to accept.
     """
-    state = KeyedState(polls.sparkSession, f"{output_dir}/link_state", LINK_ARCHIVE, "site", link_watch.latest_links)
+    table = SnapshotTable(polls.sparkSession, archive_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.includes(batch_id):
-            return
-        archive = state.look_up(batch)
-        recent = link_watch.polls_after(batch, archive)
-        append_batch(report(link_watch.with_new_links(link_watch.polls_in_time(recent), archive)), path, batch_id, POLL)
-        state.update(link_watch.latest_links(recent), batch_id)
+        archive = table.read(LINK_ARCHIVE)
+        recent = materialize(link_watch.polls_after(batch, archive)) if table.latest() else batch
+        report(link_watch.with_new_links(link_watch.polls_in_time(recent), archive), batch_id)
+        table.publish(link_watch.refresh_link_archive(archive, recent), f"batch{batch_id}")
+        table.retire_own_versions()
 
     run_stream(polls.select(*POLL, "stored_at", "links"), handle, output_dir, pace)
 
@@ -48,12 +50,13 @@ def stream_new_links(
     spark: SparkSession, polls_path: str, output_dir: str, css_class: str = LINK_CLASS, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Append one row per accepted poll to ``new_links``, with the links that the poll before it lacked."""
+    path = f"{output_dir}/new_links"
 
-    def report(compared: DataFrame) -> DataFrame:
-        return compared.select(*POLL, "previous_seq", F.size("links").cast("bigint").alias("n_links"), "new_links")
+    def report(compared: DataFrame, batch_id: int) -> None:
+        n_links = F.size("links").cast("bigint").alias("n_links")
+        append_batch(compared.select(*POLL, "previous_seq", n_links, "new_links"), path, batch_id, POLL)
 
-    path = f"{output_dir}/new_links"
-    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, path, output_dir, pace)
+    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, f"{output_dir}/link_archive", output_dir, pace)
     return read_or_empty(spark, path, NEW_LINKS).drop("batch_id")
 
 
@@ -61,21 +64,50 @@ def stream_alerts(
     spark: SparkSession,
     polls_path: str,
     output_dir: str,
+    archive_path: str | None = None,
     css_class: str = LINK_CLASS,
     subject: str = ALERT_SUBJECT,
     pace: Pace = UNTIL_DONE,
 ) -> DataFrame:
-    """Append one alert to ``alert_outbox`` for each accepted poll that shows new links."""
+    """Append one alert to ``alert_outbox`` for each accepted poll that shows new links.
+
+    The watch starts from the link archive, by default ``link_archive`` in the output folder, and keeps
+    it current. So a site that was seeded or imported can raise an alert with its first poll.
+    """
+    path, archive_path = f"{output_dir}/alert_outbox", archive_path or f"{output_dir}/link_archive"
 
-    def report(compared: DataFrame) -> DataFrame:
+    def report(compared: DataFrame, batch_id: int) -> None:
         alerts = link_watch.alert_digest(compared, subject)
-        return alerts.select("action_id", *POLL, F.size("new_links").cast("bigint").alias("n_new"), "subject", "html")
+        append_batch(alerts.withColumn("n_new", F.size("new_links").cast("bigint")), path, batch_id, POLL)
 
-    path = f"{output_dir}/alert_outbox"
-    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, path, output_dir, pace)
+    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, archive_path, output_dir, pace)
     return read_or_empty(spark, path, ALERTS).drop("batch_id")
 
 
+def stream_watch_from_archive(
+    spark: SparkSession,
+    polls_path: str,
+    old_archive_path: str,
+    output_dir: str,
+    archive_path: str | None = None,
+    css_class: str = LINK_CLASS,
+    subject: str = ALERT_SUBJECT,
+    pace: Pace = UNTIL_DONE,
+) -> DataFrame:
+    """Take over from the old watcher: import its lists unless there is an archive already, then stream alerts.
+
+    Returns the links of every ``alert``, and those of each site in the ``archive``.
+    """
+    archive_path = archive_path or f"{output_dir}/link_archive"
+    if not has_link_archive(spark, archive_path):
+        printed = readers.scan_link_archive(spark, old_archive_path)
+        write_link_archive(link_watch.import_link_archives(printed), archive_path)
+    stream_alerts(spark, polls_path, output_dir, archive_path, css_class, subject, pace)
+    alerts = read_or_empty(spark, f"{output_dir}/alert_outbox", f"{ALERTS}, new_links array<string>")
+    archive = read_link_archive(spark, archive_path).select(F.lit("archive").alias("kind"), "*")
+    return archive.union(alerts.select(F.lit("alert"), *POLL, "new_links"))
+
+
 def stream_first_seen_links(
     spark: SparkSession, polls_path: str, output_dir: str, css_class: str = LINK_CLASS, pace: Pace = UNTIL_DONE
 ) -> DataFrame:

@@ -1,25 +1,24 @@
 """Cache advice and latency figures on a stream of log files that arrive in ``loaded_at`` order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from residua import files
 from residua.functions.values import hour_start
 from residua.operators import models, profile, requests
-from residua.operators.joins import lacking
+from residua.operators.catalog import modelled_entries
+from residua.operators.joins import lacking, matching
 from residua.operators.latency import mean_seconds
 from residua.operators.profile import SHAPE
 from residua.operators.requests import MODEL
 from residua.policy import DEFAULT_POLICY, CachePolicy
+from residua.scratch import materialize
 from residua.sources import readers, schemas
 from residua.sources.tables import appender, read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
-from residua.streaming.state import KeyedState, StreamTable
+from residua.streaming.state import StreamTable
 
-SHAPE_COUNTS = (
-    "shape struct<sources array<string>, base array<string>, nested_lists array<array<string>>>, "
-    "n_requests int, n_slow int, hot_at timestamp_ntz"
-)
+HOT_MODELS = "data_source string, fields array<string>, hot_at timestamp_ntz"
 HOURLY_LATENCY = (
     "hour_start timestamp_ntz, data_source string, n_requests bigint, n_slow bigint, "
     "avg_query_time_s double, max_query_time_s double, total_ms double"
@@ -35,38 +34,39 @@ def _arriving_requests(spark: SparkSession, log_path: str, policy: CachePolicy,
     return requests.filter_requests(requests.extract_requests(log), policy)
 
 
-def _highest_counts() -> list[Column]:
-    """Aggregates for a shape's present state among its stored ones: counts only ever rise."""
-    counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_requests", "n_slow")]
-    return [*counts, F.max("hot_at").alias("hot_at")]
+def _shape_counts(arrivals: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("n_requests"), F.count_if("is_slow").alias("n_slow")
+    return arrivals.groupBy("shape").agg(*counts, F.max("loaded_at").alias("loaded_at"))
 
 
-def _present_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("shape").agg(*_highest_counts())
+def _turning_hot(arrivals: DataFrame, totals: DataFrame, policy: CachePolicy) -> DataFrame:
+    """The shapes whose ``totals`` are hot only thanks to these arrivals, with their counts before them."""
+    is_hot = requests.is_hot(F.col("n_requests"), F.col("n_slow"), policy)
+    added = _shape_counts(arrivals).select("shape", F.struct("n_requests", "n_slow").alias("added"))
+    before = [(F.col(count) - F.col("added")[count]).alias(count) for count in ("n_requests", "n_slow")]
+    return totals.where(is_hot).join(added, "shape").select("shape", *before).where(~is_hot)
 
 
-def advance_shape_counts(counts: DataFrame, arrivals: DataFrame, policy: CachePolicy) -> DataFrame:
-    """Add a batch of arrivals to the counts of the shapes that are not yet hot, and note when one turns hot.
+def _hot_moments(turning: DataFrame, arrivals: DataFrame, policy: CachePolicy) -> DataFrame:
+    """The turning shapes with ``hot_at``, the arrival that took each over both thresholds.
 
-    Only the thresholds matter, and so only a shape's first few slow and fast arrivals do. Each
-    task keeps just those before the shuffle, however busy the shape is.
+    Only a shape's first few slow and fast arrivals can be that one. Each task keeps just those before
+    the shuffle, however busy the shape is.
     """
     place = F.row_number().over(Window.partitionBy("shape", "is_slow").orderBy("loaded_at"))
-    early = arrivals.withColumn("place", place).where(F.col("place") <= max(policy.min_requests, policy.min_slow) + 1)
-    n_requests, n_slow = F.col("n_requests") + F.size("times"), F.col("n_slow") + F.size("slow_times")
-    frequent_at = F.get("times", policy.min_requests - F.col("n_requests"))
-    slow_at = F.get("slow_times", policy.min_slow - F.col("n_slow"))
-    hot_at = F.when(requests.is_hot(n_requests, n_slow, policy), F.greatest(frequent_at, slow_at))
+    frequent_at = F.get("times", (policy.min_requests - F.col("n_requests")).try_cast("int"))
+    slow_at = F.get("slow_times", (policy.min_slow - F.col("n_slow")).try_cast("int"))
     return (
-        counts.unionByName(early, allowMissingColumns=True)
+        matching(arrivals, turning, ["shape"])
+        .withColumn("place", place)
+        .where(F.col("place") <= max(policy.min_requests, policy.min_slow) + 1)
         .groupBy("shape")
         .agg(
-            *_highest_counts(),
             F.sort_array(F.collect_list("loaded_at")).alias("times"),
             F.sort_array(F.collect_list(F.when(F.col("is_slow"), F.col("loaded_at")))).alias("slow_times"),
         )
-        .where(F.col("hot_at").isNull())
-        .select("shape", n_requests.alias("n_requests"), n_slow.alias("n_slow"), hot_at.alias("hot_at"))
+        .join(turning, "shape")
+        .select("shape.*", F.greatest(frequent_at, slow_at).alias("hot_at"))
     )
 
 
@@ -80,28 +80,34 @@ def stream_cache_recommendations(
 ) -> DataFrame:
     """Append each uncached model's cache record to ``recommendations`` as soon as one of its shapes is hot.
 
-    Returns the recommended models with the time at which each turned hot.
+    The running counts live in Spark's state store, where a batch touches only its own shapes. The catalog
+    and the earlier recommendations are read only if a shape turns hot. Returns the recommended models
+    with the time at which each turned hot, which ``hot_models`` records.
     """
-    catalog, path = readers.scan_cache_catalog(spark, catalog_path), f"{output_dir}/recommendations"
-    state = KeyedState(spark, f"{output_dir}/shape_counts", SHAPE_COUNTS, "shape", _present_counts)
+    path, history_path = f"{output_dir}/recommendations", f"{output_dir}/hot_models"
+    cached = materialize(modelled_entries(readers.scan_cache_catalog(spark, catalog_path)).select(*MODEL).distinct())
 
-    def due_models() -> DataFrame:
-        hot_shapes = profile.flatten_shapes(state.rows().where(F.col("hot_at").isNotNull()).select("shape.*", "hot_at"))
-        hot_models = models.project_models(hot_shapes, policy).groupBy(*MODEL).agg(F.min("hot_at").alias("hot_at"))
-        return models.uncached_models(hot_models, catalog)
+    def earliest(hot_models: DataFrame) -> DataFrame:
+        return hot_models.groupBy(*MODEL).agg(F.min("hot_at").alias("hot_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not state.includes(batch_id):
-            state.update(advance_shape_counts(state.look_up(batch), batch, policy), batch_id)
-        due = due_models()
+        arrivals = batch.where(F.col("n_requests").isNull()).drop("n_requests", "n_slow")
+        turning = materialize(_turning_hot(arrivals, batch.where(F.col("n_requests").isNotNull()), policy))
+        if turning.isEmpty():
+            return
+        hot_models = models.project_models(profile.flatten_shapes(_hot_moments(turning, arrivals, policy)), policy)
+        due = append_batch(lacking(earliest(hot_models), cached, MODEL), history_path, batch_id, MODEL)
         if files.exists(spark, path):
             due = lacking(due, readers.scan_cache_config(spark, path), MODEL)
         appender(models.cache_config(due).select("config_json")).text(path)
 
     shaped = profile.with_shape(_arriving_requests(spark, log_path, policy, pace))
     is_slow = requests.is_slow(policy).eqNullSafe(True).alias("is_slow")
-    run_stream(shaped.select(F.struct(*SHAPE).alias("shape"), "loaded_at", is_slow), handle, output_dir, pace)
-    return due_models()
+    # A batch holds its arrivals and the new totals of their shapes. Both read this shuffle, so the log is parsed once.
+    stream = shaped.select(F.struct(*SHAPE).alias("shape"), "loaded_at", is_slow)
+    stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    run_stream(stream.unionByName(_shape_counts(stream), allowMissingColumns=True), handle, output_dir, pace)
+    return earliest(read_or_empty(spark, history_path, HOT_MODELS))
 
 
 def add_to_hourly_latency(hourly: DataFrame, sourced: DataFrame, policy: CachePolicy) -> DataFrame:
@@ -132,23 +138,18 @@ def stream_hourly_latency(
     log_path: str,
     output_dir: str,
     max_delay_hours: int = 24,
-    redelivery_window: str = "7 days",
     policy: CachePolicy = DEFAULT_POLICY,
     pace: Pace = UNTIL_DONE,
 ) -> DataFrame:
     """Keep the table ``hourly_latency`` current, counting each request once.
 
     A request loaded more than ``max_delay_hours`` after it was made goes to ``too_late`` instead.
-    Request ids are remembered for ``redelivery_window`` of ``loaded_at``, which bounds the state.
-    A row that is further behind the newest load than that is taken to be a redelivery.
+    There is no watermark, so a backfilled file counts however old it is. In return the state store keeps
+    an entry for every request.
     """
     table = StreamTable(spark, f"{output_dir}/hourly_latency")
-    timed = (
-        requests.sourced_requests(_arriving_requests(spark, log_path, policy, pace))
-        .select("request_id", "created_at", "loaded_at", "data_source", "elapsed_ms")
-        .withColumn("load_time", F.col("loaded_at").cast("timestamp_ltz"))
-        .withWatermark("load_time", redelivery_window)
-    )
+    sourced = requests.sourced_requests(_arriving_requests(spark, log_path, policy, pace))
+    timed = sourced.select("request_id", "created_at", "loaded_at", "data_source", "elapsed_ms")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.includes(batch_id):
@@ -157,7 +158,7 @@ def stream_hourly_latency(
         append_batch(batch.where(is_too_late), f"{output_dir}/too_late", batch_id, ["request_id"])
         table.update(add_to_hourly_latency(table.read(HOURLY_LATENCY), batch.where(~is_too_late), policy), batch_id)
 
-    run_stream(first_arrivals(timed, timed.columns).drop("load_time"), handle, output_dir, pace)
+    run_stream(first_arrivals(timed, timed.columns), handle, output_dir, pace)
     return table.read(HOURLY_LATENCY).drop("total_ms")
 
 

@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residua.operators import assignment, listings
+from residua.policy import PLATFORM_ALIASES, PlatformAliases
 from residua.sources import readers, schemas
 from residua.sources.outbox import RULE_OUTBOX
 from residua.sources.tables import read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
-from residua.streaming.state import StreamTable
+from residua.streaming.state import PartitionedTable
+
+# The rule table is partitioned by ranges of this many ids, which wrap around after this many partitions.
+IDS_PER_RANGE = 2**14
+_RULE_PARTITIONS = 1024
 
 
 def stream_account_assignment(
-    spark: SparkSession, accounts_path: str, rules_path: str, output_dir: str, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    accounts_path: str,
+    rules_path: str,
+    output_dir: str,
+    pace: Pace = UNTIL_DONE,
+    platform_aliases: PlatformAliases = PLATFORM_ALIASES,
 ) -> DataFrame:
     """Append link actions for arriving accounts to ``rule_outbox``, each once, and then the batch's run actions.
 
@@ -21,7 +31,8 @@ def stream_account_assignment(
     """
     rules, path = readers.scan_rules(spark, rules_path), f"{output_dir}/rule_outbox"
     keys = ["account_id", *assignment.TARGET]
-    accounts = assignment.normalize_accounts(read_arrivals(spark, accounts_path, schemas.AD_ACCOUNTS, pace))
+    arrivals = read_arrivals(spark, accounts_path, schemas.AD_ACCOUNTS, pace)
+    accounts = assignment.normalize_accounts(arrivals, platform_aliases)
     firsts = first_arrivals(accounts.dropna(subset=keys), keys, F.min("loaded_at").alias("first_loaded_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -37,16 +48,17 @@ def stream_account_assignment(
 
 
 def stream_rule_table(spark: SparkSession, responses_path: str, output_dir: str, pace: Pace = UNTIL_DONE) -> DataFrame:
-    """Keep each rule's latest version in ``rule_table``, and append bad pages to ``rejected_responses``."""
-    table = StreamTable(spark, f"{output_dir}/rule_table")
+    """Keep each rule's latest version in ``rule_table``, and append bad pages to ``rejected_responses``.
+
+    A batch rewrites only the ranges of ids that its pages touch, and merging it again changes nothing.
+    """
+    table = PartitionedTable(spark, f"{output_dir}/rule_table")
     responses = read_arrivals(spark, responses_path, schemas.RULE_RESPONSES, pace, spread_by=["response_id"])
+    id_range = F.pmod(F.expr(f"rule_id div {IDS_PER_RANGE}"), F.lit(_RULE_PARTITIONS))
 
     def handle(pages: DataFrame, batch_id: int) -> None:
-        if table.includes(batch_id):
-            return
         append_batch(listings.unusable_responses(pages), f"{output_dir}/rejected_responses", batch_id, ["response_id"])
-        versions = table.read(listings.RULE_VERSIONS).unionByName(listings.rule_versions(pages))
-        table.update(listings.latest_rule_versions(versions), batch_id)
+        table.upsert(listings.rule_versions(pages), listings.RULE_VERSIONS, id_range, listings.latest_rule_versions)
 
     run_stream(listings.without_usable_bodies(listings.parse_responses(responses)), handle, output_dir, pace)
     return table.read(listings.RULE_VERSIONS).drop("response_id", "place")

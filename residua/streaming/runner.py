@@ -77,6 +77,6 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], outp
     writer.trigger(**trigger).foreachBatch(on_batch).start().awaitTermination()
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Append rows to the batch's own partition of a table; a replay adds only what is missing there."""
-    append_new(rows, f"{path}/batch_id={batch_id}", keys)
+def append_batch(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> DataFrame:
+    """Append rows to the batch's own partition of a table and return it; a replay adds only what is missing there."""
+    return append_new(rows, f"{path}/batch_id={batch_id}", keys)

@@ -1,16 +1,11 @@
-"""Tables that a stream updates batch by batch, and that recognise a replayed batch."""
+"""Result tables that a stream updates batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
-from residua.operators.joins import matching
-from residua.scratch import materialize
-from residua.sources.tables import SnapshotTable
-
-COMPACT_EVERY = 32
-
-_PARTIAL = ".partial"
+from residua import files
+from residua.sources.tables import SnapshotTable, empty_table
 
 
 class StreamTable(SnapshotTable):
@@ -19,7 +14,7 @@ class StreamTable(SnapshotTable):
     def includes(self, batch_id: int) -> bool:
         """Tell whether the present version was written by this batch, which is then being replayed."""
         latest = self.latest()
-        return latest is not None and latest.label.removesuffix(_PARTIAL) == f"batch{batch_id}"
+        return latest is not None and latest.label == f"batch{batch_id}"
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the table's content after this batch."""
@@ -27,37 +22,26 @@ class StreamTable(SnapshotTable):
         self.retire_own_versions()
 
 
-class KeyedState(StreamTable):
-    """State per key that many tasks can use at once, so that a busy key is no bottleneck.
-
-    A batch stores only the keys that it changed, and ``merge`` reduces a key's rows from several
-    batches to its present one. Every ``COMPACT_EVERY`` batches the whole state is written anew.
-    """
+class PartitionedTable(SnapshotTable):
+    """A table whose versions hold only the partitions that they changed. A partition's newest version counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
-        self._schema, self._key, self._merge = schema, key, merge
+    def _partitions(self) -> dict[int, str]:
+        published = {version.path for version in self.versions()}
+        found = (path.rpartition("/part=") for path in files.glob(self._spark, f"{self._path}/v*/part=*"))
+        return {int(number): version + name + number for version, name, number in found if version in published}
 
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in self.versions():
-            paths = [*paths, version.path] if version.label.endswith(_PARTIAL) else [version.path]
-        return paths
+    def read(self, schema: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The present rows of some partitions, or of all."""
+        paths = [path for part, path in self._partitions().items() if parts is None or part in parts]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
-    def rows(self) -> DataFrame:
-        """All stored rows, of which a key may have several."""
-        paths = self._live_paths()
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else self.read(self._schema)
+    def upsert(self, rows: DataFrame, schema: str, part: Column, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``rows`` fall into as ``merge`` of their old and new rows.
 
-    def look_up(self, batch: DataFrame) -> DataFrame:
-        """The present state of the keys in a batch."""
-        present = self._merge(matching(self.rows(), batch, [self._key]))
-        return materialize(present) if self.latest() else present
-
-    def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the state of the keys that this batch changed."""
-        if 0 < len(self._live_paths()) < COMPACT_EVERY:
-            self.publish(rows, f"batch{batch_id}{_PARTIAL}")
-        else:
-            self.publish(self._merge(self.rows().unionByName(rows)) if self.latest() else rows, f"batch{batch_id}")
-            self.retire_own_versions(keep=1)
+        ``part`` computes a row's partition from its key, and has a bounded number of integer values.
+        """
+        if not (touched := {number for (number,) in rows.select(part).distinct().collect()}):
+            return
+        merged = merge(self.read(schema, touched).unionByName(rows))
+        self.publish(merged.withColumn("part", part).hint("rebalance", "part"), "upsert", partition_by=["part"])
+        self.retire_own_versions(in_use={path.split("/")[-2] for path in self._partitions().values()})

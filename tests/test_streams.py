@@ -1,13 +1,15 @@
 """Streams give the same result however their input is cut into batches, and wherever they stop."""
 
+import json
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from residua.sources.schemas import PAGE_SNAPSHOTS
-from residua.streaming import links, request_log, rules, runner, state
+from residua.jobs.links import seed_link_state
+from residua.sources.schemas import PAGE_SNAPSHOTS, REQUEST_LOG, RULE_RESPONSES
+from residua.streaming import links, request_log, rules, runner
 from residua.streaming.runner import Pace
 from tests.support import (
     START,
@@ -16,6 +18,7 @@ from tests.support import (
     deliver,
     info,
     lines_in,
+    log_rows,
     paths,
     poll,
     rows_of,
@@ -28,6 +31,7 @@ from tests.support import (
 STREAMS = {
     links.stream_new_links: ("page_snapshots", ["stored_at", "poll_seq"], []),
     links.stream_alerts: ("page_snapshots", ["stored_at", "poll_seq"], []),
+    links.stream_watch_from_archive: ("page_snapshots", ["stored_at", "poll_seq"], ["link_archives"]),
     links.stream_first_seen_links: ("page_snapshots", ["stored_at", "poll_seq"], []),
     request_log.stream_cache_recommendations: ("request_log", ["loaded_at"], ["cache_catalog"]),
     request_log.stream_hourly_latency: ("request_log", ["loaded_at"], []),
@@ -72,8 +76,7 @@ def test_batches_a_replay_and_a_restart_change_nothing(spark, data_root, tmp_pat
         assert len(lines_in(tmp_path / "out/recommendations")) == result.count()
 
 
-def test_state_survives_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+def test_quiet_sites_keep_their_links_while_old_versions_are_retired(spark, tmp_path):
     batches = [[poll("a", 1, "x"), poll("b", 1, "x")], [poll("a", 2, "y")], [poll("c", 1, "x")]]
     batches += [[poll("a", 2, "y")], [poll(site, 9, "x", "y") for site in "abc"]]
     for rows in batches:
@@ -81,7 +84,41 @@ def test_state_survives_compaction(spark, tmp_path, monkeypatch):
     result = links.stream_new_links(spark, arrivals, str(tmp_path / "out"), pace=Pace(max_files=1))
     last_polls = rows_of(result.where("poll_seq = 9"), "site", "previous_seq", "new_links")
     assert last_polls == [("a", 2, ["x"]), ("b", 1, ["y"]), ("c", 1, ["y"])]
-    assert len(list((tmp_path / "out/link_state").iterdir())) == 1
+    assert len(list((tmp_path / "out/link_archive").iterdir())) == 3
+
+
+def test_a_seeded_archive_makes_the_first_poll_alert(spark, tmp_path):
+    seed_link_state(spark, *paths(tmp_path, page_snapshots=[poll("a", 1, "x")]))
+    alerts = links.stream_alerts(spark, *paths(tmp_path, page_snapshots=[poll("a", 2, "x", "y"), poll("b", 2, "y")]))
+    assert rows_of(alerts, "site", "poll_seq", "n_new") == [("a", 2, 1)]
+
+
+def test_a_backfilled_file_is_counted_however_old(spark, tmp_path):
+    old, *recent = log_rows([info()] * 3, timedelta(days=20))
+    for rows in (recent[:1], recent[1:], [old], [old]):
+        arrivals = deliver(tmp_path / "in", arrow_table(rows, REQUEST_LOG))
+    hourly = request_log.stream_hourly_latency(spark, arrivals, str(tmp_path / "out"), pace=Pace(max_files=1))
+    assert rows_of(hourly, "n_requests") == [(1,)] * 3
+
+
+def test_only_the_batch_in_which_a_shape_turns_hot_recommends(spark, tmp_path):
+    rows = log_rows([info(elapsed=30000)] * 60)
+    for part in (rows[:30], rows[30:55], rows[55:]):
+        arrivals = deliver(tmp_path / "in", arrow_table(part, REQUEST_LOG))
+    arguments = arrivals, *paths(tmp_path, cache_catalog=[])
+    hot = request_log.stream_cache_recommendations(spark, *arguments, pace=Pace(max_files=1))
+    assert rows_of(hot, "hot_at") == [(rows[50][3],)]
+    assert [folder.name for folder in (tmp_path / "out/hot_models").iterdir()] == ["batch_id=1"]
+
+
+def test_a_batch_rewrites_only_the_ranges_of_rules_that_it_touches(spark, tmp_path):
+    far = 5 * rules.IDS_PER_RANGE
+    for number, ids in enumerate([[1, far], [1], [2], [1], [2]]):
+        body = json.dumps({"data": [{"id": rule_id} for rule_id in ids]})
+        arrivals = deliver(tmp_path / "in", arrow_table([(number, number, START, 200, body)], RULE_RESPONSES))
+    table = rules.stream_rule_table(spark, arrivals, str(tmp_path / "out"), Pace(max_files=1))
+    assert rows_of(table, "rule_id", "listing_no") == [(1, 3), (2, 4), (far, 0)]
+    assert len(list(tmp_path.glob("out/rule_table/*/part=5"))) == 1
 
 
 def test_a_stop_between_alerts_and_state_repeats_no_alert(spark, tmp_path, monkeypatch):
