@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.llm.frames import releasing_shuffles, unused_name, with_fields
@@ -133,14 +133,15 @@ class _Cover:
             yield pa.record_batch(_places(batch, words, starts) | {"hash": hashes})
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The place and 128-bit hash of every window that holds a shared anchor."""
+        """The place and 96-bit hash of every window that holds a shared anchor."""
         for batch in text_slices(batches):
             words = Words.split(batch["text"])
             is_extended = self._extended(words, batch["marks"])
             is_needed = _spread(is_extended, self.window)
             starts = np.flatnonzero(is_extended[is_needed])
             low, high = (_run_hashes(row, starts, self.window) for row in _word_hashes(words.values.filter(is_needed)))
-            yield pa.record_batch(_places(batch, words, np.flatnonzero(is_extended)) | {"low": low, "high": high})
+            hashes = {"low": low, "high": (high >> 32).astype(np.int32)}
+            yield pa.record_batch(_places(batch, words, np.flatnonzero(is_extended)) | hashes)
 
     def cut(self, texts: pa.Array, lone_anchors: pa.Array, first_windows: pa.Array) -> pa.Array:
         """The texts without the words of their repeated windows."""
@@ -162,6 +163,16 @@ class _Cover:
         )
 
 
+def _ordered_key(docs: DataFrame) -> Column:
+    """A key that sorts documents by ``id``, and tells apart texts under one id by ``variant``.
+
+    Every anchor and window carries it, so the variant is left 0, which compresses away, if no id is repeated.
+    """
+    ordered_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id")
+    ids_are_unique = docs.groupBy(ordered_id).count().where(F.col("count") > 1).isEmpty()
+    return F.struct(ordered_id, (F.lit(0) if ids_are_unique else F.hash("text")).alias("variant"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut from ``text`` every word in a run of ``window`` words that also starts earlier in the input.
 
@@ -176,8 +187,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     period = max(period for period in DIFFERENCE_COVERS if period <= max(window - MIN_ANCHOR_WORDS + 1, 1))
     cover = _Cover(window, period)
     key, lone, first = (unused_name(docs, stem) for stem in ("key", "lone", "first"))
-    ordered_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    keyed = docs.withColumn(key, F.struct(ordered_id.alias("id"), F.hash("text").alias("variant")))
+    keyed = docs.withColumn(key, _ordered_key(docs))
     texts = keyed.select(F.col(key).alias("key"), "text")
     place = ["id", "variant", "position"]
 
@@ -186,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         counted = anchors.groupBy("hash").agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in place))
         lone_anchors = materialize(_as_marks(counted.where(F.col("n") == 1)))
         windows = texts.join(lone_anchors.hint("shuffle_hash"), "key", "left")
-        windows = windows.mapInArrow(cover.windows, f"{_PLACE}, low bigint, high bigint")
+        windows = windows.mapInArrow(cover.windows, f"{_PLACE}, low bigint, high int")
         earliest = windows.groupBy("low", "high").agg(F.min(F.struct(*place)).alias("place"))
         first_windows = materialize(_as_marks(earliest.select("place.*")))
 
