@@ -32,6 +32,7 @@ def was_split(result) -> bool:
 
 
 def largest_task_share(result) -> float:
+    """The last column must be nullable, or Spark counts the rows without computing it."""
     sizes = result.groupBy(F.spark_partition_id()).agg(F.count(result.columns[-1]).alias("size"))
     return sizes.agg(F.max("size")).first()[0] / N_ROWS
 
@@ -58,7 +59,7 @@ def test_no_task_numbers_all_new_accounts_of_a_hot_rule(spark, rows):
     matches = rows.selectExpr("key AS rule_id", "string(id) AS account_id")
     rules = frame(spark, [(key, "ads", "1", [("old", "A")]) for key in range(5000)], "account_rules")
     slots = assignment.attachment_slots(rules, matches)
-    assert largest_task_share(slots.select("slot_no")) < 0.1
+    assert largest_task_share(slots.selectExpr("nullif(slot_no, 0) AS slot_no")) < 0.1
     hot = rows_of(slots.where("rule_id = 0 AND is_new"), "slot_no", "account_id")
     assert hot == list(enumerate(sorted(str(n) for n in range(N_ROWS) if n % 3 == 0 or n % 5000 == 0), start=2))
 
