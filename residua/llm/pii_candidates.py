@@ -64,23 +64,24 @@ _CERTAIN = {
 
 _AT = r"(?: ?[\[({<](?i:at)[\])}>] ?| AT | ?@ ?)"
 _DOT = r"(?: ?[\[({<](?i:dot)[\])}>] ?| (?i:dot) |\.)"
+_DIGITS = tuple("0123456789")
 
-# High-recall generators: a kind, a quick test of the whole text, and a pattern whose first group is the candidate.
-# Those in a lookahead propose a candidate at every possible start.
+# High-recall generators: a kind, strings of which every match holds one, and a pattern whose first group is
+# the candidate. A group in a lookahead proposes a candidate at every possible start.
 _GENERATORS = [
-    (kind, regex.compile(trigger), regex.compile(pattern))
-    for kind, trigger, pattern in (
-        ("email", r"[@\])}>]| AT ", rf"(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++)"),
-        ("email", " dot ", r"(?<![\w.%+-])([\w.%+-]++ at [\w-]++(?: dot [\w-]++)++)"),
-        ("ip", ":", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
-        ("card", "[0-9]", r"(?<!\w)([0-9]{13,19})(?!\w)"),
-        ("card", "[0-9]", r"(?<!\w)(?=([0-9]{4}([ .-])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w))"),
-        ("phone", "[0-9]", r"(?<![\w.+-])((?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w)"),
-        ("phone", "[0-9]", r"(?<![\w.+/-])((?:\+[0-9]{1,3}[ .-]?)?[0-9]{2,12}(?:[ ./-][0-9]{2,8}){0,4})(?!\w)"),
-        ("national_id", "[0-9]", r"(?<![\w-])([0-9]{3}([ -])[0-9]{2}\2[0-9]{4})(?![\w-])"),
-        ("bank_account", "[0-9]", r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
-        ("secret", "[=:]", r"""[=:](?<=\w["']? ?.) ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
-        ("secret", "[0-9]|[A-Z]{4}", r"(?<![\w/+-])(?=[A-Za-z_/+-]*?(?:[0-9]|[A-Z]{4}))([A-Za-z0-9_/+-]{20,}+=*)"),
+    (kind, triggers, regex.compile(pattern))
+    for kind, triggers, pattern in (
+        ("email", (*"@])}>", " AT "), rf"(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++)"),
+        ("email", (" dot ",), r"(?<![\w.%+-])([\w.%+-]++ at [\w-]++(?: dot [\w-]++)++)"),
+        ("ip", (":",), r"(?<![\w:])([0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
+        ("card", _DIGITS, r"(?<!\w)([0-9]{13,19})(?!\w)"),
+        ("card", _DIGITS, r"(?<!\w)(?=([0-9]{4}([ .-])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w))"),
+        ("phone", _DIGITS, r"(?<![\w.+-])((?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w)"),
+        ("phone", _DIGITS, r"(?<![\w.+/-])((?:\+[0-9]{1,3}[ .-]?)?[0-9]{2,12}(?:[ ./-][0-9]{2,8}){0,4})(?!\w)"),
+        ("national_id", _DIGITS, r"(?<![\w-])([0-9]{3}([ -])[0-9]{2}\2[0-9]{4})(?![\w-])"),
+        ("bank_account", _DIGITS, r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
+        ("secret", ("=", ":"), r"""[=:](?<=\w["']? ?.) ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", (*_DIGITS, "IA"), r"(?<![\w/+-])(?=A[KS]IA|[A-Za-z_/+-]*+[0-9])([A-Za-z0-9_/+-]{20,}+=*)"),
     )
 ]
 _MIN_CANDIDATE_LENGTH = 6
@@ -105,22 +106,21 @@ _CONTEXT_WORD = regex.compile(r"[^\W_]+")
 _NO_CUE = 99
 
 
+def _holds_any(text: str, parts: tuple[str, ...]) -> bool:
+    return any(map(text.__contains__, parts))
+
+
 def certain_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail their check."""
-    if not regex.search("[0-9@]", text):
-        return []
-    matches = ((kind, match) for kind, pattern in _CERTAIN.items() for match in pattern.finditer(text))
+    kinds = [kind for kind in _CERTAIN if _holds_any(text, ("@",) if kind == "email" else _DIGITS)]
+    matches = ((kind, match) for kind in kinds for match in _CERTAIN[kind].finditer(text))
     return [Span(kind, *match.span()) for kind, match in matches if _IS_VALID[kind](match[0])]
 
 
 def candidate_spans(text: str) -> list[Span]:
     """Everything that the generators propose, in order. Candidates may overlap each other and certain spans."""
-    found, triggered = set(), {}
-    for kind, trigger, pattern in _GENERATORS:
-        if trigger.pattern not in triggered:
-            triggered[trigger.pattern] = trigger.search(text)
-        if triggered[trigger.pattern]:
-            found.update(Span(kind, *match.span(1)) for match in pattern.finditer(text))
+    triggered = ((kind, pattern) for kind, triggers, pattern in _GENERATORS if _holds_any(text, triggers))
+    found = {Span(kind, *match.span(1)) for kind, pattern in triggered for match in pattern.finditer(text)}
     return sorted(span for span in found if span.end - span.start >= _MIN_CANDIDATE_LENGTH)
 
 
