@@ -22,7 +22,6 @@ from residua.scratch import materialize
 
 SEED = 42
 
-_SLICE_BYTES = 1 << 20
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -60,7 +59,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     Shingles are runs of words with A-Z lowered, repeats included. A text with fewer words is one
     shingle. A null or empty text has fingerprint 0.
     """
-    return text_udf(partial(_fingerprints, shingle_words), "bigint", _SLICE_BYTES)(text)
+    return text_udf(partial(_fingerprints, shingle_words), "bigint")(text)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -98,8 +97,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     _, leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    # Spark applies the limit of one copy before the shuffle too, and the join reuses that shuffle.
-    numbered = docs.withColumn(key, document_key("text"))
+    # Spark drops copies before the shuffle too, and with keys of one type the join reuses that shuffle.
+    numbered = docs.withColumn(key, document_key("text").cast(leaders.schema["leader"].dataType))
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     kept = numbered.where(F.col(copy) == 1).join(leaders.select(F.col("leader").alias(key)), key)
     return kept.drop(key, copy)
