@@ -11,6 +11,7 @@ from residua.functions.values import constant
 from residua.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -57,6 +58,12 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name:
     return ranged.withColumn(name, total).drop("_range")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send text to Python in batches of 4 MB, unless the session names a size. Each batch is held in several copies."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each write in the block as soon as that write is done."""

@@ -17,13 +17,11 @@ from residua.llm.boosting import Forest, feature_lists, fit_on_sample
 from residua.llm.dom import Nodes, parse_pages
 from residua.llm.dom_features import node_features
 from residua.llm.frames import bounded_sample
-from residua.llm.texts import byte_lengths, slice_bounds, text_udf
+from residua.llm.texts import SLICE_BYTES, byte_lengths, slice_bounds, text_udf
 from residua.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
-_SLICE_BYTES = 1 << 20
-
 
 def _page_ranges(nodes: Nodes) -> list[range]:
     roots = [node for node, parent in enumerate(nodes.parent) if parent < 0]
@@ -47,7 +45,7 @@ def decode(parents: list[int], log_odds: list[float]) -> list[bool]:
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in slice_bounds(byte_lengths(batch["html"]), _SLICE_BYTES):
+        for start, end in slice_bounds(byte_lengths(batch["html"]), SLICE_BYTES):
             pages, texts, page_draws = batch[start:end].to_pydict().values()
             nodes, is_main, draws = parse_pages(pages), [], []
             for page, text, draw in zip(_page_ranges(nodes), texts, page_draws):
@@ -86,5 +84,5 @@ def with_main_text(pages: DataFrame, model: Forest, name: str = "text") -> DataF
     their length, depth or errors, and each alone, without a shuffle. All rows and other columns are
     kept, and an empty table stays empty.
     """
-    extract = text_udf(lambda html: pa.array(main_texts(html.to_pylist(), model), pa.string()), "string", _SLICE_BYTES)
+    extract = text_udf(lambda html: pa.array(main_texts(html.to_pylist(), model), pa.string()), "string")
     return pages.withColumn(name, extract("html"))

@@ -41,6 +41,8 @@ DIFFERENCE_COVERS = {
 # Shorter runs of words recur by chance too often to rule anything out.
 MIN_ANCHOR_WORDS = 8
 
+# Each distinct word is hashed once per slice, so larger slices save time.
+_SLICE_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = "id bigint, variant int, position int"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -126,7 +128,7 @@ class _Cover:
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The place and hash of every anchor. A collision only costs a needless extension."""
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.split(batch["text"])
             starts = np.flatnonzero(self._starts(words)[0])
             hashes = _run_hashes(_word_hashes(words.values)[0], starts, self._anchor_words)
@@ -134,7 +136,7 @@ class _Cover:
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The place and 96-bit hash of every window that holds a shared anchor."""
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.split(batch["text"])
             is_extended = self._extended(words, batch["marks"])
             is_needed = _spread(is_extended, self.window)

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take many times the memory of their text, so a task handles this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def words_of(text: Column | str) -> Column:
@@ -51,13 +51,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, end in slice_bounds(byte_lengths(batch["text"]), limit):
             yield batch[start:end]
+            pa.default_memory_pool().release_unused()
 
 
-def text_udf(function: Callable[..., pa.Array], return_type: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
+def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to Arrow slices of a text column and any further ones."""
 
     def sliced(*columns):
-        bounds = slice_bounds(byte_lengths(columns[0]), limit)
+        bounds = slice_bounds(byte_lengths(columns[0]), SLICE_BYTES)
         return pa.concat_arrays([function(*(column[start:end] for column in columns)) for start, end in bounds])
 
     # The flag stops Catalyst from running the function a second time for a filter on its result.

@@ -15,8 +15,8 @@ from residua.llm.texts import Words, places_within, text_slices
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_SLICE_BYTES = 8 << 20
-_CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 2 << 20
+_CACHED_WORDS = 250_000
 _WORDS_PER_CALL = 256
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from residua.llm.frames import prefer_small_batches
 from residua.llm.pii_candidates import certain_spans
 from residua.scratch import materialize
 from tests.llm.support import table_rows, with_clashing_columns
@@ -44,3 +45,12 @@ def test_each_stage_takes_odd_rows(spark, odd_docs, tmp_path):
 
 def test_empty_table(spark, odd_docs, sample_dir):
     assert stage_results(spark, odd_docs.limit(0), sample_dir) == [[]] * 5
+
+
+def test_stages_keep_the_batch_size_that_a_session_names(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "4m"
+    session.conf.set(setting, "9m")
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "9m"
