@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from residua import build_session
 from residua.llm import mixing
-from residua.llm.frames import unused_name
+from residua.llm.frames import prefer_small_batches, unused_name
 from residua.llm.packing import assemble_sequences, pack_pieces
 from residua.llm.pii import fit_pii_model, redact
 from residua.llm.pii_examples import example_texts
@@ -27,6 +27,7 @@ from residua.scratch import materialize, scratch_scope
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one, and copies alike."""
+    prefer_small_batches(spark)
     score = unused_name(docs, "score")
     scored = with_quality_score(docs, quality_model_for(docs, sf_dir), score)
     return scored.where(F.col(score) >= MIN_QUALITY_SCORE).drop(score)
@@ -34,11 +35,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near copies, once. Texts without words are one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and bring ``n_chars`` up to date. Every row stays, and a null text as it is."""
+    prefer_small_batches(spark)
     redacted = redact(docs, fit_pii_model(example_texts(spark)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeats included, in sequences. A null text is just the end marker."""
+    prefer_small_batches(spark)
     return pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
 
 
