@@ -58,7 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeats included, in sequences. A null text is just the end marker."""
     prefer_small_batches(spark)
-    return pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
+    placed = pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
