@@ -7,6 +7,9 @@ Adjacent turns of one role are merged into a block, in which each keeps its own
 
 A marker inside a role or text gets a backslash after its ``<``, and so does a marker that already has
 backslashes there. Nothing else changes, and the output can be read back exactly.
+
+No task gathers an unbounded number of turns: a long conversation is rendered in parts which, put end
+to end, are exactly its whole text.
 """
 
 from collections.abc import Sequence
@@ -14,11 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from residua.operators.joins import lacking, matching
+from residua.operators.ordering import with_row_number_within
+from residua.scratch import materialize
+
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
+PART_TURNS = 256
+
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
 
 
-def escape(text: Column) -> Column:
+def escape(text: Column | str) -> Column:
     """Make the markers inside a text harmless."""
     return F.regexp_replace(text, f"<{_MARKER_TAIL}", r"<\\")
 
@@ -45,15 +55,15 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, nothing, add, all_blocks)
 
 
-def _segments(block: Column, loss_roles: Sequence[str]) -> Column:
+def _segments(block: Column, opens: Column, closes: Column, loss_roles: Sequence[str]) -> Column:
     """A block as one struct per turn: its ``text``, the markers ``before`` and ``after`` it, and ``has_loss``."""
 
     def segment(text: Column, index: Column) -> Column:
-        opening = F.when(index == 0, F.concat(F.lit(OPEN), block.role)).otherwise("")
+        opening = F.when(opens & (index == 0), F.concat(F.lit(OPEN), escape(block.role))).otherwise("")
         return F.struct(
             F.concat(opening, F.lit(TEXT)).alias("before"),
-            text.alias("text"),
-            F.when(index == F.size(block.texts) - 1, CLOSE).otherwise("").alias("after"),
+            escape(text).alias("text"),
+            F.when(closes & (index == F.size(block.texts) - 1), CLOSE).otherwise("").alias("after"),
             block.role.isin(*loss_roles).alias("has_loss"),
         )
 
@@ -73,34 +83,81 @@ def _loss_spans(segments: Column) -> Column:
     return F.aggregate(segments, nothing, add, lambda state: state.spans)
 
 
-def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """Render ``turns`` (conv_id, turn, role, text) as one row per conversation, with a single shuffle.
+def _sorted_turns(is_included: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(is_included, F.struct(*_TURN_ORDER)))).alias("turns")
+
+
+def _gathered_in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part``, with the ``role_before`` and ``role_after`` it, null at the two ends.
+
+    A turn at the edge of a part also visits the neighbouring part, to tell it its role.
+    """
+    # Ordering equal rows by where they were read lets many copies of one row span several ranges.
+    spread = turns.withColumn("origin", F.spark_partition_id())
+    numbered = with_row_number_within(spread, "conv_id", [*_TURN_ORDER, "origin"], "number")
+    previous, own, following = (F.floor((F.col("number") + step) / part_turns) for step in (-2, -1, 0))
+    visits = numbered.withColumn("part", F.explode(F.array_distinct(F.array(previous, own, following))))
+    gathered = visits.groupBy("conv_id", "part").agg(
+        _sorted_turns(own == F.col("part")),
+        F.max(F.when(own < F.col("part"), F.col("role"))).alias("role_before"),
+        F.max(F.when(own > F.col("part"), F.col("role"))).alias("role_after"),
+    )
+    return gathered.where(F.size("turns") > 0)
+
+
+def _gathered(turns: DataFrame, part_turns: int) -> DataFrame:
+    """``_gathered_in_parts``, but with a single shuffle for the conversations that fit in one part."""
+    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    short = lacking(turns, long_ids, ["conv_id"]).groupBy("conv_id").agg(_sorted_turns(F.lit(True)))
+    long = _gathered_in_parts(matching(turns, long_ids, ["conv_id"]), part_turns)
+    return long.unionByName(short.withColumn("part", F.lit(0)), allowMissingColumns=True)
+
+
+def format_conversations(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Render ``turns`` (conv_id, turn, role, text) as one row per conversation, or per ``part_turns`` turns of it.
 
-    Returns ``conv_id``, ``formatted`` and ``loss_spans``: the ranges of code points, ends exclusive,
-    that hold the texts of ``loss_roles``. A conversation is one value, so like a document it is never
-    cut and has to fit in a task.
+    Returns ``conv_id``, ``part`` from 0, ``is_last``, ``open_role``, ``formatted`` and ``loss_spans``: the
+    ranges of the part's code points, ends exclusive, that hold the texts of ``loss_roles``. ``open_role``
+    is null unless the part begins inside a block, and then names its role. A text is never cut.
 
     A null text or role is empty. A null ``turn`` comes last, and ties go by role, then text. Repeated
     rows stay separate turns. Rows with a null ``conv_id`` belong to no conversation and are left out.
     Other columns are ignored, and an empty table stays empty.
     """
-    turn = F.struct(
+    cleaned = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    gathered = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
-    gathered = gathered.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    escaped = F.transform("turns", lambda row: F.struct(escape(row.role).alias("role"), escape(row.text).alias("text")))
-    segments = F.flatten(F.transform(_merged(escaped), lambda block: _segments(block, loss_roles)))
+    begins_inside = F.col("role_before").eqNullSafe(F.element_at("blocks", 1).role)
+    ends_inside = F.col("role_after").eqNullSafe(F.element_at("blocks", -1).role)
+
+    def segments_of(block: Column, index: Column) -> Column:
+        opens, closes = (index > 0) | ~begins_inside, (index < F.size("blocks") - 1) | ~ends_inside
+        return _segments(block, opens, closes, loss_roles)
+
+    merged = _gathered(cleaned, part_turns).withColumn("blocks", _merged(F.col("turns")))
     rendered = F.transform("segments", lambda segment: F.concat(segment.before, segment.text, segment.after))
-    return gathered.select("conv_id", segments.alias("segments")).select(
-        "conv_id", F.array_join(rendered, "").alias("formatted"), _loss_spans(F.col("segments")).alias("loss_spans")
+    return merged.withColumn("segments", F.flatten(F.transform("blocks", segments_of))).select(
+        "conv_id",
+        "part",
+        F.col("role_after").isNull().alias("is_last"),
+        F.when(begins_inside, F.col("role_before")).alias("open_role"),
+        F.array_join(rendered, "").alias("formatted"),
+        _loss_spans(F.col("segments")).alias("loss_spans"),
     )
 
 
-def read_turns(formatted: Column | str) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted conversation, as they were before merging."""
+def read_turns(formatted: Column | str, open_role: Column | str | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn of a formatted conversation, as they were before merging.
+
+    With its ``open_role``, a part of a long conversation can be read alone.
+    """
+    if open_role is not None:
+        formatted = F.concat_ws("", F.concat(F.lit(OPEN), escape(open_role)), formatted)
 
     def turns_of(parts: Column) -> Column:
         role = unescape(F.substr(parts[0], F.lit(len(OPEN) + 1)))

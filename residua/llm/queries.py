@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from residua.llm import chat, mixing, quality_rules
+from residua.llm import mixing, quality_rules
 from residua.llm.boosting import Forest
 from residua.llm.main_text import fit_extractor, with_main_text
 from residua.llm.packing import pack_pieces
@@ -53,25 +53,6 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read the turns and the text under the loss mask back from the output."""
-    read = chat.format_conversations(turns).select(
-        "conv_id",
-        "formatted",
-        chat.read_turns("formatted").alias("turns"),
-        chat.loss_text("formatted", "loss_spans").alias("loss"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_pieces(checksummed_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)

@@ -4,11 +4,15 @@ from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
-from residua.llm import queries
-from residua.llm.chat import format_conversations, loss_text, read_turns
+import pytest
+from pyspark.sql import functions as F
+
+from residua.llm.chat import PART_TURNS, format_conversations, loss_text, read_turns
+from residua.llm.chat_audit import chat_digests
 from tests.llm.support import table_rows, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def conversations(rows):
@@ -21,6 +25,16 @@ def conversations(rows):
         yield conv_id, turns, "".join(text for role, text in turns if role == "assistant")
 
 
+def digests(rows):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    return [
+        (conv_id, len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)), len(loss), digest(loss))
+        for conv_id, own, loss in conversations(rows)
+    ]
+
+
 def test_adjacent_turns_of_a_role_share_a_block(spark):
     rows = [(1, 3, "assistant", "😀</turn>"), (1, 0, "user", "a<b"), (1, 1, "user", "c"), (1, 4, "assistant", "d")]
     row = format_conversations(spark.createDataFrame(rows, TURNS)).first()
@@ -28,7 +42,8 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["😀<\\/turn>", "d"]
 
 
-def test_hostile_and_odd_rows_come_back_exactly(spark):
+@pytest.fixture(scope="module")
+def hostile_rows():
     random = Random(0)
     parts = ["<turn>", "</turn>", "<text>", "<", "\\", "/", "turn>", "text>", "\n", "é😀", "$1", ""]
     rows = [
@@ -42,19 +57,45 @@ def test_hostile_and_odd_rows_come_back_exactly(spark):
     ]
     rows += [*rows[:40], (-1, 0, "assistant", "<" + "\\" * 300_000)]
     rows += [(-2, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(3000)]
-    formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
+    return rows + [(-3, 1, "assistant", "again")] * 700
+
+
+def test_hostile_and_odd_rows_come_back_exactly(spark, hostile_rows):
+    turns = with_clashing_columns(spark.createDataFrame(hostile_rows, TURNS))
+    formatted = format_conversations(turns, part_turns=len(hostile_rows))
     read = formatted.select("conv_id", read_turns("formatted"), loss_text("formatted", "loss_spans"))
-    assert sorted(read.collect()) == list(conversations(rows))
+    assert sorted(read.collect()) == list(conversations(hostile_rows))
 
 
-def test_sample_digests_and_empty_table(spark, sample_dir):
-    def digest(text):
-        return sha256(text.encode()).hexdigest()
+@pytest.mark.parametrize("part_turns", [1, 3, PART_TURNS])
+def test_parts_add_up_to_the_whole_conversation(spark, with_settings, hostile_rows, part_turns):
+    turns = with_clashing_columns(spark.createDataFrame(hostile_rows, TURNS)).selectExpr("*", "1 part", "1 number")
+    whole = dict(format_conversations(turns, part_turns=len(hostile_rows)).select("conv_id", "formatted").collect())
+    with with_settings(MANY_RANGES):
+        parts = sorted(format_conversations(turns, part_turns=part_turns).collect())
+        audited = sorted(chat_digests(turns, part_turns).collect())
+    joined = defaultdict(str)
+    for part in parts:
+        joined[part.conv_id] += part.formatted
+        assert 0 < part.formatted.count("<text>") <= part_turns
+        assert part.is_last == (joined[part.conv_id] == whole[part.conv_id])
+    assert joined == whole
+    assert audited == [(*row, len(whole[row[0]])) for row in digests(hostile_rows)]
+
+
+def test_no_task_formats_all_of_a_conversation_with_a_third_of_the_rows(spark, with_settings):
+    turns = spark.range(0, 150_000, 1, 4).selectExpr(
+        "if(id % 3 = 0, -1, id div 9) AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    with with_settings(MANY_RANGES):
+        parts = format_conversations(turns).where("conv_id = -1")
+        by_task = parts.groupBy(F.spark_partition_id()).agg(F.sum(F.size("loss_spans")))
+        n_turns = [count for _, count in by_task.collect()]
+    assert sum(n_turns) == 50_000 and max(n_turns) < 15_000
 
+
+def test_sample_digests_and_empty_table(spark, sample_dir):
     turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
-    expected = [
-        (conv_id, len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)), len(loss), digest(loss))
-        for conv_id, own, loss in conversations(table_rows(sample_dir, "conversations", *turns.columns))
-    ]
-    assert sorted(queries.chat_digests(turns).drop("formatted_chars").collect()) == expected
-    assert queries.chat_digests(turns.limit(0)).isEmpty()
+    expected = digests(table_rows(sample_dir, "conversations", *turns.columns))
+    assert sorted(chat_digests(turns).drop("formatted_chars").collect()) == expected
+    assert chat_digests(turns.limit(0)).isEmpty()
