@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.jobs import cache as jobs
-from residua.operators import consolidation, demand, itemsets, profile, reuse, selection, subrequests, themes
+from residua.operators import backtest, consolidation, demand, itemsets, profile, reuse, selection, subrequests, themes
 from residua.plans.inputs import Inputs, table
 from residua.scratch import scratch_path
 from residua.streaming import request_log as streams
@@ -101,6 +101,12 @@ def tune_cache_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse.tune_cache_settings(inputs.requests(), inputs.catalog())
 
 
+def backtest_cache_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and the query time that the present and the proposed cache durations would have saved."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.backtest_cache_settings(inputs.requests(), inputs.catalog())
+
+
 def frequent_field_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed sets of fields that are often requested together."""
     return itemsets.frequent_field_sets(demand.model_traffic(Inputs(spark, data_dir).requests()))
