@@ -8,6 +8,8 @@ import numpy as np
 from residua.llm.dom import FLAG_NAMES, FLAGS, ROLE_WORDS, Nodes
 
 _BOILERPLATE = sum(FLAGS[role] for role in ROLE_WORDS if role != "content")
+# A block of fewer characters is more likely a name or a caption than a sentence.
+_LABEL_CHARS = 25
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -53,6 +55,12 @@ class _Trees:
         return np.lexsort([-values, self.root])[self.root]
 
 
+def _between(trees: _Trees, values: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The sum over the nodes that lie between two subtrees, and 0 if one holds the other."""
+    totals = np.r_[0, np.cumsum(values)]
+    return np.maximum(totals[np.maximum(one, other)] - totals[trees.end[np.minimum(one, other)]], 0)
+
+
 def node_features(nodes: Nodes) -> np.ndarray:
     """One row per node: attribute tokens, subtree density, depth, sibling statistics and place in the page."""
     trees, flags = _Trees(nodes), np.array(nodes.flags)
@@ -72,13 +80,14 @@ def node_features(nodes: Nodes) -> np.ndarray:
     is_aside = is_boilerplate & ~((prose_share > 0.5) & (titles > 0) & (blocks > titles))
     aside, content = trees.nearest(is_aside), trees.nearest((has["content"] > 0) & ~is_aside)
     in_aside = is_aside[aside]
-    free_prose = own_prose * ~in_aside
+    free_chars, free_prose = own_chars * ~in_aside, own_prose * ~in_aside
     free_titles = has["title"] * ~(in_aside & (content == root)) * (link_density < 1)
 
     # The core is the element whose own paragraphs hold the most prose.
     is_paragraph = flags[parent] & (FLAGS["paragraph"] | FLAGS["title"] | FLAGS["heading"] | FLAGS["insert"]) > 0
     holder = np.where(is_paragraph | (blocks[parent] == 1), parent[parent], parent)
-    core = trees.best(np.bincount(holder, free_prose, len(flags)))
+    held_prose = np.bincount(holder, free_prose, len(flags)).astype(np.int64)
+    core = trees.best(held_prose)
 
     depth = trees.above(np.ones(len(flags)))
     holds_core = (trees.index <= core) & (core < trees.end)
@@ -86,6 +95,15 @@ def node_features(nodes: Nodes) -> np.ndarray:
     branch = trees.nearest(holds_core[parent])
     link_lists = trees.before(own_links * (own_prose < own_links))
     free_share = _ratio(trees.below(free_prose), trees.below(free_prose)[root])
+    # The rest of a split article is built like the core and lies next to it, but for adverts and the like.
+    # Comments and teasers instead come in many small wrappers, each with a name or a link.
+    paragraph_prose = trees.below(free_prose * has["paragraph"][parent])
+    paragraph_share = _ratio(paragraph_prose, trees.below(free_prose))
+    concentration = _ratio(trees.below(held_prose**2), trees.below(held_prose) ** 2)
+    label_share = _ratio(trees.below(has["text"] * (own_chars < _LABEL_CHARS)), blocks)
+    # An article's body follows its headline directly, however the two are wrapped.
+    headline = np.maximum.accumulate(np.where(free_titles > 0, trees.index, root))
+    headline_gap = np.where(headline != root, np.log1p(_between(trees, free_chars, headline, trees.index)), -1)
     columns = [
         *has.values(),
         *(trees.above(has[role] * is_aside) for role in ROLE_WORDS if role != "content"),
@@ -127,6 +145,21 @@ def node_features(nodes: Nodes) -> np.ndarray:
         depth - depth[branch],
         link_density[branch],
         titles[branch],
+        paragraph_share[branch],
+        paragraph_share[branch] - paragraph_share[core],
+        concentration[branch],
+        label_share[branch],
+        label_share[core],
+        np.log1p(blocks[core]),
+        np.log1p(chars[branch]),
+        np.log1p(chars[root] - (trees.before(own_chars) + chars)[branch]),
+        headline_gap[branch],
+        headline_gap[core],
+        np.where(holds_core | (parent[branch] == core), headline_gap[core], 99),
+        _ratio(trees.below(own_stops), chars)[branch],
+        np.log1p(_between(trees, free_chars, branch, core)),
+        np.log1p(_between(trees, own_chars * in_aside, branch, core)),
+        trees.above(has["article"])[core] - trees.above(has["article"] * holds_core),
         np.log1p(abs(link_lists - link_lists[core])),
         np.where(content[core] != root, trees.above(has["content"] * holds_core), -1),
         np.where(titles[root] > 0, trees.above(holds_core * (titles > 0))[core] - depth[trees.nearest(holds_core)], -9),

@@ -25,6 +25,7 @@ class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._semantic, self._named = self._random.choice(_MARKUP_STYLES)
+        self._prose_tags = self._random.choice(("p", "p", "p p div -"))
         self.main_text: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -50,7 +51,7 @@ class _Page:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _prose(self, most_sentences: int) -> str:
-        return self._tagged("p p div -", filler.sentences(self._random, 1, most_sentences) + " ")
+        return self._tagged(self._prose_tags, filler.sentences(self._random, 1, most_sentences) + " ")
 
     def _caption(self) -> str:
         return self._tagged("h2 h3 h4 div", filler.words(self._random, 1, 3))
@@ -71,12 +72,16 @@ class _Page:
         return self._box("header", name + self._maybe(0.3, lambda: self._prose(1)) + self._maybe(0.6, self._menu))
 
     def _footer(self) -> str:
-        small_print = self._several(1, 2, lambda: self._prose(3)) + self._maybe(0.3, self._link)
+        small_print = self._maybe(0.6, lambda: self._several(1, 2, lambda: self._prose(3)))
+        small_print = (small_print or f"{filler.words(self._random, 2, 12)} ") + self._maybe(0.4, self._link)
         return self._box("footer", self._maybe(0.5, self._links) + small_print)
 
     def _sidebar(self) -> str:
-        teaser = self._random.choice((lambda: self._links(7), lambda: self._link(7) + self._prose(3)))
-        inner = self._several(1, 3, self._random.choice((teaser, teaser, lambda: self._prose(5))))
+        def teaser() -> str:
+            return self._tagged(card_tag, self._link(7) + self._prose(3))
+
+        card_tag = self._random.choice(("div", "div", "li", "-"))
+        inner = self._several(1, 4, self._random.choice((teaser, lambda: self._links(7), lambda: self._prose(5))))
         return self._box("sidebar", self._maybe(0.7, self._caption) + inner)
 
     def _interruption(self, is_in_article: bool = False) -> str:
@@ -92,7 +97,7 @@ class _Page:
         tag, is_named = self._random.choice(("div", "div", "article", "li")), self._chance(0.5)
 
         def comment() -> str:
-            author = self._tagged("div p b", self._random.choice((self._link(), filler.words(self._random, 1, 3))))
+            author = self._tagged("div p b b", self._random.choice((self._link(), filler.words(self._random, 1, 3))))
             inner = self._maybe(0.8, lambda: author) + self._several(1, 2, lambda: self._prose(6))
             return self._box("comments", inner, tag) if is_named else self._tagged(tag, inner)
 
@@ -135,20 +140,26 @@ class _Page:
         def section() -> str:
             return self._several(1, self._random.choice((1, 3, 6, 10)), lambda: self._passage(paragraph_tag))
 
+        def pause() -> str:
+            return self._interruption(is_in_article=True)
+
         def wrapped_section() -> str:
-            pause = self._maybe(0.4, lambda: self._interruption(is_in_article=True))
-            return pause + self._tagged("section div", section())
+            return self._maybe(0.4, pause) + self._tagged("section div", section())
 
         paragraph_tag = self._random.choice(("p", "p", "p", "p", "div"))
         head = self._maybe(0.9, headline)
         head += self._maybe(0.2, lambda: self._box("extras", self._link() + self._prose(1), always_named=True))
-        head = self._box("header", head) if self._chance(0.25) else head
+        head = self._box("header", head) if self._chance(0.25) else self._tagged("div - -", head)
+        if not self._semantic and self._chance(0.25):
+            opening = self._tagged("div", head + section())
+            return self._tagged("div - -", opening + pause() + self._tagged("div", section()))
         if self._chance(0.25):
             head = self._tagged("div", head + section()) if self._chance(0.5) else head
             body = self._several(1, 3, wrapped_section)
         else:
             body = section()
-        body = self._box("content", body) if self._chance(0.3) else body
+        body = self._tagged("div - - -", body)
+        body = self._box("content", body) if self._chance(0.4) else body
         tail = self._maybe(0.15 * self._named, self._footer) + self._maybe(0.15 * self._named, self._comments)
         if self._chance(0.1):
             return head + self._box("content", body + tail, "article")
@@ -159,6 +170,8 @@ class _Page:
         if self._chance(0.06):
             return self._article()
         middle = self._maybe(0.15, self._menu) + self._maybe(0.95, self._article)
+        if middle.endswith("</article>") and self._chance(0.25):
+            middle += self._maybe(0.7, self._interruption) + self._tagged("div", self._prose(6))
         middle += self._maybe(0.2, self._sidebar) + self._maybe(0.35, self._comments)
         middle = self._box("content", middle, "main") if self._chance(0.4) else middle
         columns = self._maybe(0.2, self._sidebar), middle, self._maybe(0.3, self._sidebar)

@@ -12,6 +12,7 @@ from residua.llm import queries
 from residua.llm.dom import parse_pages
 from residua.llm.main_text import decode, fit_extractor, main_texts, with_main_text
 from residua.llm.page_examples import example_page, example_pages
+from tests.llm import page_layouts
 from tests.llm.support import table_rows, with_clashing_columns
 
 FIRST = "The river rose overnight, and by morning the lower road was closed. Crews worked until noon."
@@ -68,6 +69,15 @@ def test_hand_written_layouts(model, index):
     assert main_texts([LAYOUTS[index]], model) == [f"River closes road\n\n{FIRST}\n\n{SECOND}"]
 
 
+@pytest.mark.parametrize("layout", page_layouts.LAYOUTS)
+def test_share_of_exact_pages_by_layout(model, layout, record_property):
+    pages, truths = zip(*(page_layouts.filled(layout, seed) for seed in range(1000, 1200)))
+    share = sum(map(str.__eq__, main_texts(list(pages), model), truths)) / len(pages)
+    record_property("share", share)
+    # With no telling markup, a short second half after an advert looks much like a notice.
+    assert share >= (0.5 if layout.startswith("split") else 0.9)
+
+
 def test_held_out_precision_and_recall(model):
     pages, truths = zip(*map(example_page, range(10**6, 10**6 + 300)))
     found, true = (
