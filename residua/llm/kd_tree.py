@@ -4,22 +4,52 @@ The distance of a point from a query is their negated inner product. Over a box
 the corner that the query's signs pick, which gives an exact lower bound.
 """
 
-import heapq
-
 import numpy as np
 
 LEAF_SIZE = 256
 FARTHEST = int(np.iinfo(np.int64).max)
 
 
-def _limited(distances: np.ndarray) -> np.ndarray:
-    return np.clip(distances, -FARTHEST, FARTHEST) if distances.dtype == object else distances
+def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """One row per query and one column per point, limited to 64 bits."""
+    distances = -queries @ points.T
+    return (np.clip(distances, -FARTHEST, FARTHEST) if distances.dtype == object else distances).astype(np.int64)
+
+
+class _Nearest:
+    """The best pairs of distance and id that each query has met, and the kth pair that a new one must not exceed."""
+
+    def __init__(self, k: int, kth: np.ndarray):
+        self._k, self._kth = k, kth
+        self._pairs = np.full((2, kth.shape[1], k), FARTHEST)
+        self._n_met = np.zeros(kth.shape[1], np.int64)
+
+    def admits(self, rows: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which pairs are within the kth pair of their query."""
+        kth_distance, kth_id = self._kth[:, rows, None]
+        return (distances < kth_distance) | ((distances == kth_distance) & (ids <= kth_id))
+
+    def add(self, rows: np.ndarray, distances: np.ndarray, ids: np.ndarray, is_admitted: np.ndarray) -> None:
+        """Merge in the admitted pairs, and tighten the kth pair of each query that has met ``k``."""
+        improves = is_admitted.any(axis=1)
+        rows, distances, is_admitted = rows[improves], distances[improves], is_admitted[improves]
+        offered = [np.where(is_admitted, values, FARTHEST) for values in (distances, ids)]
+        pairs = np.concatenate([self._pairs[:, rows], offered], axis=2)
+        self._pairs[:, rows] = np.take_along_axis(pairs, np.lexsort(pairs[::-1])[None, :, : self._k], axis=2)
+        self._n_met[rows] += is_admitted.sum(axis=1)
+        full = rows[self._n_met[rows] >= self._k]
+        self._kth[:, full] = self._pairs[:, full, -1]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's row, the distance and the id of every pair held."""
+        rows, places = np.nonzero(np.arange(self._k) < self._n_met[:, None])
+        return rows, *self._pairs[:, rows, places]
 
 
 class KDTree:
     """Median splits on the widest coordinate, with the tight bounding box of every node.
 
-    ``points`` is an int64 matrix, or a matrix of Python integers where products could overflow.
+    ``points`` holds whole numbers, in a type in which their inner products with the queries are exact.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE):
@@ -36,29 +66,42 @@ class KDTree:
                 self._first_child[node] = len(nodes)
                 nodes += np.array_split(members[np.argsort(own[:, (high - low).argmax()], kind="stable")], 2)
         self._boxes = np.stack(boxes)
-        self._lowest_id = [int(ids[members].min()) for members in nodes]
+        self._lowest_id = np.array([ids[members].min() for members in nodes])
 
     def nearest(
-        self, query: np.ndarray, k: int, kth: tuple[int, int] = (FARTHEST, FARTHEST), skip_id: int | None = None
-    ) -> list[tuple[int, int]]:
-        """The ``k`` smallest pairs of distance and id that do not exceed ``kth``, in order.
+        self, queries: np.ndarray, k: int, kth: np.ndarray | None = None, skip_ids: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` smallest pairs of distance and id, in order: the query's row, the distance and the id.
 
-        Nodes are opened best first, until the best waiting box is beyond the kth pair found.
+        ``kth`` is a row of distances and a row of ids, the pair that each query's results must not exceed.
+        In every step each query opens its best waiting node, until none is within the kth pair it has
+        found. The queries that open the same node share one matrix product.
         """
-        corner_weights = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
-        bounds = _limited(-(self._boxes @ corner_weights)).tolist()
-        found, waiting = [], [((bounds[0], self._lowest_id[0]), 0)]
-        while waiting and waiting[0][0] <= kth:
-            _, node = heapq.heappop(waiting)
+        nearest = _Nearest(k, np.full((2, len(queries)), FARTHEST) if kth is None else kth.copy())
+        corner_weights = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        bounds = np.zeros((len(queries), len(self._boxes)), np.int64)
+        is_waiting = np.zeros(bounds.shape, bool)
+
+        def enqueue(rows: np.ndarray, nodes: slice) -> None:
+            bounds[rows, nodes], is_waiting[rows, nodes] = _distances(corner_weights[rows], self._boxes[nodes]), True
+
+        def visit(rows: np.ndarray, node: int) -> None:
+            is_waiting[rows, node] = False
             if node in self._first_child:
-                for child in (self._first_child[node], self._first_child[node] + 1):
-                    heapq.heappush(waiting, ((bounds[child], self._lowest_id[child]), child))
-                continue
+                return enqueue(rows, slice(self._first_child[node], self._first_child[node] + 2))
             ids, points = self._leaves[node]
-            distances = _limited(-(points @ query))
-            if (close := distances <= kth[0]).any():
-                pairs = zip(distances[close].tolist(), ids[close].tolist())
-                found = sorted(found + [pair for pair in pairs if pair <= kth and pair[1] != skip_id])[:k]
-                if len(found) == k:
-                    kth = found[-1]
-        return found
+            distances = _distances(queries[rows], points)
+            is_candidate = skip_ids is None or ids != skip_ids[rows, None]
+            nearest.add(rows, distances, ids, nearest.admits(rows, distances, ids) & is_candidate)
+
+        searching = np.arange(len(queries))
+        enqueue(searching, slice(0, 1))
+        while len(searching):
+            is_promising = is_waiting[searching] & nearest.admits(searching, bounds[searching], self._lowest_id)
+            best_bound = bounds[searching].min(axis=1, where=is_promising, initial=FARTHEST, keepdims=True)
+            best_node = (is_promising & (bounds[searching] == best_bound)).argmax(axis=1)
+            goes_on = is_promising.any(axis=1)
+            searching, best_node = searching[goes_on], best_node[goes_on]
+            for node in np.unique(best_node).tolist():
+                visit(searching[best_node == node], node)
+        return nearest.found()

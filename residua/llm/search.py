@@ -36,23 +36,23 @@ def _in_parts(rows: DataFrame, id_column: str, part: str, part_size: int) -> tup
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as rows, padded with zeros, in a type that holds all their inner products."""
+    """Vectors as rows, padded with zeros, in the fastest type that holds all their inner products exactly."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    largest = max(int(matrix.max()), -int(matrix.min()))
-    return matrix if matrix.shape[1] * largest**2 <= FARTHEST else matrix.astype(object)
+    largest = matrix.shape[1] * max(int(matrix.max()), -int(matrix.min())) ** 2
+    return matrix.astype(np.float64 if largest <= 2**53 else np.int64 if largest <= FARTHEST else object)
 
 
 def _search_tile(k: int, exclude_self: bool, shard: pa.Table, block: pa.Table) -> pa.Table:
-    rows = []
-    if len(shard) and len(block):
-        matrix = _matrix(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
-        tree = KDTree(shard["vec_id"].to_numpy(), matrix[: len(shard)])
-        limits = zip(*(block[name].fill_null(FARTHEST).to_pylist() for name in ("kth_distance", "kth_id")))
-        for query_id, query, kth in zip(block["query_id"].to_pylist(), matrix[len(shard) :], limits):
-            rows += [(query_id, *pair) for pair in tree.nearest(query, k, kth, query_id if exclude_self else None)]
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, 3).T), names=["query_id", "distance", "vec_id"])
+    names = ["query_id", "distance", "vec_id"]
+    if not len(shard) or not len(block):
+        return pa.table(dict.fromkeys(names, pa.array([], pa.int64())))
+    matrix = _matrix(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
+    tree, query_ids = KDTree(shard["vec_id"].to_numpy(), matrix[: len(shard)]), block["query_id"].to_numpy()
+    kth = np.stack([block[name].fill_null(FARTHEST).to_numpy() for name in ("kth_distance", "kth_id")])
+    rows, distances, ids = tree.nearest(matrix[len(shard) :], k, kth, query_ids if exclude_self else None)
+    return pa.table([query_ids[rows], distances, ids], names=names)
 
 
 def top_inner_products(

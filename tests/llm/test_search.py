@@ -30,8 +30,10 @@ def search(vectors, query_filter="true", **options):
 @given(st.lists(st.tuples(*[st.integers(-4, 4)] * 3), min_size=1, max_size=80), st.integers(1, 8))
 def test_tree_equals_brute_force_with_many_ties(points, k):
     ids = np.random.default_rng(0).permutation(len(points))
-    found = KDTree(ids, np.array(points), leaf_size=3).nearest(np.array(points[0]), k, skip_id=ids[0])
-    assert found == [(-score, other) for *_, other, score in brute_force(dict(zip(ids, points)), [ids[0]], k)]
+    asked = np.arange(len(points))
+    found = KDTree(ids, np.array(points), leaf_size=3).nearest(np.array(points)[np.argsort(ids)], k, skip_ids=asked)
+    expected = brute_force(dict(zip(ids, points)), asked, k)
+    assert list(zip(*found)) == [(query_id, -score, other) for query_id, _, other, score in expected]
 
 
 def test_tree_opens_few_leaves_in_low_dimensions():
@@ -43,7 +45,7 @@ def test_tree_opens_few_leaves_in_low_dimensions():
     opened, points = [], np.random.default_rng(0).integers(-1000, 1000, (20_000, 3))
     tree = KDTree(np.arange(len(points)), points, leaf_size=20)
     tree._leaves = Recording(tree._leaves)
-    tree.nearest(points[0], 10)
+    tree.nearest(points[:1], 10)
     assert 0 < len(opened) < len(tree._leaves) / 20
 
 
@@ -63,6 +65,11 @@ def test_odd_vectors(spark):
     assert search(vectors, "false") == search(vectors.limit(0)) == []
 
 
+def test_scores_too_large_for_doubles_stay_exact(spark):
+    vectors = {vec_id: [2**30, vec_id] for vec_id in range(1, 6)}
+    assert search(spark.createDataFrame(vectors.items(), VECTORS)) == list(brute_force(vectors, vectors, 10))
+
+
 def test_quantize_rounds_down_and_rejects_what_is_not_finite(spark):
     rows = [([0.5, -0.0001],), ([],), (None,), ([1.0, None],), ([math.nan],), ([-math.inf],)]
     found = spark.createDataFrame(rows, "embedding array<float>").select(quantize("embedding")).collect()
