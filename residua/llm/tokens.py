@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from residua.llm.texts import Words, places_within, text_slices
 
@@ -18,17 +18,28 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bin
 _SLICE_BYTES = 2 << 20
 _CACHED_WORDS = 250_000
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = r"^[A-Za-z]+[.,]?$"
 
 
 def _lists(ids: list[int], counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), np.array(ids, ID_TYPE))
 
 
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    ids, counts = [], [np.zeros(0)]
+    for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(group)))
+    return _lists(ids, np.concatenate(counts))
+
+
 class _Encoder:
     """A tokenizer for the length of one task.
 
     If the tokenizer discards white space, a text's ids are those of its words in a row. Each distinct
     word is then encoded once, and the first ``_CACHED_WORDS`` are remembered for later slices.
+    If it also does no more to plain ASCII words than lower them, those skip its costly regular expressions.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +48,10 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = " It's\n\n 12,  o'clock\t.\r\nnow "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Punctuation()
+        plain = pa.array(["a", "Hello,", "ABC.", "camelCase", "unzqxtokenisable"])
+        self._bare_agrees = self._by_word and self._encode_plain(plain).equals(_word_ids(self._tokenizer, plain))
         self._known_words = pa.array([], pa.string())
         self._known_ids = _lists([], np.zeros(0))
 
@@ -44,12 +59,14 @@ class _Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], [np.zeros(0)]
-        for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(group)))
-        return _lists(ids, np.concatenate(counts))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._bare_agrees
+        others = _word_ids(self._tokenizer, words.filter(~is_plain))
+        ids = pa.concat_arrays([others, self._encode_plain(words.filter(is_plain))])
+        return ids.take(np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        coded = pc.ascii_lower(words).dictionary_encode()
+        return _word_ids(self._bare, coded.dictionary).take(coded.indices)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         n_known = len(self._known_words)
