@@ -1,89 +1,79 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
-from itertools import batched, chain
+import json
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from residua.llm.texts import Words, places_within, text_slices
+from residua.llm.merges import Merges
+from residua.llm.texts import byte_lengths, places_within, text_slices
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 250_000
-_WORDS_PER_CALL = 256
-_PLAIN_WORD = r"^[A-Za-z]+[.,]?$"
+# From texts, none of them null, to the bytes of their ids.
+Encoder = Callable[[pa.Array], pa.Array]
 
+_SLICE_BYTES = 8 << 20
+# A plain word is Latin-1 letters, which Unicode normalisation leaves alone, and then any of these marks,
+# which start no contraction or special token.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_MARKS = ".,;:!?#$%&*"
+_MAX_PLAIN_BYTES = 48
 
-def _lists(ids: list[int], counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), np.array(ids, ID_TYPE))
+_PROBES = [" It's\n\n 12,  o'clock\t.\r\nnow ", "a Hello, ABC. camelCase unzqxtokenisable", f"Éßàíÿ{_PLAIN_MARKS}"]
 
 
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [], [np.zeros(0)]
-    for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(group)))
-    return _lists(ids, np.concatenate(counts))
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+    return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.binary())
 
 
-class _Encoder:
-    """A tokenizer for the length of one task.
+def _encode_distinct(encode: Encoder, words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
 
-    If the tokenizer discards white space, a text's ids are those of its words in a row. Each distinct
-    word is then encoded once, and the first ``_CACHED_WORDS`` are remembered for later slices.
-    If it also does no more to plain ASCII words than lower them, those skip its costly regular expressions.
-    """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " It's\n\n 12,  o'clock\t.\r\nnow "
-        self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
-        self._bare = Tokenizer(self._tokenizer.model)
-        self._bare.pre_tokenizer = pre_tokenizers.Punctuation()
-        plain = pa.array(["a", "Hello,", "ABC.", "camelCase", "unzqxtokenisable"])
-        self._bare_agrees = self._by_word and self._encode_plain(plain).equals(_word_ids(self._tokenizer, plain))
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = _lists([], np.zeros(0))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._bare_agrees
-        others = _word_ids(self._tokenizer, words.filter(~is_plain))
-        ids = pa.concat_arrays([others, self._encode_plain(words.filter(is_plain))])
-        return ids.take(np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
-
-    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
-        coded = pc.ascii_lower(words).dictionary_encode()
-        return _word_ids(self._bare, coded.dictionary).take(coded.indices)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words.cast(pa.string())]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[n_known:])])
-        self._known_words, self._known_ids = coded.dictionary[:_CACHED_WORDS], ids[:_CACHED_WORDS]
-        return ids.take(coded.indices[n_known:])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many belong to each."""
-        if self._by_word:
-            words = Words.split(texts)
-            ids = self._look_up(words.values)
-            counts = np.bincount(words.owner, pc.list_value_length(ids).to_numpy(), len(texts))
-            return ids.flatten().to_numpy(), counts.astype(np.int64)
-        encoded = [self._ids(text or "") for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
+def _encode_by_word(encode: Encoder, texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _encode_distinct(encode, words.values)), b"")
+
+
+def _encode_in_bulk(merges: Merges, encode_rest: Encoder, words: pa.Array) -> pa.Array:
+    """Merge the lowered letters of all plain words at once. Their marks and all other words go to ``encode_rest``."""
+    letters, marks = pc.ascii_rtrim(words, _PLAIN_MARKS), pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    n_bytes = byte_lengths(letters)
+    is_plain = (n_bytes + byte_lengths(marks) == byte_lengths(words)) & (n_bytes <= _MAX_PLAIN_BYTES)
+    heads = _encode_distinct(merges.encode, pc.utf8_lower(pc.if_else(is_plain, letters, "")))
+    return pc.binary_join_element_wise(heads, _encode_distinct(encode_rest, pc.if_else(is_plain, marks, words)), b"")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> Encoder:
+    """The fastest encoder that agrees with a tokenizer, given as the content of its ``tokenizers`` JSON file.
+
+    If the tokenizer discards white space, a text's ids are those of its words in a row, and each distinct
+    word is encoded once. If it also does no more to plain words than lower and merge their bytes, those
+    are merged in bulk. Probes, which include all of its added tokens, show whether that is so.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole = partial(_encode_whole, tokenizer)
+    word_encoders = [whole]
+    # Other kinds of model have no merges, or no id for every byte.
+    with suppress(KeyError):
+        word_encoders.insert(0, partial(_encode_in_bulk, Merges(json.loads(tokenizer.to_str())["model"]), whole))
+    probes = pa.array([*_PROBES, *_PLAIN_LETTERS, *map(str, tokenizer.get_added_tokens_decoder().values())])
+    shortcuts = (partial(_encode_by_word, encode) for encode in word_encoders)
+    return next((encode for encode in shortcuts if encode(probes).equals(whole(probes))), whole)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -101,17 +91,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        end = np.array(end_id, ID_TYPE).tobytes()
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or _Encoder(definition)
-            ids, counts = encoder.encode(batch["text"])
-            ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            encoded = text_encoder(definition)(batch["text"].cast(pa.string()).fill_null(""))
+            ended = pc.binary_join_element_wise(encoded, end, b"")
+            ids, doc_tokens = ended.buffers()[2], byte_lengths(ended) // ID_TYPE.itemsize
             n_pieces = -(-doc_tokens // max_length)
             owner = np.repeat(np.arange(len(batch)), n_pieces)
             start = places_within(n_pieces) * max_length
             length = np.minimum(doc_tokens[owner] - start, max_length)
             offsets = np.r_[0, np.cumsum(length * ID_TYPE.itemsize)].astype(np.int32)
-            blobs = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            blobs = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(offsets), ids])
             columns = [batch["doc_id"].take(owner), start, length, doc_tokens[owner], blobs]
             yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 

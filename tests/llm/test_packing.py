@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +13,9 @@ from tokenizers import Tokenizer
 
 from residua.llm import queries
 from residua.llm.cutting_stock import cutting_plan, price_patterns
+from residua.llm.merges import Merges
 from residua.llm.packing import assemble_sequences, pack_pieces
-from residua.llm.tokens import token_pieces
+from residua.llm.tokens import text_encoder, token_pieces
 from tests.llm.support import bag, table_rows, with_clashing_columns
 
 
@@ -67,6 +69,54 @@ def test_pieces_are_the_tokenizers_ids(odd_docs, odd_rows, tokenizer_dir, with_s
     assert pieces == Counter(expected_pieces(odd_rows, path, 256))
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(tokenizer_dir):
+    return Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+
+
+@pytest.fixture(scope="module")
+def word_encoder(word_tokenizer):
+    return text_encoder(word_tokenizer.to_str())
+
+
+def assert_same_ids(tokenizer, encode, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts, pa.string())).to_pylist()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_each_character_is_encoded_alike_anywhere_in_a_word(word_tokenizer, word_encoder):
+    texts = ["_ _ab A_b. ab_ Éb,_ ab_!".replace("_", chr(code)) for code in [*range(0x500), *range(0x2000, 0x2070)]]
+    assert_same_ids(word_tokenizer, word_encoder, texts)
+
+
+def test_every_word_of_the_vocabulary_and_runs_of_one_letter(word_tokenizer, word_encoder):
+    words = [token.removesuffix("</w>") for token in sorted(word_tokenizer.get_vocab())]
+    runs = [letters * n for letters in ("a", "o", "ha", "é") for n in range(70)]
+    assert_same_ids(word_tokenizer, word_encoder, [*words, *map(str.__add__, words, words[::-7]), *runs])
+
+
+TEXT_PARTS = (*"abZÉßÿİΣ7 \n\x1c\xa0\u0301.,!#'<", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>")
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TEXT_PARTS) | st.text(max_size=2), max_size=20).map("".join)))
+def test_any_texts_are_encoded_as_by_the_tokenizer(word_tokenizer, word_encoder, texts):
+    assert_same_ids(word_tokenizer, word_encoder, texts)
+
+
+def test_plain_words_are_merged_in_bulk(word_encoder, monkeypatch):
+    seen, encode = [], Merges.encode
+    monkeypatch.setattr(Merges, "encode", lambda self, words: seen.extend(words.to_pylist()) or encode(self, words))
+    word_encoder(pa.array(["Café, café CAFÉ! it's 42"]))
+    assert seen == ["café", ""]
+
+
+def test_a_plain_word_added_to_the_vocabulary_keeps_its_id(word_tokenizer):
+    extended = Tokenizer.from_str(word_tokenizer.to_str())
+    extended.add_tokens(["qzword"])
+    assert_same_ids(extended, text_encoder(extended.to_str()), ["A qzword, and inqzwords."])
+
+
 def test_sequences_give_back_every_piece(odd_docs, odd_rows, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     placed = pack_pieces(with_clashing_columns(token_pieces(odd_docs, path, 1, 600)), 600, max_classes=128)
