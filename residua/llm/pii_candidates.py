@@ -43,6 +43,8 @@ def _is_ip(value: str) -> bool:
     return all(regex.fullmatch("0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})", part) for part in value.split("."))
 
 
+_KEY_PREFIX = r"gh[opsu]_|sk[-_]|xox[abp]-|eyJ"
+
 # Whether a value of the right shape also passes its kind's checksum or range test.
 _IS_VALID: dict[str, Callable[[str], bool]] = {
     "email": lambda value: True,
@@ -51,7 +53,7 @@ _IS_VALID: dict[str, Callable[[str], bool]] = {
     "phone": lambda value: 10 <= len(_digits(value)) <= 15,
     "national_id": lambda value: not regex.match(r"000|666|9|....00|.*0000", value),
     "bank_account": lambda value: iban_remainder(value) == 1,
-    "secret": lambda value: bool(regex.match(r"A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|sk[-_]|xox[abp]-|eyJ", value)),
+    "secret": lambda value: bool(regex.match(rf"A[KS]IA[A-Z0-9]{{16}}$|{_KEY_PREFIX}", value)),
 }
 
 # Valid matches of these are personal data wherever they stand.
@@ -81,9 +83,13 @@ _GENERATORS = [
         ("national_id", _DIGITS, r"(?<![\w-])([0-9]{3}([ -])[0-9]{2}\2[0-9]{4})(?![\w-])"),
         ("bank_account", _DIGITS, r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
         ("secret", ("=", ":"), r"""[=:](?<=\w["']? ?.) ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
-        ("secret", (*_DIGITS, "IA"), r"(?<![\w/+-])(?=A[KS]IA|[A-Za-z_/+-]*+[0-9])([A-Za-z0-9_/+-]{20,}+=*)"),
     )
 ]
+# A long token with a key's prefix, a digit or four capitals in a row. No string is common to all of these.
+_LONG_TOKEN = regex.compile(
+    rf"(?<![\w/+-])(?=[A-Za-z0-9_/+-]{{20}})(?={_KEY_PREFIX}|[A-Za-z_/+-]*?(?:[0-9]|[A-Z]{{4}}))[A-Za-z0-9_/+-]++=*"
+)
+_IS_TOKEN_BYTE = bytes(bool(regex.match(r"[A-Za-z0-9_/+-]", chr(byte))) for byte in range(256))
 _MIN_CANDIDATE_LENGTH = 6
 
 # Words that announce a value of each kind, and words that announce a harmless number or code.
@@ -110,6 +116,11 @@ def _holds_any(text: str, parts: tuple[str, ...]) -> bool:
     return any(map(text.__contains__, parts))
 
 
+def _holds_long_run(text: str) -> bool:
+    """Whether 20 token characters stand in a row, as in every match of ``_LONG_TOKEN``, which is slower to seek."""
+    return b"\1" * 20 in text.encode("ascii", "replace").translate(_IS_TOKEN_BYTE)
+
+
 def certain_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail their check."""
     kinds = [kind for kind in _CERTAIN if _holds_any(text, ("@",) if kind == "email" else _DIGITS)]
@@ -121,6 +132,8 @@ def candidate_spans(text: str) -> list[Span]:
     """Everything that the generators propose, in order. Candidates may overlap each other and certain spans."""
     triggered = ((kind, pattern) for kind, triggers, pattern in _GENERATORS if _holds_any(text, triggers))
     found = {Span(kind, *match.span(1)) for kind, pattern in triggered for match in pattern.finditer(text)}
+    if _holds_long_run(text):
+        found.update(Span("secret", *match.span()) for match in _LONG_TOKEN.finditer(text))
     return sorted(span for span in found if span.end - span.start >= _MIN_CANDIDATE_LENGTH)
 
 

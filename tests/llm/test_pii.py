@@ -86,6 +86,27 @@ def test_hand_written_sentences(spark, model):
     assert dict(redact(docs, model).collect()) == expected
 
 
+@pytest.mark.parametrize("prefix", "gho_ ghp_ ghs_ ghu_ sk- sk_ xoxa- xoxb- xoxp- eyJ AKIA ASIA QWZX mv/QWZX".split())
+def test_a_known_prefix_or_four_capitals_make_a_candidate_without_a_digit(prefix):
+    # The keys are made up for the test.
+    key = (prefix + "qhZtrkWbnxYdmfLpvsGc")[:20]
+    assert candidate_spans(f"😀 é {key} here") == [("secret", 4, 24)]
+    assert candidate_spans(f"😀 é {key[:-1]} is a state-of-the-art-looking word") == []
+
+
+def test_keys_without_a_digit_are_found_and_redacted_in_prose(spark, model):
+    # The keys are made up for the test.
+    bodies = ("qhZtrkWbnxYdmfLpvsGcjwKeuaRziToyBhNx", "VbnQWZXkrtMdyLPsohGcaJweUfiKxzTmqHEl")
+    keys = [key for body in bodies for key in ("sk-" + body[:32], "ghp_" + body)]
+    sentences = ("We pasted {} into the chat.", "Authorization: Bearer {}", "{}")
+    rows = [(sentence, key, sentence.format(key)) for sentence in sentences for key in keys]
+    docs = spark.createDataFrame(rows, "sentence string, key string, text string")
+    for row in redact(with_pii_spans(docs, model), model).collect():
+        start = row.sentence.index("{}")
+        assert row.spans == [("secret", start, start + len(row.key), False)]
+        assert row.text == row.sentence.format("[SECRET]")
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, model):
     docs = with_clashing_columns(odd_docs)
     assert bag(redact(docs, model)) == bag(docs)
