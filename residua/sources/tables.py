@@ -1,7 +1,7 @@
 """Parquet tables that jobs add to or update, and that a stop at any moment leaves usable."""
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -97,12 +97,11 @@ class SnapshotTable:
         label: str = "full",
         file_format: str = "parquet",
         loads: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``rows`` as the next version and return a scan of it."""
         latest = self.latest()
         folder = files.OwnFolder(self._spark, self._path, f"v{latest.number + 1 if latest else 1:08d}-{label}")
-        rows.write.save(folder.path, format=file_format, partitionBy=list(partition_by))
+        rows.write.save(folder.path, format=file_format)
         for load in loads:
             files.touch(self._spark, f"{folder.path}/{_LOAD_MARKER}{load}")
         files.touch(self._spark, f"{folder.path}/{_MARKER}")
@@ -113,9 +112,8 @@ class SnapshotTable:
         """Publish the version that holds one more load than the present one."""
         return self.publish(rows, load, loads=[*self.loads(), load])
 
-    def retire_own_versions(self, keep: int = 3, in_use: Collection[str] = ()) -> None:
-        """Remove the versions that this object published, but for the ``keep`` newest and the folders ``in_use``."""
+    def retire_own_versions(self, keep: int = 3) -> None:
+        """Remove the versions that this object published, but for the ``keep`` newest."""
         for folder in self._written[:-keep]:
-            if folder.path.rpartition("/")[2] not in in_use:
-                self._written.remove(folder)
-                folder.remove()
+            self._written.remove(folder)
+            folder.remove()

@@ -9,11 +9,6 @@ from residua.sources import readers, schemas
 from residua.sources.outbox import RULE_OUTBOX
 from residua.sources.tables import read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
-from residua.streaming.state import PartitionedTable
-
-# The rule table is partitioned by ranges of this many ids, which wrap around after this many partitions.
-IDS_PER_RANGE = 2**14
-_RULE_PARTITIONS = 1024
 
 
 def stream_account_assignment(
@@ -48,17 +43,24 @@ def stream_account_assignment(
 
 
 def stream_rule_table(spark: SparkSession, responses_path: str, output_dir: str, pace: Pace = UNTIL_DONE) -> DataFrame:
-    """Keep each rule's latest version in ``rule_table``, and append bad pages to ``rejected_responses``.
+    """Append the latest version of each arriving rule to ``rule_table``, and bad pages to ``rejected_responses``.
 
-    A batch rewrites only the ranges of ids that its pages touch, and merging it again changes nothing.
+    Spark's state store holds each rule's latest version, so a batch writes one row for each rule on its pages and
+    reads no earlier batch. ``listings.latest_rule_versions`` reduces the table to the present rules. Returns those.
     """
-    table = PartitionedTable(spark, f"{output_dir}/rule_table")
+    path = f"{output_dir}/rule_table"
     responses = read_arrivals(spark, responses_path, schemas.RULE_RESPONSES, pace, spread_by=["response_id"])
-    id_range = F.pmod(F.expr(f"rule_id div {IDS_PER_RANGE}"), F.lit(_RULE_PARTITIONS))
+    pages = listings.parse_responses(responses)
+    rejected = listings.unusable_responses(pages)
+    latest = listings.latest_rule_versions(listings.rule_versions(pages))
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
-        append_batch(listings.unusable_responses(pages), f"{output_dir}/rejected_responses", batch_id, ["response_id"])
-        table.upsert(listings.rule_versions(pages), listings.RULE_VERSIONS, id_range, listings.latest_rule_versions)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        is_rule = F.col("rule_id").isNotNull()
+        bad_pages = batch.where(~is_rule).select(rejected.columns)
+        append_batch(bad_pages, f"{output_dir}/rejected_responses", batch_id, ["response_id"])
+        append_batch(batch.where(is_rule).select(latest.columns), path, batch_id, ["rule_id"])
 
-    run_stream(listings.without_usable_bodies(listings.parse_responses(responses)), handle, output_dir, pace)
-    return table.read(listings.RULE_VERSIONS).drop("response_id", "place")
+    # Bad pages bypass the aggregation, so their bodies stay out of the state store.
+    run_stream(latest.unionByName(rejected, allowMissingColumns=True), handle, output_dir, pace)
+    versions = read_or_empty(spark, path, listings.RULE_VERSIONS).drop("batch_id")
+    return listings.latest_rule_versions(versions).drop("response_id", "place")

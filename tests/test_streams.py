@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from residua.jobs.links import seed_link_state
+from residua.operators.listings import latest_rule_versions
 from residua.sources.schemas import PAGE_SNAPSHOTS, REQUEST_LOG, RULE_RESPONSES
 from residua.streaming import links, request_log, rules, runner
 from residua.streaming.runner import Pace
@@ -111,14 +112,25 @@ def test_only_the_batch_in_which_a_shape_turns_hot_recommends(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "out/hot_models").iterdir()] == ["batch_id=1"]
 
 
-def test_a_batch_rewrites_only_the_ranges_of_rules_that_it_touches(spark, tmp_path):
-    far = 5 * rules.IDS_PER_RANGE
+def test_a_batch_writes_only_the_rules_that_it_touches(spark, tmp_path):
+    far = 5 * 2**14
     for number, ids in enumerate([[1, far], [1], [2], [1], [2]]):
         body = json.dumps({"data": [{"id": rule_id} for rule_id in ids]})
         arrivals = deliver(tmp_path / "in", arrow_table([(number, number, START, 200, body)], RULE_RESPONSES))
     table = rules.stream_rule_table(spark, arrivals, str(tmp_path / "out"), Pace(max_files=1))
     assert rows_of(table, "rule_id", "listing_no") == [(1, 3), (2, 4), (far, 0)]
-    assert len(list(tmp_path.glob("out/rule_table/*/part=5"))) == 1
+    stored = spark.read.parquet(f"{tmp_path}/out/rule_table")
+    assert rows_of(stored, "batch_id", "rule_id") == [(0, 1), (0, far), (1, 1), (2, 2), (3, 1), (4, 2)]
+
+
+def test_the_rule_table_is_plain_parquet_and_a_late_listing_does_not_set_it_back(spark, tmp_path):
+    for listing_no, ids in ((7, [1]), (3, [1, 2])):
+        body = json.dumps({"data": [{"id": rule_id} for rule_id in ids]})
+        arrivals = deliver(tmp_path / "in", arrow_table([(listing_no, listing_no, START, 200, body)], RULE_RESPONSES))
+        rules.stream_rule_table(spark, arrivals, str(tmp_path / "out"))
+    stored = spark.read.parquet(f"{tmp_path}/out/rule_table")
+    assert rows_of(latest_rule_versions(stored), "rule_id", "listing_no") == [(1, 7), (2, 3)]
+    assert stored.where("rule_id = 1 AND listing_no = 3").isEmpty()
 
 
 def test_a_stop_between_alerts_and_state_repeats_no_alert(spark, tmp_path, monkeypatch):
