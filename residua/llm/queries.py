@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from residua.llm import mixing, quality_rules
 from residua.llm.boosting import Forest
+from residua.llm.collocations import score_phrases, top_collocations
+from residua.llm.filter_audit import Filters, audit_orders, failure_masks, mask_cells
+from residua.llm.language_id import fit_language_identifier, with_language
 from residua.llm.main_text import fit_extractor, with_main_text
 from residua.llm.packing import pack_pieces
 from residua.llm.page_examples import example_pages
+from residua.llm.phrase_counts import count_phrases
 from residua.llm.pii import fit_pii_model, with_pii_spans
 from residua.llm.pii_examples import example_texts
 from residua.llm.quality_model import fit_quality_model, with_quality_score
@@ -28,22 +32,24 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
 MIN_QUALITY_SCORE = 0.3
-HELD_OUT_ONE_IN = 5
 QUERY_ID_STEP = 100
+# Which fold, of how many, each classifier holds out.
+QUALITY_FOLD = 0, 5
+LANGUAGE_FOLD = 2, 4
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(spark.read.parquet(table(data_dir, "documents")), ["doc_id"])
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def quality_model_for(docs: DataFrame, data_dir: str) -> Forest:
     """Fit the quality classifier to those of ``docs`` that the folder labels, but for the held-out fifth."""
     labels = docs.sparkSession.read.parquet(table(data_dir, "labels"))
-    return fit_quality_model(docs, labels.where(~_is_held_out()))
+    return fit_quality_model(docs, labels.where(~_is_in_fold(*QUALITY_FOLD)))
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -70,7 +76,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     scored = with_quality_score(docs, quality_model_for(docs, data_dir))
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", _is_in_fold(*QUALITY_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +129,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread_small_input(spark.read.parquet(table(data_dir, "pages")), ["page_id"])
     extracted = with_main_text(pages, fit_extractor(example_pages(spark)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, whether that is accepted, and whether its label was held out of the fit."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _is_in_fold(*LANGUAGE_FOLD))
+    identified = with_language(docs, fit_language_identifier(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "language")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    counts = count_phrases(_documents(spark, data_dir), min_count=30, max_words=4)
+    return top_collocations(score_phrases(counts, fragment_percent=80), per_lang=2000)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their 120 orders, and which labelled documents go with it.
+
+    The filters fail a text that is short (A), repetitive (B), shouted (C), holds a symbol (D) or is a copy (E).
+    """
+    text, n_words = F.col("text"), F.size(words_of("text")).cast("bigint")
+    fails_if = {
+        "A": n_words < 50,
+        "B": 100 * F.size(F.array_distinct(words_of("text"))).cast("bigint") < 65 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > 5 * F.length(text).cast("bigint"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    filters, labels = Filters(fails_if, copies="E"), spark.read.parquet(table(data_dir, "labels"))
+    masks = failure_masks(_documents(spark, data_dir), filters, part="source")
+    cells = mask_cells(masks, labels, good_lost=F.col("quality") == 1, toxic_lost=F.col("toxic") == 1)
+    return audit_orders(cells, filters)

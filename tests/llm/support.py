@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +32,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def corpus_sql(statement: str, folder: str, *tables: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(statement).to_arrow_table()
