@@ -7,13 +7,13 @@ weakest cut. All arithmetic is in integers.
 from collections.abc import Iterator
 from functools import reduce
 from itertools import zip_longest
-from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.llm.phrase_counts import PhraseCounts
 from residua.operators.joins import join_skewed
+from residua.operators.ordering import with_row_number_within
 from residua.scratch import materialize
 
 # The score of a phrase whose parts occur nowhere else.
@@ -89,14 +89,8 @@ def score_phrases(counts: PhraseCounts, fragment_percent: int = 80) -> DataFrame
 def top_collocations(scored: DataFrame, per_lang: int = 2000) -> DataFrame:
     """Each language's first ``per_lang`` rows of ``score_phrases``, with their ``rank`` from 1.
 
-    The order is by descending score and count, then by the phrase's UTF-8 bytes. A language is ranked in
-    salted heats first, so that no task sees much more than the square root of ``per_lang`` times all phrases.
+    The order is by descending score and count, then by the phrase's UTF-8 bytes. Ranks are taken over range
+    partitions, so no task holds a whole language.
     """
-
-    def leaders(rows: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        return rows.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= per_lang)
-
-    scored = materialize(scored)
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(isqrt(scored.count() // per_lang) + 1))
-    return leaders(leaders(scored, "lang", heat), "lang").select("lang", "rank", *scored.drop("lang").columns)
+    ranked = with_row_number_within(materialize(scored), "lang", [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    return ranked.where(F.col("rank") <= per_lang).select("lang", "rank", *scored.drop("lang").columns)

@@ -45,12 +45,3 @@ def count_pairs(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     sparse, sparse_counts = np.unique(addresses[~in_dense], return_counts=True)
     return np.r_[dense, sparse], np.r_[dense_counts[filled], sparse_counts]
-
-
-def pair_totals(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each entry of several COO matrices laid end to end, the sum of ``counts`` over all entries of its pair."""
-    order = np.lexsort([right, left])
-    starts = np.flatnonzero(np.diff(left[order], prepend=-1) | np.diff(right[order], prepend=-1))
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(starts, append=len(order)))
-    return totals

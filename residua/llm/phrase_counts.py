@@ -5,11 +5,14 @@ ids are counted as pairs in tiles. The frequent pairs are then ranked like words
 those in the sequence. Two neighbours there overlap in all but one word, so the same count now finds the
 phrases that are one word longer. Nothing is lost, as no phrase is more frequent than its parts.
 
-No dictionary is collected or sent to all tasks. A block joins just the ids that it uses, and the blocks'
-counts meet in as many buckets as there are blocks. Even the most frequent pair has only one entry per block.
+No dictionary is collected or sent to all tasks. The blocks deal their counts into as many hash buckets as
+there are blocks, so even the most frequent pair has only one entry per block. A bucket sums and ranks its
+items, and tells each block the ids of its frequent ones. Every bucket is a random share of all items, so
+interleaving their ranks orders the ids by frequency without a global sort.
 """
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from residua.llm.pair_tiles import count_pairs, pair_addresses, pair_totals, pairs_at
-from residua.llm.texts import Words, text_slices
-from residua.operators.joins import join_skewed
-from residua.operators.ordering import with_row_number
+from residua.llm.pair_tiles import count_pairs, pair_addresses, pairs_at
+from residua.llm.texts import Words, places_within, starts_of, text_slices
 from residua.scratch import materialize
 
 # No phrase reaches across one of these characters.
@@ -32,18 +33,24 @@ BLOCK_BYTES = 8 << 20
 # A block's ``codes`` number its ``words`` or its ascending ``ids`` from 1. Code 0 is a gap, which no pair spans.
 _WORD_BLOCKS = "codes binary, words array<struct<lang: string, word: string, count: bigint>>"
 _ID_BLOCKS = "block bigint, codes binary, ids binary"
-_SHARES = "bucket bigint, block bigint, left array<bigint>, right array<bigint>, count array<int>"
+# What a block sends to a bucket. Its items have consecutive slots, in the order in which they are dealt.
+_SHARES = "bucket bigint, block bigint, first_slot bigint, left array<{0}>, right array<{0}>, count array<int>"
+# What a bucket answers to each block. Its first answer also lists the bucket's frequent items.
+_ANSWERS = (
+    "block bigint, slots array<int>, ids array<bigint>, "
+    "items array<struct<id: bigint, left: {0}, right: {0}, count: bigint>>"
+)
 _SIZE_BYTES = 4
 
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """Frequent words and phrases. In each table, ``id`` is the rank by descending ``count``.
+    """Frequent words and phrases.
 
     Attributes:
         totals: The number ``n`` of all words, frequent or not, per ``lang``.
-        words: ``lang``, ``word``, ``count`` and ``id``.
-        pairs: One table per length from two words up, with ``count`` and ``id``. ``left`` and ``right`` are
+        words: ``id``, ``lang``, ``word`` and ``count``.
+        pairs: One table per length from two words up, with ``id`` and ``count``. ``left`` and ``right`` are
             the ids, in the table before, of the phrase without its last and without its first word.
     """
 
@@ -55,7 +62,7 @@ class PhraseCounts:
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, since their high bytes are nearly all zero."""
     planes = numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
-    return numbers.size.to_bytes(_SIZE_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+    return len(numbers).to_bytes(_SIZE_BYTES) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -63,99 +70,130 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
+def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], values)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     for batch in batches:
         yield from batch.to_struct_array()
 
 
-def _word_block(texts: pa.RecordBatch) -> pa.RecordBatch:
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts["text"].fill_null("")), PHRASE_BREAKS)
-    words = Words.split(pieces.flatten())
-    spellings, langs = words.values.dictionary_encode(), texts["lang"].dictionary_encode()
-    lang_of_piece = langs.indices.take(pc.list_parent_indices(pieces)).to_numpy().astype(np.int64)
-    coded = pa.array(lang_of_piece[words.owner] << 32 | spellings.indices.to_numpy()).dictionary_encode()
-    slots, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-
-    codes = np.zeros(len(slots) + len(words.counts), np.int32)
-    codes[np.arange(len(slots)) + words.owner] = slots + 1
-    columns = [langs.dictionary.take(keys >> 32), spellings.dictionary.take(keys & 0xFFFFFFFF), np.bincount(slots)]
-    distinct = pa.ListArray.from_arrays([0, len(keys)], pa.StructArray.from_arrays(columns, ["lang", "word", "count"]))
-    return pa.record_batch({"codes": [_pack(codes)], "words": distinct})
-
-
 def _word_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_word_block, text_slices(batches, block_bytes))
+    for texts in text_slices(batches, block_bytes):
+        pieces = pc.split_pattern_regex(pc.ascii_lower(texts["text"].fill_null("")), PHRASE_BREAKS)
+        words = Words.split(pieces.flatten())
+        spellings, langs = words.values.dictionary_encode(), texts["lang"].dictionary_encode()
+        lang_of_piece = langs.indices.take(pc.list_parent_indices(pieces)).to_numpy().astype(np.int64)
+        coded = pa.array(lang_of_piece[words.owner] << 32 | spellings.indices.to_numpy()).dictionary_encode()
+        places, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
+        codes = np.zeros(len(places) + len(words.counts), np.int32)
+        codes[np.arange(len(places)) + words.owner] = places + 1
+        fields = [langs.dictionary.take(keys >> 32), spellings.dictionary.take(keys & 0xFFFFFFFF), np.bincount(places)]
+        distinct = pa.StructArray.from_arrays(fields, ["lang", "word", "count"])
+        yield pa.record_batch({"codes": [_pack(codes)], "words": _lists(distinct, [len(keys)])})
 
-def _adjacent(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each pair of a sequence starts, and its address."""
-    starts = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    return starts, pair_addresses(codes[starts] - 1, codes[starts + 1] - 1)
 
+class _WordItems:
+    """The distinct words of a block, as pairs of a language and a spelling."""
 
-def _word_codes(block: pa.StructScalar, found: pa.StructArray) -> np.ndarray:
-    codes = _unpack(block["codes"].as_py())
-    renumbered = np.zeros(codes.max() + 1, np.int64)
-    renumbered[found.field("slot").to_numpy() + 1] = np.arange(len(found)) + 1
-    return renumbered[codes]
+    KEY_TYPE = "string"
 
+    def __init__(self, block: pa.StructScalar):
+        self._codes = block["codes"]
+        self.left, self.right, self.counts = block["words"].values.flatten()
+        self.hashes = np.fromiter(map(zlib.crc32, self.right.cast("binary").to_numpy(zero_copy_only=False)), np.uint32)
 
-def _pair_codes(block: pa.StructScalar, found: pa.StructArray) -> np.ndarray:
-    codes, ids = _unpack(block["codes"].as_py()), _unpack(block["ids"].as_py())
-    frequent = pair_addresses(*(np.searchsorted(ids, found.field(side).to_numpy()) for side in ("left", "right")))
-    (starts, addresses), renumbered = _adjacent(codes), np.zeros_like(codes)
-    renumbered[starts] = pc.index_in(addresses, pa.array(frequent)).fill_null(-1).to_numpy() + 1
-    return renumbered
+    def new_codes(self, frequent: np.ndarray) -> np.ndarray:
+        """The block's sequence, with the items at the places ``frequent`` numbered from 1 and gaps for the others."""
+        renumbered = np.zeros(len(self.counts) + 1, np.int64)
+        renumbered[frequent + 1] = np.arange(len(frequent)) + 1
+        return renumbered[_unpack(self._codes.as_py())]
 
 
-def _recoded(
-    blocks: DataFrame, found: DataFrame, new_codes: Callable[[pa.StructScalar, pa.StructArray], np.ndarray]
-) -> DataFrame:
-    """Rewrite each block in terms of the frequent items ``found`` in it, leaving out what is in no pair."""
+class _PairItems:
+    """The distinct pairs of adjacent ids in a block."""
 
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            items = block["found"].values
-            codes = new_codes(block, items)
-            starts_pair = np.r_[(codes[:-1] > 0) & (codes[1:] > 0), False]
-            in_pair = starts_pair | np.roll(starts_pair, 1)
-            if in_pair.any():
-                codes, ids = codes[in_pair | np.roll(in_pair, 1)], items.field("id").to_numpy()
-                yield pa.record_batch({"block": [block["block"]], "codes": [_pack(codes)], "ids": [_pack(ids)]})
+    KEY_TYPE = "bigint"
 
-    item = F.struct("id", *found.drop("id", "block").columns)
-    per_block = found.groupBy("block").agg(F.sort_array(F.collect_list(item)).alias("found"))
-    return materialize(blocks.join(per_block, "block").mapInArrow(recode, _ID_BLOCKS))
+    def __init__(self, block: pa.StructScalar):
+        codes = _unpack(block["codes"].as_py())
+        self._starts = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
+        self._addresses = pair_addresses(codes[self._starts] - 1, codes[self._starts + 1] - 1)
+        self._distinct, counts = count_pairs(self._addresses)
+        left, right = _unpack(block["ids"].as_py())[np.stack(pairs_at(self._distinct))]
+        self.left, self.right, self.counts = map(pa.array, (left, right, counts))
+        self.hashes = ((left * 0x2545F4914F6CDD1D ^ right) * 0x5851F42D4C957F2D).view(np.uint64) >> 32
 
+    def new_codes(self, frequent: np.ndarray) -> np.ndarray:
+        """The block's pairs, with those at the places ``frequent`` numbered from 1 and gaps for the others."""
+        codes = np.zeros(self._starts[-1] + 1, np.int64)
+        codes[self._starts] = pc.index_in(self._addresses, pa.array(self._distinct[frequent])).fill_null(-1)
+        codes[self._starts] += 1
+        return codes
 
-def _dealt_counts(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each block's pairs, and deal them into buckets by a hash of their two ids."""
-    for block in _rows(batches):
-        addresses, counts = count_pairs(_adjacent(_unpack(block["codes"].as_py()))[1])
-        left, right = _unpack(block["ids"].as_py())[np.stack(pairs_at(addresses))]
-        hashes = ((left * 0x2545F4914F6CDD1D ^ right) * 0x5851F42D4C957F2D).view(np.uint64) >> 32
-        buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
-        (used, sizes), order = np.unique(buckets, return_counts=True), np.argsort(buckets, kind="stable")
-        entries = {"left": left, "right": right, "count": counts.astype(np.int32)}
-        lists = {name: pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], own[order]) for name, own in entries.items()}
-        yield pa.record_batch({"bucket": used.astype(np.int64), "block": pa.repeat(block["block"], len(used)), **lists})
 
+@dataclass(frozen=True)
+class _Ranking:
+    """The three steps that turn the items of all blocks into ids: deal, answer and recode."""
 
-def _frequent_pairs(blocks: DataFrame, min_count: int) -> DataFrame:
-    """One row per frequent pair and ``block`` that holds it, with the pair's ``count`` over all blocks."""
+    items_of: type[_WordItems | _PairItems]
+    n_buckets: int
+    min_count: int
 
-    def merge(bucket: pa.Table) -> pa.Table:
-        left, right, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("left", "right", "count"))
-        owners = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["left"]))
-        totals = pair_totals(left, right, counts.astype(np.int64))
-        return pa.table({"block": owners, "left": left, "right": right, "count": totals}).filter(totals >= min_count)
+    def _dealt(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which items are dealt, the buckets that get any, and how many each gets."""
+        buckets = (hashes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        return np.argsort(buckets, kind="stable"), *np.unique(buckets, return_counts=True)
 
-    buckets = blocks.mapInArrow(partial(_dealt_counts, blocks.count()), _SHARES).groupBy("bucket")
-    return materialize(buckets.applyInArrow(merge, "block bigint, left bigint, right bigint, count bigint"))
+    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            items = self.items_of(block)
+            order, buckets, sizes = self._dealt(items.hashes)
+            entries = {"left": items.left, "right": items.right, "count": items.counts.cast("int32")}
+            shares = {name: _lists(values.take(order), sizes) for name, values in entries.items()}
+            heads = {"bucket": buckets.astype(np.int64), "block": pa.repeat(block["block"], len(sizes))}
+            yield pa.record_batch({**heads, "first_slot": starts_of(sizes), **shares})
+
+    def _answer(self, shares: pa.Table) -> pa.Table:
+        left, right, counts = (pc.list_flatten(shares[name]).combine_chunks() for name in ("left", "right", "count"))
+        rows, columns = (side.dictionary_encode().indices.to_numpy().astype(np.int64) for side in (left, right))
+        _, examples, item_of = np.unique(rows << 32 | columns, return_index=True, return_inverse=True)
+        totals, ids = np.zeros((2, len(examples)), np.int64)
+        np.add.at(totals, item_of, counts.to_numpy().astype(np.int64))
+        ranked = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals >= self.min_count)]
+        ids[ranked] = np.arange(len(ranked)) * self.n_buckets + shares["bucket"][0].as_py()
+        fields = [ids[ranked], left.take(examples[ranked]), right.take(examples[ranked]), totals[ranked]]
+
+        sizes, is_frequent = pc.list_value_length(shares["left"]).to_numpy(), totals[item_of] >= self.min_count
+        slots = (np.repeat(shares["first_slot"].to_numpy(), sizes) + places_within(sizes)).astype(np.int32)
+        n_frequent, n_listed = np.add.reduceat(is_frequent, starts_of(sizes)), [len(ranked)] + [0] * (len(sizes) - 1)
+        found = {"slots": _lists(slots[is_frequent], n_frequent), "ids": _lists(ids[item_of[is_frequent]], n_frequent)}
+        items = _lists(pa.StructArray.from_arrays(fields, ["id", "left", "right", "count"]), n_listed)
+        return pa.table({"block": shares["block"], **found, "items": items})
+
+    def _recode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            items, (slots, ids) = self.items_of(block), (block[name].values.to_numpy() for name in ("slots", "new_ids"))
+            codes = items.new_codes(self._dealt(items.hashes)[0][slots[np.argsort(ids)]])
+            starts_pair = np.r_[(codes[:-1] > 0) & (codes[1:] > 0), False]
+            in_pair = starts_pair | np.roll(starts_pair, 1)
+            if in_pair.any():
+                codes, ids = _pack(codes[in_pair | np.roll(in_pair, 1)]), _pack(np.sort(ids))
+                yield pa.record_batch({"block": [block["block"]], "codes": [codes], "ids": [ids]})
 
+    def answers(self, blocks: DataFrame) -> DataFrame:
+        """Count the items of all blocks, and give ids to the frequent ones."""
+        shares, answers = (schema.format(self.items_of.KEY_TYPE) for schema in (_SHARES, _ANSWERS))
+        buckets = blocks.mapInArrow(self._deal, shares).groupBy("bucket")
+        return materialize(buckets.applyInArrow(lambda bucket: self._answer(bucket), answers))
 
-def _ranked(items: DataFrame) -> DataFrame:
-    return with_row_number(materialize(items), [F.desc("count"), *items.drop("count").columns], "id")
+    def recoded(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
+        """Rewrite each block in the ids of its frequent items, leaving out those that have no such neighbour."""
+        found = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "ids")).alias("found"))
+        found = found.select("block", F.flatten("found.slots").alias("slots"), F.flatten("found.ids").alias("new_ids"))
+        return materialize(blocks.join(found, "block").mapInArrow(self._recode, _ID_BLOCKS))
 
 
 def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> PhraseCounts:
@@ -168,14 +206,12 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> P
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     blocks = texts.mapInArrow(partial(_word_blocks, BLOCK_BYTES), _WORD_BLOCKS)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    uses = blocks.select("block", F.posexplode("words").alias("slot", "use")).select("block", "slot", "use.*")
-    vocabulary = materialize(uses.groupBy("lang", "word").agg(F.sum("count").alias("count")))
-    words, pairs = _ranked(vocabulary.where(F.col("count") >= min_count)), []
+    totals = blocks.select(F.inline("words")).groupBy("lang").agg(F.sum("count").alias("n"))
 
-    found, new_codes = join_skewed(uses, words, ["word", "lang"]).select("block", "id", "slot"), _word_codes
+    ranking = _Ranking(_WordItems, blocks.count(), min_count)
+    answers = [ranking.answers(blocks)]
     for _ in range(1, max_words):
-        blocks = _recoded(blocks.drop("words"), found, new_codes)
-        uses = _frequent_pairs(blocks, min_count)
-        pairs.append(_ranked(uses.drop("block").distinct()))
-        found, new_codes = join_skewed(uses, pairs[-1], ["left", "right"]).drop("count"), _pair_codes
-    return PhraseCounts(vocabulary.groupBy("lang").agg(F.sum("count").alias("n")), words, pairs)
+        blocks, ranking = ranking.recoded(blocks, answers[-1]), _Ranking(_PairItems, ranking.n_buckets, min_count)
+        answers.append(ranking.answers(blocks))
+    words, *pairs = (level.select(F.inline("items")) for level in answers)
+    return PhraseCounts(totals, words.toDF("id", "lang", "word", "count"), pairs)
