@@ -56,10 +56,14 @@ def apply_link_actions(
 
 
 def resume_rule_calls(spark: SparkSession, calls_path: str, rules_path: str, output_dir: str) -> DataFrame:
-    """Append the calls that interrupted assignment runs still owe to ``retry_outbox``, each once."""
-    owed = assignment.owed_rule_calls(readers.scan_rule_calls(spark, calls_path), readers.scan_rules(spark, rules_path))
-    write_rule_outbox(assignment.rule_actions(owed.select("rule_id", "account_id")), f"{output_dir}/retry_outbox")
-    return owed
+    """Append the calls that interrupted assignment runs still owe to ``retry_outbox``, each once.
+
+    A rule that comes to be owed another run later gets another one.
+    """
+    calls, rules = readers.scan_rule_calls(spark, calls_path), readers.scan_rules(spark, rules_path)
+    owed = materialize(assignment.owed_rule_calls(calls, rules))
+    write_rule_outbox(assignment.owed_actions(owed), f"{output_dir}/retry_outbox")
+    return owed.drop("n_links", "occasion")
 
 
 def load_rule_links(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:

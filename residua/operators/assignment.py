@@ -121,8 +121,8 @@ def run_actions(matches: DataFrame) -> DataFrame:
 
 
 def rule_actions(matches: DataFrame) -> DataFrame:
-    """The link and run calls for distinct matches. A match without an account asks only for a run."""
-    return link_actions(matches.dropna(subset="account_id")).unionByName(run_actions(matches))
+    """The link and run calls for distinct matches."""
+    return link_actions(matches).unionByName(run_actions(matches))
 
 
 def new_matches(accounts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -157,6 +157,10 @@ def owed_rule_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
 
     A link is owed if every attempt failed and its account is still unattached. A run is owed if
     the rule is owed a link, or if no successful run followed its last successful link.
+
+    A run also has ``n_links``, its rule's owed links, and an ``occasion`` that tells it from the rule's
+    other runs: a digest of the accounts that wait for it. If some of those are linked already, the digest
+    is followed by the id of the last successful run, since an account can be linked more than once.
     """
     is_link, is_run, succeeded = F.col("kind") == "link", F.col("kind") == "run", http_succeeded(F.col("http_status"))
     attempts = (
@@ -172,14 +176,24 @@ def owed_rule_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
     attempts = with_match_flag(attempts, attachments(rules), ["account_id"], "is_attached")
     attempts = materialize(matching(attempts, rule_targets(rules), ["rule_id"]))
 
-    link_is_owed = is_link & F.col("last_success").isNull() & ~F.col("is_attached")
-    last_link, last_run = (F.max(F.when(kind, F.col("last_success"))) for kind in (is_link, is_run))
-    run_is_owed = F.bool_or(link_is_owed) | F.coalesce(last_link > last_run, last_link.isNotNull())
-    runs = attempts.groupBy("rule_id").agg(
+    last_runs = attempts.where(is_run).select("rule_id", F.struct("n_failed", "last_failed_at", "last_success"))
+    links = join_skewed(attempts.where(is_link), last_runs.toDF("rule_id", "run"), ["rule_id"], "left")
+    linked_at, ran_at = F.col("last_success"), F.col("run.last_success")
+    is_owed = linked_at.isNull() & ~F.col("is_attached")
+    is_unrun = F.coalesce(linked_at > ran_at, linked_at.isNotNull())
+    runs = links.where(is_owed | is_unrun).groupBy("rule_id").agg(
         F.lit("run").alias("kind"),
-        F.sum(F.when(is_run, F.col("n_failed")).otherwise(0)).alias("n_failed"),
-        F.max(F.when(is_run, F.col("last_failed_at"))).alias("last_failed_at"),
-        run_is_owed.alias("is_owed"),
+        F.coalesce(F.max("run.n_failed"), F.lit(0)).alias("n_failed"),
+        F.max("run.last_failed_at").alias("last_failed_at"),
+        F.count_if(is_owed).alias("n_links"),
+        F.concat_ws(":", set_digest("account_id"), F.max(F.when(is_unrun, ran_at.call_id))).alias("occasion"),
     )
-    links = attempts.where(link_is_owed).select("kind", "rule_id", "account_id", "n_failed", "last_failed_at")
-    return links.unionByName(runs.where("is_owed").drop("is_owed"), allowMissingColumns=True)
+    links = attempts.where(is_link & is_owed).select("kind", "rule_id", "account_id", "n_failed", "last_failed_at")
+    return links.unionByName(runs, allowMissingColumns=True)
+
+
+def owed_actions(owed: DataFrame) -> DataFrame:
+    """The calls for the rows of ``owed_rule_calls``, in the form of ``rule_actions``."""
+    links, runs = (owed.where(F.col("kind") == kind) for kind in ("link", "run"))
+    run = _action("run", "run", F.col("occasion"), n_links=F.col("n_links"))
+    return link_actions(links).unionByName(runs.select(*run))

@@ -114,6 +114,22 @@ def test_owed_calls_reach_the_outbox_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("second_account", ["b", "a"], ids=["another account", "the same account again"])
+def test_a_rule_that_is_owed_a_second_run_gets_it_once(spark, tmp_path, second_account):
+    attempts = [("link", "a"), ("run", None), ("link", second_account)]
+    calls = [(number, START, 2, *attempt, 200) for number, attempt in enumerate(attempts)]
+    for n_calls in (1, 3, 3, 1):
+        jobs.resume_rule_calls(spark, *paths(tmp_path, rule_calls=calls[:n_calls], account_rules=RULES))
+    assert calls_in(spark, f"{tmp_path}/out/retry_outbox") == [(2, "run", 2, None, 0), (4, "run", 2, None, 0)]
+
+
+def test_a_waiting_run_is_not_added_again_when_its_retried_link_succeeds(spark, tmp_path):
+    calls = [(number, START, 2, "link", "a", status) for number, status in enumerate([500, 200])]
+    for n_calls in (1, 2):
+        jobs.resume_rule_calls(spark, *paths(tmp_path, rule_calls=calls[:n_calls], account_rules=RULES))
+    assert calls_in(spark, f"{tmp_path}/out/retry_outbox") == [(1, "link", 2, "a", None), (2, "run", 2, None, 1)]
+
+
 def response(listing_no, *account_ids, status=200):
     rule = {"id": 1, "platform": "ads", "scope": 7, "attachments": [{"account_id": each} for each in account_ids]}
     body = json.dumps({"data": [rule, {"id": "2"}, {"id": 2.5}, 3]})
