@@ -27,23 +27,25 @@ def _classify_by_join(models: DataFrame, classes: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(condition, F.col("slug"))))
 
     field_class = F.col("field_class")
-    single_fields = models.withColumn("slug", F.explode_outer("fields"))
-    return (
+    keyed = models.withColumn("_fields", or_empty("fields"))
+    single_fields = keyed.select("_fields").distinct().withColumn("slug", F.explode_outer("_fields"))
+    classified = (
         join_skewed(single_fields, classes, ["slug"], "left")
-        .groupBy(*models.columns)
+        .groupBy("_fields")
         .agg(
             fields_where(field_class == "dimension").alias("dimensions"),
             fields_where(field_class == "metric").alias("metrics"),
             fields_where(field_class.isNull()).alias("unknown_fields"),
         )
     )
+    return join_skewed(keyed, classified, ["_fields"]).drop("_fields")
 
 
 def classify_fields(models: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Add the sorted lists ``dimensions``, ``metrics`` and ``unknown_fields`` to distinct rows.
+    """Add the sorted lists ``dimensions``, ``metrics`` and ``unknown_fields`` to every row.
 
     A known field of another type is in none of them. A taxonomy of the usual size is looked up
-    within each row, without a shuffle. A larger one is joined field by field, with the same result.
+    within each row, without a shuffle. A larger one is joined with the distinct field lists, with the same result.
     """
     classes = field_classes(taxonomy)
     if (known := lookup_rows(classes)) is None:
