@@ -1,7 +1,7 @@
 """The command line: one command per job, and ``query`` for the named queries.
 
-A job's options are its parameters, so the two cannot drift apart. The fields of its policy and
-of its pace become options of their own.
+A job's options are its parameters, so the two cannot drift apart. The fields of its policy, pace
+and retention become options of their own. Keyword-only parameters are for Python callers alone.
 """
 
 import argparse
@@ -18,6 +18,7 @@ from residua.jobs import cache, links, request_log, rules
 from residua.plans.registry import named_queries
 from residua.scratch import scratch_scope
 from residua.session import build_session
+from residua.sources.tables import Retention, SnapshotTable
 from residua.streaming import links as link_streams
 from residua.streaming import request_log as log_streams
 from residua.streaming import rules as rule_streams
@@ -58,6 +59,8 @@ COMMANDS = (
     links.import_link_archives,
     links.refresh_link_archive,
     links.link_alerts,
+    links.compact_poll_history,
+    links.replay_alerts,
     log_streams.stream_cache_recommendations,
     log_streams.stream_hourly_latency,
     log_streams.stream_slow_cache_misses,
@@ -78,7 +81,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(target).parameters.values() if parameter.name != "spark"]
+    parameters = inspect.signature(target).parameters.values()
+    return [each for each in parameters if each.name != "spark" and each.kind is not each.KEYWORD_ONLY]
 
 
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
@@ -114,6 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="residua", description="Cache advice, rule assignment and link watch.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Show the named queries.")
+    superseded = commands.add_parser("superseded", help="Print the folders of a snapshot table that no job needs.")
+    superseded.add_argument("--table-path", required=True)
+    _add_options(superseded, Retention)
     for job in COMMANDS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
@@ -140,6 +147,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("residua").setLevel(logging.INFO)
     spark = build_session()
+    if options.command == "superseded":
+        for path in SnapshotTable(spark, options.table_path).superseded(options.keep_versions):
+            print(path)
+        return
     with scratch_scope():
         result = options.job(spark, **_arguments_for(options.job, options))
         if options.save_result:

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from residua.operators import link_watch
+from residua.operators import link_watch, stretches
+from residua.operators.joins import lacking
 from residua.policy import ALERT_SUBJECT, LINK_CLASS
 from residua.scratch import materialize
 from residua.sources import readers
 from residua.sources.link_archive import has_link_archive, read_link_archive, write_link_archive
 from residua.sources.outbox import write_outbox
+from residua.sources.tables import DEFAULT_RETENTION, Retention, SnapshotTable, appender, read_or_empty
+
+POLL_HISTORY = (
+    "site string, first_seq bigint, last_seq bigint, n_polls bigint, "
+    "first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, links array<string>"
+)
+FOLDED_POLLS = "site string, poll_seq bigint, fetched_at timestamp_ntz"
 
 
 def seed_link_state(spark: SparkSession, polls_path: str, output_dir: str, css_class: str = LINK_CLASS) -> DataFrame:
@@ -30,6 +38,7 @@ def refresh_link_archive(
     output_dir: str,
     old_archive_path: str | None = None,
     css_class: str = LINK_CLASS,
+    retention: Retention = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Upsert each site's latest links into the archive, which starts from the old watcher's lists."""
     archive_path = f"{output_dir}/link_archive"
@@ -37,7 +46,7 @@ def refresh_link_archive(
         import_link_archives(spark, old_archive_path, output_dir)
     latest = link_watch.latest_polls(readers.scan_page_snapshots(spark, polls_path), css_class)
     refreshed = link_watch.refresh_link_archive(read_link_archive(spark, archive_path), latest)
-    return write_link_archive(refreshed, archive_path)
+    return write_link_archive(refreshed, archive_path, retention)
 
 
 def link_alerts(
@@ -47,6 +56,7 @@ def link_alerts(
     old_archive_path: str | None = None,
     css_class: str = LINK_CLASS,
     subject: str = ALERT_SUBJECT,
+    retention: Retention = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Append an alert to the outbox ``alerts`` for each new poll that shows new links, then update the archive.
 
@@ -57,13 +67,53 @@ def link_alerts(
     archive_path = f"{output_dir}/link_archive"
     snapshots = readers.scan_page_snapshots(spark, polls_path).select(*link_watch.POLL, "html")
     polls = link_watch.distinct_polls(snapshots, css_class)
-    if old_archive_path and not has_link_archive(spark, archive_path):
-        archive = link_watch.import_link_archives(readers.scan_link_archive(spark, old_archive_path))
-    else:
-        archive = read_link_archive(spark, archive_path)
+    if has_link_archive(spark, archive_path):
+        archive, unpolled = link_watch.split_by_polled_sites(read_link_archive(spark, archive_path), snapshots)
         polls = link_watch.polls_after(polls, archive)
+    elif old_archive_path:
+        archive, unpolled = link_watch.import_link_archives(readers.scan_link_archive(spark, old_archive_path)), None
+    else:
+        archive, unpolled = read_link_archive(spark, archive_path), None
     polls = materialize(polls)
     alerts = link_watch.alert_digest(link_watch.with_new_links(polls, archive), subject)
     outbox = write_outbox(alerts, f"{output_dir}/alerts")
-    write_link_archive(link_watch.refresh_link_archive(archive, polls), archive_path)
+    write_link_archive(link_watch.refresh_link_archive(archive, polls, unpolled), archive_path, retention)
     return outbox
+
+
+def compact_poll_history(
+    spark: SparkSession,
+    polls_path: str,
+    output_dir: str,
+    css_class: str = LINK_CLASS,
+    retention: Retention = DEFAULT_RETENTION,
+) -> DataFrame:
+    """Fold polls into ``poll_history``, with one row for each stretch in which a site's links did not change.
+
+    The history is enough to replay every alert, so the pages can be dropped once the job has succeeded.
+    Later runs may bring new, repeated and late polls in any mix. For that, ``folded_polls`` keeps the number
+    and time of each poll. It is written last, so a stopped run is simply run again, and a run without
+    new polls writes nothing. Each polled site's last stretch also goes into the link archive, after
+    which the watch raises no alert for these polls. Returns the whole history.
+    """
+    table = SnapshotTable(spark, f"{output_dir}/poll_history")
+    archive_path, folded_path = f"{output_dir}/link_archive", f"{output_dir}/folded_polls"
+    snapshots = readers.scan_page_snapshots(spark, polls_path).select(*link_watch.POLL, "fetched_at", "html")
+    folded, _ = link_watch.split_by_polled_sites(read_or_empty(spark, folded_path, FOLDED_POLLS), snapshots)
+    polls = materialize(lacking(link_watch.distinct_polls(snapshots, css_class), folded, link_watch.POLL))
+    if not polls.isEmpty():
+        history, unpolled = link_watch.split_by_polled_sites(table.read(POLL_HISTORY), polls)
+        history = materialize(stretches.add_polls(history, folded, polls))
+        table.publish(history.unionByName(unpolled))
+        table.retire(retention)
+        archive, unpolled = link_watch.split_by_polled_sites(read_link_archive(spark, archive_path), polls)
+        refreshed = link_watch.refresh_link_archive(archive, stretches.last_polls(history), unpolled)
+        write_link_archive(refreshed, archive_path, retention)
+        appender(polls.select(folded.columns)).parquet(folded_path)
+    return table.read(POLL_HISTORY)
+
+
+def replay_alerts(spark: SparkSession, output_dir: str, subject: str = ALERT_SUBJECT) -> DataFrame:
+    """Compose the alerts of all polls in the folder's ``poll_history`` again, with their original ids."""
+    history = SnapshotTable(spark, f"{output_dir}/poll_history").read(POLL_HISTORY)
+    return link_watch.alert_digest(link_watch.with_new_links(stretches.first_polls(history)), subject)

@@ -15,7 +15,7 @@ from residua.scratch import materialize
 
 POLL = ["site", "poll_seq"]
 
-# Up to this many sites, the list of wanted polls is broadcast and only their pages are parsed.
+# Up to this many sites, a list of them is broadcast, so that the pages and links of all others are left alone.
 MAX_BROADCAST_SITES = 500_000
 
 _BEFORE_ANY_POLL = -(2**63)
@@ -117,21 +117,37 @@ def latest_links(polls: DataFrame) -> DataFrame:
     return _one_per_site(polls.select(*POLL, "links"), F.max_by)
 
 
-def refresh_link_archive(archive: DataFrame, polls: DataFrame) -> DataFrame:
+def split_by_polled_sites(stored: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table into the rows that ``polls`` may concern and the rest, without shuffling it.
+
+    Only hashes of the polled sites are broadcast. So the first part can hold further sites; with more
+    than ``MAX_BROADCAST_SITES`` polled ones it is the whole table.
+    """
+    polled = materialize(polls.select(F.xxhash64("site").alias("site_hash")).distinct())
+    if polled.count() > MAX_BROADCAST_SITES:
+        return stored, stored.limit(0)
+    is_polled = F.xxhash64("site") == F.col("site_hash")
+    concerned, others = (stored.join(F.broadcast(polled), is_polled, how) for how in ("left_semi", "left_anti"))
+    return materialize(concerned), others
+
+
+def refresh_link_archive(archive: DataFrame, polls: DataFrame, unpolled: DataFrame | None = None) -> DataFrame:
     """Upsert each site's latest links, even if there are none, unless the archive is as recent.
 
-    ``outcome`` says whether a site was ``inserted``, ``replaced`` or ``kept``.
+    ``outcome`` says whether a site was ``inserted``, ``replaced`` or ``kept``. ``unpolled`` is a further part
+    of the archive that no poll concerns; it passes through without a shuffle.
     """
     state = F.struct("poll_seq", "links")
     stored = archive.select("site", state.alias("stored"))
     polled = latest_links(polls).select("site", state.alias("polled"))
     stays = F.col("polled").isNull() | (F.col("stored.poll_seq") >= F.col("polled.poll_seq"))
     outcome = F.when(stays, "kept").when(F.col("stored").isNull(), "inserted").otherwise("replaced")
-    return (
+    refreshed = (
         stored.join(polled, "site", "full")
         .withColumns({"state": F.when(stays, F.col("stored")).otherwise(F.col("polled")), "outcome": outcome})
         .select("site", "state.*", "outcome")
     )
+    return refreshed if unpolled is None else refreshed.unionByName(unpolled.withColumn("outcome", F.lit("kept")))
 
 
 def polls_after(polls: DataFrame, archive: DataFrame) -> DataFrame:

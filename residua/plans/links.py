@@ -43,6 +43,11 @@ def link_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each stretch of polls in which a site's links did not change."""
+    return jobs.compact_poll_history(spark, table(data_dir, "page_snapshots"), scratch_path(spark))
+
+
 def classify_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each new link is a novelty, has returned, or follows an outage."""
     return link_history.classify_new_links(Inputs(spark, data_dir).polls())

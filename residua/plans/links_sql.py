@@ -57,6 +57,16 @@ from_archive AS (
 {alerts_sql("from_archive")}
 """
 
+COMPACT_POLL_HISTORY = f"""
+WITH {POLLS},
+numbered AS (
+    SELECT *, count_if(links IS DISTINCT FROM previous_links) OVER (PARTITION BY site ORDER BY poll_seq) AS stretch
+    FROM compared)
+SELECT site, min(poll_seq) AS first_seq, max(poll_seq) AS last_seq, count(*) AS n_polls,
+    min_by(fetched_at, poll_seq) AS first_fetched_at, max_by(fetched_at, poll_seq) AS last_fetched_at, links
+FROM numbered GROUP BY site, stretch, links
+"""
+
 CLASSIFY_NEW_LINKS = f"""
 WITH {POLLS},
 sightings AS (

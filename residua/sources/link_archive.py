@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from residua.sources.tables import SnapshotTable
+from residua.sources.tables import DEFAULT_RETENTION, Retention, SnapshotTable
 
 # ``poll_seq`` is null for links that were imported rather than polled.
 LINK_ARCHIVE = "site string, poll_seq bigint, links array<string>"
@@ -18,6 +18,9 @@ def read_link_archive(spark: SparkSession, path: str) -> DataFrame:
     return SnapshotTable(spark, path).read(LINK_ARCHIVE)
 
 
-def write_link_archive(archive: DataFrame, path: str) -> DataFrame:
+def write_link_archive(archive: DataFrame, path: str, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
     """Replace the archive and return a scan of it. The earlier one stays readable until this is complete."""
-    return SnapshotTable(archive.sparkSession, path).publish(archive)
+    table = SnapshotTable(archive.sparkSession, path)
+    published = table.publish(archive)
+    table.retire(retention)
+    return published

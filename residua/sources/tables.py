@@ -1,7 +1,10 @@
 """Parquet tables that jobs add to or update, and that a stop at any moment leaves usable."""
 
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +15,7 @@ from residua import files
 
 _MARKER = "_PUBLISHED"
 _LOAD_MARKER = "_LOAD-"
+_VERSION_PATH = re.compile(r".*/v(?P<number>\d{8,})-(?P<label>[^/]*)-[0-9a-f]{32}")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -54,6 +58,28 @@ class Version(NamedTuple):
     path: str
 
 
+@dataclass(frozen=True)
+class Retention:
+    """How many versions of a snapshot table are wanted.
+
+    Attributes:
+        keep_versions: The newest versions that stay, so that readers of the last ones can finish. A run
+            removes the older ones that it wrote itself, and never any other folder.
+        on_superseded: From Python, a function of your own that is given the path of each older version
+            left by an earlier run, to archive or remove it. The command ``superseded`` lists the same paths.
+    """
+
+    keep_versions: int = 3
+    on_superseded: Callable[[str], None] | None = field(default=None, kw_only=True)
+
+    def __post_init__(self):
+        if self.keep_versions < 1:
+            raise ValueError("At least the present version has to be kept.")
+
+
+DEFAULT_RETENTION = Retention()
+
+
 class SnapshotTable:
     """A table that is updated by writing its next version beside the present one.
 
@@ -67,18 +93,27 @@ class SnapshotTable:
         self._path = path
         self._written: list[files.OwnFolder] = []
 
+    def _folders(self) -> list[Version]:
+        """The folders that are named like a version, published or not, oldest first. This takes one listing."""
+        named = (_VERSION_PATH.fullmatch(path) for path in files.glob(self._spark, f"{self._path}/v*"))
+        return sorted(Version(int(match["number"]), match["label"], match[0]) for match in named if match)
+
+    def _newest_first(self, folders: list[Version]) -> Iterator[Version]:
+        return (folder for folder in reversed(folders) if files.exists(self._spark, f"{folder.path}/{_MARKER}"))
+
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        found = []
-        for marker in files.glob(self._spark, f"{self._path}/v*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, _, rest = folder.rpartition("/v")[2].partition("-")
-            found.append(Version(int(number), rest.rpartition("-")[0], folder))
-        return sorted(found)
+        return sorted(self._newest_first(self._folders()))
 
     def latest(self) -> Version | None:
         """The present version, if any was published."""
-        return max(self.versions(), default=None)
+        return next(self._newest_first(self._folders()), None)
+
+    def superseded(self, keep: int) -> list[str]:
+        """The paths of all versions but the ``keep`` newest, and of what stopped jobs left before the present one."""
+        folders = self._folders()
+        kept = list(islice(self._newest_first(folders), keep))
+        return [folder.path for folder in folders if kept and folder.number <= kept[0].number and folder not in kept]
 
     def loads(self) -> list[str]:
         """The names of the loads that the present version holds."""
@@ -117,3 +152,10 @@ class SnapshotTable:
         for folder in self._written[:-keep]:
             self._written.remove(folder)
             folder.remove()
+
+    def retire(self, retention: Retention) -> None:
+        """Remove this object's older versions, and report those of earlier runs if the caller asked for them."""
+        self.retire_own_versions(retention.keep_versions)
+        if retention.on_superseded:
+            for path in self.superseded(retention.keep_versions):
+                retention.on_superseded(path)

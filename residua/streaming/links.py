@@ -12,7 +12,7 @@ from residua.policy import ALERT_SUBJECT, LINK_CLASS
 from residua.scratch import materialize
 from residua.sources import readers, schemas
 from residua.sources.link_archive import LINK_ARCHIVE, has_link_archive, read_link_archive, write_link_archive
-from residua.sources.tables import SnapshotTable, read_or_empty
+from residua.sources.tables import DEFAULT_RETENTION, Retention, SnapshotTable, read_or_empty
 from residua.streaming.runner import UNTIL_DONE, Pace, append_batch, first_arrivals, read_arrivals, run_stream
 
 NEW_LINKS = "site string, poll_seq bigint, previous_seq bigint, n_links bigint, new_links array<string>"
@@ -26,37 +26,52 @@ def _arriving_polls(spark: SparkSession, polls_path: str, css_class: str, pace:
 
 
 def _watch(
-    polls: DataFrame, report: Callable[[DataFrame, int], None], archive_path: str, output_dir: str, pace: Pace
+    polls: DataFrame,
+    report: Callable[[DataFrame, int], None],
+    archive_path: str,
+    output_dir: str,
+    pace: Pace,
+    retention: Retention,
 ) -> None:
     """Compare each accepted poll with the one before, ``report`` that with the batch's id, and update the archive.
 
     A poll is accepted only if no poll of its site with the same or a higher ``poll_seq`` arrived
-    earlier. The only state is the link archive of the batch jobs, with its one row per site. It is
-    written last, and a batch that is replayed after that has no polls left to accept.
+    earlier. The only state is the link archive of the batch jobs, with its one row per site. A batch
+    works on the rows of its own sites; the others are only copied into the next version. That is written
+    last. A batch that accepts no poll, such as one replayed after that, writes nothing.
     """
     table = SnapshotTable(polls.sparkSession, archive_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        archive = table.read(LINK_ARCHIVE)
-        recent = materialize(link_watch.polls_after(batch, archive)) if table.latest() else batch
-        report(link_watch.with_new_links(link_watch.polls_in_time(recent), archive), batch_id)
-        table.publish(link_watch.refresh_link_archive(archive, recent), f"batch{batch_id}")
-        table.retire_own_versions()
+        archive, unpolled = table.read(LINK_ARCHIVE), None
+        if archive.inputFiles():
+            archive, unpolled = link_watch.split_by_polled_sites(archive, batch)
+            batch = materialize(link_watch.polls_after(batch, archive))
+            if batch.isEmpty():
+                return
+        report(link_watch.with_new_links(link_watch.polls_in_time(batch), archive), batch_id)
+        table.publish(link_watch.refresh_link_archive(archive, batch, unpolled), f"batch{batch_id}")
+        table.retire(retention)
 
     run_stream(polls.select(*POLL, "stored_at", "links"), handle, output_dir, pace)
 
 
 def stream_new_links(
-    spark: SparkSession, polls_path: str, output_dir: str, css_class: str = LINK_CLASS, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    polls_path: str,
+    output_dir: str,
+    css_class: str = LINK_CLASS,
+    pace: Pace = UNTIL_DONE,
+    retention: Retention = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Append one row per accepted poll to ``new_links``, with the links that the poll before it lacked."""
-    path = f"{output_dir}/new_links"
+    path, archive_path = f"{output_dir}/new_links", f"{output_dir}/link_archive"
 
     def report(compared: DataFrame, batch_id: int) -> None:
         n_links = F.size("links").cast("bigint").alias("n_links")
         append_batch(compared.select(*POLL, "previous_seq", n_links, "new_links"), path, batch_id, POLL)
 
-    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, f"{output_dir}/link_archive", output_dir, pace)
+    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, archive_path, output_dir, pace, retention)
     return read_or_empty(spark, path, NEW_LINKS).drop("batch_id")
 
 
@@ -68,6 +83,7 @@ def stream_alerts(
     css_class: str = LINK_CLASS,
     subject: str = ALERT_SUBJECT,
     pace: Pace = UNTIL_DONE,
+    retention: Retention = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Append one alert to ``alert_outbox`` for each accepted poll that shows new links.
 
@@ -80,7 +96,7 @@ def stream_alerts(
         alerts = link_watch.alert_digest(compared, subject)
         append_batch(alerts.withColumn("n_new", F.size("new_links").cast("bigint")), path, batch_id, POLL)
 
-    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, archive_path, output_dir, pace)
+    _watch(_arriving_polls(spark, polls_path, css_class, pace), report, archive_path, output_dir, pace, retention)
     return read_or_empty(spark, path, ALERTS).drop("batch_id")
 
 
@@ -93,6 +109,7 @@ def stream_watch_from_archive(
     css_class: str = LINK_CLASS,
     subject: str = ALERT_SUBJECT,
     pace: Pace = UNTIL_DONE,
+    retention: Retention = DEFAULT_RETENTION,
 ) -> DataFrame:
     """Take over from the old watcher: import its lists unless there is an archive already, then stream alerts.
 
@@ -102,7 +119,7 @@ def stream_watch_from_archive(
     if not has_link_archive(spark, archive_path):
         printed = readers.scan_link_archive(spark, old_archive_path)
         write_link_archive(link_watch.import_link_archives(printed), archive_path)
-    stream_alerts(spark, polls_path, output_dir, archive_path, css_class, subject, pace)
+    stream_alerts(spark, polls_path, output_dir, archive_path, css_class, subject, pace, retention)
     alerts = read_or_empty(spark, f"{output_dir}/alert_outbox", f"{ALERTS}, new_links array<string>")
     archive = read_link_archive(spark, archive_path).select(F.lit("archive").alias("kind"), "*")
     return archive.union(alerts.select(F.lit("alert"), *POLL, "new_links"))

@@ -53,17 +53,17 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def plans_of(spark, event_dir):
-    """A function from a job description to the physical plans run under it, read from Spark's event log."""
+    """A function from a job description to the physical plans run under it, or else all, from Spark's event log."""
     plans = defaultdict(list)
     with next(event_dir.glob("local-*")).open() as log:
 
-        def read(description: str) -> list[str]:
+        def read(description: str | None = None) -> list[str]:
             spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
             for line in log.readlines():
                 if "SparkListenerSQLExecutionStart" in line[:99]:
                     event = json.loads(line)
                     plans[event["description"]].append(event["physicalPlanDescription"])
-            return plans[description]
+            return plans[description] if description else [plan for own in plans.values() for plan in own]
 
         yield read
 

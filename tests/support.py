@@ -4,6 +4,7 @@ import importlib
 import json
 import math
 import os
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -142,6 +143,11 @@ def stop(*_arguments, **_options):
     raise Stopped("stopped for the test")
 
 
+def discard(path: str) -> None:
+    """What a user might pass as ``on_superseded``."""
+    shutil.rmtree(path.removeprefix("file:"))
+
+
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, in the order of its files."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]

@@ -17,6 +17,7 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 WHOLE_JOBS = [name for name in WITH_SQL if not QUERIES[name].__module__.endswith("_steps")]
 WITH_LOOPS_OR_TOTALS = [*WITHOUT_SQL, "assignment_summary", "attachment_history", "stream_alerts"]
+WITH_LOOPS_OR_TOTALS += ["compact_poll_history"]
 
 UNWANTED_IN_PLANS = {
     "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from residua.operators import joins
+from residua.jobs import links as link_jobs
+from residua.operators import joins, taxonomy
 from residua.sources.schemas import TABLES
+from residua.streaming import links as link_streams
 from tests.awkward_tables import AwkwardTables
-from tests.support import QUERIES, assert_same_table, run_sql, sql_of, write_tables
+from tests.support import QUERIES, assert_same_table, frame, paths, poll, rows_of, run_sql, sql_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +25,7 @@ def shuffles_of(table: str, plan: str) -> list[str]:
     found, ancestors = [], []
     for indent, name, number in re.findall(r"^([ :+-]*)(\w+).* \((\d+)\)$", tree, re.MULTILINE):
         ancestors = [each for each in ancestors if each[0] < len(indent)]
-        if name == "Scan" and f"/{table}.parquet" in details[number]:
+        if name == "Scan" and re.search(rf"/{table}(\.parquet|/v0)", details[number]):
             found += [details[above].partition("Arguments: ")[2] for _, kind, above in ancestors if kind == "Exchange"]
         ancestors.append((len(indent), name, number))
     return [partitioning for partitioning in found if "REPARTITION_BY_NUM" not in partitioning]
@@ -55,3 +57,27 @@ def test_number_of_shuffles(spark, data_dir, with_settings, plans_of, name, tabl
 def test_a_table_too_large_to_look_up_is_joined_with_the_same_result(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", 1)
     assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+
+
+@pytest.mark.parametrize("max_lookup_rows", [0, 10])
+def test_repeated_models_are_classified_alike_by_lookup_and_by_join(spark, monkeypatch, max_lookup_rows):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", max_lookup_rows)
+    models = frame(spark, [(["m", "a", "x", "a", None],)] * 2 + [(None,), (None,), ([],)], "fields array<string>")
+    classified = taxonomy.classify_fields(models, frame(spark, [("a", "dimension"), ("m", "metric")], "field_taxonomy"))
+    assert classified.columns == ["fields", "dimensions", "metrics", "unknown_fields"]
+    expected = [(fields, [], [], []) for fields in (None, None, [])]
+    assert rows_of(classified) == expected + [(["m", "a", "x", "a", None], ["a", "a"], ["m"], ["x"])] * 2
+
+
+@pytest.mark.parametrize(
+    "job", [link_streams.stream_alerts, link_jobs.link_alerts, link_jobs.compact_poll_history], ids=lambda f: f.__name__
+)
+def test_polls_of_one_site_shuffle_no_other_sites_links(spark, tmp_path, with_settings, plans_of, job):
+    job(spark, *paths(tmp_path, page_snapshots=[poll(f"site{number}", 1, "x") for number in range(50)]))
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        job(spark, *paths(tmp_path, page_snapshots=[poll("site7", 2, "y")]))
+    plans = [plan for plan in plans_of() if re.search(f"{tmp_path}/out/(link_archive|poll_history)/v00000001", plan)]
+    assert any(re.search("BroadcastHashJoin.*LeftAnti", plan) for plan in plans)
+    assert [each for plan in plans for each in shuffles_of("(link_archive|poll_history)", plan)] == []
+    archive = rows_of(link_jobs.read_link_archive(spark, f"{tmp_path}/out/link_archive"), "poll_seq", "links")
+    assert archive == [(1, ["x"])] * 49 + [(2, ["y"])]

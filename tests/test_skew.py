@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from residua.operators import assignment, joins, ordering, reuse, rule_audits
+from residua.operators import assignment, joins, ordering, reuse, rule_audits, stretches
 from tests.support import frame, rows_of
 
 # Thresholds scaled down to the size of the test data.
@@ -69,6 +69,12 @@ def test_no_task_ranks_all_gaps_of_a_hot_model(rows):
     assert largest_task_share(reuse._ranked_gaps(times).selectExpr("nullif(shorter, 0) AS shorter")) < 0.1
 
 
+def test_the_polls_of_a_hot_site_are_folded_across_blocks(rows):
+    polls = rows.where("id < 30000").selectExpr("key site", "id poll_seq", "id fetched_at", "array(id div 20000) links")
+    folded = stretches.add_polls(polls.limit(0), polls.limit(0), polls).where("site = 0")
+    assert rows_of(folded, "first_seq", "last_seq", "n_polls") == [(0, 19998, 6669), (20000, 29997, 3335)]
+
+
 def test_an_account_on_many_rules_gives_each_pair_once(spark):
     rules = [(number, "ads", "1", [("everywhere", "A"), (f"pair{number // 2}", "A")]) for number in range(300)]
     overlaps = rule_audits.overlapping_rules(frame(spark, rules, "account_rules"))

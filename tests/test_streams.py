@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from residua.jobs.links import seed_link_state
+from residua.operators import link_watch
 from residua.operators.listings import latest_rule_versions
 from residua.sources.schemas import PAGE_SNAPSHOTS, REQUEST_LOG, RULE_RESPONSES
+from residua.sources.tables import Retention
 from residua.streaming import links, request_log, rules, runner
 from residua.streaming.runner import Pace
 from tests.support import (
@@ -17,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     deliver,
+    discard,
     info,
     lines_in,
     log_rows,
@@ -88,6 +91,23 @@ def test_quiet_sites_keep_their_links_while_old_versions_are_retired(spark, tmp_
     assert len(list((tmp_path / "out/link_archive").iterdir())) == 3
 
 
+def test_separate_runs_leave_a_set_number_of_versions_and_a_repeat_writes_none(spark, tmp_path):
+    retention, versions = Retention(2, on_superseded=discard), []
+    for seq in (1, 2, 3, 4, 4):
+        arrivals = deliver(tmp_path / "in", arrow_table([poll("a", seq, f"link{seq}")], PAGE_SNAPSHOTS))
+        alerts = links.stream_alerts(spark, arrivals, str(tmp_path / "out"), retention=retention)
+        versions.append(sorted(int(folder.name[1:9]) for folder in (tmp_path / "out/link_archive").iterdir()))
+    assert versions == [[1], [1, 2], [2, 3], [3, 4], [3, 4]]
+    assert rows_of(alerts, "poll_seq") == [(2,), (3,), (4,)]
+
+
+def test_a_batch_with_too_many_sites_to_broadcast_gives_the_same_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(link_watch, "MAX_BROADCAST_SITES", 0)
+    tables = {"page_snapshots": [poll("a", 2, "x", "y")], "link_archives": [("a", "['x']"), ("b", "['z']")]}
+    result = links.stream_watch_from_archive(spark, *paths(tmp_path, **tables))
+    assert rows_of(result) == [("alert", "a", 2, ["y"]), ("archive", "a", 2, ["x", "y"]), ("archive", "b", None, ["z"])]
+
+
 def test_a_seeded_archive_makes_the_first_poll_alert(spark, tmp_path):
     seed_link_state(spark, *paths(tmp_path, page_snapshots=[poll("a", 1, "x")]))
     alerts = links.stream_alerts(spark, *paths(tmp_path, page_snapshots=[poll("a", 2, "x", "y"), poll("b", 2, "y")]))

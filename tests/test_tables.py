@@ -8,8 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from residua import scratch
-from residua.sources.tables import SnapshotTable, append_new
+from residua import cli, scratch
+from residua.sources.tables import Retention, SnapshotTable, append_new
 from tests.support import arrow_table, deliver, rows_of
 
 
@@ -59,3 +59,21 @@ def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
     table.retire_own_versions(keep=1)
     assert [version.label for version in table.versions()] == ["earlier", "c"]
     assert table.loads() == ["a", "b", "c"]
+
+
+def test_superseded_and_unfinished_versions_of_earlier_runs_are_reported_and_left_in_place(spark, tmp_path, capsys):
+    names = [f"v{number:08d}-full-{number:032x}" for number in range(1, 7)]
+    for name in [*names, "v2-notes"]:
+        (tmp_path / name).mkdir()
+    for name in (*names[:3], names[4]):
+        (tmp_path / name / "_PUBLISHED").touch()
+    reported = []
+    SnapshotTable(spark, str(tmp_path)).retire(Retention(2, on_superseded=reported.append))
+    assert [Path(path).name for path in reported] == [names[0], names[1], names[3]]
+    cli.main(f"superseded --table-path {tmp_path} --keep-versions 2".split())
+    assert capsys.readouterr().out.split() == reported and len(list(tmp_path.iterdir())) == 7
+
+
+def test_the_present_version_cannot_be_retired():
+    with pytest.raises(ValueError, match="present version"):
+        Retention(keep_versions=0)
