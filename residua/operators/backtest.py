@@ -1,47 +1,114 @@
 """Replaying the logged requests against cache durations, to see what each would have saved.
 
 A miss fills the cache, and the next miss is the first request after that entry expires. Following
-this chain request by request would send a busy model through one task. Instead, every instant is
-linked to the miss that would follow it, and the links are doubled until they span the whole chain:
-a model with n misses takes log2(n) rounds of joins.
+this chain request by request would send a busy model through one task. Instead, a model's requests are
+cut into blocks of bounded size. For each request at which the chain could enter a block, the block works
+out where it would leave. Only these links between blocks are doubled until they span the whole chain,
+which takes log2 of a model's blocks in rounds. Each block then replays its requests from its true entry.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residua.functions.values import epoch_micros
-from residua.operators.joins import join_skewed, with_match_flag
-from residua.operators.ordering import with_running
-from residua.operators.requests import MODEL, REQUEST_LISTS, is_slow, modelled_requests
-from residua.operators.reuse import tune_cache_settings
+from residua.operators import ordering
+from residua.operators.joins import join_skewed
+from residua.operators.requests import MODEL, is_slow, modelled_requests
+from residua.operators.reuse import stored_requests, tune_cache_settings
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
 # More seconds than lie between any two timestamps, and few enough to add to one without overflow.
 _FOREVER_S = 10**12
-_TRIAL = ["model_id", "duration_s"]
+_LONG_AGO = -_FOREVER_S * 1_000_000
+# A model with the microseconds for which its entries live.
+_TRIAL = ["model_id", "lifetime"]
 
 
-def _links(instants: DataFrame) -> DataFrame:
-    """Per trial and ``time``, the ``next`` instant at which an entry made then has expired, if there is one."""
-    expiry = F.col("time") + F.least("duration_s", F.lit(_FOREVER_S)) * 1_000_000
+def _block() -> Column:
+    """A request's ``place`` numbers it by model, time and id, and consecutive places form a block."""
+    return F.shiftright("place", ordering.BLOCK_BITS).alias("block")
+
+
+def _last_misses(times: Column, lifetime: Column) -> Column:
+    """For each index of the sorted ``times``, the index of the last miss among them if that one is a miss."""
+    steps = F.filter(F.lit([2**bit for bit in reversed(range(ordering.BLOCK_BITS))]), lambda step: step < F.size(times))
+
+    def next_miss(time: Column, index: Column) -> Column:
+        def advance(last_hit: Column, step: Column) -> Column:
+            return F.when(F.get(times, last_hit + step) < time + lifetime, last_hit + step).otherwise(last_hit)
+
+        is_last = F.element_at(times, -1) < time + lifetime
+        return F.when(is_last, index).otherwise(F.aggregate(steps, index, advance) + 1)
+
+    return F.aggregate(steps, F.transform(times, next_miss), lambda hops, _: F.transform(hops, lambda to: hops[to]))
+
+
+def _links(placed: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per trial and ``place`` at which the chain could enter a block, the place at which it would enter the ``next``.
+
+    A cache entry from an earlier block has expired one lifetime after this block's first request, so no
+    request after the first one from then on can be the entry. Place 0 stands for a miss before all time.
+    """
+    times, lifetime = F.col("times"), F.col("lifetime")
+    blocks = placed.groupBy("model_id", _block()).agg(F.min("place"), F.sort_array(F.collect_list("time")))
+    n_entries = F.size(F.filter(times, lambda time: time < times[0] + lifetime)) + 1
+
+    def passage(last_miss: Column, index: Column) -> Column:
+        expiry = times[last_miss] + lifetime
+        return F.struct((F.col("start") + index).alias("place"), times[index].alias("time"), expiry.alias("expiry"))
+
+    tried = join_skewed(blocks.toDF("model_id", "block", "start", "times"), trials, ["model_id"])
+    exits = F.slice(_last_misses(times, lifetime), 1, n_entries)
+    passages = tried.select(*_TRIAL, F.inline(F.transform(exits, passage)))
+    passages = materialize(passages.union(trials.select(*_TRIAL, F.lit(0), F.lit(None), F.lit(_LONG_AGO))))
+
     # The order runs backwards in time, and puts a request ahead of an expiry at the same instant.
-    arrivals = instants.select(*_TRIAL, (-2 * F.col("time") - 1).alias("order"), F.col("time").alias("arrival"))
-    expiries = instants.select(*_TRIAL, (-2 * expiry).alias("order"), "time")
+    arrivals = passages.dropna().select(*_TRIAL, (-2 * F.col("time") - 1).alias("order"), F.col("place").alias("entry"))
+    expiries = passages.select(*_TRIAL, (-2 * F.col("expiry")).alias("order"), "place")
     events = arrivals.unionByName(expiries, allowMissingColumns=True)
-    linked = with_running(events, _TRIAL, F.col("order"), F.min, F.col("arrival"), "next")
-    return linked.select(*_TRIAL, "time", "next").dropna()
+    linked = ordering.with_running_in_ranges(events, _TRIAL, F.col("order"), F.min, F.col("entry"), "next")
+    return linked.select(*_TRIAL, "place", "next").dropna(subset="place")
+
+
+def _entries(links: DataFrame) -> DataFrame:
+    """The places on each trial's chain from place 0. Places that no link leads to are dropped on the way."""
+    links = materialize(links.withColumn("is_miss", F.col("place") == 0))
+    while links.where(F.col("is_miss") & F.col("next").isNotNull()).coalesce(1).head():
+        targets = links.groupBy(*_TRIAL, F.col("next").alias("place")).agg(F.bool_or("is_miss").alias("follows_miss"))
+        alive = links.join(targets, [*_TRIAL, "place"], "left").where(F.col("is_miss") | F.isnotnull("follows_miss"))
+        onward = links.select(*_TRIAL, F.col("place").alias("next"), F.col("next").alias("after_next"))
+        doubled = join_skewed(alive, onward, [*_TRIAL, "next"], "left")
+        changes = {"next": F.col("after_next"), "is_miss": F.col("is_miss") | F.col("follows_miss")}
+        links = materialize(doubled.withColumns(changes).select(links.columns))
+    return links.where(F.col("is_miss") & (F.col("place") > 0)).select(*_TRIAL, _block(), F.col("place").alias("entry"))
+
 
+def _replayed(requests: Column, entry: Column, lifetime: Column) -> Column:
+    """The hits among a block's sorted requests. The one at ``entry`` is the first miss; there is none if it is null."""
 
-def _misses(instants: DataFrame) -> DataFrame:
-    """The rows of ``instants`` at which the trial's cache holds no entry."""
-    misses = instants.groupBy(*_TRIAL).agg(F.min("time").alias("time"))
-    links = materialize(_links(instants))
-    while not links.isEmpty():
-        misses = materialize(misses.union(misses.join(links, [*_TRIAL, "time"]).drop("time")))
-        doubled = join_skewed(links, links.toDF(*_TRIAL, "next", "after_next"), [*_TRIAL, "next"])
-        links = materialize(doubled.select(*_TRIAL, "time", F.col("after_next").alias("next")))
-    return instants.join(misses, [*_TRIAL, "time"])
+    def serve(state: Column, request: Column) -> Column:
+        is_miss = (lifetime == 0) | ((request.place >= entry) & (request.time >= state.expiry))
+        after_hit = F.struct(
+            state.expiry.alias("expiry"),
+            (state.n_hits + 1).alias("n_hits"),
+            (state.n_slow_hits + request.is_slow.cast("int")).alias("n_slow_hits"),
+            (state.saved_ms + request.elapsed_ms).alias("saved_ms"),
+        )
+        return F.when(is_miss, state.withField("expiry", request.time + lifetime)).otherwise(after_hit)
+
+    empty_cache = F.expr(f"struct({_LONG_AGO}L AS expiry, 0 AS n_hits, 0 AS n_slow_hits, 0D AS saved_ms)")
+    return F.aggregate(requests, empty_cache, serve)
+
+
+def _block_results(placed: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per trial and block: ``n_requests`` and the ``hits``."""
+    entries = _entries(_links(placed, trials.where(F.col("lifetime") > 0)))
+    requests = F.sort_array(F.collect_list(F.struct("place", "time", "elapsed_ms", "is_slow"))).alias("requests")
+    blocks = join_skewed(placed.groupBy("model_id", _block()).agg(requests), trials, ["model_id"])
+    hits = _replayed(F.col("requests"), F.col("entry"), F.col("lifetime"))
+    entered = blocks.join(entries, [*_TRIAL, "block"], "left")
+    return entered.select(*_TRIAL, F.size("requests").alias("n_requests"), F.explode(F.array(hits)).alias("hits"))
 
 
 def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -51,29 +118,29 @@ def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePoli
     nothing. Simultaneous requests go by ``request_id``, and a repeated one counts once. A duration that
     is null or not positive never hits. A model without requests is left out.
     """
-    models = materialize(settings.select(*MODEL).distinct().withColumn("model_id", F.monotonically_increasing_id()))
-    settings = settings.join(models, MODEL)
-    time = epoch_micros(F.col("created_at")).alias("time")
-    served = join_skewed(modelled, models, MODEL).select("model_id", "request_id", time, "elapsed_ms").distinct()
-    tried = materialize(join_skewed(served, settings.select("setting", *_TRIAL), ["model_id"]))
-
-    can_hit = F.coalesce(F.col("duration_s") > 0, F.lit(False))
-    instants = tried.where(can_hit).groupBy(*_TRIAL, "time").agg(F.min("request_id").alias("request_id"))
-    judged = with_match_flag(tried, _misses(materialize(instants)), ["request_id", *_TRIAL], "is_miss")
-    is_hit = can_hit & ~F.col("is_miss")
-    totals = judged.groupBy("model_id", "setting").agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(is_hit).alias("n_hits"),
-        F.count_if(is_hit & is_slow(policy)).alias("n_slow_hits"),
-        F.coalesce(F.sum(F.when(is_hit, F.col("elapsed_ms"))) / 1000, F.lit(0.0)).alias("saved_s"),
+    lifetime = F.least(F.greatest("duration_s", F.lit(0)), F.lit(_FOREVER_S)) * 1_000_000
+    own_settings = F.collect_list(F.struct("setting", "duration_s", lifetime.alias("lifetime"))).alias("settings")
+    models = settings.groupBy(*MODEL).agg(own_settings).withColumn("model_id", F.monotonically_increasing_id())
+    models = materialize(models)
+    trials = models.select("model_id", F.explode(F.array_distinct("settings.lifetime")).alias("lifetime"))
+
+    measures = epoch_micros(F.col("created_at")).alias("time"), "elapsed_ms", is_slow(policy).alias("is_slow")
+    served = join_skewed(modelled, models, MODEL).select("model_id", "request_id", *measures).distinct()
+    served = served.fillna({"elapsed_ms": 0, "is_slow": False})
+    placed = ordering.with_row_number(served, ["model_id", "time", "request_id"], "place")
+    totals = _block_results(placed, trials).groupBy(*_TRIAL).agg(
+        F.sum("n_requests").alias("n_requests"),
+        F.sum("hits.n_hits").alias("n_hits"),
+        F.sum("hits.n_slow_hits").alias("n_slow_hits"),
+        (F.sum("hits.saved_ms") / 1000).alias("saved_s"),
     )
-    return settings.join(totals, ["model_id", "setting"]).select(*MODEL, "setting", "duration_s", *totals.columns[2:])
+    reported = models.select(*MODEL, "model_id", F.inline("settings")).join(totals, _TRIAL)
+    return reported.drop(*_TRIAL)
 
 
 def backtest_cache_settings(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Replay each model's ``present`` duration, as seconds, and the one ``proposed`` by ``tune_cache_settings``."""
-    requests = materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
-    names = {"cache_duration": "present", "proposed_duration": "proposed"}
+    requests, names = stored_requests(requests), {"cache_duration": "present", "proposed_duration_s": "proposed"}
     tuned = tune_cache_settings(requests, catalog, policy).withColumnsRenamed(names)
-    settings = materialize(tuned.unpivot(list(MODEL), list(names.values()), "setting", "duration_s"))
+    settings = tuned.unpivot(list(MODEL), list(names.values()), "setting", "duration_s")
     return replay_durations(modelled_requests(requests, policy), settings, policy)

@@ -125,3 +125,28 @@ def with_running(
         .where(F.col("_order").isNotNull())
         .select(*rows.columns, name)
     )
+
+
+def with_running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Column, aggregate: Callable[[Column], Column], value: Column, name: str
+) -> DataFrame:
+    """``with_running`` for a sparse ``order`` such as a time, of which a block would hold hardly any rows.
+
+    The rows are cut into range partitions of about equal size instead, which takes the same few passes however
+    large a key is. Rows that tie in ``order`` may come in any order. ``rows`` is read twice.
+    """
+
+    def running(by: str, *partition: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate(F.col("_value")).over(earlier)
+
+    valued = rows.withColumns({"_order": order, "_value": value})
+    ranged = materialize(valued.repartitionByRange(*keys, "_order").withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*keys, "_range").agg(aggregate(F.col("_value")).alias("_value"))
+    opening_rows = totals.withColumn("_value", running("_range", *keys)).dropna(subset="_value")
+    return (
+        ranged.unionByName(opening_rows, allowMissingColumns=True)
+        .withColumn(name, running("_order", *keys, "_range"))
+        .where(F.col("_order").isNotNull())
+        .select(*rows.columns, name)
+    )

@@ -9,7 +9,7 @@ from residua.functions.values import epoch_micros
 from residua.operators.catalog import SETTINGS, first_entries
 from residua.operators.joins import join_skewed, matching
 from residua.operators.models import recommend_cache_models
-from residua.operators.ordering import with_previous, with_running
+from residua.operators.ordering import with_running_in_ranges
 from residua.operators.requests import MODEL, REQUEST_LISTS, modelled_requests
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
@@ -21,14 +21,15 @@ SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 def _ranked_gaps(times: DataFrame) -> DataFrame:
     """Per ``model_key`` and ``gap`` in microseconds, the ``count`` of such gaps and that of ``shorter`` ones.
 
-    Both orderings, by time and by gap, are done in blocks of bounded size, however busy a model is.
+    Both orderings, by time and by gap, are done in range partitions, however busy a model is.
     """
-    gap = (F.col("time") - F.col("previous.time")).alias("gap")
-    apart = with_previous(times.select("model_key", "time"), ["model_key"], "time")
-    apart = apart.select("model_key", gap, F.lit(1).alias("n")).dropna()
-    simultaneous = times.where(F.col("n_requests") > 1).select("model_key", F.lit(0), F.col("n_requests") - 1)
-    gaps = materialize(apart.union(simultaneous).groupBy("model_key", "gap").agg(F.sum("n").alias("count")))
-    return with_running(gaps, ["model_key"], F.col("gap"), F.sum, F.col("count"), "shorter").fillna({"shorter": 0})
+    keys, time = ["model_key"], F.col("time")
+    timed = with_running_in_ranges(times.select(*keys, "time", "n_requests"), keys, time, F.max, time, "previous")
+    apart = F.struct((time - F.col("previous")).alias("gap"), F.lit(1).alias("n"))
+    simultaneous = F.struct(F.lit(0).alias("gap"), (F.col("n_requests") - 1).alias("n"))
+    gaps = timed.select(*keys, F.inline(F.array(apart, simultaneous))).where(F.col("n") > 0).dropna()
+    gaps = gaps.groupBy(*keys, "gap").agg(F.sum("n").alias("count"))
+    return with_running_in_ranges(gaps, keys, F.col("gap"), F.sum, F.col("count"), "shorter").fillna({"shorter": 0})
 
 
 def _gap_statistics(modelled: DataFrame) -> DataFrame:
@@ -67,19 +68,25 @@ def _smallest_step_reaching(seconds: Column, steps: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(seconds <= step, step) for step in sorted(steps)), F.lit(max(steps))).cast("bigint")
 
 
+def stored_requests(requests: DataFrame) -> DataFrame:
+    """What tuning and replaying need of the requests, parsed once."""
+    return materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
+
+
 def tune_cache_settings(
     requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY, steps: Sequence[int] = SETTING_STEPS
 ) -> DataFrame:
     """Propose settings, in seconds, for every model that is cached or recommended.
 
-    An entry should live long enough to catch nine of ten repeat requests, so ``proposed_duration``
+    An entry should live long enough to catch nine of ten repeat requests, so ``proposed_duration_s``
     is the first step that reaches the 90th percentile gap. Refreshing more often than requests
-    come is wasted work, so ``proposed_refresh_interval`` is the first step that reaches the median
+    come is wasted work, so ``proposed_refresh_interval_s`` is the first step that reaches the median
     gap. A model that is ``idle``, was requested only ``once``, or returns too ``rarely`` for even
     the longest step gets the shortest duration and is not refreshed within it. ``basis`` names
     the case, and is ``gaps`` otherwise.
+
+    The requests are read twice, so pass them through ``stored_requests``.
     """
-    requests = materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
     cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
     recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
     models = materialize(cached.unionByName(recommended, allowMissingColumns=True))
@@ -104,7 +111,7 @@ def tune_cache_settings(
             "median_gap_s",
             "p90_gap_s",
             basis.alias("basis"),
-            proposal("p90_gap_s").alias("proposed_duration"),
-            proposal("median_gap_s").alias("proposed_refresh_interval"),
+            proposal("p90_gap_s").alias("proposed_duration_s"),
+            proposal("median_gap_s").alias("proposed_refresh_interval_s"),
         )
     )

@@ -98,7 +98,7 @@ def model_reuse_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_cache_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed duration and refresh interval for each cached or recommended model."""
     inputs = Inputs(spark, data_dir)
-    return reuse.tune_cache_settings(inputs.requests(), inputs.catalog())
+    return reuse.tune_cache_settings(reuse.stored_requests(inputs.requests()), inputs.catalog())
 
 
 def backtest_cache_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,9 @@ def assert_replayed(results, requests):
         assert row[4:] == (len(own), len(hits), sum(ms > 20_000 for ms in hits), pytest.approx(sum(hits) / 1000))
 
 
-def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 8)
+@pytest.mark.parametrize("block_bits", [8, 4])
+def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch, block_bits):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", block_bits)
     random, start = Random(0), datetime(2020, 3, 8, 1, 55)
     rows = [
         (
@@ -46,6 +47,7 @@ def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch):
         )
         for request_id in range(500)
     ]
+    rows += [("busy", ["date"], start + timedelta(seconds=300), 500 + number, 1.0) for number in range(40)]
     durations = [None, -(2**63), 0, 1, 7, 60, 2**63 - 1]
     settings = [(source, ["date"], str(each), each) for source in ("busy", "quiet", "idle") for each in durations]
     requests = frame(spark, rows + rows[:50], REQUESTS)
@@ -54,12 +56,23 @@ def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch):
     assert_replayed(results, by_model(requests))
 
 
+def test_a_hot_model_is_replayed_in_bounded_blocks_and_few_rounds(spark, monkeypatch):
+    n_rows, tables, materialize = 30_000, [], backtest.materialize
+    monkeypatch.setattr(backtest, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    placed = spark.range(1, n_rows + 1).selectExpr("0 model_id", "id place", "id time", "1D elapsed_ms", "true is_slow")
+    blocks = backtest._block_results(placed, spark.sql("SELECT 0 model_id, 3L lifetime")).collect()
+    assert max(block.n_requests for block in blocks) == 2**ordering.BLOCK_BITS
+    assert sum(block.hits.n_hits for block in blocks) == 20_000
+    # The chain has 10,000 misses, but only a few links per block are ever stored.
+    assert len(tables) <= 6 and max(table.count() for table in tables) <= 5 * len(blocks)
+
+
 def test_present_and_proposed_durations_on_the_sample(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     results = cache_advice.backtest_cache_settings(spark, data_dir).collect()
     tuned = cache_advice.tune_cache_settings(spark, data_dir).where("n_requests > 0").collect()
     expected = [(*row[:2], "present", row.cache_duration) for row in tuned]
-    expected += [(*row[:2], "proposed", row.proposed_duration) for row in tuned]
+    expected += [(*row[:2], "proposed", row.proposed_duration_s) for row in tuned]
     assert sorted(row[:4] for row in results) == sorted(expected)
     assert any(row.n_hits for row in results)
     assert_replayed(results, by_model(Inputs(spark, data_dir).modelled_requests()))

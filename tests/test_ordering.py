@@ -54,3 +54,11 @@ def test_running_aggregates(rows, block_bits, aggregate):
     earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     running = ordering.with_running(rows, ["key"], F.col("position"), aggregate, F.col("value"), "running")
     assert_same_table(running, rows.withColumn("running", aggregate("value").over(earlier)))
+
+
+@pytest.mark.parametrize("aggregate", [F.sum, F.min])
+def test_running_aggregates_in_ranges(rows, with_settings, aggregate):
+    earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    with with_settings(MANY_RANGES):
+        running = ordering.with_running_in_ranges(rows, ["key"], F.col("position"), aggregate, F.col("value"), "total")
+    assert_same_table(running, rows.withColumn("total", aggregate("value").over(earlier)))

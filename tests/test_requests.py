@@ -157,7 +157,7 @@ def test_settings_follow_the_request_pattern(spark):
     catalog = [entry(1, ["account_id", "date", "idle"]), entry(2, ["account_id", "date", "once"])]
     typed = requests.extract_requests(frame(spark, log_rows(documents, timedelta(minutes=20)), "request_log"))
     tuned = reuse.tune_cache_settings(typed, frame(spark, catalog, "cache_catalog"))
-    assert rows_of(tuned, "origin", "basis", "n_requests", "proposed_duration", "proposed_refresh_interval") == [
+    assert rows_of(tuned, "origin", "basis", "n_requests", "proposed_duration_s", "proposed_refresh_interval_s") == [
         ("cached", "idle", 0, 300, 300),
         ("cached", "once", 1, 300, 300),
         ("recommended", "gaps", 51, 1800, 1800),
