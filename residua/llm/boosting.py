@@ -79,6 +79,14 @@ def _best_splits(
     return chosen, np.where(last == N_BINS - 1, last, (first + last) // 2)
 
 
+def _draw_rows(gradients: np.ndarray, share: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Some rows, and the weights that keep their sums unbiased."""
+    sizes = np.abs(gradients) + 1e-9
+    chances = np.minimum(share * (0.8 * sizes / sizes.mean() + 0.2), 1)
+    drawn = np.flatnonzero(random.random(len(chances)) < chances)
+    return drawn, 1 / chances[drawn]
+
+
 def fit_forest(
     features: np.ndarray,
     labels: np.ndarray,
@@ -87,10 +95,13 @@ def fit_forest(
     learning_rate: float = 0.25,
     feature_share: float = 0.5,
     ridge: float = 1.0,
+    row_share: float = 1.0,
 ) -> Forest:
     """Fit trees to 0/1 ``labels`` under logistic loss, each tree on a random share of the finite ``features``.
 
-    The same rows give the same forest. Without rows, the forest answers 0.5 to everything.
+    With a ``row_share`` below 1, each tree seeks its splits on about that share of the rows, mostly on those
+    that are still misjudged. The same rows give the same forest.
+    Without rows, the forest answers 0.5 to everything.
     """
     shape = (n_trees if len(labels) else 0, 2 ** (depth + 1))
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
@@ -107,8 +118,10 @@ def fit_forest(
         gradients, hessians = labels - predicted, predicted * (1 - predicted)
         offered = random.permutation(len(bins))[: int(np.ceil(feature_share * len(bins)))]
         nodes = np.zeros(len(labels), np.intp)
+        drawn, weights = _draw_rows(gradients, row_share, random) if row_share < 1 else (rows, 1)
+        drawn_bins, sums = bins[offered].take(drawn, axis=1), (weights * gradients[drawn], weights * hessians[drawn])
         for width in 2 ** np.arange(depth):
-            chosen, last_left = _best_splits(bins[offered], nodes, width, gradients, hessians, ridge)
+            chosen, last_left = _best_splits(drawn_bins, nodes[drawn], width, *sums, ridge)
             forest.feature[tree, width : 2 * width] = split = offered[chosen]
             forest.threshold[tree, width : 2 * width] = edges[split, last_left]
             nodes = 2 * nodes + (bins[split[nodes], rows] > last_left[nodes])

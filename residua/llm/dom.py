@@ -1,12 +1,18 @@
 """The block structure of HTML pages as flat lists of nodes, in page order.
 
-A node is a block-level element or a block of text. Inline markup only adds to the text around it.
+A node is a block-level element, a block of text, or a run within such a block whose inline element has a
+boilerplate name. Other inline markup only adds to the text around it.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter, or_
+from typing import NamedTuple
 
 # What tag names and the words in class, id and role attributes suggest about an element.
 ROLE_WORDS = {
@@ -32,11 +38,42 @@ TAG_GROUPS = {
     "landmark": "nav aside header footer form dialog search",
     "container": "div section center address fieldset legend",
 }
-FLAG_NAMES = (*ROLE_WORDS, *TAG_GROUPS, "text")
+# Role words that could as well be the topic of a heading, and words that only say how a part is laid out.
+EVERYDAY_WORDS = (
+    "navigation menu skip logo copyright legal side popular rail dialog alert notice cookies consent notification "
+    "advertising promotion form search subscription reply responses discussion feedback share sharing social tags meta"
+).split()
+LAYOUT_WORDS = (
+    "site page body box block area slot unit bar list item links section wrap wrapper container inner "
+    "top bottom left right primary secondary inline"
+).split()
+# What else is noted about a node.
+MARKS = {
+    "declared": "a tag or the role attribute states a boilerplate role",
+    "plain_name": "a boilerplate name has only role and layout words",
+    "plain_content": "a name has only content and layout words",
+    "jargon": "a boilerplate word is no everyday word",
+    "in_class": "a boilerplate word stands elsewhere than in the id, which may be a link target",
+    "control": "holds a field or a button",
+    "text": "a block of text",
+    "run": "a run within a block",
+    "mid_sentence": "a run that continues a sentence",
+    "code": "a run in program text",
+}
+FLAG_NAMES = (*ROLE_WORDS, *TAG_GROUPS, *MARKS)
 FLAGS = {name: 1 << bit for bit, name in enumerate(FLAG_NAMES)}
+BOILERPLATE = sum(FLAGS[role] for role in ROLE_WORDS if role != "content")
 
-_WORD_FLAGS = {word: FLAGS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
-_BLOCK_FLAGS = {tag: FLAGS[name] | _WORD_FLAGS.get(tag, 0) for name, tags in TAG_GROUPS.items() for tag in tags.split()}
+_WORD_FLAGS = dict.fromkeys(LAYOUT_WORDS, 0) | {
+    word: FLAGS[role] | FLAGS["jargon"] * (role != "content" and word not in EVERYDAY_WORDS)
+    for role, words in ROLE_WORDS.items()
+    for word in words.split()
+}
+_BLOCK_FLAGS = {
+    tag: FLAGS[name] | _WORD_FLAGS.get(tag, 0) | FLAGS["declared"] * (name == "landmark")
+    for name, tags in TAG_GROUPS.items()
+    for tag in tags.split()
+}
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
@@ -44,6 +81,7 @@ _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
 # Elements that show no running text, and elements that hold nothing of their own.
 _UNREAD = frozenset("title script style noscript template svg iframe canvas video audio select textarea button".split())
 _IGNORED = frozenset("html head body area base col embed img input link meta param source track wbr".split())
+_CONTROLS = frozenset("input button select textarea".split())
 # For each start tag, the open elements that it ends without an end tag. Any block also ends a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -55,53 +93,110 @@ _ENDS = {
 
 @dataclass
 class Nodes:
-    """The nodes of several pages. A node's subtree is the range from itself to its ``end``; roots have no parent."""
+    """The nodes of several pages. A node's subtree is the range from itself to its ``end``; roots have no parent.
+
+    A block's ``text`` leaves out its runs, which are its children. Nodes have the same ``twin``, the first
+    of them, if the same tags and classes lead to them from the root.
+    """
 
     parent: list[int] = field(default_factory=list)
     end: list[int] = field(default_factory=list)
     flags: list[int] = field(default_factory=list)
+    twin: list[int] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
     link_chars: list[int] = field(default_factory=list)
+    # For each block with runs, its pieces of text in order, each with the node that it belongs to.
+    pieces: dict[int, list[tuple[int, str]]] = field(default_factory=dict)
+    _paths: dict[tuple[int, str], int] = field(default_factory=dict)
 
-    def add(self, parent: int, flags: int, text: str = "", link_chars: int = 0) -> int:
+    def add(self, parent: int, flags: int, style: str = "", text: str = "", link_chars: int = 0) -> int:
         """Append a node without children, and return its index."""
+        node = len(self.parent)
         self.parent.append(parent)
-        self.end.append(len(self.parent))
+        self.end.append(node + 1)
         self.flags.append(flags)
+        self.twin.append(self._paths.setdefault((self.twin[parent], style), node) if parent >= 0 else node)
         self.text.append(text)
         self.link_chars.append(link_chars)
-        return len(self.parent) - 1
+        return node
+
+    def block_text(self, node: int, runs: Container[int]) -> str:
+        """The text of a block with those of its runs that are among ``runs``; empty for any other node."""
+        if node in self.pieces:
+            return _normalised(piece for owner, piece in self.pieces[node] if owner == node or owner in runs)
+        return self.text[node] if self.flags[node] & FLAGS["text"] else ""
+
+
+def _normalised(pieces: Iterable[str]) -> str:
+    return _WHITE_SPACE.sub(" ", "".join(pieces)).strip()
+
+
+def _read_name(name: str) -> int:
+    known = [_WORD_FLAGS.get(word.lower()) for word in _ATTRIBUTE_WORD.findall(name)]
+    flags = reduce(or_, filter(None, known), 0)
+    is_plain = flags and None not in known
+    return flags | FLAGS["plain_name" if flags & BOILERPLATE else "plain_content"] if is_plain else flags
 
 
 def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The roles that the attributes suggest, and whether they hide the element."""
+    """What the attributes suggest, and whether they hide the element."""
     flags, is_hidden = 0, False
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(value or ""):
-                flags |= _WORD_FLAGS.get(word.lower(), 0)
+            own = reduce(or_, map(_read_name, (value or "").split()), 0)
+            if own & BOILERPLATE and name != "id":
+                own |= FLAGS["declared" if name == "role" else "in_class"]
+            flags |= own
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             is_hidden = True
     return flags, is_hidden
 
 
+class _Piece(NamedTuple):
+    """Character data, with the flags of its inline elements and the number of its run, 0 if it is in none."""
+
+    text: str
+    link_chars: int
+    flags: int
+    run: int
+
+
 class _PageReader(HTMLParser):
     """Adds one page to ``nodes``. Unclosed elements end with their parent, and stray end tags are ignored."""
 
     def __init__(self, nodes: Nodes):
         super().__init__()
         self._nodes = nodes
-        # Per open element: its tag, the block node that it is or lies in, its inline roles, and if it is unread.
+        # Per open element: its tag, the block node that it is or lies in, its inline flags, and if it is unread.
         self._open = [("", nodes.add(-1, 0), 0, False)]
         self._n_open = Counter()
         self._block_tags = [""]
-        self._pieces, self._link_chars, self._shared_roles = [], 0, -1
+        self._pieces: list[_Piece] = []
+        self._n_runs = 0
+
+    def _add_text(self, parent: int, flags: int, pieces: list[_Piece]) -> int:
+        text, link_chars = _normalised([piece.text for piece in pieces]), sum(piece.link_chars for piece in pieces)
+        return self._nodes.add(parent, flags, "", text, link_chars)
+
+    def _add_runs(self, block: int, pieces: list[_Piece]) -> None:
+        owned = self._nodes.pieces[block] = []
+        last_character = "."
+        for run, own in groupby(pieces, attrgetter("run")):
+            own = list(own)
+            flags = FLAGS["run"] | own[0].flags | FLAGS["mid_sentence"] * (last_character not in ".!?")
+            owned.append((self._add_text(block, flags, own) if run else block, "".join(piece.text for piece in own)))
+            last_character = owned[-1][1].rstrip()[-1:] or last_character
+        self._nodes.end[block] = len(self._nodes.end)
 
     def _end_text(self) -> None:
-        if self._pieces:
-            text = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip()
-            self._nodes.add(self._open[-1][1], FLAGS["text"] | self._shared_roles, text, self._link_chars)
-            self._pieces, self._link_chars, self._shared_roles = [], 0, -1
+        if not self._pieces:
+            return
+        pieces, self._pieces = self._pieces, []
+        if len({piece.run for piece in pieces if not piece.text.isspace()}) == 1:
+            self._add_text(self._open[-1][1], FLAGS["text"] | pieces[0].flags, pieces)
+        else:
+            unnamed = [piece for piece in pieces if not piece.run]
+            self._add_runs(self._add_text(self._open[-1][1], FLAGS["text"], unnamed), pieces)
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -116,6 +211,8 @@ class _PageReader(HTMLParser):
             self._n_open[closed] -= 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _CONTROLS:
+            self._nodes.flags[self._open[-1][1]] |= FLAGS["control"]
         if tag in _IGNORED:
             return
         if tag == "br":
@@ -132,7 +229,11 @@ class _PageReader(HTMLParser):
             self._block_tags.append(tag)
             if not is_unread:
                 self._end_text()
-                node, roles, inline_roles = self._nodes.add(node, _BLOCK_FLAGS[tag] | roles | inline_roles), 0, 0
+                style = f"{tag} {dict(attrs).get('class')}"
+                node, roles, inline_roles = self._nodes.add(node, _BLOCK_FLAGS[tag] | roles | inline_roles, style), 0, 0
+        elif roles & BOILERPLATE and not inline_roles & BOILERPLATE:
+            self._n_runs += 1
+            roles |= FLAGS["code"] * bool(self._n_open["code"] or self._n_open["pre"])
         self._open.append((tag, node, inline_roles | roles, is_unread))
         self._n_open[tag] += 1
 
@@ -142,13 +243,10 @@ class _PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         _, _, inline_roles, is_unread = self._open[-1]
-        if is_unread:
-            return
-        if visible := len(data.strip()):
-            self._shared_roles &= inline_roles
-            self._link_chars += visible if self._n_open["a"] else 0
-        if visible or self._pieces:
-            self._pieces.append(data)
+        visible = len(data.strip())
+        if not is_unread and (visible or (data and self._pieces)):
+            run = self._n_runs if inline_roles & BOILERPLATE else 0
+            self._pieces.append(_Piece(data, visible if self._n_open["a"] else 0, inline_roles, run))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![`` as a comment, as browsers do. The inherited method raises on unknown keywords."""

@@ -5,9 +5,8 @@ Subtrees are ranges of nodes, so sums over descendants and over ancestors are bo
 
 import numpy as np
 
-from residua.llm.dom import FLAG_NAMES, FLAGS, ROLE_WORDS, Nodes
+from residua.llm.dom import BOILERPLATE, FLAG_NAMES, FLAGS, ROLE_WORDS, TAG_GROUPS, Nodes
 
-_BOILERPLATE = sum(FLAGS[role] for role in ROLE_WORDS if role != "content")
 # A block of fewer characters is more likely a name or a caption than a sentence.
 _LABEL_CHARS = 25
 
@@ -21,6 +20,7 @@ class _Trees:
 
     def __init__(self, nodes: Nodes):
         self.index, self.end = np.arange(len(nodes.end)), np.array(nodes.end)
+        self.twin = np.array(nodes.twin)
         self.is_root = np.array(nodes.parent) < 0
         self.parent = np.where(self.is_root, self.index, nodes.parent)
         self.root = np.maximum.accumulate(np.where(self.is_root, self.index, 0))
@@ -43,6 +43,15 @@ class _Trees:
         """The sum over each node's children."""
         return np.bincount(self.parent, values * ~self.is_root, len(values))
 
+    def of_twins(self, values: np.ndarray) -> np.ndarray:
+        """The sum over the nodes to which the same tags and classes lead as to each node."""
+        return np.bincount(self.twin, values, len(values))[self.twin]
+
+    def first(self, is_marked: np.ndarray) -> np.ndarray:
+        """The first marked node in each node's subtree, or else the node itself."""
+        found = np.minimum.accumulate(np.where(is_marked, self.index, len(is_marked))[::-1])[::-1]
+        return np.where(found < self.end, found, self.index)
+
     def nearest(self, is_marked: np.ndarray) -> np.ndarray:
         """The closest marked node among each node and its ancestors, or else its root."""
         found = np.where(is_marked, self.index, self.parent)
@@ -61,107 +70,129 @@ def _between(trees: _Trees, values: np.ndarray, one: np.ndarray, other: np.ndarr
     return np.maximum(totals[np.maximum(one, other)] - totals[trees.end[np.minimum(one, other)]], 0)
 
 
-def node_features(nodes: Nodes) -> np.ndarray:
-    """One row per node: attribute tokens, subtree density, depth, sibling statistics and place in the page."""
-    trees, flags = _Trees(nodes), np.array(nodes.flags)
-    parent, root = trees.parent, trees.root
-    has = {name: (flags & FLAGS[name] > 0).astype(np.int64) for name in FLAG_NAMES}
-    own_chars = np.fromiter(map(len, nodes.text), np.int64)
-    own_links = np.minimum(nodes.link_chars, own_chars)
-    own_prose = own_chars - own_links
-    own_stops = np.array([text.count(".") + text.count(",") for text in nodes.text])
-
-    chars, prose, blocks, titles = map(trees.below, (own_chars, own_prose, has["text"], has["title"]))
-    link_density, prose_share = _ratio(trees.below(own_links), chars), _ratio(prose, prose[root])
-    articles, contents = trees.below(has["article"]), trees.below(has["content"])
-
-    # A layout wrapper such as "page with-sidebar" carries a boilerplate word but holds the article.
-    is_boilerplate = flags & _BOILERPLATE > 0
-    is_aside = is_boilerplate & ~((prose_share > 0.5) & (titles > 0) & (blocks > titles))
-    aside, content = trees.nearest(is_aside), trees.nearest((has["content"] > 0) & ~is_aside)
-    in_aside = is_aside[aside]
-    free_chars, free_prose = own_chars * ~in_aside, own_prose * ~in_aside
-    free_titles = has["title"] * ~(in_aside & (content == root)) * (link_density < 1)
-
-    # The core is the element whose own paragraphs hold the most prose.
-    is_paragraph = flags[parent] & (FLAGS["paragraph"] | FLAGS["title"] | FLAGS["heading"] | FLAGS["insert"]) > 0
-    holder = np.where(is_paragraph | (blocks[parent] == 1), parent[parent], parent)
-    held_prose = np.bincount(holder, free_prose, len(flags)).astype(np.int64)
-    core = trees.best(held_prose)
-
-    depth = trees.above(np.ones(len(flags)))
-    holds_core = (trees.index <= core) & (core < trees.end)
-    # A branch is a largest subtree that does not hold the core. Its nodes tend to share their fate.
-    branch = trees.nearest(holds_core[parent])
-    link_lists = trees.before(own_links * (own_prose < own_links))
-    free_share = _ratio(trees.below(free_prose), trees.below(free_prose)[root])
-    # The rest of a split article is built like the core and lies next to it, but for adverts and the like.
-    # Comments and teasers instead come in many small wrappers, each with a name or a link.
-    paragraph_prose = trees.below(free_prose * has["paragraph"][parent])
-    paragraph_share = _ratio(paragraph_prose, trees.below(free_prose))
-    concentration = _ratio(trees.below(held_prose**2), trees.below(held_prose) ** 2)
-    label_share = _ratio(trees.below(has["text"] * (own_chars < _LABEL_CHARS)), blocks)
-    # An article's body follows its headline directly, however the two are wrapped.
-    headline = np.maximum.accumulate(np.where(free_titles > 0, trees.index, root))
-    headline_gap = np.where(headline != root, np.log1p(_between(trees, free_chars, headline, trees.index)), -1)
-    columns = [
-        *has.values(),
-        *(trees.above(has[role] * is_aside) for role in ROLE_WORDS if role != "content"),
-        *(trees.above(has[name]) for name in ("title", "heading", "paragraph", "list", "table", "insert", "article")),
-        is_boilerplate,
-        is_aside,
-        in_aside,
-        np.where(in_aside, prose_share[aside], -1),
-        np.where(in_aside, titles[aside], -1),
-        np.where(in_aside, articles[aside], -1),
-        np.where(content != root, free_share[content], -1),
-        np.log1p(chars),
-        np.log1p(blocks),
-        np.log1p(_ratio(chars, trees.end - trees.index)),
-        link_density,
-        link_density[parent],
-        link_density[parent[parent]],
-        _ratio(trees.below(own_stops), chars),
-        prose_share,
-        free_share,
-        _ratio(prose, prose[parent]),
-        titles,
-        titles[parent],
-        articles,
-        articles[root],
-        contents,
-        contents[root],
-        depth,
-        depth - depth[core],
-        trees.of_children(np.ones(len(flags)))[parent],
-        trees.of_children(has["paragraph"])[parent],
-        _ratio(trees.before(own_chars) - trees.before(own_chars)[parent], chars[parent]),
-        _ratio(trees.before(own_chars), chars[root]),
-        np.where(trees.below(free_titles)[root] > 0, trees.before(free_titles) + trees.below(free_titles), -1),
-        (core <= trees.index) & (trees.index < trees.end[core]),
-        holds_core,
-        trees.index >= trees.end[core],
-        depth[core] - depth[trees.nearest(holds_core)],
-        depth - depth[branch],
-        link_density[branch],
-        titles[branch],
-        paragraph_share[branch],
-        paragraph_share[branch] - paragraph_share[core],
-        concentration[branch],
-        label_share[branch],
-        label_share[core],
-        np.log1p(blocks[core]),
-        np.log1p(chars[branch]),
-        np.log1p(chars[root] - (trees.before(own_chars) + chars)[branch]),
-        headline_gap[branch],
-        headline_gap[core],
-        np.where(holds_core | (parent[branch] == core), headline_gap[core], 99),
-        _ratio(trees.below(own_stops), chars)[branch],
-        np.log1p(_between(trees, free_chars, branch, core)),
-        np.log1p(_between(trees, own_chars * in_aside, branch, core)),
-        trees.above(has["article"])[core] - trees.above(has["article"] * holds_core),
-        np.log1p(abs(link_lists - link_lists[core])),
-        np.where(content[core] != root, trees.above(has["content"] * holds_core), -1),
-        np.where(titles[root] > 0, trees.above(holds_core * (titles > 0))[core] - depth[trees.nearest(holds_core)], -9),
-    ]
-    return np.stack(columns, axis=1, dtype=np.float32)
+class NodeFeatures:
+    """Features of the nodes of several pages.
+
+    Many depend on which elements are asides, that is, boilerplate that is named as such. A name can mislead,
+    as ``<section id="discussion">`` does, so that is an argument. ``presumed_asides`` is a first guess at it.
+    """
+
+    def __init__(self, nodes: Nodes):
+        self._trees = trees = _Trees(nodes)
+        flags = np.array(nodes.flags)
+        self._has = has = {name: (flags & FLAGS[name] > 0).astype(np.int64) for name in FLAG_NAMES}
+        self._own_chars = np.fromiter(map(len, nodes.text), np.int64)
+        self._own_links = np.minimum(nodes.link_chars, self._own_chars)
+        self._own_prose = self._own_chars - self._own_links
+        self._chars, self._prose = trees.below(self._own_chars), trees.below(self._own_prose)
+        self._blocks, self._titles = trees.below(has["text"]), trees.below(has["title"])
+        self._link_density = _ratio(self._chars - self._prose, self._chars)
+        self._prose_share = _ratio(self._prose, self._prose[trees.root])
+        self._stop_density = _ratio(trees.below([t.count(".") + t.count(",") for t in nodes.text]), self._chars)
+        self._label_share = _ratio(trees.below(has["text"] * (self._chars < _LABEL_CHARS)), self._blocks)
+        self._n_signs = trees.below(["©" in text for text in nodes.text]) + trees.below(has["control"])
+        self._opens_with_heading = trees.above(has["heading"])[trees.first(has["text"])]
+        # A block is held by the nearest element that holds others too, however many wrappers lie between.
+        self._holder = trees.nearest((self._blocks > 1) | (has["article"] > 0))
+
+        self.is_named = flags & BOILERPLATE > 0
+        holds_article = (self._prose_share > 0.5) & (self._titles > 0) & (self._blocks > self._titles)
+        is_clearly_named = has["declared"] | has["jargon"] | has["in_class"] & has["plain_name"]
+        self.presumed_asides = (is_clearly_named > has["plain_content"]) & ~holds_article
+
+    def _held(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._holder, values, len(values)).astype(np.int64)
+
+    def _markup(self) -> list[np.ndarray]:
+        """Attribute tokens, subtree density, depth and sibling statistics."""
+        trees, has, chars, prose = self._trees, self._has, self._chars, self._prose
+        parent, root, ones = trees.parent, trees.root, np.ones(len(chars))
+        articles, contents = trees.below(has["article"]), trees.below(has["plain_content"])
+        chars_before = trees.before(self._own_chars)
+        return [
+            *has.values(),
+            *(trees.above(has[name]) for name in TAG_GROUPS),
+            self.is_named,
+            np.log1p(chars),
+            np.log1p(self._blocks),
+            np.log1p(_ratio(chars, self._blocks)),
+            *(self._link_density[nodes] for nodes in (trees.index, parent, parent[parent])),
+            self._stop_density,
+            self._label_share,
+            self._n_signs,
+            self._opens_with_heading,
+            self._prose_share,
+            _ratio(prose, prose[parent]),
+            _ratio(self._held(self._own_prose), prose),
+            _ratio(trees.below(self.is_named) - self.is_named, self._blocks),
+            *(self._titles, self._titles[parent], articles, articles[root], contents, contents[root]),
+            trees.above(ones),
+            trees.of_twins(ones),
+            trees.of_twins(~self.is_named),
+            trees.of_children(ones)[parent],
+            trees.of_children(has["paragraph"])[parent],
+            _ratio(chars_before - chars_before[parent], chars[parent]),
+            _ratio(chars_before, chars[root]),
+        ]
+
+    def _layout(self, is_aside: np.ndarray) -> list[np.ndarray]:
+        """Where each node lies relative to the asides, the headline and the core."""
+        trees, has, chars, titles = self._trees, self._has, self._chars, self._titles
+        parent, root, depth = trees.parent, trees.root, trees.above(np.ones(len(chars)))
+        aside, content = trees.nearest(is_aside), trees.nearest((has["content"] > 0) & ~is_aside)
+        in_aside = is_aside[aside]
+        free_chars, free_prose = self._own_chars * ~in_aside, self._own_prose * ~in_aside
+        free_share = _ratio(trees.below(free_prose), trees.below(free_prose)[root])
+        free_titles = has["title"] * ~(in_aside & (content == root)) * (self._link_density < 1)
+        link_lists = trees.before(self._own_links * (self._own_prose < self._own_links) * ~in_aside)
+
+        # An article's body follows its headline directly, however the two are wrapped.
+        headline = np.maximum.accumulate(np.where(free_titles > 0, trees.index, root))
+        headline_gap = np.where(headline != root, np.log1p(_between(trees, free_chars, headline, trees.index)), -1)
+        # The core is the element whose own blocks hold the most prose, with a bonus for being next to the headline.
+        held_prose = self._held(free_prose)
+        core = trees.best(held_prose * np.where((headline_gap == 0) | (trees.below(free_titles) > 0), 3, 1))
+        holds_core = (trees.index <= core) & (core < trees.end)
+        # A branch is a largest subtree that does not hold the core. Its nodes tend to share their fate.
+        branch, fork = trees.nearest(holds_core[parent]), trees.nearest(holds_core)
+        # The rest of a split article is built like the core and lies next to it, but for adverts and the like.
+        # Comments and teasers instead come in many small wrappers, each with a name or a link.
+        paragraph_share = _ratio(trees.below(free_prose * has["paragraph"][parent]), trees.below(free_prose))
+        concentration = _ratio(trees.below(held_prose**2), trees.below(held_prose) ** 2)
+        of_branch = (
+            *(self._link_density, self._label_share, self._stop_density, self._n_signs, self._opens_with_heading),
+            *(titles, paragraph_share, concentration, headline_gap, np.log1p(chars), trees.of_twins(holds_core)),
+            np.log1p(chars[root] - trees.before(self._own_chars) - chars),
+        )
+        return [
+            *(trees.above(has[role] * is_aside) for role in ROLE_WORDS if role != "content"),
+            is_aside,
+            in_aside,
+            *(np.where(in_aside, values[aside], -1) for values in (self._prose_share, titles, headline_gap)),
+            np.where(content != root, free_share[content], -1),
+            free_share,
+            np.log1p(trees.below(free_prose)[root]),
+            np.where(trees.below(free_titles)[root] > 0, trees.before(free_titles) + trees.below(free_titles), -1),
+            (core <= trees.index) & (trees.index < trees.end[core]),
+            holds_core,
+            trees.index >= trees.end[core],
+            *(depth - depth[core], depth[core] - depth[fork], depth - depth[branch]),
+            *(values[branch] for values in of_branch),
+            paragraph_share[branch] - paragraph_share[core],
+            self._label_share[core],
+            np.log1p(self._blocks[core]),
+            headline_gap,
+            headline_gap[core],
+            np.where(holds_core | (parent[branch] == core), headline_gap[core], 99),
+            np.log1p(_between(trees, free_chars, branch, core)),
+            np.log1p(_between(trees, self._own_chars * in_aside, branch, core)),
+            _between(trees, has["advert"] * is_aside, branch, core),
+            trees.above(has["article"])[core] - trees.above(has["article"] * holds_core),
+            np.log1p(abs(link_lists - link_lists[core])),
+            np.where(content[core] != root, trees.above(has["content"] * holds_core), -1),
+            np.where(titles[root] > 0, trees.above(holds_core * (titles > 0))[core] - depth[fork], -9),
+        ]
+
+    def matrix(self, is_aside: np.ndarray) -> np.ndarray:
+        """One row per node."""
+        return np.stack([*self._markup(), *self._layout(is_aside)], dtype=np.float32).T

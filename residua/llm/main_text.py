@@ -1,11 +1,14 @@
 """Extracting the main text of web pages with boosted trees over DOM nodes.
 
-The forest gives every node the log-odds that its subtree holds main text. Decoding then picks the
-likeliest set of nodes in which nothing is kept without its parent. So a paragraph cannot survive
-inside a dropped comment section, and a doubtful wrapper stays if the article is in it.
+A first forest judges each element that has a boilerplate name by whether it also looks the part. With
+the true ones set aside, a second forest gives every node the log-odds that its subtree holds main text.
+Decoding then picks the likeliest set of nodes in which nothing is kept without its parent. So a paragraph
+cannot survive inside a dropped comment section, and a doubtful wrapper stays if the article is in it.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,13 +18,23 @@ from pyspark.sql import functions as F
 
 from residua.llm.boosting import Forest, feature_lists, fit_on_sample
 from residua.llm.dom import Nodes, parse_pages
-from residua.llm.dom_features import node_features
+from residua.llm.dom_features import NodeFeatures
 from residua.llm.frames import bounded_sample
 from residua.llm.texts import SLICE_BYTES, byte_lengths, slice_bounds, text_udf
 from residua.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
 
+_FOREST = {"n_trees": 70, "depth": 6, "learning_rate": 0.25, "feature_share": 0.4, "row_share": 0.2}
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The forest that judges the ``names`` of elements, and the one that then judges all ``nodes``."""
+
+    names: Forest
+    nodes: Forest
+
 
 def _page_ranges(nodes: Nodes) -> list[range]:
     roots = [node for node, parent in enumerate(nodes.parent) if parent < 0]
@@ -43,40 +56,64 @@ def decode(parents: list[int], log_odds: list[float]) -> list[bool]:
     return is_kept
 
 
-def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(nodes: Nodes, names: Forest | None) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes to judge and their features: the named ones, or all once there is a forest for the ``names``."""
+    features = NodeFeatures(nodes)
+    matrix, named = features.matrix(features.presumed_asides), np.flatnonzero(features.is_named)
+    if names is None:
+        return named, matrix[named]
+    is_aside = features.is_named.copy()
+    is_aside[named] = names.margins(matrix[named]) < 0
+    return np.arange(len(matrix)), matrix if (is_aside == features.presumed_asides).all() else features.matrix(is_aside)
+
+
+def _main_nodes(nodes: Nodes, page: range, text: str) -> Iterator[int]:
+    """The blocks of a page, and those of their runs, that make up blocks of its annotated main ``text``."""
+    wanted = set(text.split(BLOCK_SEPARATOR)) - {""}
+    for node in page:
+        quoted = [run for run, _ in nodes.pieces.get(node, ()) if run != node and nodes.text[run] in text]
+        yield from next(([node, *runs] for runs in (quoted, []) if nodes.block_text(node, runs) in wanted), [])
+
+
+def _labelled_nodes(names: Forest | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in slice_bounds(byte_lengths(batch["html"]), SLICE_BYTES):
             pages, texts, page_draws = batch[start:end].to_pydict().values()
-            nodes, is_main, draws = parse_pages(pages), [], []
+            nodes = parse_pages(pages)
+            is_main, draws = np.zeros((2, len(nodes.end)), np.int64)
             for page, text, draw in zip(_page_ranges(nodes), texts, page_draws):
-                blocks = set((text or "").split(BLOCK_SEPARATOR)) - {""}
-                is_main += [nodes.text[node] in blocks for node in page]
-                draws += [draw ^ place for place in range(len(page))]
-            seen = np.r_[0, np.cumsum(is_main)]
+                is_main[list(_main_nodes(nodes, page, text or ""))] = 1
+                draws[page] = draw ^ np.arange(len(page))
+            seen, (judged, features) = np.r_[0, np.cumsum(is_main)], _features(nodes, names)
             labels = (seen[nodes.end] > seen[:-1]).astype(np.int32)
-            yield pa.record_batch({"draw": draws, "features": feature_lists(node_features(nodes)), "label": labels})
+            yield pa.record_batch({"draw": draws[judged], "features": feature_lists(features), "label": labels[judged]})
 
 
-def fit_extractor(annotated: DataFrame, max_training_rows: int = 40_000) -> Forest:
+def fit_extractor(annotated: DataFrame, max_training_rows: int = 80_000) -> Extractor:
     """Learn from rows of ``html`` and its main ``text``, such as those of ``example_pages``.
 
-    The forest sees at most ``max_training_rows`` of their nodes.
+    Each forest sees at most ``max_training_rows`` of their nodes.
     """
-    nodes = annotated.select("html", "text", F.xxhash64("html"))
-    nodes = materialize(nodes.mapInArrow(_labelled_nodes, "draw bigint, features array<float>, label int"))
-    sample = bounded_sample(nodes, ["draw"], max_training_rows)
-    return fit_on_sample(sample, n_trees=50, depth=6, learning_rate=0.3, feature_share=0.4)
+    pages = materialize(annotated.select("html", "text", F.xxhash64("html").alias("draw")))
+
+    def fit(names: Forest | None) -> Forest:
+        nodes = pages.mapInArrow(partial(_labelled_nodes, names), "draw bigint, features array<float>, label int")
+        return fit_on_sample(bounded_sample(materialize(nodes), ["draw"], max_training_rows), **_FOREST)
+
+    names = fit(None)
+    return Extractor(names, fit(names))
 
 
-def main_texts(pages: list[str | None], model: Forest) -> list[str]:
+def main_texts(pages: list[str | None], model: Extractor) -> list[str]:
     """The main text of each page."""
     nodes = parse_pages(pages)
-    is_kept = decode(nodes.parent, model.margins(node_features(nodes)).tolist())
-    kept = ([nodes.text[node] for node in page if is_kept[node]] for page in _page_ranges(nodes))
-    return [BLOCK_SEPARATOR.join(filter(None, blocks)) for blocks in kept]
+    is_kept = decode(nodes.parent, model.nodes.margins(_features(nodes, model.names)[1]).tolist())
+    kept = set(np.flatnonzero(is_kept).tolist())
+    blocks = ([nodes.block_text(node, kept) for node in page if node in kept] for page in _page_ranges(nodes))
+    return [BLOCK_SEPARATOR.join(filter(None, own)) for own in blocks]
 
 
-def with_main_text(pages: DataFrame, model: Forest, name: str = "text") -> DataFrame:
+def with_main_text(pages: DataFrame, model: Extractor, name: str = "text") -> DataFrame:
     """Add or replace ``name``: the article in ``html``, as blocks in page order with an empty line between them.
 
     Character references are decoded, and white space and ``<br>`` inside a block become one space.

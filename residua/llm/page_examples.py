@@ -1,22 +1,32 @@
 """Labelled pages for the main-text model, for users who have no annotated crawl.
 
 Each page is an invented article in a random layout. Sites differ in how much their markup tells: some
-use semantic tags, some only class names, and some anonymous blocks.
+use semantic tags, some only class names, and some anonymous blocks. On many, names also mislead: parts of
+the article carry the words that otherwise mark boilerplate.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.llm import filler
-from residua.llm.dom import ROLE_WORDS
+from residua.llm.dom import EVERYDAY_WORDS, LAYOUT_WORDS, ROLE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 # How likely a site is to give a part of the page its semantic tag, and failing that a telling class name.
 _MARKUP_STYLES = ((1, 1), (1, 0), (0.6, 0.7), (0, 1), (0, 0.6), (0, 0), (0, 0))
+_BOILERPLATE_WORDS = [word for role, words in ROLE_WORDS.items() if role != "content" for word in words.split()]
+
+# Forms of a class attribute around a role word: on the part that it names, and on the article or a wrapper of it.
+_TELLING_NAMES = (
+    *("{word}", "{word}", "{word}", "{layout}-{word}", "{word}-{layout}", "{word} {other}"),
+    *("{other}-{word}", "{word}__{other}", "{content}-{word}", "{word}-{content}"),
+)
+_STATE_NAMES = ("{word}", "{other}-{word}", "{other} {other}-{word}", "{word}-{other}")
+_WRAPPER_NAMES = ("{content}-{word}-{layout}", "{layout} {other}-{word}", "{other}-{word}", "{word}-{layout}")
 
 
 class _Page:
@@ -26,6 +36,9 @@ class _Page:
         self._random = Random(seed)
         self._semantic, self._named = self._random.choice(_MARKUP_STYLES)
         self._prose_tags = self._random.choice(("p", "p", "p p div -"))
+        self._misleading = self._random.choice((0, 0, 0.3, 0.6))
+        self._has_classes = self._chance(0.6)
+        self._n_block_wrappers = self._random.choice((0, 0, 0, 0, 0, 0, 0, 1, 2, 3))
         self.main_text: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -41,14 +54,37 @@ class _Page:
         tag = self._random.choice(tags.split())
         return inner if tag == "-" else f"<{tag}>{inner}</{tag}>"
 
+    def _name(self, forms: Sequence[str], words: Sequence[str]) -> str:
+        word, layout, content = map(self._random.choice, (words, LAYOUT_WORDS, ROLE_WORDS["content"].split()))
+        other = filler.words(self._random, 1, 1)
+        return self._random.choice(forms).format(word=word, layout=layout, content=content, other=other)
+
     def _box(self, role: str, inner: str, tag: str | None = None, always_named: bool = False) -> str:
         tag = (tag or _SEMANTIC_TAGS.get(role)) if self._chance(self._semantic) else None
-        name = filler.words(self._random, 1, 1)
+        name = filler.words(self._random, 1, 1) * self._has_classes
         if self._chance(0.3 if tag else max(self._named, always_named)):
-            name = self._random.choice(ROLE_WORDS[role].split())
-            name = self._random.choice(("{}", "{}", "site-{}", "{} box", "post-{}", "{}-content")).format(name)
+            name = self._name(_TELLING_NAMES, ROLE_WORDS[role].split())
+        if role == "content" and self._chance(self._misleading * (0.8 if tag or self._named else 0.1)):
+            name += " " + self._name(_STATE_NAMES, _BOILERPLATE_WORDS)
         tag = tag or self._random.choice(("div", "div", "div", "section"))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        attribute = "id" if " " not in name and self._chance(0.25) else "class"
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>' if name else self._tagged(tag, inner)
+
+    def _wrapper(self, tags: str, inner: str) -> str:
+        """An element that only lays out the article, and may be named after what stands beside it."""
+        if self._chance(0.4 * self._misleading):
+            return f'<div class="{self._name(_WRAPPER_NAMES, _BOILERPLATE_WORDS)}">{inner}</div>'
+        return self._tagged(tags, inner)
+
+    def _with_topic(self, element: str) -> str:
+        """Perhaps name a heading or section of the article after its topic, which happens to be a role word."""
+        if not self._chance(0.3 + self._misleading):
+            return element
+        forms, words = ("{word}",), EVERYDAY_WORDS
+        if self._chance(0.5):
+            forms = ("{other}-{word}", "{word}-{other}", "{other}_{word}_{other}")
+            words = self._random.choice((EVERYDAY_WORDS, _BOILERPLATE_WORDS))
+        return element.replace(">", f' id="{self._name(forms, words)}">', 1)
 
     def _prose(self, most_sentences: int) -> str:
         return self._tagged(self._prose_tags, filler.sentences(self._random, 1, most_sentences) + " ")
@@ -73,7 +109,8 @@ class _Page:
 
     def _footer(self) -> str:
         small_print = self._maybe(0.6, lambda: self._several(1, 2, lambda: self._prose(3)))
-        small_print = (small_print or f"{filler.words(self._random, 2, 12)} ") + self._maybe(0.4, self._link)
+        small_print = small_print or f"{'&copy; ' * self._chance(0.6)}{filler.words(self._random, 2, 12)} "
+        small_print += self._maybe(0.4, self._link)
         return self._box("footer", self._maybe(0.5, self._links) + small_print)
 
     def _sidebar(self) -> str:
@@ -91,7 +128,9 @@ class _Page:
             return f'<{tag} class="{name}">{filler.sentences(self._random, 1, 3)}</{tag}>'
         if self._chance(0.25):
             return self._box(role, self._maybe(0.5, self._caption) + self._links(6))
-        return self._box(role, self._prose(6) + self._maybe(0.4, self._link), always_named=is_in_article)
+        control = "<button>OK</button>" * (role in ("notice", "form") and self._chance(0.6))
+        inner = self._maybe(0.15, self._caption) + self._several(1, 1 + self._chance(0.3), lambda: self._prose(6))
+        return self._box(role, inner + self._maybe(0.4, self._link) + control, always_named=is_in_article)
 
     def _comments(self) -> str:
         tag, is_named = self._random.choice(("div", "div", "article", "li")), self._chance(0.5)
@@ -103,12 +142,26 @@ class _Page:
 
         return self._box("comments", self._maybe(0.7, self._caption) + self._several(1, 7, comment))
 
+    def _inline(self, tags: str, name: str, inner: str) -> str:
+        return self._tagged(tags, inner).replace(">", f' class="{name}">', 1)
+
     def _main_block(self, tags: str, text: str) -> str:
         self.main_text.append(text)
-        words = text.split()
-        if len(words) > 3 and self._chance(0.3):
-            start = self._random.randrange(len(words) - 2)
-            words[start : start + 2] = [self._tagged("a a b em", " ".join(words[start : start + 2]))]
+        words, is_code = text.split(), tags == "pre"
+        if len(words) > 3 and self._chance(0.3 + is_code):
+            start = self._random.randrange(not is_code, len(words) - 2)
+            end = self._random.randint(start + 1, len(words) if is_code else start + 3)
+            marked = self._tagged("a a b em", phrase := " ".join(words[start:end]))
+            if is_code:
+                marked = self._inline("span", self._name(_STATE_NAMES, _BOILERPLATE_WORDS), phrase)
+            elif self._chance(self._misleading):
+                marked = self._inline("a span", self._name(_STATE_NAMES[1:], EVERYDAY_WORDS), phrase)
+            words[start:end] = [marked]
+        if len(words) > 3 and not is_code and self._chance(0.04):
+            role = self._random.choice(("advert", "advert", "notice", "extras"))
+            inner = self._random.choice((self._link(4), filler.sentences(self._random, 1, 2)))
+            place = self._random.choice((0, len(words), self._random.randrange(len(words))))
+            words.insert(place, self._inline("span", self._name(_TELLING_NAMES[:6], ROLE_WORDS[role].split()), inner))
         return self._tagged(tags, " ".join(words))
 
     def _phrase(self, tags: str, most_words: int = 9) -> str:
@@ -122,7 +175,7 @@ class _Page:
             return self._tagged("tr", self._several(2, 3, lambda: self._phrase("td", 3)))
 
         extras = (
-            lambda: self._phrase("h2 h3"),
+            *[lambda: self._with_topic(self._phrase("h2 h3"))] * 2,
             lambda: self._tagged("ul ol", self._several(2, 5, lambda: self._phrase("li"))),
             lambda: self._tagged("table", self._several(1, 3, row)),
             lambda: self._tagged("blockquote", paragraph("p -")),
@@ -130,7 +183,8 @@ class _Page:
             lambda: paragraph("pre"),
             *[lambda: self._interruption(is_in_article=True)] * 2,
         )
-        return self._maybe(0.3, self._random.choice(extras)) + paragraph()
+        blocks, depth = (self._maybe(0.3, self._random.choice(extras)), paragraph()), self._n_block_wrappers
+        return "".join("<div>" * depth + block + "</div>" * depth for block in blocks if block)
 
     def _article(self) -> str:
         def headline() -> str:
@@ -146,6 +200,9 @@ class _Page:
         def wrapped_section() -> str:
             return self._maybe(0.4, pause) + self._tagged("section div", section())
 
+        def chapter() -> str:
+            return self._with_topic(self._tagged("section section div", self._phrase("h2 h3", 4) + section()))
+
         paragraph_tag = self._random.choice(("p", "p", "p", "p", "div"))
         head = self._maybe(0.9, headline)
         head += self._maybe(0.2, lambda: self._box("extras", self._link() + self._prose(1), always_named=True))
@@ -158,11 +215,12 @@ class _Page:
             body = self._several(1, 3, wrapped_section)
         else:
             body = section()
-        body = self._tagged("div - - -", body)
+        body += self._maybe(0.25, lambda: self._several(1, 2, chapter) + self._maybe(0.3, section))
+        body = self._wrapper("div - - -", body)
         body = self._box("content", body) if self._chance(0.4) else body
         tail = self._maybe(0.15 * self._named, self._footer) + self._maybe(0.15 * self._named, self._comments)
-        if self._chance(0.1):
-            return head + self._box("content", body + tail, "article")
+        if self._chance(0.15):
+            return head + self._wrapper("div - -", self._box("content", body + tail, "article"))
         return self._box("content", head + body + tail, "article") if self._chance(0.85) else head + body + tail
 
     def html(self) -> str:
@@ -182,8 +240,7 @@ class _Page:
             name, small_print = filler.words(self._random, 1, 3), filler.words(self._random, 1, 9)
             rows = [name], [self._links(), *columns], [self._random.choice((small_print, bottom[1]))]
             return "<table>" + "".join("<tr><td>" + "<td>".join(filter(None, cells)) for cells in rows)
-        middle = "".join(columns)
-        middle = self._box("sidebar", middle, "div") if self._chance(0.05) else self._tagged("div - -", middle)
+        middle = self._wrapper("div - -", "".join(columns))
         return self._tagged("form" if self._chance(0.04) else "div - -", "".join([*top, middle, *bottom]))
 
 
@@ -193,7 +250,7 @@ def example_page(seed: int) -> tuple[str, str]:
     return page.html(), "\n\n".join(page.main_text)
 
 
-def example_pages(spark: SparkSession, n_pages: int = 2000) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 3000) -> DataFrame:
     """A table of ``html`` and ``text`` for ``fit_extractor``. The same ``n_pages`` give the same rows."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

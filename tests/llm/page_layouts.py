@@ -17,12 +17,71 @@ LAYOUTS = {
     "title apart from the body": "{menu}<div><div>{title}</div><div><div>{first}{rest}</div></div></div>{foot}",
     "sections": "<nav>{menu}</nav><main>{title}<section>{first}</section><section>{rest}</section></main>{foot}",
     "table": "<table><tr><td>{menu}<td>{title}{first}{rest}<td>{teasers}</table>{foot}",
+    "paywall class": "<article>{title}<div class='article-body paywall'>{first}{rest}</div></article>",
+    "category class": "{title}<article class='post hentry category-social'>{first}{rest}</article>",
+    "sidebar wrapper": "{title}<div class=content-sidebar-wrap><article>{first}{rest}</article></div>",
+    "wrapped paragraphs": "{menu}<div>{title}{wrapped}</div>{foot}",
+    "discussion section": "<article>{title}{first}<section id=discussion><h2>{heading}</h2>{rest}</section></article>",
+    "search section": "<article>{title}{first}<section id=binary-search><h2>{heading}</h2>{rest}</section></article>",
+    "side heading": "{menu}<article>{title}{first}<h2 id=side-effects>{heading}</h2>{rest}</article>{foot}",
+    "inline advert": "<article>{title}{first}<p>{start} <span class=advert>{other}</span> {end}</p>{rest}</article>",
+}
+
+# Neither the features nor the generated pages are adjusted to these. Write new ones if that ever changes.
+UNSEEN_LAYOUTS = {
+    "blog theme": (
+        "<div id=page class='site has-right-sidebar'><header id=masthead><p class=site-description>{other}</p>"
+        "<nav>{menu}</nav></header><div id=primary><article class='post-7 type-post tag-cookies category-legal'>"
+        "<header class=entry-header>{title}</header><div class=entry-content>{first}{rest}</div></article>"
+        "<div id=comments class=comments-area>{comments}</div></div>"
+        "<div id=secondary class=widget-area>{teasers}</div><footer>{foot}</footer></div>"
+    ),
+    "manual": (
+        "<div class=nav-side>{menu}</div><section class=nav-content-wrap><div role=main><section id=login-flow>"
+        "{title}{first}<section id=request-header><h2>{heading}</h2>{rest}</section></section></div></section>{foot}"
+    ),
+    "encyclopedia": (
+        "<div id=content>{title}<div id=bodyContent>{first}<div id=toc>{menu}</div>"
+        "<h2><span class=headline id=Social_life>{heading}</span></h2>{rest}</div></div>"
+        "<div id=panel-navigation>{menu}</div><div id=footer>{foot}</div>"
+    ),
+    "newspaper": (
+        "<div class=consent-layer><p>{other}</p><button>OK</button></div>{menu}<main><div class=hero>{title}</div>"
+        "<section class='story-body subscription-required'><div class=column>{first}</div>{advert}"
+        "<div class=column>{rest}</div></section><section class=more-stories>{teasers}</section></main>{foot}"
+    ),
+    "utility classes": (
+        "<div class='flex h-8'>{menu}</div><div class='grid mx-auto'><div class='col-8 px-4'>{title}{wrapped}</div>"
+        "<div class='col-4 px-4'>{teasers}</div></div><div class='py-8 text-sm'>{foot}</div>"
+    ),
+    "page builder": (
+        "<header>{menu}</header><div class=builder><div class='builder-widget builder-widget-heading'>{title}</div>"
+        "<div class='builder-widget builder-widget-text'>{first}</div>"
+        "<div class='builder-widget builder-widget-text'>{rest}</div></div><footer>{foot}</footer>"
+    ),
+    "journal": (
+        "<nav>{menu}</nav><article>{title}<div id=abstract>{first}</div><div id=results-and-discussion>"
+        "<h2>{heading}</h2>{rest}</div><aside><p>{other}</p></aside></article><footer>{foot}</footer>"
+    ),
+    "letter archive": (
+        "{menu}<article class='newsletter-post post'><div class=post-header>{title}</div><div class=markup>{first}"
+        "<div class=subscribe-widget><p>{other}</p><input></div>{rest}</div></article>"
+        "<div id=discussion>{comments}</div>{foot}"
+    ),
+    "highlighted words": (
+        "{menu}<div id=main>{title}{first}<p>{start} <mark class=search-hit>{end}</mark></p>{rest}"
+        "<div class=share-buttons>{menu}</div></div><div class=right-rail>{advert}{teasers}</div>"
+    ),
+    "old table": (
+        "<center><table><tr><td colspan=2 class=banner>{other}<tr><td class=menu>{menu}<td><font>{title}{first}"
+        "<h3>{heading}</h3>{rest}</font></table>{foot}</center>"
+    ),
 }
 
 
 def filled(layout: str, seed: int) -> tuple[str, str]:
-    """A page in one of the ``LAYOUTS``, and its main text."""
-    random = Random(seed)
+    """A page in one of the layouts, and its main text."""
+    random, template = Random(seed), (LAYOUTS | UNSEEN_LAYOUTS)[layout]
 
     def prose(most: int) -> list[str]:
         return [filler.sentences(random, 1, 6) for _ in range(random.randint(1, most))]
@@ -31,7 +90,7 @@ def filled(layout: str, seed: int) -> tuple[str, str]:
         return f"<a href=/>{filler.words(random, 1, most_words)}</a>"
 
     title, first, rest = filler.words(random, 3, 8), prose(6), prose(6)
-    page = LAYOUTS[layout].format(
+    page = template.format(
         title=f"<h1>{title}</h1>",
         first="".join(f"<p>{text}</p>" for text in first),
         rest="".join(f"<p>{text}</p>" for text in rest),
@@ -41,5 +100,10 @@ def filled(layout: str, seed: int) -> tuple[str, str]:
         comments="".join(f"<div><b>{filler.words(random, 1, 2)}</b><p>{text}</p></div>" for text in prose(8)),
         teasers="".join(f"<div>{link(6)}<p>{filler.sentences(random, 1, 2)}</p></div>" for _ in range(3)),
         foot=f"<div>&copy; {filler.words(random, 2, 8)} {link(1)}</div>",
+        wrapped="".join(f"<div><div><p>{text}</p></div></div>" for text in first + rest),
+        heading=(heading := filler.words(random, 1, 4)),
+        start=(start := filler.sentences(random, 1, 3)[: random.choice([None, -1])]),
+        end=(end := filler.words(random, 2, 6)),
     )
-    return page, "\n\n".join([title, *first, *rest])
+    middle = [heading] * ("{heading}" in template) + [f"{start} {end}"] * ("{start}" in template)
+    return page, "\n\n".join([title, *first, *middle, *rest])

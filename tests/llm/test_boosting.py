@@ -4,18 +4,34 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from residua.llm.boosting import fit_forest
+from residua.llm.boosting import N_BINS, _best_splits, fit_forest
 from residua.llm.frames import bounded_sample, with_running_total
 from residua.llm.texts import Words, slice_bounds, words_of
 from tests.llm.support import bag, words
 
 
-def test_forest_learns_an_interaction_and_equals_a_walk_down_each_tree():
+def test_splits_equal_a_search_over_every_feature_and_bin():
+    random = np.random.default_rng(0)
+    bins, nodes = random.integers(0, N_BINS, (5, 300)).astype(np.uint8), random.integers(0, 4, 300)
+    gradients, hessians = random.normal(size=300), random.random(300)
+
+    def gain(node, feature, last_left):
+        sides = [(nodes == node) & side for side in (bins[feature] <= last_left, bins[feature] > last_left)]
+        return sum(gradients[side].sum() ** 2 / (hessians[side].sum() + 1) for side in sides)
+
+    for node, split in enumerate(zip(*_best_splits(bins, nodes, 4, gradients, hessians, 1.0))):
+        best = max(gain(node, feature, last_left) for feature in range(5) for last_left in range(N_BINS))
+        assert gain(node, *split) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("row_share", [1, 0.2])
+def test_forest_learns_an_interaction_and_equals_a_walk_down_each_tree(row_share):
     features = np.random.default_rng(0).normal(size=(6000, 5)).astype(np.float32)
     labels = ((features[:, 0] > 0.5) ^ (features[:, 1] > -0.3)).astype(float)
-    forest = fit_forest(features[:5000], labels[:5000])
+    forest = fit_forest(features[:5000], labels[:5000], row_share=row_share)
     assert ((forest.probabilities(features[5000:]) > 0.5) == labels[5000:]).mean() > 0.96
 
     def leaf_value(tree, row):

@@ -20,6 +20,7 @@ SECOND = "Residents were asked to boil their water. The council meets again on M
 OTHER = "I have lived here for years, and this happens every spring. Nobody ever does anything about it."
 STORY = f"<h1>River closes road</h1><p>{FIRST}<p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
+MARKUP = [*"<p> </p> <div> </div> <li> <a> </a> <svg> <td> <tr/> </> <![ <! < & x . </i>".split(), "<i class=ad>", " "]
 LAYOUTS = [
     f"<header><h1><a href=/>Gazette</a></h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<section id=comments><h2>Comments</h2>{f'<article><p>{OTHER}</p></article>' * 9}</section></main>"
@@ -57,7 +58,7 @@ def test_blocks_are_decoded_and_normalised():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <svg> <td> <tr/> </> <![ <! < & x .".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_nested_ranges(model, parts):
     nodes = parse_pages(["".join(parts)])
     assert all(parent < node < nodes.end[node] <= nodes.end[parent] for node, parent in enumerate(nodes.parent) if node)
@@ -70,21 +71,43 @@ def test_hand_written_layouts(model, index):
 
 
 @pytest.mark.parametrize("layout", page_layouts.LAYOUTS)
-def test_share_of_exact_pages_by_layout(model, layout, record_property):
+def test_share_of_exact_pages_by_layout(model, layout):
     pages, truths = zip(*(page_layouts.filled(layout, seed) for seed in range(1000, 1200)))
-    share = sum(map(str.__eq__, main_texts(list(pages), model), truths)) / len(pages)
-    record_property("share", share)
-    # With no telling markup, a short second half after an advert looks much like a notice.
-    assert share >= (0.5 if layout.startswith("split") else 0.9)
+    assert sum(map(str.__eq__, main_texts(list(pages), model), truths)) >= 0.9 * len(pages)
 
 
-def test_held_out_precision_and_recall(model):
-    pages, truths = zip(*map(example_page, range(10**6, 10**6 + 300)))
+def block_precision_and_recall(model, examples):
+    pages, truths = zip(*examples)
     found, true = (
         {(page, block) for page, text in enumerate(texts) for block in text.split("\n\n")}
         for texts in (main_texts(list(pages), model), truths)
     )
-    assert len(found & true) > 0.96 * max(len(found), len(true))
+    return len(found & true) / len(found), len(found & true) / len(true)
+
+
+def test_held_out_precision_and_recall(model):
+    assert min(block_precision_and_recall(model, map(example_page, range(10**6, 10**6 + 300)))) > 0.96
+
+
+def test_precision_and_recall_on_layouts_that_nothing_was_tuned_on(model):
+    examples = (page_layouts.filled(layout, seed) for layout in page_layouts.UNSEEN_LAYOUTS for seed in range(100))
+    assert min(block_precision_and_recall(model, examples)) >= 0.95
+
+
+def test_a_named_run_is_a_child_of_its_block_and_can_be_cut_from_it():
+    nodes = parse_pages(["<p>One<span class=ad> two <b>2</b></span>, three <i class=share>four</i></p>"])
+    assert (nodes.parent[2:], nodes.text[2:]) == ([1, 2, 2], ["One, three", "two 2", "four"])
+    assert [nodes.block_text(2, runs) for runs in ([3, 4], [4], [])] == [
+        "One two 2, three four",
+        "One, three four",
+        "One, three",
+    ]
+
+
+def test_an_inline_advert_goes_while_comments_in_program_text_stay(model):
+    code = "<pre><code>x = 1 <span class='token comment'># the first value</span></code></pre>"
+    page = f"<article>{STORY}{code}<p>{FIRST} <span class=advert>Buy boots now!</span> {SECOND}</p></article>"
+    assert main_texts([page], model)[0].split("\n\n")[3:] == ["x = 1 # the first value", f"{FIRST} {SECOND}"]
 
 
 def test_odd_pages(spark, model):
