@@ -24,6 +24,7 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_certain: boo
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("is_certain", pa.bool_())]
 _SCORE_STEPS = 100
 _CALIBRATION_FOLDS = 4
+_FOREST = {"n_trees": 90, "depth": 6, "row_share": 0.3}
 
 
 @dataclass(frozen=True)
@@ -53,14 +54,18 @@ class PiiModel:
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A candidate is right if it is an annotated span, and wrong if it touches none. Others teach nothing."""
+    """A candidate is right if it is an annotated span. One that might help to cover such a span teaches nothing."""
     fields = {"draw": pa.int64(), "kind": pa.string(), "features": pa.list_(pa.float32()), "label": pa.int32()}
     for batch in batches:
         rows = []
         for text, spans, draw in zip(*batch.to_pydict().values()):
             truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or ()}
-            for span in candidate_spans(text or ""):
-                if span in truth or all(span.end <= other.start or other.end <= span.start for other in truth):
+            candidates = candidate_spans(text or "")
+            missed = truth.difference(candidates)
+            for span in candidates:
+                is_inside = any(other.start <= span.start and span.end <= other.end for other in truth)
+                touches_missed = any(span.start < other.end and other.start < span.end for other in missed)
+                if span in truth or not (is_inside or touches_missed):
                     features = np.array(span_features(text, span), np.float32)
                     rows.append(dict(zip(fields, (draw, span.kind, features, int(span in truth)))))
         yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
@@ -97,7 +102,7 @@ def fit_pii_model(annotated: DataFrame, precision: float = 0.97, max_training_ro
     candidates = materialize(candidates.mapInArrow(_labelled_candidates, schema))
     is_held_out = F.col("draw") % _CALIBRATION_FOLDS == 0
     sample = bounded_sample(candidates.where(~is_held_out), ["draw", "features"], max_training_rows)
-    forest = fit_on_sample(sample, depth=5)
+    forest = fit_on_sample(sample, **_FOREST)
     return PiiModel(forest, _calibrate(candidates.where(is_held_out), forest, precision))
 
 
@@ -129,7 +134,8 @@ def _redacted(text: str, spans: list[Span]) -> str:
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Replace the spans that ``with_pii_spans`` finds in ``text`` by tags such as ``[EMAIL]``.
 
-    Overlapping spans share the tag of the first. Null texts stay null, and all else is unchanged.
+    Overlapping spans share the tag of the first. Null texts stay null, and all else is unchanged: every
+    row stays, also a repeated one, and an empty table stays empty.
     """
 
     def replace(texts: pa.Array) -> pa.Array:

@@ -44,6 +44,11 @@ def _is_ip(value: str) -> bool:
 
 
 _KEY_PREFIX = r"gh[opsu]_|sk[-_]|xox[abp]-|eyJ"
+_BLOCK_START, _BLOCK_END = (f"-----{edge} [A-Z0-9 ]{{1,40}}-----" for edge in ("BEGIN", "END"))
+_PRIVATE_BLOCK = regex.compile("-----BEGIN [A-Z0-9 ]{0,20}PRIVATE")
+_KNOWN_KEY = regex.compile(rf"A[KS]IA[A-Z0-9]{{16}}$|{_KEY_PREFIX}|{_PRIVATE_BLOCK.pattern}")
+# How far before a line the start of its key block is sought.
+_MAX_BLOCK_CHARS = 8000
 
 # Whether a value of the right shape also passes its kind's checksum or range test.
 _IS_VALID: dict[str, Callable[[str], bool]] = {
@@ -53,7 +58,7 @@ _IS_VALID: dict[str, Callable[[str], bool]] = {
     "phone": lambda value: 10 <= len(_digits(value)) <= 15,
     "national_id": lambda value: not regex.match(r"000|666|9|....00|.*0000", value),
     "bank_account": lambda value: iban_remainder(value) == 1,
-    "secret": lambda value: bool(regex.match(rf"A[KS]IA[A-Z0-9]{{16}}$|{_KEY_PREFIX}", value)),
+    "secret": lambda value: bool(_KNOWN_KEY.match(value)),
 }
 
 # Valid matches of these are personal data wherever they stand.
@@ -67,6 +72,7 @@ _CERTAIN = {
 _AT = r"(?: ?[\[({<](?i:at)[\])}>] ?| AT | ?@ ?)"
 _DOT = r"(?: ?[\[({<](?i:dot)[\])}>] ?| (?i:dot) |\.)"
 _DIGITS = tuple("0123456789")
+_SPOKEN_CUES = tuple(case(f"{cue} ") for cue in ("password", "bearer") for case in (str.lower, str.title, str.upper))
 
 # High-recall generators: a kind, strings of which every match holds one, and a pattern whose first group is
 # the candidate. A group in a lookahead proposes a candidate at every possible start.
@@ -82,17 +88,28 @@ _GENERATORS = [
         ("phone", _DIGITS, r"(?<![\w.+/-])((?:\+[0-9]{1,3}[ .-]?)?[0-9]{2,12}(?:[ ./-][0-9]{2,8}){0,4})(?!\w)"),
         ("national_id", _DIGITS, r"(?<![\w-])([0-9]{3}([ -])[0-9]{2}\2[0-9]{4})(?![\w-])"),
         ("bank_account", _DIGITS, r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
-        ("secret", ("=", ":"), r"""[=:](?<=\w["']? ?.) ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", ("=", ":"), r"""[=:](?<=\w["']? ?.) ?["']?(?!//|[\w+]{1,20}://)([^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", ("=",), r"""=(?<=[?&]\w{1,40}=)([^\s"'&]{5,}[^\s"'&,;.])"""),
+        ("secret", _SPOKEN_CUES, rf"""(?:{'|'.join(_SPOKEN_CUES)})(?:is:? |was )?["']?([^\s"']{{5,}}[^\s"',;.])"""),
+        ("secret", ("://",), r"://[^\s:/@]*+:([^\s/]+)@"),
+        ("secret", ("-----BEGIN",), rf"({_BLOCK_START}(?:[^-]++|-(?!----))*+{_BLOCK_END})"),
+        ("secret", ("-----BEGIN",), rf"({_BLOCK_START}(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{{16,}}+)++)"),
     )
 ]
-# A long token with a key's prefix, a digit or four capitals in a row. No string is common to all of these.
-_LONG_TOKEN = regex.compile(
-    rf"(?<![\w/+-])(?=[A-Za-z0-9_/+-]{{20}})(?={_KEY_PREFIX}|[A-Za-z_/+-]*?(?:[0-9]|[A-Z]{{4}}))[A-Za-z0-9_/+-]++=*"
+# A long token with a key's prefix, a digit or three capitals; and a chain of tokens with dots between them, of
+# which one is long. No string is common to all of these.
+_LONG_TOKENS = (
+    regex.compile(
+        rf"(?<![\w/+-])(?=[A-Za-z0-9_/+-]{{20}})(?={_KEY_PREFIX}|[A-Za-z_/+-]*+[0-9]|(?:[a-z_/+-]*+[A-Z]){{3}})"
+        r"[A-Za-z0-9_/+-]++(?:=++(?![\w\"']))?"
+    ),
+    regex.compile(r"(?a)(?<![\w.-])(?=(?:[\w-]{1,19}+\.)*+[\w-]{20})[\w-]++(?:\.[\w-]++)++"),
 )
 _IS_TOKEN_BYTE = bytes(bool(regex.match(r"[A-Za-z0-9_/+-]", chr(byte))) for byte in range(256))
-_MIN_CANDIDATE_LENGTH = 6
+_MIN_LENGTHS = dict.fromkeys(KINDS, 6) | {"secret": 1}
 
 # Words that announce a value of each kind, and words that announce a harmless number or code.
+PASSWORD_CUES = ("password", "passwd", "pwd", "pass", "passphrase", "passwort", "contraseña")
 CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
     "ip": ("ip", "ipv6", "address", "host", "client", "server"),
@@ -100,16 +117,22 @@ CUES = {
     "phone": ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
     "national_id": ("ssn", "social", "security", "taxpayer"),
     "bank_account": ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
-    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "bearer", "passwort", "contraseña"),
+    "secret": (*PASSWORD_CUES, "secret", "token", "key", "apikey", "bearer", "auth", "authorization", "credential"),
 }
 HARMLESS_CUES = (
     *("order", "invoice", "tracking", "serial", "part", "item", "sku", "isbn", "doi", "ref", "ticket", "id"),
     *("version", "build", "commit", "hash", "checksum", "md5", "sha1", "sha256", "uuid", "url", "path"),
+    *("sha512", "digest", "integrity", "etag", "base64", "file"),
     *("date", "time", "timestamp", "years", "pages", "total", "price", "population", "name", "type", "license"),
 )
 _CONTEXT_CHARS = 48
 _CONTEXT_WORD = regex.compile(r"[^\W_]+")
 _NO_CUE = 99
+# The parts of a name in camel or snake case, and what makes one sound like a word.
+_NAME_PART = regex.compile(r"\p{Lu}?\p{Ll}++|\p{Lu}+(?!\p{Ll})|\d++")
+_SPEAKABLE = regex.compile(r"(?i)(?=...)(?:[^aeiouy\d]{0,4}+[aeiouy]{1,3}+)++[^aeiouy\d]{0,5}+")
+_CAMEL_JOINT = regex.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+_YEAR = regex.compile(r"(?<!\d)(?:1[5-9]|20)\d\d(?!\d)")
 
 
 def _holds_any(text: str, parts: tuple[str, ...]) -> bool:
@@ -117,7 +140,7 @@ def _holds_any(text: str, parts: tuple[str, ...]) -> bool:
 
 
 def _holds_long_run(text: str) -> bool:
-    """Whether 20 token characters stand in a row, as in every match of ``_LONG_TOKEN``, which is slower to seek."""
+    """Whether 20 token characters stand in a row, as in every match of the slower ``_LONG_TOKENS``."""
     return b"\1" * 20 in text.encode("ascii", "replace").translate(_IS_TOKEN_BYTE)
 
 
@@ -133,8 +156,8 @@ def candidate_spans(text: str) -> list[Span]:
     triggered = ((kind, pattern) for kind, triggers, pattern in _GENERATORS if _holds_any(text, triggers))
     found = {Span(kind, *match.span(1)) for kind, pattern in triggered for match in pattern.finditer(text)}
     if _holds_long_run(text):
-        found.update(Span("secret", *match.span()) for match in _LONG_TOKEN.finditer(text))
-    return sorted(span for span in found if span.end - span.start >= _MIN_CANDIDATE_LENGTH)
+        found.update(Span("secret", *match.span()) for pattern in _LONG_TOKENS for match in pattern.finditer(text))
+    return sorted(span for span in found if span.end - span.start >= _MIN_LENGTHS[span.kind])
 
 
 def _character_class(character: str) -> int:
@@ -146,11 +169,37 @@ def _cue_distance(words: list[str], cues: tuple[str, ...]) -> int:
     return next((distance for distance, word in enumerate(words) if word in cues), _NO_CUE)
 
 
+def _word_likeness(value: str) -> list[float]:
+    """How much a value is made of speakable words, as names and prose are and generated keys are not."""
+    parts = _NAME_PART.findall(value)
+    letters = "".join(filter(str.isalpha, parts)).lower()
+    n_chars, n_speakable = sum(map(len, parts)), sum(map(len, filter(_SPEAKABLE.fullmatch, parts)))
+    return [
+        n_speakable / max(n_chars, 1),
+        n_chars - n_speakable,
+        n_chars / max(len(parts), 1),
+        sum(map(str.isdigit, parts)),
+        *(sum(map(letters.count, group)) / max(len(letters), 1) for group in ("aeiou", "jqxz")),
+        all(character.isalpha() or character in "_-." for character in value),
+        value[0] in "$<{%*[" or value[-1] in ">}])",
+        _holds_any(value, ("(", "[")),
+    ]
+
+
+def _block_around(text: str, start: int) -> int:
+    """1 inside a private key block, -1 inside any other such block, and 0 elsewhere."""
+    opening = text.rfind("-----BEGIN", max(start - _MAX_BLOCK_CHARS, 0), start)
+    if opening < 0 or text.find("-----END", opening, start) >= 0:
+        return 0
+    return 1 if _PRIVATE_BLOCK.match(text, opening) else -1
+
+
 def span_features(text: str, span: Span) -> list[float]:
     """The kind of a candidate, the format of its value, and the characters and cue words around it."""
     value = text[span.start : span.end]
     before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + _CONTEXT_CHARS]
-    words_before, words_after = _CONTEXT_WORD.findall(before.lower())[::-1], _CONTEXT_WORD.findall(after.lower())
+    words_before = _CONTEXT_WORD.findall(_CAMEL_JOINT.sub(" ", before).lower())[::-1]
+    words_after = _CONTEXT_WORD.findall(after.lower())
     classes, counts = [_character_class(character) for character in value], Counter(value)
     groups = [len(group) for group in _CONTEXT_WORD.findall(value)] or [0]
     return [
@@ -159,15 +208,22 @@ def span_features(text: str, span: Span) -> list[float]:
         len(value),
         len(_digits(value)),
         *(classes.count(character_class) / len(value) for character_class in range(2, 6)),
-        *(counts[mark] for mark in " .-/(+:@"),
+        *(counts[mark] for mark in " .-/(+:@_="),
         *(len(groups), groups[0], groups[-1], min(groups), max(groups)),
         value[0] == "0",
-        sum(counts[digit] for digit in "0123456789abcdef") / len(value),
+        len(_YEAR.findall(value)) / len(groups),
+        *_word_likeness(value),
+        max(sum(counts[digit] for digit in f"0123456789{letters}") for letters in ("abcdef", "ABCDEF")) / len(value),
         sum(one != other for one, other in zip(classes, classes[1:])) / len(value),
         -sum(count * math.log2(count / len(value)) for count in counts.values()) / len(value),
         _character_class(before[-1:]),
         _character_class(after[:1]),
         before.rstrip(" \"'").endswith(("=", ":")),
+        after[:1] == "@",
+        "/" in before.rpartition(" ")[2].rpartition("\n")[2],
+        _block_around(text, span.start),
+        _cue_distance(words_before, PASSWORD_CUES),
+        _cue_distance(_CONTEXT_WORD.findall(value[:_CONTEXT_CHARS].lower()), HARMLESS_CUES),
         _cue_distance(words_before, CUES[span.kind]),
         _cue_distance(words_after, CUES[span.kind]),
         _cue_distance(words_before, HARMLESS_CUES),

@@ -1,27 +1,40 @@
 """Labelled texts for the personal-data model, for users who have no annotated corpus.
 
 Every value is drawn at random, so none belongs to anybody. Personal values and harmless look-alikes
-are set into invented prose, with and without words that announce them.
+are set into invented prose, with and without words that announce them. Most keys come in a format that
+is invented on the spot. So the model cannot learn a list of prefixes, and is calibrated on formats it never saw.
 """
 
 import string
 from collections.abc import Iterator
 from random import Random
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from residua.llm import filler
-from residua.llm.pii_candidates import CUES, HARMLESS_CUES, Span, iban_remainder, luhn_remainder
+from residua.llm.pii_candidates import CUES, HARMLESS_CUES, PASSWORD_CUES, Span, iban_remainder, luhn_remainder
 
-# In a format, each of these characters stands for a random one of its alphabet, and ~ for an invented word.
+# In a format, each of these characters stands for a random one of its alphabet.
 _ALPHABETS = {
     "#": string.digits,
     "%": "23456789",
     "&": "0123456789abcdef",
     "^": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
+    "§": string.ascii_letters + string.digits + "_-",
+    "¶": string.ascii_letters + string.digits + "+/",
+    "£": string.ascii_letters,
+    "¢": string.ascii_lowercase + string.digits,
+    "¡": "!#$%&*@_",
 }
+# These stand for an invented word in lower, title and upper case, and for a word that announces a secret.
+_WORD_CASES = {"~": str.lower, "¬": str.title, "°": str.upper}
+_CUE_MARK = "¤"
+_ONSETS = ("", "", "ch", "st", "pr", "tr", "th", "sh", "cl", "qu", "str", *"bccddfghjkllmmnnpprrssttvw")
+_VOWELS = ("ea", "ou", "io", "y", *"aaeeeiioou")
+_CODAS = ("", "", "", "", "nd", "ng", "st", "ck", "ct", "sch", "tz", "x", *"dlmnnrrsst")
 
 # Formats that are personal data by their look alone. A final ? is the Luhn digit; ?? are IBAN check digits.
 _EVIDENT = {
@@ -37,23 +50,48 @@ _EVIDENT = {
 _AMBIGUOUS = {
     "phone": ("%#########", "%##-####", "0### #######", "0# ## ## ## ##", "0##/#######", "%## ### ###"),
     "national_id": ("2## %# %###",),
-    "secret": (*("&" * n for n in (12, 18, 24, 32, 40, 64)), *("*" * n for n in (10, 16, 28, 40)), "~~##", "~^~#!"),
+    "secret": (
+        *("&" * n for n in (12, 18, 24, 32, 40, 64)),
+        *("*" * n for n in (10, 12, 16)),
+        "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&",
+    ),
 }
+_PASSWORDS = ("~#", "~##", "¬##¡", "¬¡20##", "~¬#", "¬#~¡#", "**¡*****¡*", "********", "£££#£££££#££££", "¢" * 12)
+# What stands after a secret's cue and is none: prose, names in program text, and placeholders.
+_PLAIN_WORDS = ("~", "~", "~", "~~", "~~", "¬")
+_NO_SECRETS = (
+    *("~_~", "~_¤", "~¬", "¬¬", "~-~", "°_°", "~.~", "~.~_¤", "~_~()", "~.~(~)", "~.~[", "~[#]"),
+    *("${°_°}", "$°_°", "<~-¤>", "{{~}}", "{¤}", "~_¤_~", "/~/~/~.~", "xxxxxxxx"),
+)
 # Formats that are harmless everywhere. A final ¿ is any digit but the Luhn digit.
+_DATES = ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "18##-19##", "20##/20##", "19## 19## 20##")
 _HARMLESS = (
-    *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1#:3#:4#", "### ### ###.##", "##.###.###", "######"),
+    *(*_DATES, "1#:3#:4#", "### ### ###.##", "##.###.###", "######"),
     *("#.##.####", "##.######", "978-#-###-#####-#", "978#########¿", "16##########¿", "###############¿"),
     *("#### #### #### ###¿", "## ## ## ##", "9##-00-####", "AB00############", "&&:&&:&&", "~~~", "~_~_~", "~-~"),
     *("&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "https://~.org/~/20##/~-~-~-~", "/~/~/~_~#/~/~", "~@#.##.#"),
+    *("~¬¬¬¬", "¬¬¬¬#", "^^^¬¬¬¬", "°_°_°_°", "°_°#_°_°", "°°°°", "~_~_~##_~_v#", "~-~-~-~-20##", "¬-¬-¬-¬", "sk-~-~-~"),
+    *("~.~.~.¬¬¬¬", "~.~_~_~_~_~", "~-~-~-#.#.#-~_##.~", "°_20######_######_~.~", "~/¬¬/¬¬.~", "~-~-~-~.~.com"),
+    *("https://~.com/~/" + "§" * 33 + "/~", "https://~.com/~/" + "&" * 40, "~-~." + "&" * 20 + ".js", "0x" + "&" * 24),
+    *("sha512-" + "¶" * 86 + "==", "data:image/png;base64," + "¶" * 120, "https://~.com/~?~=~+~"),
+    *("20##-0#-1# 1#:3#:4#", "### 20##-1#-2# 0#:3#", "1##.1##.#.#/2#"),
 )
+_QUOTES = ("'", '"')
 _INTRODUCTIONS = ("{} ", "{}: ", "{} is ", "{} no. ", "{}=")
-_ASSIGNMENTS = ("{}=", "{}: ", '{} = "', "{} = ", '"{}": "', "api_{}='")
+_ASSIGNMENTS = ("{}=", "{}: ", '{} = "', "{} = ", '"{}": "', "api_{}='", "?{}=", "{} ", "{} is ")
+
+
+def _word(random: Random) -> str:
+    return "".join(random.choice(part) for part in (_ONSETS, _VOWELS, _CODAS) * random.choice((1, 2, 2, 3)))
 
 
 def _value(random: Random, form: str) -> str:
-    value = "".join(
-        filler.words(random, 1, 1) if mark == "~" else random.choice(_ALPHABETS.get(mark, mark)) for mark in form
-    )
+    def drawn(mark: str) -> str:
+        if mark in _WORD_CASES:
+            return _WORD_CASES[mark](_word(random))
+        return random.choice(CUES["secret"] if mark == _CUE_MARK else _ALPHABETS.get(mark, mark))
+
+    value = "".join(map(drawn, form))
     if "??" in value:
         return value.replace("??", f"{98 - iban_remainder(value.replace('??', '00')):02}")
     if value[-1] in "?¿":
@@ -62,44 +100,101 @@ def _value(random: Random, form: str) -> str:
     return value
 
 
-def _mention(random: Random) -> tuple[str, str, str | None]:
-    """What introduces a value, the value, and its kind if it is personal."""
+def _invented_key_format(random: Random) -> str:
+    """A prefix and one or more random bodies, as services issue them."""
+    alphabet, joint = random.choice("****§§§¶£¢^&"), random.choice("__--.")
+    prefix = "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 5)))
+    prefix = random.choice((prefix, prefix, prefix.upper(), "~", f"{prefix}{joint}~", f"{prefix}{joint}v#")) + joint
+    bodies = [alphabet * random.choice((32, 40, 64) if alphabet == "&" else (20, 22, 24, 28, 32, 36, 40, 48, 64, 90))]
+    bodies += [alphabet * random.randint(6, 40) for _ in range(random.choice((0, 0, 0, 1, 2)))]
+    return prefix * (alphabet == "&" or random.random() < 0.7) + joint.join(random.sample(bodies, len(bodies)))
+
+
+def _key_block(random: Random, label: str) -> str:
+    widths = [random.choice((64, 70))] * random.randint(1, 6) + [random.randint(16, 60)]
+    lines = [_value(random, "¶" * width) for width in widths]
+    lines = [f"-----BEGIN {label}-----", *lines, *[f"-----END {label}-----"] * (random.random() < 0.8)]
+    return random.choice(("\n", "\n", "\\n", " ")).join(lines)
 
-    def introduction(cues: tuple[str, ...], kind: str | None) -> str:
-        cue = random.choice((str.lower, str.lower, str.capitalize, str.upper))(random.choice(cues))
-        return random.choice(_ASSIGNMENTS if kind == "secret" else _INTRODUCTIONS).format(cue)
 
+class _Mention(NamedTuple):
+    """A value between what introduces and what closes it, and its kind if it is personal."""
+
+    introduction: str
+    value: str
+    kind: str | None
+    closing: str = ""
+
+
+def _introduction(random: Random, cues: tuple[str, ...], kind: str | None) -> str:
+    cue = random.choice((str.lower, str.lower, str.capitalize, str.upper))(random.choice(cues))
+    return random.choice(_ASSIGNMENTS if kind == "secret" else _INTRODUCTIONS).format(cue)
+
+
+def _secret_mention(random: Random) -> _Mention:
+    """A key, password or key block, or something harmless in the place of one."""
+    cue, harmless, other = (_introduction(random, own, "secret") for own in (CUES["secret"], HARMLESS_CUES, ("~",)))
+    key, other, draw = _value(random, _invented_key_format(random)), _value(random, other), random.random()
+    if draw < 0.35:
+        return _Mention(random.choice(("", "", cue, other)), key, "secret")
+    if draw < 0.4:
+        return _Mention(harmless, _value(random, random.choice("*¶¢") * random.randint(20, 64)), None)
+    if draw < 0.44:
+        web_token = _value(random, ".".join(start + "§" * random.randint(17, 90) for start in ("eyJ", "eyJ", "")))
+        return _Mention(random.choice(("", cue, harmless)), web_token, "secret")
+    if draw < 0.5:
+        label = random.choice(("", "RSA ", "EC ", "OPENSSH ")) + random.choice(("PRIVATE KEY", "PUBLIC KEY"))
+        label = random.choice((label, label, label, "CERTIFICATE"))
+        return _Mention(random.choice(("", cue)), _key_block(random, label), "secret" if "PRIVATE" in label else None)
+    if draw < 0.58:
+        kind = random.choice(("secret", "secret", "secret", None))
+        form = random.choice((*_PASSWORDS, "~", "~", "°") if kind else ("${°}", "<¤>", "{~}"))
+        start, host = _value(random, "~://~:"), random.choice(("@~/~", "@~:####/~", "@~.~.com", "@~-~.~.org/~/~.git"))
+        return _Mention(random.choice(("", harmless)) + start, _value(random, form), kind, _value(random, host))
+    if draw < 0.72:
+        cue = _introduction(random, (*PASSWORD_CUES, "secret"), "secret")
+        form = random.choice(_PASSWORDS + _PLAIN_WORDS * cue.endswith(_QUOTES))
+        introduction, kind = random.choice(((cue, "secret"), (cue, "secret"), (harmless, None), (other, None)))
+        return _Mention(introduction, _value(random, form), kind)
+    forms = _NO_SECRETS + _PLAIN_WORDS * (not cue.endswith(_QUOTES) or "key" in cue.lower())
+    return _Mention(cue, _value(random, random.choice(forms)), None)
+
+
+def _mention(random: Random) -> _Mention:
     def unrelated(kind: str | None) -> str:
-        return random.choice(("", introduction(HARMLESS_CUES, kind), introduction((filler.words(random, 1, 1),), kind)))
+        return random.choice(("", *(_introduction(random, cues, kind) for cues in (HARMLESS_CUES, (_word(random),)))))
 
     draw = random.random()
     if draw < 0.35:
+        return _secret_mention(random)
+    if draw < 0.55:
         kind = random.choice(list(_EVIDENT))
-        return random.choice(("", introduction(CUES[kind], kind))), _value(random, random.choice(_EVIDENT[kind])), kind
-    if draw < 0.7:
+        introduction = random.choice(("", _introduction(random, CUES[kind], kind)))
+        return _Mention(introduction, _value(random, random.choice(_EVIDENT[kind])), kind)
+    if draw < 0.73:
         kind, form = random.choice([(kind, form) for kind, forms in _AMBIGUOUS.items() for form in forms])
         if random.random() < 0.5:
-            return introduction(CUES[kind], kind), _value(random, form), kind
-        return unrelated(kind), _value(random, form), None
-    if draw < 0.74:
-        return "", filler.words(random, 4, 6).replace(" ", "").upper(), None
-    return unrelated(None), _value(random, random.choice(_HARMLESS)), None
+            return _Mention(_introduction(random, CUES[kind], kind), _value(random, form), kind)
+        return _Mention(unrelated(kind), _value(random, form), None)
+    if draw < 0.77:
+        return _Mention(_introduction(random, CUES["phone"], None), _value(random, random.choice(_DATES)), None)
+    return _Mention(unrelated(random.choice((None, "secret"))), _value(random, random.choice(_HARMLESS)), None)
 
 
 def example_text(seed: int) -> tuple[str, list[Span]]:
     """One text and the spans of its personal values."""
     random, text, spans = Random(seed), "", []
     for _ in range(6):
-        introduction, value, kind = _mention(random)
+        introduction, value, kind, closing = _mention(random)
         text += filler.words(random, 1, 12) + random.choice("   \n") + introduction
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
-        quote = introduction[-1] if introduction.endswith(("'", '"')) else ""
-        text += value + quote + random.choice((" ", " ", ". ", ", ", "\n"))
+        quote = introduction[-1] if introduction.endswith(_QUOTES) else ""
+        text += value + closing + quote + random.choice((" ", " ", ". ", ", ", "\n"))
     return text, spans
 
 
-def example_texts(spark: SparkSession, n_texts: int = 3000) -> DataFrame:
+def example_texts(spark: SparkSession, n_texts: int = 5000) -> DataFrame:
     """A table of ``text`` and ``spans`` for ``fit_pii_model``. The same ``n_texts`` give the same rows."""
     span_lists = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

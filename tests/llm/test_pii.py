@@ -3,15 +3,19 @@
 import re
 import time
 from hashlib import sha256
+from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from residua.llm import queries
+from residua.llm import pii, queries
+from residua.llm.boosting import fit_forest
 from residua.llm.pii import fit_pii_model, redact, with_pii_spans
 from residua.llm.pii_candidates import candidate_spans, certain_spans
 from residua.llm.pii_examples import example_text, example_texts
+from tests.llm import secret_samples
 from tests.llm.support import bag, table_rows, with_clashing_columns
 
 PATTERNS = {
@@ -48,7 +52,10 @@ def test_certain_spans_equal_the_plain_patterns(parts):
     assert certain_spans("".join(parts)) == plain_spans("".join(parts))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "+", "a@", "a=", "a dot ", "A:", "+1(", "0."])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "1 ", "a.", "+", "a@", "a=", "a dot ", "A:", "+1(", "0.", "://a:", "&a=", "-----BEGIN A-----", "-", "."],
+)
 def test_long_runs_take_linear_time(unit):
     text, began = unit * 100_000 + " 1.2.3.4 @ =", time.process_time()
     assert certain_spans(text)[-1].kind == "ip"
@@ -107,6 +114,66 @@ def test_keys_without_a_digit_are_found_and_redacted_in_prose(spark, model):
         assert row.text == row.sentence.format("[SECRET]")
 
 
+def redacted(model, texts):
+    return [pii._redacted(text, list(spans)) for text, spans in zip(texts, model.find(texts))]
+
+
+@pytest.mark.parametrize("name", secret_samples.KEY_FORMATS)
+def test_keys_in_formats_left_out_of_training_are_redacted_whole(model, name):
+    random, sentences = Random(0), secret_samples.SENTENCES * 50
+    found = redacted(model, [sentence.format(secret_samples.key(name, random)) for sentence in sentences])
+    assert np.mean([text == sentence.format("[SECRET]") for text, sentence in zip(found, sentences)]) >= 0.9
+
+
+def test_private_key_blocks_and_web_tokens_are_redacted_whole(model):
+    random, labels = Random(0), ("PRIVATE KEY", "RSA PRIVATE KEY", "ENCRYPTED PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+    secrets = [secret_samples.key_block(label, random) for label in labels * 5]
+    secrets += [secrets[0].replace("\n", "\\n"), secrets[1].replace("\n", "\nProc-Type: 4,ENCRYPTED\n\n", 1)]
+    secrets += ["\n".join(secrets[2].split("\n")[:3]), *(secret_samples.web_token(random) for _ in range(50))]
+    for sentence in (*secret_samples.SENTENCES, '"private_key": "{}",', "after commit {} failed"):
+        assert set(redacted(model, [sentence.format(secret) for secret in secrets])) == {sentence.format("[SECRET]")}
+
+
+@pytest.mark.parametrize("password", ["hunter2", "Tr0ub4dor$3", "xK9vLq27RmWz", "Summer2019!"])
+def test_passwords_in_addresses_settings_and_prose_are_redacted(model, password):
+    sentences = ["Open postgres://admin:{}@localhost/db now", "REDIS=redis://:{}@cache:6379", "My password is {}."]
+    sentences += ["dbPassword = '{}'", "https://example.org/login?user=jo&password={}&next=home"]
+    assert redacted(model, [each.format(password) for each in sentences]) == [s.format("[SECRET]") for s in sentences]
+
+
+def test_harmless_words_names_and_numbers_stay_also_after_a_cue(model):
+    texts = [
+        "The key: understanding how the parts fit together. Her secret: patience, mostly.",
+        "primary key = customer_id",
+        "Call 1990-2005 the golden years.",
+        "The password is required, and the token: expired.",
+        "token = self.next_token() and api_key = os.environ['API_KEY']",
+        "password: ${DB_PASSWORD} in postgres://admin:${DB_PASSWORD}@localhost/db",
+        "An sk-learn-compatible-estimator calls AbstractSingletonProxyFactoryBean.getObjectType twice.",
+        "Raise MAX_CONCURRENT_HTTP2_STREAMS, then read https://example.org/blog/2019/how-we-scaled-our-database",
+        "Install numpy-1.26.4-cp312-cp312-manylinux_2_17_x86_64.whl first.",
+        secret_samples.key_block("CERTIFICATE", Random(0)),
+    ]
+    assert redacted(model, texts) == texts
+
+
+def test_thresholds_equal_a_search_over_every_step(spark):
+    random = np.random.default_rng(0)
+    features = random.random((900, 1), np.float32)
+    labels = (random.random(900) < np.where(np.arange(900) % 3, 1.3 * features[:, 0], 0.2)).astype(int)
+    forest, kinds = fit_forest(features, labels, n_trees=8, depth=2), np.array(["ip", "card", "secret"] * 300)
+    rows = zip(kinds.tolist(), features.tolist(), labels.tolist())
+    found = pii._calibrate(spark.createDataFrame(rows, "kind string, features array<float>, label int"), forest, 0.85)
+
+    def errors(kind, threshold):
+        is_accepted, truth = forest.probabilities(features[kinds == kind]) >= threshold, labels[kinds == kind]
+        return (is_accepted != truth).sum() if truth[is_accepted].sum() >= 0.85 * is_accepted.sum() else np.inf
+
+    assert found["ip"] == found["email"] == np.inf and found["card"] < 1
+    for kind in ("ip", "card", "secret"):
+        assert errors(kind, found[kind]) == min(errors(kind, step / 100) for step in range(101))
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, model):
     docs = with_clashing_columns(odd_docs)
     assert bag(redact(docs, model)) == bag(docs)
