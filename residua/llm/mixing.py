@@ -6,6 +6,9 @@ Serving all queues by finish time keeps every prefix of the mix close to the tar
 mix ends at the total budget. See Demers, Keshav and Shenker, "Analysis and Simulation of a Fair
 Queueing Algorithm" (SIGCOMM 1989).
 
+A queue is only as fair as its entries are small. So a document that is long for its source's target is
+queued in several entries, and the end of the mix may fall inside it.
+
 Running totals are taken over range partitions, so no task holds a whole source.
 """
 
@@ -18,9 +21,11 @@ from residua.functions.values import constant
 from residua.llm.frames import document_key, unused_name, with_running_total
 from residua.llm.texts import words_of
 from residua.operators.joins import join_skewed
-from residua.operators.ordering import with_row_number
+from residua.operators.ordering import with_row_number, with_row_number_within
 from residua.scratch import materialize
 
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+
 
 def _queue() -> Column:
     """The source as a key that joins when it is null, and then sorts last."""
@@ -28,13 +33,22 @@ def _queue() -> Column:
 
 
 def _key() -> Column:
-    return document_key(_queue(), "text")
+    return document_key(_queue(), "text").alias("key")
+
+
+def _with_copy_numbers(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the rows with equal ``key`` from 1. That takes no shuffle if ``sizes`` has none."""
+    if sizes.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        return rows.withColumn("copy", F.lit(1).cast("bigint"))
+    spread = rows.withColumn("serial", F.monotonically_increasing_id())
+    return materialize(with_row_number_within(spread, "key", ["serial"], "copy").drop("serial"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Count the words of each ``text`` once. The other steps work on this narrow table."""
     size = F.size(words_of("text")).cast("bigint")
-    return materialize(docs.select(_key().alias("key"), "doc_id", "source", size.alias("size")))
+    sizes = materialize(docs.select(_key(), "doc_id", "source", size.alias("size")))
+    return _with_copy_numbers(sizes, sizes)
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -71,46 +85,58 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float = 1
     return sources.select("queue.source", "source_size", target.alias("target"), epochs.cast("int").alias("epochs"))
 
 
-def fair_schedule(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix in serving order: ``key``, ``source``, ``epoch``, ``words``, ``finish`` and ``served``.
+def fair_schedule(sizes: DataFrame, targets: DataFrame, seed: int = 0, tolerance: float = 0.002) -> DataFrame:
+    """The entries of the mix: ``key``, ``copy``, ``source``, ``epoch``, ``size``, ``words``, ``finish`` and ``served``.
 
-    ``served`` counts the words of the mix up to and including the entry, and never exceeds the sum of
-    the targets. Documents are taken whole, however long. Ties in finish time go by source. Rows equal
-    in id, source and text form one entry. Documents without words are not queued.
+    An entry sends the next ``words`` of its document's ``size``: all of them, unless they are more than
+    ``tolerance`` of the source's target. So every source ends that near to its target, or within a few words.
+    ``served`` counts the words of the mix up to and including the entry, and never exceeds the sum of the targets.
+    Ties in finish time go by source. Repeated rows are shuffled apart. Documents without words are not queued.
     """
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     queues = targets.where(F.col("target") > 0).withColumn("queue", _queue()).drop("source")
     queues = with_running_total(queues, ["queue"], "source_size", "queue_end")
-    entries = sizes.where(F.col("size") > 0).groupBy(_queue().alias("queue"), "key").agg(F.sum("size").alias("words"))
-    entries = materialize(join_skewed(entries, queues, ["queue"]).withColumn("draw", F.xxhash64(F.lit(seed), "key")))
-    entries = with_running_total(entries, ["queue", "draw", "key"], "words", "entry_end")
-
-    sent = F.col("epoch") * F.col("source_size") - (F.col("queue_end") - F.col("entry_end"))
-    timed = entries.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs"))).select(
-        "key", "queue.source", "epoch", "words", (sent / F.col("target")).alias("finish")
+    queued = sizes.where(F.col("size") > 0).select("key", "copy", "size", _queue().alias("queue"))
+    queued = join_skewed(queued, queues, ["queue"]).withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy"))
+    queued = with_running_total(materialize(queued), ["queue", "draw", "key", "copy"], "size", "document_end")
+
+    size, start, target = F.col("size"), F.col("start"), F.col("target")
+    sent_before = F.col("epoch") * F.col("source_size") - (F.col("queue_end") - F.col("document_end")) - size
+    most = F.ceil(tolerance * F.greatest(target, sent_before))
+    words = F.least(size - start, most)
+    entries = (
+        queued.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, most)))
+        .withColumns({"words": words, "finish": (sent_before + start + words) / target})
+        .select("key", "copy", "queue.source", "epoch", "size", "words", "finish")
     )
-    served = with_running_total(timed, ["finish", "source", "epoch", "key"], "words", "served")
-    return served.where(F.col("served") <= budget)
-
-
-def _copies(schedule: DataFrame) -> DataFrame:
-    return schedule.groupBy("key").agg(F.count("*").alias("copies"))
+    return with_running_total(entries, ["finish", "source"], "words", "served").where(F.col("served") <= budget)
 
 
 def mix_report(sizes: DataFrame, targets: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``copies`` and ``source``.
 
-    Null ids and repeated rows keep their rows. A null text has size 0. An empty table stays empty.
+    ``copies`` also counts a last one that is taken in part. Null ids and repeated rows keep their rows.
+    A null text has size 0. An empty table stays empty.
     """
     by_queue = targets.select(_queue().alias("queue"), "source_size", "target")
+    taken = schedule.groupBy("key", "copy").agg(F.sum("words").alias("taken"), F.max("epoch").alias("copies"))
     rows = join_skewed(sizes.withColumn("queue", _queue()), by_queue, ["queue"])
-    rows = join_skewed(rows, _copies(schedule), ["key"], "left").fillna({"copies": 0})
-    taken = F.col("copies") * F.col("size")
-    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", "source")
+    rows = rows.join(taken, ["key", "copy"], "left").fillna({"taken": 0, "copies": 0})
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns unchanged, as many times as the schedule takes it."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    taken = join_skewed(docs.withColumn(key, _key()), _copies(schedule).toDF(key, copies), [key])
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+def mixed_documents(docs: DataFrame, sizes: DataFrame, schedule: DataFrame, name: str = "turn") -> DataFrame:
+    """Each row of ``docs`` as many times as the schedule takes it, adding or replacing the struct ``name``.
+
+    That holds the row's ``epoch``, ``served`` (sort by it for the serving order) and ``cut_after``. The last
+    is null but for at most one row per source, inside which the mix ends: its text stops after that many
+    words. All else is unchanged. A row without words is never taken, and an empty table stays empty.
+    """
+    n_words = F.nullif(F.sum("words"), F.max("size")).cast("int").alias("cut_after")
+    turns = schedule.groupBy("key", "copy", "epoch").agg(F.struct("epoch", F.max("served").alias("served"), n_words))
+    rows, turn = _with_copy_numbers(docs.select(_key(), F.struct("*").alias("row")), sizes), unused_name(docs, "_turn")
+    mixed = rows.join(turns.toDF("key", "copy", "epoch", turn), ["key", "copy"]).select("row.*", turn)
+    cut_after = F.col(turn).cut_after
+    cut_text = F.when(cut_after.isNotNull(), F.array_join(F.slice(F.split("text", _WORD_END), 1, cut_after), ""))
+    return mixed.withColumns({"text": F.coalesce(cut_text, "text"), name: F.col(turn)}).drop(turn)

@@ -1,8 +1,11 @@
 """Mixing by fair queueing, against a plain statement of the targets and the queue."""
 
+import math
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from residua.llm import mixing, queries
 from tests.llm.support import bag, table_rows, with_clashing_columns, words
@@ -28,12 +31,28 @@ def check_report(report, rows):
     for row in report:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-    targets, largest = expected_targets(sizes), max(row.size for row in report)
+    targets = expected_targets(sizes)
     assert all(row.target == pytest.approx(targets[row.source]) for row in report)
-    assert all(row.source_size == sizes[row.source] and row.taken == row.copies * row.size for row in report)
-    assert max(row.copies for row in report) <= 3
-    assert sizes.total() - largest < taken.total() <= sizes.total()
-    assert all(abs(taken[source] - target) <= largest for source, target in targets.items())
+    assert all(row.source_size == sizes[row.source] for row in report)
+    assert all(row.copies == math.ceil(row.taken / max(row.size, 1)) <= 3 for row in report)
+    assert 0.998 * sizes.total() - 1 <= taken.total() <= sizes.total()
+    assert all(abs(taken[source] - target) <= 0.003 * target + 2 for source, target in targets.items())
+
+
+def plain_fair_queue(queues, targets, tolerance):
+    """Serve whichever source's next entry finishes first. ``queues`` lists each source's shuffled sizes."""
+    entries = []
+    for source, sizes in queues.items():
+        sent = 0
+        for size in sizes * 3:
+            most, end = math.ceil(tolerance * max(targets[source], sent)), sent + size
+            while sent < end:
+                n_words = min(most, end - sent)
+                sent += n_words
+                entries.append((sent / targets[source], source, n_words))
+    entries.sort()
+    served = accumulate(n_words for *_, n_words in entries)
+    return [(*entry, total) for entry, total in zip(entries, served) if total <= round(sum(targets.values()))]
 
 
 def plan(docs):
@@ -42,7 +61,9 @@ def plan(docs):
     return sizes, targets, mixing.fair_schedule(sizes, targets)
 
 
-def test_sample_meets_its_targets_without_python(spark, sample_dir, plans_of):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_sample_meets_its_targets_without_python(spark, data_root, plans_of, scale):
+    sample_dir = str(data_root / scale)
     spark.sparkContext.setJobDescription("source_mix")
     report = queries.source_mix(spark, sample_dir).collect()
     spark.sparkContext.setJobDescription(None)
@@ -57,11 +78,24 @@ def test_odd_rows_with_capped_sources(odd_docs, odd_rows):
     report = mixing.mix_report(sizes, targets, schedule).collect()
     check_report(report, [(doc_id, text, source) for doc_id, text, _, source, _ in odd_rows])
     assert any(row.target == 3 * row.source_size for row in report)
-    mixed = mixing.mixed_documents(docs, schedule)
-    assert mixed.columns == docs.columns
+    mixed = mixing.mixed_documents(docs, sizes, schedule)
+    assert mixed.columns == [*docs.columns, "turn"]
+    assert sum(len(words(row.text)) for row in mixed.collect()) == sum(row.taken for row in report)
     assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in report for _ in range(row.copies))
 
 
+def test_a_long_document_and_equal_rows_get_their_share_as_in_a_plain_fair_queue(spark):
+    rows = [(0, "w " * 20_000, "a long"), *[(1, "w " * 10, "b equal")] * 1000]
+    rows += [(number, "w " * (number % 50), "c usual") for number in range(2, 600)]
+    sizes, targets, schedule = plan(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    check_report(mixing.mix_report(sizes, targets, schedule).collect(), rows)
+
+    shuffled, targets = sizes.orderBy(F.xxhash64(F.lit(0), "key", "copy")).collect(), targets.select("source", "target")
+    queues = {source: [row.size for row in shuffled if row.source == source] for source, _ in targets.collect()}
+    served = sorted(bag(schedule, "finish", "source", "words", "served").elements())
+    assert served == plain_fair_queue(queues, dict(targets.collect()), 0.002)
+
+
 def test_every_prefix_is_fair_however_a_hot_source_is_split(spark, with_settings):
     docs = spark.range(3000).selectExpr("id doc_id", "repeat('w ', 1 + id % 9) text", "least(id % 5, 2) source")
     weights = spark.sql("select * from values (0, 3.0), (1, 0.0), (2, 2.0), (9, 5.0) as t(source, weight)")
