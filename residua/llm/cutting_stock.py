@@ -36,17 +36,23 @@ def _greedy_pattern(sizes: np.ndarray, available: np.ndarray, capacity: int) ->
     return pattern
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns, each used until one size runs out. That makes them feasible and independent."""
-    basis, left = np.zeros((len(sizes), len(sizes))), demand.copy()
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one size runs out, and the inverse of the matrix that has them as columns.
+
+    That makes them feasible and triangular, so each adds one elimination step to the inverse. ``np.linalg.inv``
+    is avoided, as some OpenBLAS builds deadlock in it after the process has forked, which starting Spark does.
+    """
+    basis, inverse, left = np.zeros((len(sizes), len(sizes))), np.eye(len(sizes)), demand.copy()
     is_open = np.ones(len(sizes), bool)
-    for pattern in basis:
-        pattern[:] = _greedy_pattern(sizes, is_open * np.ceil(left.clip(1)), capacity)
+    while is_open.any():
+        pattern = _greedy_pattern(sizes, is_open * np.ceil(left.clip(1)), capacity)
         held = np.flatnonzero(pattern)
         spent = held[(left[held] / pattern[held]).argmin()]
         left -= left[spent] / pattern[spent] * pattern
-        is_open[spent] = False
-    return basis
+        pivot_row = inverse[spent] / pattern[spent]
+        inverse[held] -= np.outer(pattern[held], pivot_row)
+        basis[spent], inverse[spent], is_open[spent] = pattern, pivot_row, False
+    return basis, inverse
 
 
 def _improve(basis: np.ndarray, inverse: np.ndarray, demand: np.ndarray, columns: np.ndarray) -> bool:
@@ -79,8 +85,8 @@ def relaxed_plan(
     """
     # Slightly uneven demands break ties between leaving patterns, which keeps the method from cycling.
     demand = counts * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
-    basis = _first_basis(sizes, demand, capacity)
-    inverse, proof, smoothing = np.linalg.inv(basis.T), sizes / capacity, _SMOOTHING
+    basis, inverse = _first_basis(sizes, demand, capacity)
+    proof, smoothing = sizes / capacity, _SMOOTHING
     while True:
         prices = smoothing * proof + (1 - smoothing) * inverse.sum(axis=0)
         columns = price_patterns(sizes, prices, capacity)

@@ -1,7 +1,8 @@
 """Packing pieces of documents into training sequences with little padding.
 
 Only a histogram of the lengths leaves the cluster. A cutting-stock plan says how often to use each
-combination of lengths, and each piece then finds its sequence from its rank by length.
+combination of lengths, and each piece then finds its sequence from its rank by length. Pieces of like
+length are ranked in a shuffled order in which the repeats of a document lie far apart, as they do in a fair mix.
 """
 
 import numpy as np
@@ -13,10 +14,12 @@ from residua.llm.cutting_stock import cutting_plan
 from residua.llm.frames import unused_name
 from residua.llm.texts import starts_of
 from residua.llm.tokens import ID_TYPE
-from residua.operators.ordering import with_row_number
+from residua.operators.ordering import with_row_number, with_row_number_within
 from residua.scratch import materialize
 
 _SLOT_COLUMNS = ["size", "first_rank", "end_rank", "first_sequence", "per_sequence"]
+# Steps of this share of a circle never come close to an earlier one.
+_GOLDEN_STEP = (5**0.5 - 1) / 2
 
 
 def _slots(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> pa.Table:
@@ -29,58 +32,65 @@ def _slots(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def _places(sized: DataFrame, slots: DataFrame) -> DataFrame:
+def _places(sized: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
     """Each piece's ``serial`` and ``place``: its rank picks a slot, and the ranks in a sequence give the offsets."""
+    origin, longest_first = F.struct("piece.doc_id", "piece.start").alias("origin"), [F.desc("doc_tokens"), "serial"]
+    pieces = sized.select("serial", "size", "piece.length", "piece.doc_tokens", origin)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "origin.doc_id"), 11) / 2.0**53
+    turn = (draw + F.col("epoch") * _GOLDEN_STEP) % 1
+    pieces = with_row_number_within(pieces, "origin", longest_first, "epoch").withColumn("turn", turn)
+
     rank = F.col("rank")
     earlier = Window.partitionBy("sequence_id").orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(earlier), F.lit(0))
     return (
-        with_row_number(sized, ["length", "doc_id", "start", "serial"], "rank")
+        with_row_number(pieces, ["size", "turn", "origin", "epoch"], "rank")
         .join(F.broadcast(slots), "size")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("serial", F.struct("sequence_id", offset.alias("offset")).alias("place"))
+        .select("serial", F.struct("sequence_id", offset.alias("offset"), "epoch").alias("place"))
     )
 
 
-def pack_pieces(pieces: DataFrame, sequence_length: int = 2048, max_classes: int = 512) -> DataFrame:
-    """Add ``sequence_id`` (dense, from 0) and ``offset`` (gapless, from 0) to rows of ``token_pieces``.
+def pack_pieces(pieces: DataFrame, sequence_length: int = 2048, max_classes: int = 512, seed: int = 0) -> DataFrame:
+    """Add ``sequence_id`` (dense, from 0), ``offset`` (gapless, from 0) and ``epoch`` to rows of ``token_pieces``.
 
     Lengths are rounded up into at most ``max_classes`` classes, which bounds the histogram, the
     linear program and the broadcast plan. It costs each piece less than one class width of padding.
     Places are worked out from the lengths alone, so the ids are shuffled just once.
 
-    Pieces of equal length are ranked by ``doc_id`` (null first) and ``start``, so reruns agree. Repeated
-    rows each get a place. Other columns are kept, but for those with the two new names. An empty table
-    stays empty. A ``length`` that is null or not from 1 to ``sequence_length`` is refused.
+    ``epoch`` numbers the documents that share a ``doc_id``, also a null one, from 1 and longest first. So
+    ``doc_id``, ``epoch`` and ``start`` identify a piece. Within a class, documents are shuffled by ``seed``, and
+    reruns agree. Other columns are kept, but for those with the three new names. An empty table stays
+    empty. A ``length`` that is null or not from 1 to ``sequence_length`` is refused.
     """
     capacity = min(sequence_length, max_classes)
     size = F.when(F.col("length").between(1, sequence_length), F.ceil(F.col("length") * capacity / sequence_length))
     serial = F.monotonically_increasing_id().alias("serial")
     stored = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size"), serial))
-    sized = stored.select("serial", "size", "piece.length", "piece.doc_id", "piece.start")
-    histogram = dict(sized.groupBy("size").count().collect())
+    histogram = dict(stored.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {sequence_length}.")
     sizes, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
     slots = pieces.sparkSession.createDataFrame(_slots(sizes, counts, capacity))
 
     place = unused_name(pieces, "place")
-    placed = stored.join(_places(sized, slots).hint("shuffle_hash"), "serial")
+    placed = stored.join(_places(stored, slots, seed), "serial")
     placed = placed.select("piece.*", F.col("place").alias(place))
-    return placed.withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")}).drop(place)
+    return placed.withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset", "epoch")}).drop(place)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
     """Join the rows of ``pack_pieces`` into one row per sequence.
 
-    Returns ``sequence_id``, ``n_tokens``, ``pieces`` (offset, length, doc_id and start, for attention
-    masks) and ``ids``. A sequence is padded to ``sequence_length``, unless its length is a power of two
-    and can be batched as it is.
+    Returns ``sequence_id``, ``n_tokens``, ``pieces`` (offset, length, doc_id, epoch and start, for
+    attention masks) and ``ids``. A sequence is padded to ``sequence_length``, unless its length is a power of
+    two and can be batched as it is. Every repeat of a document has its own pieces, other columns are
+    ignored, and an empty table gives no sequences.
     """
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids"))).alias("pieces"),
+        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "epoch", "start", "ids"))).alias("pieces"),
     )
     ids = F.aggregate("pieces", F.lit(b""), lambda joined, piece: F.concat(joined, piece.ids))
     padded = F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from residua.llm import queries
-from residua.llm.cutting_stock import cutting_plan, price_patterns
+from residua.llm.cutting_stock import _first_basis, cutting_plan, price_patterns
 from residua.llm.merges import Merges
 from residua.llm.packing import assemble_sequences, pack_pieces
 from residua.llm.tokens import text_encoder, token_pieces
@@ -52,6 +52,11 @@ def test_plan_reaches_the_optimum_that_greedy_packing_misses():
     assert sum(uses for _, uses in plan) == 9000
 
 
+def test_the_first_basis_comes_with_its_inverse():
+    basis, inverse = _first_basis(np.arange(1, 201), np.random.default_rng(0).uniform(1, 50, 200), 200)
+    assert np.allclose(inverse @ basis.T, np.eye(200))
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 5) | st.integers(1, 10**11), min_size=1))
 def test_plan_holds_every_item_once(histogram):

@@ -28,11 +28,33 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert sorted(row.doc_id for row in redacted) == sorted(row.doc_id for row in unique)
     assert any(certain_spans(row.text) for row in unique) and not any(certain_spans(row.text) for row in redacted)
     assert all(row.n_chars == len(row.text) for row in redacted)
-    assert set(mixed) < set(redacted) and 1 < max(Counter(mixed).values()) <= 3
+    cut, whole_texts = set(mixed) - set(redacted), {row.doc_id: row.text for row in redacted}
+    assert set(mixed) - cut < set(redacted) and 1 < max(Counter(row.doc_id for row in mixed).values()) <= 3
+    assert len({row.source for row in cut}) == len(cut) and all(row.n_chars == len(row.text) for row in mixed)
+    assert all(whole_texts[row.doc_id].removeprefix(row.text)[0].isspace() for row in cut)
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == Counter(row.doc_id for row in mixed)
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(packed)
 
 
+def test_repeats_are_numbered_and_packed_apart(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mixed = materialize(corpus_pipeline.mix_sources(spark, docs, data_dir))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, data_dir).drop("ids").collect()
+    assert len({(piece.doc_id, piece.epoch, piece.start) for piece in pieces}) == len(pieces)
+    lengths = Counter()
+    for piece in pieces:
+        lengths[piece.doc_id, piece.epoch, piece.doc_tokens] += piece.length
+    assert all(doc_tokens == length for (*_, doc_tokens), length in lengths.items())
+
+    n_repeated, n_together = (
+        sum(count for count in Counter(tuple(piece[name] for name in key) for piece in pieces).values() if count > 1)
+        for key in (["doc_id", "start"], ["doc_id", "start", "sequence_id"])
+    )
+    assert n_repeated > 1000 and n_together < 0.01 * n_repeated
+    assert lengths.total() > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
 def test_each_stage_takes_odd_rows(spark, odd_docs, tmp_path):
     spark.range(30).selectExpr("id doc_id", "1 quality").write.parquet(str(tmp_path / "labels.parquet"))
     docs = with_clashing_columns(odd_docs)
