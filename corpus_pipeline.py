@@ -9,7 +9,7 @@ stage reads whole texts, accepts nulls in any column, and turns an empty table i
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residua import build_session
@@ -25,6 +25,14 @@ from residua.plans.inputs import table
 from residua.scratch import materialize, scratch_scope
 
 
+def _recounted(docs: DataFrame, is_changed: Column) -> DataFrame:
+    """Bring ``n_chars``, if there is such a column, up to date in the changed rows."""
+    if "n_chars" not in docs.columns:
+        return docs
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.when(is_changed, n_chars).otherwise(F.col("n_chars")))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one, and copies alike."""
     prefer_small_batches(spark)
@@ -42,21 +50,25 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and bring ``n_chars`` up to date. Every row stays, and a null text as it is."""
     prefer_small_batches(spark)
-    redacted = redact(docs, fit_pii_model(example_texts(spark)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return _recounted(redact(docs, fit_pii_model(example_texts(spark))), F.col("text").isNotNull())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2 and 3 in turn. A row comes out up to three times, and one without words never."""
-    sizes = mixing.document_sizes(docs)
+    """Weigh the sources 1, 2 and 3 in turn. A row comes out up to three times, and one without words never.
+
+    Where a source's share ends inside a document, that one row is cut there, however long the document is.
+    """
+    sizes, turn = mixing.document_sizes(docs), unused_name(docs, "turn")
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes))
-    return mixing.mixed_documents(docs, mixing.fair_schedule(sizes, targets))
+    mixed = mixing.mixed_documents(docs, sizes, mixing.fair_schedule(sizes, targets), turn)
+    return _recounted(mixed, F.col(turn).cut_after.isNotNull()).drop(turn)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row, repeats included, in sequences. A null text is just the end marker."""
+    """Place the token ids of every row in sequences. A null text is just the end marker.
+
+    The repeats of a document are numbered by ``epoch`` and placed apart.
+    """
     prefer_small_batches(spark)
     placed = pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
     return placed.select(*placed.drop("ids").columns, "ids")
