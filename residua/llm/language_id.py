@@ -135,10 +135,9 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier, min_score: fl
     alone, without a shuffle. Columns with the new names are replaced, and all rows and other columns are
     kept. An empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
 
     def identify(texts: pa.Array) -> pa.Array:
-        languages, scores = shared.value.identify(texts)
+        languages, scores = identifier.identify(texts)
         accepted = pa.array(np.where(scores >= min_score, languages, UNDETERMINED), pa.string())
         columns = [pa.array(languages, pa.string()), scores, accepted]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "language"])

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from functools import lru_cache, partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,6 @@ def _encode_in_bulk(merges: Merges, encode_rest: Encoder, words: pa.Array) -> pa
     return pc.binary_join_element_wise(heads, _encode_distinct(encode_rest, pc.if_else(is_plain, marks, words)), b"")
 
 
-@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Encoder:
     """The fastest encoder that agrees with a tokenizer, given as the content of its ``tokenizers`` JSON file.
 
@@ -91,9 +90,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array(end_id, ID_TYPE).tobytes()
+        # The encoder is built once per task that has rows. A cache at module level could not travel with the task.
+        end, encoder_for = np.array(end_id, ID_TYPE).tobytes(), cache(text_encoder)
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoded = text_encoder(definition)(batch["text"].cast(pa.string()).fill_null(""))
+            encoded = encoder_for(definition)(batch["text"].cast(pa.string()).fill_null(""))
             ended = pc.binary_join_element_wise(encoded, end, b"")
             ids, doc_tokens = ended.buffers()[2], byte_lengths(ended) // ID_TYPE.itemsize
             n_pieces = -(-doc_tokens // max_length)
