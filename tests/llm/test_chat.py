@@ -42,6 +42,11 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["😀<\\/turn>", "d"]
 
 
+def test_turns_that_quote_control_strings_are_read_back_unchanged(spark):
+    rows = [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    assert [row[:5] for row in chat_digests(spark.createDataFrame(rows, TURNS)).collect()] == digests(rows)
+
+
 @pytest.fixture(scope="module")
 def hostile_rows():
     random = Random(0)

@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from residua.llm import queries
+from residua.llm import filler, queries
 from residua.llm.quality_rules import DEFAULT_RULES, REPETITIVE, TOO_SHORT, Rule, RuleProfile
 from residua.llm.quality_rules import filter_documents, profile_rules, with_verdict
 from tests.llm.support import bag, table_rows, with_clashing_columns, words
@@ -22,6 +22,30 @@ def plain_measures(text):
     return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_rejections(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = plain_measures(text)
+    return [
+        n_words < 50,
+        2 * n_repeat_words > n_words,
+        not 2 * n_words <= word_chars <= 15 * n_words,
+        4 * n_symbols > n_words,
+        10 * n_dup_lines > 7 * sum(bool(words(line)) for line in text.split("\n")),
+        sum(map(str.isupper, text)) > 2 * n_words,
+        sum(map(str.isdigit, text)) > 3 * n_words,
+    ]
+
+
+def test_verdicts_equal_the_plain_rules_where_each_rule_decides_alone(spark):
+    base = filler.words(Random(0), 60, 60).split()
+    texts = [" ".join(base[:n]) for n in (49, 50)] + [" ".join(base + base[:n]) for n in (20, 21)]
+    texts += [" ".join(word + mark * n for word in base) for mark in "xÉ7" for n in range(1, 14)]
+    texts += [" ".join(base) + tail * n for tail in ("#", "\nagain") for n in range(20)]
+    rejections = list(map(plain_rejections, texts))
+    assert {each.index(True) for each in rejections if sum(each) == 1} == set(range(len(DEFAULT_RULES)))
+    judged = with_verdict(spark.createDataFrame(zip(texts), "text string"), DEFAULT_RULES)
+    assert dict(judged.collect()) == {text: not any(own) for text, own in zip(texts, rejections)}
+
+
 def test_measures_of_odd_and_random_texts(spark, odd_docs):
     random, parts = Random(0), ["a", "b", "é#", " ", " ", " ", "\n", "\n", "\r", "\v", " "]
     texts = spark.createDataFrame([("".join(random.choices(parts, k=n)),) for n in range(300)], "text string")
