@@ -4,6 +4,7 @@ One company may own a large share of all accounts, so the joins here can be spli
 nothing is broadcast unless Spark finds it small.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ ACCOUNT = ["company_id", "account_id", "data_source"]
 # A rule fits an account if both agree on these columns.
 TARGET = ["scope", "data_source"]
 
+# How a company id reads as a scope. No other text can be equal to one.
+_DECIMAL_TEXT = re.compile("0|-?[1-9][0-9]{0,18}")
+
 
 def normalize_accounts(accounts: DataFrame, aliases: Sequence[tuple[str, str]] = PLATFORM_ALIASES) -> DataFrame:
     """Put accounts in the rules' terms: ``data_source`` is the present platform name, ``scope`` the company."""
@@ -52,8 +56,12 @@ def attachments(rules: DataFrame) -> DataFrame:
 
 
 def accounts_in_scope(accounts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The normalised accounts of companies that have a rule."""
-    return matching(accounts, distinct_rule_scopes(rules), ["scope"])
+    """The normalised accounts of companies that have a rule. Few companies become a filter on the scan."""
+    if (scopes := lookup_rows(distinct_rule_scopes(rules))) is None:
+        return matching(accounts, distinct_rule_scopes(rules), ["scope"])
+    numbers = [int(scope) for (scope,) in scopes if _DECIMAL_TEXT.fullmatch(scope or "")]
+    company_ids = [f"{number}L" for number in sorted(numbers) if -(2**63) <= number < 2**63]
+    return accounts.where(f"company_id IN ({', '.join(company_ids)})" if company_ids else "false")
 
 
 def with_platform_flag(accounts: DataFrame, rules: DataFrame) -> DataFrame:

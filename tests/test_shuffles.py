@@ -35,7 +35,8 @@ def shuffles_of(table: str, plan: str) -> list[str]:
     "name, table, n_shuffles",
     [
         ("accounts_on_ruled_platforms", "ad_accounts", 0),
-        ("assign_accounts", "ad_accounts", 3),
+        ("accounts_in_scope", "ad_accounts", 0),
+        ("assign_accounts", "ad_accounts", 2),
         ("account_assignment_status", "ad_accounts", 3),
         ("analyze_models", "shape_exports", 0),
         ("validate_models", "shape_exports", 1),
@@ -53,12 +54,17 @@ def test_number_of_shuffles(spark, data_dir, with_settings, plans_of, name, tabl
     assert not any(re.match(r"hashpartitioning\(data_source#\d+, \d+\)", each) for each in shuffles)
 
 
-@pytest.mark.parametrize("name", ["analyze_models", "account_assignment_status"])
+@pytest.mark.parametrize("name", ["analyze_models", "account_assignment_status", "missing_accounts"])
 def test_a_table_too_large_to_look_up_is_joined_with_the_same_result(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", 1)
     assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
 
 
+def test_the_companies_with_rules_are_pushed_into_the_scan_of_the_accounts(spark, data_dir, capsys):
+    QUERIES["missing_accounts"](spark, data_dir).explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(company_id", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("max_lookup_rows", [0, 10])
 def test_repeated_models_are_classified_alike_by_lookup_and_by_join(spark, monkeypatch, max_lookup_rows):
     monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", max_lookup_rows)
