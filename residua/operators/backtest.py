@@ -10,11 +10,17 @@ which takes log2 of a model's blocks in rounds. Each block then replays its requ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.functions.values import epoch_micros
-from residua.operators import ordering
-from residua.operators.joins import join_skewed
+from residua.operators.joins import join_skewed, matching
+from residua.operators.ordering import with_running_in_ranges
 from residua.operators.requests import MODEL, is_slow, modelled_requests
-from residua.operators.reuse import stored_requests, tune_cache_settings
+from residua.operators.reuse import (
+    BLOCK_BITS,
+    block_of,
+    models_to_tune,
+    placed_requests,
+    propose_settings,
+    with_model_key,
+)
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
 
@@ -22,17 +28,12 @@ from residua.scratch import materialize
 _FOREVER_S = 10**12
 _LONG_AGO = -_FOREVER_S * 1_000_000
 # A model with the microseconds for which its entries live.
-_TRIAL = ["model_id", "lifetime"]
-
-
-def _block() -> Column:
-    """A request's ``place`` numbers it by model, time and id, and consecutive places form a block."""
-    return F.shiftright("place", ordering.BLOCK_BITS).alias("block")
+_TRIAL = ["model_key", "lifetime"]
 
 
 def _last_misses(times: Column, lifetime: Column) -> Column:
     """For each index of the sorted ``times``, the index of the last miss among them if that one is a miss."""
-    steps = F.filter(F.lit([2**bit for bit in reversed(range(ordering.BLOCK_BITS))]), lambda step: step < F.size(times))
+    steps = F.filter(F.lit([2**bit for bit in reversed(range(BLOCK_BITS))]), lambda step: step < F.size(times))
 
     def next_miss(time: Column, index: Column) -> Column:
         def advance(last_hit: Column, step: Column) -> Column:
@@ -51,14 +52,14 @@ def _links(placed: DataFrame, trials: DataFrame) -> DataFrame:
     request after the first one from then on can be the entry. Place 0 stands for a miss before all time.
     """
     times, lifetime = F.col("times"), F.col("lifetime")
-    blocks = placed.groupBy("model_id", _block()).agg(F.min("place"), F.sort_array(F.collect_list("time")))
+    blocks = placed.groupBy("model_key", block_of("place")).agg(F.min("place"), F.sort_array(F.collect_list("time")))
     n_entries = F.size(F.filter(times, lambda time: time < times[0] + lifetime)) + 1
 
     def passage(last_miss: Column, index: Column) -> Column:
         expiry = times[last_miss] + lifetime
         return F.struct((F.col("start") + index).alias("place"), times[index].alias("time"), expiry.alias("expiry"))
 
-    tried = join_skewed(blocks.toDF("model_id", "block", "start", "times"), trials, ["model_id"])
+    tried = join_skewed(blocks.toDF("model_key", "block", "start", "times"), trials, ["model_key"])
     exits = F.slice(_last_misses(times, lifetime), 1, n_entries)
     passages = tried.select(*_TRIAL, F.inline(F.transform(exits, passage)))
     passages = materialize(passages.union(trials.select(*_TRIAL, F.lit(0), F.lit(None), F.lit(_LONG_AGO))))
@@ -67,7 +68,7 @@ def _links(placed: DataFrame, trials: DataFrame) -> DataFrame:
     arrivals = passages.dropna().select(*_TRIAL, (-2 * F.col("time") - 1).alias("order"), F.col("place").alias("entry"))
     expiries = passages.select(*_TRIAL, (-2 * F.col("expiry")).alias("order"), "place")
     events = arrivals.unionByName(expiries, allowMissingColumns=True)
-    linked = ordering.with_running_in_ranges(events, _TRIAL, F.col("order"), F.min, F.col("entry"), "next")
+    linked = with_running_in_ranges(events, _TRIAL, F.col("order"), F.min, F.col("entry"), "next")
     return linked.select(*_TRIAL, "place", "next").dropna(subset="place")
 
 
@@ -81,7 +82,8 @@ def _entries(links: DataFrame) -> DataFrame:
         doubled = join_skewed(alive, onward, [*_TRIAL, "next"], "left")
         changes = {"next": F.col("after_next"), "is_miss": F.col("is_miss") | F.col("follows_miss")}
         links = materialize(doubled.withColumns(changes).select(links.columns))
-    return links.where(F.col("is_miss") & (F.col("place") > 0)).select(*_TRIAL, _block(), F.col("place").alias("entry"))
+    misses = links.where(F.col("is_miss") & (F.col("place") > 0))
+    return misses.select(*_TRIAL, block_of("place"), F.col("place").alias("entry"))
 
 
 def _replayed(requests: Column, entry: Column, lifetime: Column) -> Column:
@@ -105,42 +107,50 @@ def _block_results(placed: DataFrame, trials: DataFrame) -> DataFrame:
     """Per trial and block: ``n_requests`` and the ``hits``."""
     entries = _entries(_links(placed, trials.where(F.col("lifetime") > 0)))
     requests = F.sort_array(F.collect_list(F.struct("place", "time", "elapsed_ms", "is_slow"))).alias("requests")
-    blocks = join_skewed(placed.groupBy("model_id", _block()).agg(requests), trials, ["model_id"])
+    blocks = join_skewed(placed.groupBy("model_key", block_of("place")).agg(requests), trials, ["model_key"])
     hits = _replayed(F.col("requests"), F.col("entry"), F.col("lifetime"))
     entered = blocks.join(entries, [*_TRIAL, "block"], "left")
     return entered.select(*_TRIAL, F.size("requests").alias("n_requests"), F.explode(F.array(hits)).alias("hits"))
 
 
-def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Count the hits that each of ``settings`` (data_source, fields, setting, duration_s) would have had.
+def _replay(placed: DataFrame, models: DataFrame, policy: CachePolicy) -> DataFrame:
+    """Replay the list of ``settings`` (setting, duration_s) that each of the distinct ``models`` has."""
 
-    A request hits if it comes less than ``duration_s`` after its model's latest miss; hits prolong
-    nothing. Simultaneous requests go by ``request_id``, and a repeated one counts once. A duration that
-    is null or not positive never hits. A model without requests is left out.
-    """
-    lifetime = F.least(F.greatest("duration_s", F.lit(0)), F.lit(_FOREVER_S)) * 1_000_000
-    own_settings = F.collect_list(F.struct("setting", "duration_s", lifetime.alias("lifetime"))).alias("settings")
-    models = settings.groupBy(*MODEL).agg(own_settings).withColumn("model_id", F.monotonically_increasing_id())
-    models = materialize(models)
-    trials = models.select("model_id", F.explode(F.array_distinct("settings.lifetime")).alias("lifetime"))
-
-    measures = epoch_micros(F.col("created_at")).alias("time"), "elapsed_ms", is_slow(policy).alias("is_slow")
-    served = join_skewed(modelled, models, MODEL).select("model_id", "request_id", *measures).distinct()
-    served = served.fillna({"elapsed_ms": 0, "is_slow": False})
-    placed = ordering.with_row_number(served, ["model_id", "time", "request_id"], "place")
+    def lifetime(duration_s: Column) -> Column:
+        return F.least(F.greatest(duration_s, F.lit(0)), F.lit(_FOREVER_S)) * 1_000_000
+
+    models = materialize(with_model_key(models))
+    lifetimes = F.array_distinct(F.transform("settings.duration_s", lifetime))
+    trials = models.select("model_key", F.explode(lifetimes).alias("lifetime"))
+    placed = placed.withColumn("is_slow", is_slow(policy)).fillna({"elapsed_ms": 0, "is_slow": False})
     totals = _block_results(placed, trials).groupBy(*_TRIAL).agg(
         F.sum("n_requests").alias("n_requests"),
         F.sum("hits.n_hits").alias("n_hits"),
         F.sum("hits.n_slow_hits").alias("n_slow_hits"),
         (F.sum("hits.saved_ms") / 1000).alias("saved_s"),
     )
-    reported = models.select(*MODEL, "model_id", F.inline("settings")).join(totals, _TRIAL)
-    return reported.drop(*_TRIAL)
+    settings = models.select(*MODEL, "model_key", F.inline("settings"))
+    return settings.withColumn("lifetime", lifetime(F.col("duration_s"))).join(totals, _TRIAL).drop(*_TRIAL)
+
+
+def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Count the hits that each of ``settings`` (data_source, fields, setting, duration_s) would have had.
+
+    A request hits if it comes less than ``duration_s`` after its model's latest miss; hits prolong
+    nothing. Simultaneous requests go by ``request_id``, and a repeated one counts once. A duration that
+    is null or not positive never hits. A model without requests is left out.
+    """
+    placed = placed_requests(with_model_key(matching(modelled, settings, MODEL)), "elapsed_ms")
+    own_settings = F.collect_list(F.struct("setting", "duration_s")).alias("settings")
+    return _replay(placed, settings.groupBy(*MODEL).agg(own_settings), policy)
 
 
 def backtest_cache_settings(requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY) -> DataFrame:
     """Replay each model's ``present`` duration, as seconds, and the one ``proposed`` by ``tune_cache_settings``."""
-    requests, names = stored_requests(requests), {"cache_duration": "present", "proposed_duration_s": "proposed"}
-    tuned = tune_cache_settings(requests, catalog, policy).withColumnsRenamed(names)
-    settings = tuned.unpivot(list(MODEL), list(names.values()), "setting", "duration_s")
-    return replay_durations(modelled_requests(requests, policy), settings, policy)
+    models, placed = models_to_tune(requests, catalog, policy)
+    settings = (
+        F.struct(F.lit(setting).alias("setting"), F.col(duration).alias("duration_s"))
+        for setting, duration in (("present", "cache_duration"), ("proposed", "proposed_duration_s"))
+    )
+    proposals = propose_settings(models, placed)
+    return _replay(placed, proposals.select(*MODEL, F.array(*settings).alias("settings")), policy)

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from residua.functions.values import epoch_micros
 from residua.operators.catalog import SETTINGS, first_entries
-from residua.operators.joins import join_skewed, matching
+from residua.operators.joins import join_skewed
 from residua.operators.models import recommend_cache_models
-from residua.operators.ordering import with_running_in_ranges
+from residua.operators.ordering import with_row_number, with_running_in_ranges
 from residua.operators.requests import MODEL, REQUEST_LISTS, modelled_requests
 from residua.policy import DEFAULT_POLICY, CachePolicy
 from residua.scratch import materialize
@@ -17,66 +17,84 @@ from residua.scratch import materialize
 # The settings to choose from, in seconds: from five minutes to a week.
 SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 
+# A model's requests are handled in blocks of at most 2**BLOCK_BITS.
+BLOCK_BITS = 14
 
-def _ranked_gaps(times: DataFrame) -> DataFrame:
-    """Per ``model_key`` and ``gap`` in microseconds, the ``count`` of such gaps and that of ``shorter`` ones.
 
-    Both orderings, by time and by gap, are done in range partitions, however busy a model is.
-    """
-    keys, time = ["model_key"], F.col("time")
-    timed = with_running_in_ranges(times.select(*keys, "time", "n_requests"), keys, time, F.max, time, "previous")
-    apart = F.struct((time - F.col("previous")).alias("gap"), F.lit(1).alias("n"))
-    simultaneous = F.struct(F.lit(0).alias("gap"), (F.col("n_requests") - 1).alias("n"))
-    gaps = timed.select(*keys, F.inline(F.array(apart, simultaneous))).where(F.col("n") > 0).dropna()
-    gaps = gaps.groupBy(*keys, "gap").agg(F.sum("n").alias("count"))
-    return with_running_in_ranges(gaps, keys, F.col("gap"), F.sum, F.col("count"), "shorter").fillna({"shorter": 0})
+def with_model_key(rows: DataFrame) -> DataFrame:
+    """Add ``model_key``, a digest that stands in for the model, so that no ordering carries its field list."""
+    return rows.withColumn("model_key", F.unhex(F.sha1(F.to_json(F.struct(*MODEL)))))
+
+
+def placed_requests(keyed: DataFrame, *columns: str) -> DataFrame:
+    """Each request once, with its ``time`` in microseconds and its ``place`` from 1, by model, time and id."""
+    time = epoch_micros(F.col("created_at")).alias("time")
+    requests = keyed.select("model_key", time, "request_id", *columns).distinct()
+    return with_row_number(requests, ["model_key", "time", "request_id"], "place")
 
 
-def _gap_statistics(modelled: DataFrame) -> DataFrame:
-    """The gap figures of every model, null for a model that was requested once.
+def block_of(place: Column | str) -> Column:
+    """The block of consecutive places that holds a place."""
+    return F.shiftright(place, BLOCK_BITS).alias("block")
+
+
+def _ranked_gaps(placed: DataFrame) -> DataFrame:
+    """Per ``model_key`` and ``gap`` in microseconds, the ``count`` of such gaps and that of ``shorter`` ones.
 
-    A digest stands in for the model, so that no ordering carries its field list.
+    Requests are ordered in blocks, of which each also gets the last one of the block before, and gaps
+    in range partitions. So no task holds a busy model.
     """
-    times = materialize(
-        modelled.groupBy(*MODEL, epoch_micros(F.col("created_at")).alias("time"))
-        .agg(F.count_distinct("request_id").alias("n_requests"))
-        .withColumn("model_key", F.unhex(F.sha1(F.to_json(F.struct(*MODEL)))))
-    )
-    models = times.groupBy("model_key", *MODEL).agg((F.sum("n_requests") - 1).alias("n_gaps"))
+    blocks = F.sequence(block_of("place"), block_of(F.col("place") + 1))
+    gap = F.col("time") - F.lag("time").over(Window.partitionBy("model_key", "block").orderBy("place"))
+    gaps = placed.withColumn("block", F.explode(blocks)).select("model_key", gap.alias("gap"))
+    gaps = gaps.dropna().groupBy("model_key", "gap").count()
+    ranked = with_running_in_ranges(gaps, ["model_key"], F.col("gap"), F.sum, F.col("count"), "shorter")
+    return ranked.fillna({"shorter": 0})
+
+
+def _gap_statistics(placed: DataFrame) -> DataFrame:
+    """The gap figures per ``model_key``, null for a model that was requested once."""
 
     def gap_at_tenths(tenths: int) -> Column:
         return F.max(F.when(F.col("shorter") * 10 < F.col("n_gaps") * tenths, F.col("gap"))) / 1e6
 
-    figures = (
-        join_skewed(_ranked_gaps(times), models.select("model_key", "n_gaps"), ["model_key"])
-        .groupBy("model_key")
+    models = placed.groupBy("model_key").agg((F.count("*") - 1).alias("n_gaps"))
+    return (
+        join_skewed(_ranked_gaps(placed), models, ["model_key"])
+        .unionByName(models, allowMissingColumns=True)
+        .groupBy("model_key", "n_gaps")
         .agg(
             gap_at_tenths(5).alias("median_gap_s"),
             gap_at_tenths(9).alias("p90_gap_s"),
             gap_at_tenths(10).alias("max_gap_s"),
         )
     )
-    return models.join(figures, "model_key", "left").drop("model_key")
 
 
 def model_reuse_gaps(modelled: DataFrame) -> DataFrame:
     """The exact median, 90th percentile and maximum of the gaps between each model's requests."""
-    return _gap_statistics(modelled).where(F.col("n_gaps") > 0)
+    keyed = materialize(with_model_key(modelled.select(*MODEL, "request_id", "created_at")))
+    figures = _gap_statistics(placed_requests(keyed)).where(F.col("n_gaps") > 0)
+    return keyed.select(*MODEL, "model_key").distinct().join(figures, "model_key").drop("model_key")
 
 
 def _smallest_step_reaching(seconds: Column, steps: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(seconds <= step, step) for step in sorted(steps)), F.lit(max(steps))).cast("bigint")
 
 
-def stored_requests(requests: DataFrame) -> DataFrame:
-    """What tuning and replaying need of the requests, parsed once."""
-    return materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
+def models_to_tune(
+    requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    """The models that are cached or recommended, and their ``placed_requests``. The log is parsed once."""
+    requests = materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
+    cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
+    recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
+    models = materialize(with_model_key(cached.unionByName(recommended, allowMissingColumns=True)))
+    return models, placed_requests(join_skewed(modelled_requests(requests, policy), models, MODEL), "elapsed_ms")
 
 
-def tune_cache_settings(
-    requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY, steps: Sequence[int] = SETTING_STEPS
-) -> DataFrame:
-    """Propose settings, in seconds, for every model that is cached or recommended.
+def propose_settings(models: DataFrame, placed: DataFrame, steps: Sequence[int] = SETTING_STEPS) -> DataFrame:
+    """Propose settings, in seconds, for the results of ``models_to_tune``.
 
     An entry should live long enough to catch nine of ten repeat requests, so ``proposed_duration_s``
     is the first step that reaches the 90th percentile gap. Refreshing more often than requests
@@ -84,14 +102,7 @@ def tune_cache_settings(
     gap. A model that is ``idle``, was requested only ``once``, or returns too ``rarely`` for even
     the longest step gets the shortest duration and is not refreshed within it. ``basis`` names
     the case, and is ``gaps`` otherwise.
-
-    The requests are read twice, so pass them through ``stored_requests``.
     """
-    cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
-    recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
-    models = materialize(cached.unionByName(recommended, allowMissingColumns=True))
-    served = matching(modelled_requests(requests, policy).select("request_id", "created_at", *MODEL), models, MODEL)
-
     basis = (
         F.when(F.col("n_requests") == 0, "idle")
         .when(F.col("n_requests") == 1, "once")
@@ -103,10 +114,10 @@ def tune_cache_settings(
         return F.when(basis == "gaps", _smallest_step_reaching(F.col(gap), steps)).otherwise(min(steps))
 
     return (
-        models.join(_gap_statistics(served), MODEL, "left")
+        models.join(_gap_statistics(placed), "model_key", "left")
         .withColumn("n_requests", F.coalesce(F.col("n_gaps") + 1, F.lit(0)))
         .select(
-            *models.columns,
+            *models.drop("model_key").columns,
             "n_requests",
             "median_gap_s",
             "p90_gap_s",
@@ -115,3 +126,10 @@ def tune_cache_settings(
             proposal("median_gap_s").alias("proposed_refresh_interval_s"),
         )
     )
+
+
+def tune_cache_settings(
+    requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY, steps: Sequence[int] = SETTING_STEPS
+) -> DataFrame:
+    """The ``propose_settings`` of every model that is cached or recommended."""
+    return propose_settings(*models_to_tune(requests, catalog, policy), steps)

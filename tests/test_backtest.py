@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from residua.operators import backtest, ordering
+from residua.operators import backtest, reuse
 from residua.plans import cache_advice
 from residua.plans.inputs import Inputs
 from tests.support import frame
@@ -35,7 +35,7 @@ def assert_replayed(results, requests):
 
 @pytest.mark.parametrize("block_bits", [8, 4])
 def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch, block_bits):
-    monkeypatch.setattr(ordering, "BLOCK_BITS", block_bits)
+    monkeypatch.setattr(reuse, "BLOCK_BITS", block_bits)
     random, start = Random(0), datetime(2020, 3, 8, 1, 55)
     rows = [
         (
@@ -57,13 +57,13 @@ def test_ties_copies_exact_expiries_and_odd_durations(spark, monkeypatch, block_
 
 
 def test_a_hot_model_is_replayed_in_bounded_blocks_and_few_rounds(spark, monkeypatch):
-    n_rows, tables, materialize = 30_000, [], backtest.materialize
+    n_rows, tables, materialize = 120_000, [], backtest.materialize
     monkeypatch.setattr(backtest, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
-    placed = spark.range(1, n_rows + 1).selectExpr("0 model_id", "id place", "id time", "1D elapsed_ms", "true is_slow")
-    blocks = backtest._block_results(placed, spark.sql("SELECT 0 model_id, 3L lifetime")).collect()
-    assert max(block.n_requests for block in blocks) == 2**ordering.BLOCK_BITS
-    assert sum(block.hits.n_hits for block in blocks) == 20_000
-    # The chain has 10,000 misses, but only a few links per block are ever stored.
+    placed = spark.range(n_rows).selectExpr("0 model_key", "id + 1 place", "id time", "1D elapsed_ms", "true is_slow")
+    blocks = backtest._block_results(placed, spark.sql("SELECT 0 model_key, 3L lifetime")).collect()
+    assert max(block.n_requests for block in blocks) == 2**reuse.BLOCK_BITS
+    assert sum(block.hits.n_hits for block in blocks) == 80_000
+    # The chain has 40,000 misses, but only a few links per block are ever stored.
     assert len(tables) <= 6 and max(table.count() for table in tables) <= 5 * len(blocks)
 
 

@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from residua.operators import ordering
+from residua.operators import ordering, reuse
 from residua.sources.schemas import TABLES
 from tests.awkward_tables import AwkwardTables
 from tests.support import QUERIES, assert_same_table, run_sql, sql_of, write_tables
@@ -53,6 +53,7 @@ def awkward_results(spark, awkward_dir, with_settings):
     """The queries planned as if the tables were large: nothing is broadcast unasked, and keys span many blocks."""
     with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "BLOCK_BITS", 6)
+        patch.setattr(reuse, "BLOCK_BITS", 6)
         return run_all(spark, list(QUERIES), awkward_dir, "awkward")
 
 

@@ -65,7 +65,8 @@ def test_no_task_numbers_all_new_accounts_of_a_hot_rule(spark, rows):
 
 
 def test_no_task_ranks_all_gaps_of_a_hot_model(rows):
-    times = rows.selectExpr("key AS model_key", "id * id AS time", "1 AS n_requests")
+    times = rows.selectExpr("key AS model_key", "id * id AS time")
+    times = ordering.with_row_number(times, times.columns, "place")
     assert largest_task_share(reuse._ranked_gaps(times).selectExpr("nullif(shorter, 0) AS shorter")) < 0.1
 
 
