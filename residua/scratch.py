@@ -27,13 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """Return an unused path in the shared folder."""
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), "residua")
     scope = _SCOPE.get()
     if scope is not None:
         scope.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """Return an unused path in the shared folder."""
+    return _scratch_folder(spark).path
+
+
+class ScratchTable:
+    """Rows written to a new folder. A loop can ``remove`` it as soon as all that reads its ``rows`` is stored."""
+
+    def __init__(self, rows: DataFrame, partition_by: Sequence[str] = ()):
+        self._folder = _scratch_folder(rows.sparkSession)
+        rows.write.parquet(self._folder.path, partitionBy=list(partition_by))
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        """Free the table's storage."""
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +59,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a cache, the table outlives lost executors and cuts the lineage. It also gives the
     optimiser a true size, so that it broadcasts the table only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows, partition_by).rows
 
 
 @contextmanager

@@ -19,6 +19,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spar
     before = set(shared.iterdir())
     with scratch.scratch_scope():
         assert scratch.materialize(spark.range(3)).count() == 3
+        scratch.ScratchTable(spark.range(4)).remove()
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before and kept.count() == 2
 
