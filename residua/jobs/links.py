@@ -44,8 +44,9 @@ def refresh_link_archive(
     archive_path = f"{output_dir}/link_archive"
     if old_archive_path and not has_link_archive(spark, archive_path):
         import_link_archives(spark, old_archive_path, output_dir)
-    latest = link_watch.latest_polls(readers.scan_page_snapshots(spark, polls_path), css_class)
-    refreshed = link_watch.refresh_link_archive(read_link_archive(spark, archive_path), latest)
+    snapshots = readers.scan_page_snapshots(spark, polls_path)
+    archive, unpolled = link_watch.split_by_polled_sites(read_link_archive(spark, archive_path), snapshots)
+    refreshed = link_watch.refresh_link_archive(archive, link_watch.latest_polls(snapshots, css_class), unpolled)
     return write_link_archive(refreshed, archive_path, retention)
 
 

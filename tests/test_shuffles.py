@@ -76,7 +76,9 @@ def test_repeated_models_are_classified_alike_by_lookup_and_by_join(spark, monke
 
 
 @pytest.mark.parametrize(
-    "job", [link_streams.stream_alerts, link_jobs.link_alerts, link_jobs.compact_poll_history], ids=lambda f: f.__name__
+    "job",
+    [link_streams.stream_alerts, link_jobs.link_alerts, link_jobs.refresh_link_archive, link_jobs.compact_poll_history],
+    ids=lambda job: job.__name__,
 )
 def test_polls_of_one_site_shuffle_no_other_sites_links(spark, tmp_path, with_settings, plans_of, job):
     job(spark, *paths(tmp_path, page_snapshots=[poll(f"site{number}", 1, "x") for number in range(50)]))
