@@ -71,7 +71,8 @@ _HARMLESS = (
     *("#### #### #### ###¿", "## ## ## ##", "9##-00-####", "AB00############", "&&:&&:&&", "~~~", "~_~_~", "~-~"),
     *("&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "https://~.org/~/20##/~-~-~-~", "/~/~/~_~#/~/~", "~@#.##.#"),
     *("~¬¬¬¬", "¬¬¬¬#", "^^^¬¬¬¬", "°_°_°_°", "°_°#_°_°", "°°°°", "~_~_~##_~_v#", "~-~-~-~-20##", "¬-¬-¬-¬"),
-    *("sk-~-~-~", "~.~.~.¬¬¬¬", "~.~_~_~_~_~", "~-~-~-#.#.#-~_##.~", "°_20######_######_~.~", "~/¬¬/¬¬.~", "~-~-~-~.~.com"),
+    *("sk-~-~-~", "~.~.~.¬¬¬¬", "~.~_~_~_~_~", "~-~-~-#.#.#-~_##.~", "°_20######_######_~.~", "~/¬¬/¬¬.~"),
+    "~-~-~-~.~.com",
     *("https://~.com/~/" + "§" * 33 + "/~", "https://~.com/~/" + "&" * 40, "~-~." + "&" * 20 + ".js", "0x" + "&" * 24),
     *("sha512-" + "¶" * 86 + "==", "data:image/png;base64," + "¶" * 120, "https://~.com/~?~=~+~"),
     *("20##-0#-1# 1#:3#:4#", "### 20##-1#-2# 0#:3#", "1##.1##.#.#/2#"),
