@@ -22,15 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from residua.llm.frames import releasing_shuffles
 from residua.llm.pair_tiles import count_pairs, pair_addresses, pairs_at
 from residua.llm.texts import Words, places_within, starts_of, text_slices
-from residua.scratch import materialize
+from residua.scratch import ScratchTable, materialize
 
 # No phrase reaches across one of these characters.
 PHRASE_BREAKS = r"[.,;:!?\x0A-\x0D]"
 BLOCK_BYTES = 8 << 20
 
-# A block's ``codes`` number its ``words`` or its ascending ``ids`` from 1. Code 0 is a gap, which no pair spans.
+# A block's ``codes`` number its ``words``, which ascend by hash, or its ascending ``ids`` from 1. Code 0 is a gap.
 _WORD_BLOCKS = "codes binary, words array<struct<lang: string, word: string, count: bigint>>"
 _ID_BLOCKS = "block bigint, codes binary, ids binary"
 # What a block sends to a bucket. Its items have consecutive slots, in the order in which they are dealt.
@@ -79,6 +80,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words.cast("binary").to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Cut the range of 32-bit hashes into equal parts."""
+    return (hashes * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+
+
 def _word_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_slices(batches, block_bytes):
         pieces = pc.split_pattern_regex(pc.ascii_lower(texts["text"].fill_null("")), PHRASE_BREAKS)
@@ -88,28 +98,33 @@ def _word_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         coded = pa.array(lang_of_piece[words.owner] << 32 | spellings.indices.to_numpy()).dictionary_encode()
         places, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
-        codes = np.zeros(len(places) + len(words.counts), np.int32)
-        codes[np.arange(len(places)) + words.owner] = places + 1
         fields = [langs.dictionary.take(keys >> 32), spellings.dictionary.take(keys & 0xFFFFFFFF), np.bincount(places)]
-        distinct = pa.StructArray.from_arrays(fields, ["lang", "word", "count"])
+        by_hash = np.argsort(_word_hashes(fields[1]))
+        distinct = pa.StructArray.from_arrays(fields, ["lang", "word", "count"]).take(by_hash)
+        codes = np.zeros(len(places) + len(words.counts), np.int32)
+        codes[np.arange(len(places)) + words.owner] = np.argsort(by_hash)[places] + 1
         yield pa.record_batch({"codes": [_pack(codes)], "words": _lists(distinct, [len(keys)])})
 
 
 class _WordItems:
-    """The distinct words of a block, as pairs of a language and a spelling."""
+    """The distinct words of a block, as pairs of a language and a spelling. They are stored in bucket order."""
 
     KEY_TYPE = "string"
 
-    def __init__(self, block: pa.StructScalar):
-        self._codes = block["codes"]
-        self.left, self.right, self.counts = block["words"].values.flatten()
-        self.hashes = np.fromiter(map(zlib.crc32, self.right.cast("binary").to_numpy(zero_copy_only=False)), np.uint32)
+    def __init__(self, block: pa.StructScalar, n_buckets: int):
+        self._block, self._n_buckets = block, n_buckets
+
+    def dealt(self) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
+        """The items' ascending buckets, their left and right sides, and their counts."""
+        langs, words, counts = self._block["words"].values.flatten()
+        return _buckets(_word_hashes(words), self._n_buckets), langs, words, counts.to_numpy()
 
-    def new_codes(self, frequent: np.ndarray) -> np.ndarray:
-        """The block's sequence, with the items at the places ``frequent`` numbered from 1 and gaps for the others."""
-        renumbered = np.zeros(len(self.counts) + 1, np.int64)
-        renumbered[frequent + 1] = np.arange(len(frequent)) + 1
-        return renumbered[_unpack(self._codes.as_py())]
+    def new_codes(self, slots: np.ndarray) -> np.ndarray:
+        """The block's sequence, with the items at ``slots`` numbered from 1 and gaps for the others."""
+        codes = _unpack(self._block["codes"].as_py())
+        renumbered = np.zeros(codes.max() + 1, np.int64)
+        renumbered[slots + 1] = np.arange(len(slots)) + 1
+        return renumbered[codes]
 
 
 class _PairItems:
@@ -117,46 +132,47 @@ class _PairItems:
 
     KEY_TYPE = "bigint"
 
-    def __init__(self, block: pa.StructScalar):
+    def __init__(self, block: pa.StructScalar, n_buckets: int):
         codes = _unpack(block["codes"].as_py())
         self._starts = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
         self._addresses = pair_addresses(codes[self._starts] - 1, codes[self._starts + 1] - 1)
         self._distinct, counts = count_pairs(self._addresses)
         left, right = _unpack(block["ids"].as_py())[np.stack(pairs_at(self._distinct))]
-        self.left, self.right, self.counts = map(pa.array, (left, right, counts))
-        self.hashes = ((left * 0x2545F4914F6CDD1D ^ right) * 0x5851F42D4C957F2D).view(np.uint64) >> 32
+        buckets = _buckets(((left * 0x2545F4914F6CDD1D ^ right) * 0x5851F42D4C957F2D).view(np.uint64) >> 32, n_buckets)
+        self._entries, self._order = (buckets, left, right, counts), np.argsort(buckets, kind="stable")
 
-    def new_codes(self, frequent: np.ndarray) -> np.ndarray:
-        """The block's pairs, with those at the places ``frequent`` numbered from 1 and gaps for the others."""
+    def dealt(self) -> tuple[np.ndarray, ...]:
+        """The items' ascending buckets, their left and right sides, and their counts."""
+        return tuple(values[self._order] for values in self._entries)
+
+    def new_codes(self, slots: np.ndarray) -> np.ndarray:
+        """The block's pairs, with those at ``slots`` numbered from 1 and gaps for the others."""
+        found = pc.index_in(self._addresses, pa.array(self._distinct[self._order[slots]]))
         codes = np.zeros(self._starts[-1] + 1, np.int64)
-        codes[self._starts] = pc.index_in(self._addresses, pa.array(self._distinct[frequent])).fill_null(-1)
-        codes[self._starts] += 1
+        codes[self._starts] = found.fill_null(-1).to_numpy() + 1
         return codes
 
 
 @dataclass(frozen=True)
 class _Ranking:
-    """The three steps that turn the items of all blocks into ids: deal, answer and recode."""
+    """What the tasks do in the three steps that turn the items of all blocks into ids."""
 
     items_of: type[_WordItems | _PairItems]
     n_buckets: int
     min_count: int
 
-    def _dealt(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order in which items are dealt, the buckets that get any, and how many each gets."""
-        buckets = (hashes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
-        return np.argsort(buckets, kind="stable"), *np.unique(buckets, return_counts=True)
-
-    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count each block's items, and split them into one share per bucket."""
         for block in _rows(batches):
-            items = self.items_of(block)
-            order, buckets, sizes = self._dealt(items.hashes)
-            entries = {"left": items.left, "right": items.right, "count": items.counts.cast("int32")}
-            shares = {name: _lists(values.take(order), sizes) for name, values in entries.items()}
+            buckets, left, right, counts = self.items_of(block, self.n_buckets).dealt()
+            buckets, sizes = np.unique(buckets, return_counts=True)
+            entries = {"left": left, "right": right, "count": counts.astype(np.int32)}
+            shares = {name: _lists(values, sizes) for name, values in entries.items()}
             heads = {"bucket": buckets.astype(np.int64), "block": pa.repeat(block["block"], len(sizes))}
             yield pa.record_batch({**heads, "first_slot": starts_of(sizes), **shares})
 
-    def _answer(self, shares: pa.Table) -> pa.Table:
+    def answer(self, shares: pa.Table) -> pa.Table:
+        """Sum a bucket's shares in sorted coordinate form, and rank its frequent items."""
         left, right, counts = (pc.list_flatten(shares[name]).combine_chunks() for name in ("left", "right", "count"))
         rows, columns = (side.dictionary_encode().indices.to_numpy().astype(np.int64) for side in (left, right))
         _, examples, item_of = np.unique(rows << 32 | columns, return_index=True, return_inverse=True)
@@ -173,27 +189,30 @@ class _Ranking:
         items = _lists(pa.StructArray.from_arrays(fields, ["id", "left", "right", "count"]), n_listed)
         return pa.table({"block": shares["block"], **found, "items": items})
 
-    def _recode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def recode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rewrite each block in the ids of its frequent items, leaving out those that have no such neighbour."""
         for block in _rows(batches):
-            items, (slots, ids) = self.items_of(block), (block[name].values.to_numpy() for name in ("slots", "new_ids"))
-            codes = items.new_codes(self._dealt(items.hashes)[0][slots[np.argsort(ids)]])
+            slots, ids = (block[name].values.to_numpy() for name in ("slots", "new_ids"))
+            codes = self.items_of(block, self.n_buckets).new_codes(slots[np.argsort(ids)])
             starts_pair = np.r_[(codes[:-1] > 0) & (codes[1:] > 0), False]
             in_pair = starts_pair | np.roll(starts_pair, 1)
             if in_pair.any():
                 codes, ids = _pack(codes[in_pair | np.roll(in_pair, 1)]), _pack(np.sort(ids))
                 yield pa.record_batch({"block": [block["block"]], "codes": [codes], "ids": [ids]})
 
-    def answers(self, blocks: DataFrame) -> DataFrame:
-        """Count the items of all blocks, and give ids to the frequent ones."""
-        shares, answers = (schema.format(self.items_of.KEY_TYPE) for schema in (_SHARES, _ANSWERS))
-        buckets = blocks.mapInArrow(self._deal, shares).groupBy("bucket")
-        return materialize(buckets.applyInArrow(lambda bucket: self._answer(bucket), answers))
 
-    def recoded(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
-        """Rewrite each block in the ids of its frequent items, leaving out those that have no such neighbour."""
-        found = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "ids")).alias("found"))
-        found = found.select("block", F.flatten("found.slots").alias("slots"), F.flatten("found.ids").alias("new_ids"))
-        return materialize(blocks.join(found, "block").mapInArrow(self._recode, _ID_BLOCKS))
+def _answers(blocks: DataFrame, ranking: _Ranking) -> DataFrame:
+    """Count the items of all blocks, and give ids to the frequent ones."""
+    shares, answers = (schema.format(ranking.items_of.KEY_TYPE) for schema in (_SHARES, _ANSWERS))
+    buckets = blocks.mapInArrow(ranking.deal, shares).groupBy("bucket")
+    return materialize(buckets.applyInArrow(lambda bucket: ranking.answer(bucket), answers))
+
+
+def _recoded(blocks: DataFrame, answers: DataFrame, ranking: _Ranking) -> ScratchTable:
+    """Bring each block its answers, and store what it makes of them."""
+    found = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "ids")).alias("found"))
+    found = found.select("block", F.flatten("found.slots").alias("slots"), F.flatten("found.ids").alias("new_ids"))
+    return ScratchTable(blocks.drop("words").join(found, "block").mapInArrow(ranking.recode, _ID_BLOCKS))
 
 
 def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> PhraseCounts:
@@ -205,13 +224,17 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> P
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     blocks = texts.mapInArrow(partial(_word_blocks, BLOCK_BYTES), _WORD_BLOCKS)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    totals = blocks.select(F.inline("words")).groupBy("lang").agg(F.sum("count").alias("n"))
-
-    ranking = _Ranking(_WordItems, blocks.count(), min_count)
-    answers = [ranking.answers(blocks)]
-    for _ in range(1, max_words):
-        blocks, ranking = ranking.recoded(blocks, answers[-1]), _Ranking(_PairItems, ranking.n_buckets, min_count)
-        answers.append(ranking.answers(blocks))
+    blocks = ScratchTable(blocks.withColumn("block", F.monotonically_increasing_id()))
+    totals = materialize(blocks.rows.select(F.inline("words")).groupBy("lang").agg(F.sum("count").alias("n")))
+
+    with releasing_shuffles(docs.sparkSession):
+        ranking = _Ranking(_WordItems, blocks.rows.count(), min_count)
+        answers = [_answers(blocks.rows, ranking)]
+        for _ in range(1, max_words):
+            shorter, blocks = blocks, _recoded(blocks.rows, answers[-1], ranking)
+            shorter.remove()
+            ranking = _Ranking(_PairItems, ranking.n_buckets, min_count)
+            answers.append(_answers(blocks.rows, ranking))
+    blocks.remove()
     words, *pairs = (level.select(F.inline("items")) for level in answers)
     return PhraseCounts(totals, words.toDF("id", "lang", "word", "count"), pairs)

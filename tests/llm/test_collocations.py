@@ -73,6 +73,11 @@ def test_odd_rows_and_an_empty_table(odd_docs, odd_rows):
     assert top_collocations(score_phrases(count_phrases(docs.limit(0)))).isEmpty()
 
 
+def test_blocks_without_any_word(spark):
+    docs = spark.createDataFrame([("en", None), (None, ""), ("en", " . ")], "lang string, text string")
+    assert score_phrases(count_phrases(docs, min_count=1, max_words=2)).isEmpty()
+
+
 def test_scores_are_exact_beyond_64_bits_and_tie_to_the_first_cut(spark):
     a, heads, tails = 3 * 10**18 + 1, [9 * 10**18, 9 * 10**18 + 1], [8 * 10**18, 8 * 10**18]
     cut = spark.range(1).select(weakest_cut(F.lit(a), F.lit(heads), F.lit(tails))).first()[0]
