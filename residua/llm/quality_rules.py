@@ -97,6 +97,18 @@ def _measure(name: str, words: Column) -> Column:
     return MEASURES[name](F.coalesce("text", F.lit("")), words).cast("bigint")
 
 
+def _measuring(report: Sequence[str], body: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """Give ``body`` the measures of ``text``: those in ``report`` taken once beforehand, any other where it is used."""
+
+    def with_words(words: Column) -> Column:
+        def with_reported(taken: Column) -> Column:
+            return body(lambda name: taken[report.index(name)] if name in report else _measure(name, words))
+
+        return _let(F.array(*(_measure(name, words) for name in report)), with_reported)
+
+    return _let(words_of("text"), with_words)
+
+
 @dataclass(frozen=True)
 class RuleProfile:
     """What a sample showed: each rule's total time, and how many documents got each combination of verdicts."""
@@ -121,16 +133,21 @@ class RuleProfile:
         return order
 
 
-def profile_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000) -> RuleProfile:
-    """Run every rule on about ``sample_rows`` documents, reading the executor's clock between the rules."""
+def profile_rules(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000, report: Sequence[str] = ()
+) -> RuleProfile:
+    """Run every rule on about ``sample_rows`` documents, reading the executor's clock between the rules.
+
+    The measures in ``report`` are those that ``with_verdict`` will take for every document, so no rule pays for them.
+    """
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
-    def trials(words: Column) -> Column:
-        verdicts = [F.lit(False), *(rule.rejects(lambda name: _measure(name, words)) for rule in rules)]
+    def trials(measure: Callable[[str], Column]) -> Column:
+        verdicts = [F.lit(False), *(rule.rejects(measure) for rule in rules)]
         return F.array(*(F.struct(each.eqNullSafe(True).alias("rejects"), clock.alias("at")) for each in verdicts))
 
     sample = docs.select("text").sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
-    timed = sample.select(_let(words_of("text"), trials).alias("trials"))
+    timed = sample.select(_measuring(report, trials).alias("trials"))
     ticks = F.col("trials.at")
     times = F.array(*(F.sum(ticks[index + 1] - ticks[index]) for index in range(len(rules))))
     rows = timed.groupBy(F.slice("trials.rejects", 2, len(rules))).agg(F.count("*"), times).collect()
@@ -149,18 +166,13 @@ def with_verdict(docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str]
     replaced and all others kept. An empty table stays empty.
     """
 
-    def verdict(words: Column, reported: Column) -> Column:
-        known = {measure: reported[index] for index, measure in enumerate(report)}
+    def verdict(measure: Callable[[str], Column]) -> Column:
         is_kept = F.lit(True)
         for rule in reversed(cascade):
-            rejects = rule.rejects(lambda measure: known[measure] if measure in known else _measure(measure, words))
-            is_kept = F.when(rejects, False).otherwise(is_kept)
-        return F.struct(*(value.alias(measure) for measure, value in known.items()), is_kept.alias(name))
-
-    def judged(words: Column) -> Column:
-        return _let(F.array(*(_measure(measure, words) for measure in report)), lambda taken: verdict(words, taken))
+            is_kept = F.when(rule.rejects(measure), False).otherwise(is_kept)
+        return F.struct(*(measure(each).alias(each) for each in dict.fromkeys(report)), is_kept.alias(name))
 
-    return with_fields(docs, _let(words_of("text"), judged))
+    return with_fields(docs, _measuring(report, verdict))
 
 
 def filter_documents(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -119,7 +119,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     docs = _documents(spark, data_dir)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.with_verdict(docs, quality_rules.profile_rules(docs).cascade(), measures)
+    judged = quality_rules.with_verdict(docs, quality_rules.profile_rules(docs, report=measures).cascade(), measures)
     base_failed = quality_rules.TOO_SHORT.rejects(F.col) | quality_rules.REPETITIVE.rejects(F.col)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 

@@ -67,6 +67,13 @@ def test_profile_measures_cost_and_selectivity(odd_docs, odd_rows):
     assert profile.nanoseconds[0] > profile.nanoseconds[1] and profile.cascade() == [TOO_SHORT, REPETITIVE]
 
 
+def test_no_rule_pays_for_a_measure_that_is_reported_anyway(odd_docs):
+    has_capitals = Rule("has_capitals", lambda measure: measure("n_capitals") > 0)
+    alone, shared = (profile_rules(odd_docs, [REPETITIVE, has_capitals], report=report) for report in ((), REPORTED))
+    assert shared.outcomes == alone.outcomes
+    assert shared.nanoseconds[0] / shared.nanoseconds[1] < alone.nanoseconds[0] / alone.nanoseconds[1]
+
+
 def test_rejected_documents_skip_later_rules(odd_docs):
     trap = Rule("trap", lambda measure: F.assert_true(measure("n_words") >= 50).isNotNull())
     assert bag(with_verdict(odd_docs, [TOO_SHORT, trap])) == bag(with_verdict(odd_docs, [TOO_SHORT]))
