@@ -40,6 +40,8 @@ DIFFERENCE_COVERS = {
 }
 # Shorter runs of words recur by chance too often to rule anything out.
 MIN_ANCHOR_WORDS = 8
+# Up to this many bytes of marks per task are joined from a hash table, which cannot spill.
+MAX_HASHED_BYTES = 64 << 20
 
 # Each distinct word is hashed once per slice, so larger slices save time.
 _SLICE_BYTES = 4 << 20
@@ -78,6 +80,14 @@ def _as_marks(places: DataFrame) -> DataFrame:
     return masks.groupBy(key).agg(F.collect_list(F.struct("block", "mask")).alias("marks"))
 
 
+def _join_strategy(*stored_marks: DataFrame) -> str:
+    """A hash join, which spares sorting the texts, if each task's share of these marks is small; else a merge join."""
+    row_bytes = 96 + 32 * F.size("marks").cast("bigint")
+    n_bytes = sum(marks.agg(F.sum(row_bytes)).first()[0] or 0 for marks in stored_marks)
+    n_tasks = int(stored_marks[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if n_bytes <= n_tasks * MAX_HASHED_BYTES else "merge"
+
+
 def _marked(words: Words, marks: pa.Array) -> np.ndarray:
     """The inverse of ``_as_marks``: a flag per word."""
     masks, flags = marks.flatten(), np.zeros(len(words.owner), bool)
@@ -197,11 +207,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         anchors = texts.mapInArrow(cover.anchors, f"{_PLACE}, hash bigint")
         counted = anchors.groupBy("hash").agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in place))
         lone_anchors = materialize(_as_marks(counted.where(F.col("n") == 1)))
-        windows = texts.join(lone_anchors.hint("shuffle_hash"), "key", "left")
+        windows = texts.join(lone_anchors.hint(_join_strategy(lone_anchors)), "key", "left")
         windows = windows.mapInArrow(cover.windows, f"{_PLACE}, low bigint, high int")
         earliest = windows.groupBy("low", "high").agg(F.min(F.struct(*place)).alias("place"))
         first_windows = materialize(_as_marks(earliest.select("place.*")))
 
     marks = lone_anchors.toDF(key, lone).join(first_windows.toDF(key, first), key, "full")
-    marked = join_skewed(keyed, marks.hint("shuffle_hash"), [key], "left")
+    marked = join_skewed(keyed, marks.hint(_join_strategy(lone_anchors, first_windows)), [key], "left")
     return with_fields(marked, text_udf(cover.cut, _RESULT)("text", lone, first)).drop(key, lone, first)

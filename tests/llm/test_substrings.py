@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from residua.llm import queries
+from residua.llm import queries, substrings
 from residua.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm.support import table_rows, with_clashing_columns, words
 
@@ -67,6 +67,17 @@ def test_odd_rows(odd_docs, odd_rows, with_settings):
     assert remove_repeated_passages(odd_docs.limit(0)).isEmpty()
 
 
+def test_marks_too_large_for_a_hash_table_are_merged_with_the_same_result(odd_docs, odd_rows, plans_of, monkeypatch):
+    monkeypatch.setattr(substrings, "MAX_HASHED_BYTES", 0)
+    odd_docs.sparkSession.sparkContext.setJobDescription("large marks")
+    try:
+        check(odd_docs, [row[:2] for row in odd_rows], 20)
+    finally:
+        odd_docs.sparkSession.sparkContext.setJobDescription(None)
+    plans = "".join(plans_of("large marks"))
+    assert "SortMergeJoin" in plans and "HashJoin" not in plans
+
+
 def test_kept_text_keeps_its_layout(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "Title\n\n  x a\tb  c y\nz")], "doc_id int, text string")
     assert remove_repeated_passages(docs, 3).where("doc_id = 2").first().text == "Title\n\n  x y\nz"
