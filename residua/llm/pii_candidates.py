@@ -86,6 +86,7 @@ _GENERATORS = [
         ("card", _DIGITS, r"(?<!\w)(?=([0-9]{4}([ .-])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w))"),
         ("phone", _DIGITS, r"(?<![\w.+-])((?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w)"),
         ("phone", _DIGITS, r"(?<![\w.+/-])((?:\+[0-9]{1,3}[ .-]?)?[0-9]{2,12}(?:[ ./-][0-9]{2,8}){0,4})(?!\w)"),
+        ("phone", ("(",), r"(\([0-9]{2,5}\) ?[0-9]{2,8}(?:[ .-][0-9]{2,8}){0,3})(?!\w)"),
         ("national_id", _DIGITS, r"(?<![\w-])([0-9]{3}([ -])[0-9]{2}\2[0-9]{4})(?![\w-])"),
         ("bank_account", _DIGITS, r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
         ("secret", ("=", ":"), r"""[=:](?<=\w["']? ?.) ?["']?(?!//|[\w+]{1,20}://)([^\s"',;]{5,}[^\s"',;.])"""),
@@ -107,6 +108,7 @@ _LONG_TOKENS = (
 )
 _IS_TOKEN_BYTE = bytes(bool(regex.match(r"[A-Za-z0-9_/+-]", chr(byte))) for byte in range(256))
 _MIN_LENGTHS = dict.fromkeys(KINDS, 6) | {"secret": 1}
+_MIN_IBAN_CHARS = 15
 
 # Words that announce a value of each kind, and words that announce a harmless number or code.
 PASSWORD_CUES = ("password", "passwd", "pwd", "pass", "passphrase", "passwort", "contraseña")
@@ -114,7 +116,10 @@ CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
     "ip": ("ip", "ipv6", "address", "host", "client", "server"),
     "card": ("card", "visa", "mastercard", "amex", "credit", "debit", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": (
+        *("phone", "tel", "telephone", "call", "ring", "dial", "reach", "mobile", "cell", "fax", "hotline"),
+        *("telefon", "téléphone", "teléfono"),
+    ),
     "national_id": ("ssn", "social", "security", "taxpayer"),
     "bank_account": ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     "secret": (*PASSWORD_CUES, "secret", "token", "key", "apikey", "bearer", "auth", "authorization", "credential"),
@@ -151,13 +156,22 @@ def certain_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind, match in matches if _IS_VALID[kind](match[0])]
 
 
+def _trimmed(text: str, span: Span) -> Span:
+    """End an account number at the last space before which it checks out, as its pattern can run on into capitals."""
+    if span.kind != "bank_account":
+        return span
+    spaces = (end for end in reversed(range(span.start + _MIN_IBAN_CHARS, span.end)) if text[end] == " ")
+    valid_ends = (end for end in (span.end, *spaces) if iban_remainder(text[span.start : end]) == 1)
+    return span._replace(end=next(valid_ends, span.end))
+
+
 def candidate_spans(text: str) -> list[Span]:
     """Everything that the generators propose, in order. Candidates may overlap each other and certain spans."""
     triggered = ((kind, pattern) for kind, triggers, pattern in _GENERATORS if _holds_any(text, triggers))
     found = {Span(kind, *match.span(1)) for kind, pattern in triggered for match in pattern.finditer(text)}
     if _holds_long_run(text):
         found.update(Span("secret", *match.span()) for pattern in _LONG_TOKENS for match in pattern.finditer(text))
-    return sorted(span for span in found if span.end - span.start >= _MIN_LENGTHS[span.kind])
+    return sorted({_trimmed(text, span) for span in found if span.end - span.start >= _MIN_LENGTHS[span.kind]})
 
 
 def _character_class(character: str) -> int:

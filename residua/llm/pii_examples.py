@@ -38,7 +38,10 @@ _CODAS = ("", "", "", "", "nd", "ng", "st", "ck", "ct", "sch", "tz", "x", *"dlmn
 
 # Formats that are personal data by their look alone. A final ? is the Luhn digit; ?? are IBAN check digits.
 _EVIDENT = {
-    "email": ("~.~@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~## AT ~ DOT com", "~ at ~ dot net", "~é@~ü.fr"),
+    "email": (
+        *("~.~@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~## AT ~ DOT com", "~ at ~ dot net", "~é@~ü.fr"),
+        *("~.~{AT}~-~.net", "~.~ at ~-~ dot org"),
+    ),
     "ip": ("2001:db8:&&&&:&&&:&&&&:&&:&&&&:&&&&", "2001:db8::&&&&:&&&", "fe80::&&&&:&&&&:&&&:&&&&"),
     "card": ("4##############?", "4###########?", "5### #### #### ###?", "4###.####.####.###?", "37##-######-####?"),
     "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "+49 ### #######"),
@@ -65,6 +68,10 @@ _NO_SECRETS = (
 )
 # Formats that are harmless everywhere. A final ¿ is any digit but the Luhn digit.
 _DATES = ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "18##-19##", "20##/20##", "19## 19## 20##")
+_COUNTS = (
+    *("%#####", "%######", "%#######", "% ### ###", "%# ### ###", "%.###.###", "%####.##"),
+    *("%###-%###", "%####-%####", "%#####-%#####", "%########", "%##.######", "%#.#######"),
+)
 _HARMLESS = (
     *(*_DATES, "1#:3#:4#", "### ### ###.##", "##.###.###", "######"),
     *("#.##.####", "##.######", "978-#-###-#####-#", "978#########¿", "16##########¿", "###############¿"),
@@ -76,6 +83,7 @@ _HARMLESS = (
     *("https://~.com/~/" + "§" * 33 + "/~", "https://~.com/~/" + "&" * 40, "~-~." + "&" * 20 + ".js", "0x" + "&" * 24),
     *("sha512-" + "¶" * 86 + "==", "data:image/png;base64," + "¶" * 120, "https://~.com/~?~=~+~"),
     *("20##-0#-1# 1#:3#:4#", "### 20##-1#-2# 0#:3#", "1##.1##.#.#/2#"),
+    *("(19##) %##-%##", "(20##) %###-%###", "(%#) %##"),
 )
 _QUOTES = ("'", '"')
 _INTRODUCTIONS = ("{} ", "{}: ", "{} is ", "{} no. ", "{}=")
@@ -161,6 +169,43 @@ def _secret_mention(random: Random) -> _Mention:
     return _Mention(cue, _value(random, random.choice(forms)), None)
 
 
+def _invented_phone_format(random: Random) -> str:
+    """Nine to eleven digits in groups, most often after a trunk prefix, as numbers are written within a country."""
+    groups = []
+    while not 9 <= sum(groups) <= 11:
+        groups = [random.randint(2, 5), *random.choices((2, 3, 3, 4, 4, 6, 7, 8), k=random.randint(1, 4))]
+    area, joint = random.choice("00%") + "#" * (groups[0] - 1), random.choice("   -")
+    return (f"({area}) " if random.random() < 0.2 else area + joint) + joint.join("#" * size for size in groups[1:])
+
+
+def _phone_mention(random: Random) -> _Mention:
+    """A phone number with up to three words between it and its cue, or a count or a date in that place."""
+
+    def introduced_by(cues: tuple[str, ...], min_words: int = 0) -> str:
+        between = (_word(random)[: random.randint(2, 7)] for _ in range(random.randint(min_words, 3)))
+        return " ".join((random.choice(cues), *between)) + random.choice((" ", " ", ": "))
+
+    number, draw = _value(random, _invented_phone_format(random)), random.random()
+    if draw < 0.5:
+        return _Mention(introduced_by(CUES["phone"]), number, "phone")
+    if draw < 0.65:
+        return _Mention(introduced_by(HARMLESS_CUES), number, None)
+    if draw < 0.7:
+        return _Mention(introduced_by(CUES["phone"], min_words=2), _value(random, "%## ### ###"), None)
+    return _Mention(introduced_by(CUES["phone"]), _value(random, random.choice(_COUNTS + _DATES)), None)
+
+
+def _ipv6_mention(random: Random) -> _Mention:
+    """An address with a run of zero groups left out, or a qualified name or slice of program text that looks alike."""
+    if random.random() < 0.35:
+        alphabet = random.choice(("abcdef", "abcdef", string.digits))
+        scope, member = ("".join(random.choices(alphabet, k=random.randint(2, 4))) for _ in range(2))
+        return _Mention("", f"{random.choice((scope, scope.title()))}::{member}", None)
+    head, tail = (["&" * random.choice((1, 2, 3, 4, 4)) for _ in range(random.randint(least, 3))] for least in (0, 1))
+    form = ":".join((random.choice(("2a0#", "2001:db8", "260#:&&&&", "fd#&", "fe80")), *head)) + "::" + ":".join(tail)
+    return _Mention(random.choice(("", _introduction(random, CUES["ip"], "ip"))), _value(random, form), "ip")
+
+
 def _mention(random: Random) -> _Mention:
     def unrelated(kind: str | None) -> str:
         return random.choice(("", *(_introduction(random, cues, kind) for cues in (HARMLESS_CUES, (_word(random),)))))
@@ -185,8 +230,8 @@ def _mention(random: Random) -> _Mention:
 def example_text(seed: int) -> tuple[str, list[Span]]:
     """One text and the spans of its personal values."""
     random, text, spans = Random(seed), "", []
-    for _ in range(6):
-        introduction, value, kind, closing = _mention(random)
+    for mention in (*[_mention] * 6, random.choice((_phone_mention, _phone_mention, _ipv6_mention, _secret_mention))):
+        introduction, value, kind, closing = mention(random)
         text += filler.words(random, 1, 12) + random.choice("   \n") + introduction
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))

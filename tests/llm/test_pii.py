@@ -15,7 +15,7 @@ from residua.llm.boosting import fit_forest
 from residua.llm.pii import fit_pii_model, redact, with_pii_spans
 from residua.llm.pii_candidates import candidate_spans, certain_spans
 from residua.llm.pii_examples import example_text, example_texts
-from tests.llm import secret_samples
+from tests.llm import personal_samples, secret_samples
 from tests.llm.support import bag, table_rows, with_clashing_columns
 
 PATTERNS = {
@@ -125,6 +125,20 @@ def test_keys_in_formats_left_out_of_training_are_redacted_whole(model, name):
     assert np.mean([text == sentence.format("[SECRET]") for text, sentence in zip(found, sentences)]) >= 0.9
 
 
+@pytest.mark.parametrize("kind", personal_samples.SENTENCES)
+def test_each_kind_is_redacted_whole_in_english_sentences(model, kind):
+    random, sentences = Random(0), personal_samples.SENTENCES[kind] * 100
+    found = redacted(model, [sentence.format(personal_samples.value(kind, random)) for sentence in sentences])
+    assert np.mean([text == sentence.format(f"[{kind.upper()}]") for text, sentence in zip(found, sentences)]) >= 0.95
+
+
+@pytest.mark.parametrize("form", personal_samples.LOOK_ALIKES)
+def test_look_alikes_in_english_sentences_stay(model, form):
+    random = Random(0)
+    texts = [personal_samples.filled(form, random) for _ in range(50)]
+    assert np.mean([after == before for after, before in zip(redacted(model, texts), texts)]) >= 0.95
+
+
 def test_private_key_blocks_and_web_tokens_are_redacted_whole(model):
     random, labels = Random(0), ("PRIVATE KEY", "RSA PRIVATE KEY", "ENCRYPTED PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
     secrets = [secret_samples.key_block(label, random) for label in labels * 5]
