@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from residua.scratch import materialize
+
 # A table of up to this many short rows may become part of a plan, in place of a join with it.
 MAX_LOOKUP_ROWS = 10_000
 
+# A key with more rows than this is busy.
+MAX_KEY_ROWS = 50_000
+
 
 def lookup_rows(table: DataFrame) -> list[Row] | None:
     """All rows of a table that has at most ``MAX_LOOKUP_ROWS``; otherwise None, and the caller joins instead."""
@@ -46,6 +51,20 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
     return join_skewed(rows, other.select(*keys).distinct(), keys).select(rows.columns)
 
 
+def matching_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matching`` that never gathers the rows of a busy key. ``rows`` is stored, and ``other`` is read twice.
+
+    Adaptive execution splits a key only by its compressed size, and similar rows take many times that
+    once a task sorts them. So the busy keys, fewer than one per ``MAX_KEY_ROWS`` rows, are matched on
+    their own and broadcast. Only the rows of the other keys are shuffled.
+    """
+    rows = materialize(rows)
+    busy = rows.groupBy(*keys).count().where(F.col("count") > MAX_KEY_ROWS).select(*keys)
+    marked = rows.join(F.broadcast(materialize(with_match_flag(busy, other, keys, "_matched"))), list(keys), "left")
+    quiet = matching(marked.where(F.col("_matched").isNull()), other, keys)
+    return marked.where("_matched").unionByName(quiet).select(rows.columns)
+
+
 def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``other``."""
     return with_match_flag(rows, other, keys, "_matched").where(~F.col("_matched")).drop("_matched")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from residua.functions.values import epoch_micros
 from residua.operators.catalog import SETTINGS, first_entries
-from residua.operators.joins import join_skewed
+from residua.operators.joins import join_skewed, matching_evenly
 from residua.operators.models import recommend_cache_models
 from residua.operators.ordering import with_row_number, with_running_in_ranges
 from residua.operators.requests import MODEL, REQUEST_LISTS, modelled_requests
@@ -33,6 +33,12 @@ def placed_requests(keyed: DataFrame, *columns: str) -> DataFrame:
     return with_row_number(requests, ["model_key", "time", "request_id"], "place")
 
 
+def placed_requests_of(modelled: DataFrame, models: DataFrame) -> DataFrame:
+    """The ``placed_requests``, with ``elapsed_ms``, whose ``model_key`` occurs in ``models``."""
+    keyed = with_model_key(modelled).select("model_key", "request_id", "created_at", "elapsed_ms")
+    return placed_requests(matching_evenly(keyed, models, ["model_key"]), "elapsed_ms")
+
+
 def block_of(place: Column | str) -> Column:
     """The block of consecutive places that holds a place."""
     return F.shiftright(place, BLOCK_BITS).alias("block")
@@ -90,7 +96,7 @@ def models_to_tune(
     cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
     recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
     models = materialize(with_model_key(cached.unionByName(recommended, allowMissingColumns=True)))
-    return models, placed_requests(join_skewed(modelled_requests(requests, policy), models, MODEL), "elapsed_ms")
+    return models, placed_requests_of(modelled_requests(requests, policy), models)
 
 
 def propose_settings(models: DataFrame, placed: DataFrame, steps: Sequence[int] = SETTING_STEPS) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from residua.operators import assignment, joins, ordering, reuse, rule_audits, stretches
-from tests.support import frame, rows_of
+from tests.support import entry, frame, rows_of
 
 # Thresholds scaled down to the size of the test data.
 SMALL_CLUSTER = {
@@ -70,6 +70,34 @@ def test_no_task_ranks_all_gaps_of_a_hot_model(rows):
     assert largest_task_share(reuse._ranked_gaps(times).selectExpr("nullif(shorter, 0) AS shorter")) < 0.1
 
 
+def test_no_task_gathers_the_requests_of_a_hot_model_to_tune_it(spark, rows, with_settings, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_KEY_ROWS", 5000, raising=False)
+    tenth = rows.where("id % 10 = 1")
+    requests = tenth.selectExpr(
+        "id AS request_id",
+        "timestamp_ntz'2020-02-01' AS created_at",
+        "array(string(key)) AS sources",
+        *(f"array('date') AS {name}" for name in ("base", "extra", "comparison")),
+        "nullif(double(id % 1000), -1) AS elapsed_ms",
+    )
+    entries = [entry(key, ["account_id", "date"], source=str(key)) for key in range(100)]
+    monkeypatch.setattr(reuse, "placed_requests", lambda keyed, *columns: keyed.select(*columns))
+    # Requests of one model compress so well that Spark does not take them for skewed.
+    with with_settings({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m"}):
+        _, chosen = reuse.models_to_tune(requests, frame(spark, entries, "cache_catalog"))
+        assert 10 * largest_task_share(chosen) < 0.2
+    assert chosen.count() == tenth.where("key < 100").count()
+
+
+@pytest.mark.parametrize("max_key_rows", [0, 2, 9])
+def test_busy_and_quiet_keys_are_matched_alike(spark, monkeypatch, max_key_rows):
+    monkeypatch.setattr(joins, "MAX_KEY_ROWS", max_key_rows)
+    keys = ["busy", "busy stranger", None] * 3 + ["quiet", "quiet stranger"] * 2
+    other = frame(spark, [("busy",), ("quiet",), ("idle",), (None,)] * 2, "key string")
+    matched = joins.matching_evenly(frame(spark, [(1, key) for key in keys], "value int, key string"), other, ["key"])
+    assert rows_of(matched) == [(1, "busy")] * 3 + [(1, "quiet")] * 2
+
+
 def test_the_polls_of_a_hot_site_are_folded_across_blocks(rows):
     polls = rows.where("id < 30000").selectExpr("key site", "id poll_seq", "id fetched_at", "array(id div 20000) links")
     folded = stretches.add_polls(polls.limit(0), polls.limit(0), polls).where("site = 0")
