@@ -10,14 +10,14 @@ which takes log2 of a model's blocks in rounds. Each block then replays its requ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residua.operators.joins import join_skewed, matching
+from residua.operators.joins import join_skewed
 from residua.operators.ordering import with_running_in_ranges
 from residua.operators.requests import MODEL, is_slow
 from residua.operators.reuse import (
     BLOCK_BITS,
     block_of,
     models_to_tune,
-    placed_requests,
+    placed_requests_of,
     propose_settings,
     with_model_key,
 )
@@ -29,6 +29,12 @@ _FOREVER_S = 10**12
 _LONG_AGO = -_FOREVER_S * 1_000_000
 # A model with the microseconds for which its entries live.
 _TRIAL = ["model_key", "lifetime"]
+_BLOCK = ["model_key", "block"]
+
+
+def _block_trials(placed: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each trial once per ``block`` of its model. A join on the model alone would gather all its blocks in one task."""
+    return join_skewed(placed.select("model_key", block_of("place")).distinct(), trials, ["model_key"])
 
 
 def _last_misses(times: Column, lifetime: Column) -> Column:
@@ -59,7 +65,7 @@ def _links(placed: DataFrame, trials: DataFrame) -> DataFrame:
         expiry = times[last_miss] + lifetime
         return F.struct((F.col("start") + index).alias("place"), times[index].alias("time"), expiry.alias("expiry"))
 
-    tried = join_skewed(blocks.toDF("model_key", "block", "start", "times"), trials, ["model_key"])
+    tried = blocks.toDF(*_BLOCK, "start", "times").join(_block_trials(placed, trials), _BLOCK)
     exits = F.slice(_last_misses(times, lifetime), 1, n_entries)
     passages = tried.select(*_TRIAL, F.inline(F.transform(exits, passage)))
     passages = materialize(passages.union(trials.select(*_TRIAL, F.lit(0), F.lit(None), F.lit(_LONG_AGO))))
@@ -107,9 +113,9 @@ def _block_results(placed: DataFrame, trials: DataFrame) -> DataFrame:
     """Per trial and block: ``n_requests`` and the ``hits``."""
     entries = _entries(_links(placed, trials.where(F.col("lifetime") > 0)))
     requests = F.sort_array(F.collect_list(F.struct("place", "time", "elapsed_ms", "is_slow"))).alias("requests")
-    blocks = join_skewed(placed.groupBy("model_key", block_of("place")).agg(requests), trials, ["model_key"])
+    blocks = placed.groupBy("model_key", block_of("place")).agg(requests)
     hits = _replayed(F.col("requests"), F.col("entry"), F.col("lifetime"))
-    entered = blocks.join(entries, [*_TRIAL, "block"], "left")
+    entered = blocks.join(_block_trials(placed, trials).join(entries, [*_TRIAL, "block"], "left"), _BLOCK)
     return entered.select(*_TRIAL, F.size("requests").alias("n_requests"), F.explode(F.array(hits)).alias("hits"))
 
 
@@ -140,7 +146,7 @@ def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePoli
     nothing. Simultaneous requests go by ``request_id``, and a repeated one counts once. A duration that
     is null or not positive never hits. A model without requests is left out.
     """
-    placed = placed_requests(with_model_key(matching(modelled, settings, MODEL)), "elapsed_ms")
+    placed = placed_requests_of(modelled, with_model_key(settings.dropna(subset=MODEL)))
     own_settings = F.collect_list(F.struct("setting", "duration_s")).alias("settings")
     return _replay(placed, settings.groupBy(*MODEL).agg(own_settings), policy)
 

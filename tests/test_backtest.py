@@ -1,5 +1,6 @@
 """The distributed replay of cache durations against a request-by-request one."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from random import Random
@@ -67,6 +68,28 @@ def test_a_hot_model_is_replayed_in_bounded_blocks_and_few_rounds(spark, monkeyp
     assert len(tables) <= 6 and max(table.count() for table in tables) <= 5 * len(blocks)
 
 
+def test_the_blocks_of_a_model_are_never_shuffled_to_one_task(spark, with_settings, plans_of):
+    columns = "id div 50 model_key", "id + 1 place", "id time", "1D elapsed_ms", "true is_slow"
+    placed = spark.range(100).selectExpr(*columns)
+    trials = spark.range(2).selectExpr("id model_key", "id + 2 lifetime")
+    spark.sparkContext.setJobDescription("replay of blocks")
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        blocks = backtest._block_results(placed, trials).collect()
+    spark.sparkContext.setJobDescription(None)
+    assert sorted((block.model_key, block.hits.n_hits) for block in blocks) == [(0, 25), (1, 33)]
+    by_model_alone = r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning\(model_key#\w+, \d+\)"
+    shuffled = re.findall(by_model_alone, "".join(plans_of("replay of blocks")))
+    assert shuffled and not any(re.search(r"\b(times|requests)#", columns) for columns in shuffled)
+
+
+def test_a_null_source_or_field_list_is_no_model(spark):
+    models = [("ads", ["date"]), (None, ["date"]), ("ads", None)]
+    requests = [(*model, datetime(2020, 2, 1), number, 1.0) for number, model in enumerate(models)]
+    settings = [(*model, "present", 60) for model in models]
+    results = backtest.replay_durations(frame(spark, requests, REQUESTS), frame(spark, settings, SETTINGS)).collect()
+    assert results == [("ads", ["date"], "present", 60, 1, 0, 0, 0.0)]
+
+
 def test_present_and_proposed_durations_on_the_sample(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     results = cache_advice.backtest_cache_settings(spark, data_dir).collect()
