Stop re-reading the requests in backtest_cache_settings

Symptom: backtest_cache_settings read 11 times as many rows as the request log has, nearly all from its own scratch tables.
Evidence: With 202,007 log rows, the parsed log was stored a second time only to add the model's key, the ordered requests were scanned 8 times (4 of them just to count a model's requests or list its blocks), and 19,062 links between blocks were stored and re-read, mostly for models that have a single block.
Fix: Store the parsed log once with its key, work out each model's first and last place once for both the proposals and the replay, and link blocks only for models that have several. tune_cache_settings and model_reuse_gaps share parts of this; all three return the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1252 s, shuffle 3.91 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.79 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6210 -> 5621 s, shuffle 27.38 -> 18.65 GB, spill 0.66 -> 0.53 GB, read 26.18 -> 17.72 GB, longest task 51 -> 65 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1453 -> 1279 s, shuffle 3.90 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.78 GB, longest task 42 -> 54 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,6 +5,7 @@ this chain request by request would send a busy model through one task. Instead,
 cut into blocks of bounded size. For each request at which the chain could enter a block, the block works
 out where it would leave. Only these links between blocks are doubled until they span the whole chain,
 which takes log2 of a model's blocks in rounds. Each block then replays its requests from its true entry.
+A model that lies within one block needs no links: its chain starts at its first request.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,11 @@ from residua.operators.requests import MODEL, is_slow
 from residua.operators.reuse import (
     BLOCK_BITS,
     block_of,
+    model_spans,
     models_to_tune,
     placed_requests_of,
     propose_settings,
+    stored_requests,
     with_model_key,
 )
 from residua.policy import DEFAULT_POLICY, CachePolicy
@@ -32,9 +35,9 @@ _TRIAL = ["model_key", "lifetime"]
 _BLOCK = ["model_key", "block"]
 
 
-def _block_trials(placed: DataFrame, trials: DataFrame) -> DataFrame:
+def _block_trials(trials: DataFrame) -> DataFrame:
     """Each trial once per ``block`` of its model. A join on the model alone would gather all its blocks in one task."""
-    return join_skewed(placed.select("model_key", block_of("place")).distinct(), trials, ["model_key"])
+    return trials.withColumn("block", F.explode(F.sequence(block_of("first_place"), block_of("last_place"))))
 
 
 def _last_misses(times: Column, lifetime: Column) -> Column:
@@ -65,7 +68,7 @@ def _links(placed: DataFrame, trials: DataFrame) -> DataFrame:
         expiry = times[last_miss] + lifetime
         return F.struct((F.col("start") + index).alias("place"), times[index].alias("time"), expiry.alias("expiry"))
 
-    tried = blocks.toDF(*_BLOCK, "start", "times").join(_block_trials(placed, trials), _BLOCK)
+    tried = blocks.toDF(*_BLOCK, "start", "times").join(_block_trials(trials), _BLOCK)
     exits = F.slice(_last_misses(times, lifetime), 1, n_entries)
     passages = tried.select(*_TRIAL, F.inline(F.transform(exits, passage)))
     passages = materialize(passages.union(trials.select(*_TRIAL, F.lit(0), F.lit(None), F.lit(_LONG_AGO))))
@@ -109,17 +112,20 @@ def _replayed(requests: Column, entry: Column, lifetime: Column) -> Column:
     return F.aggregate(requests, empty_cache, serve)
 
 
-def _block_results(placed: DataFrame, trials: DataFrame) -> DataFrame:
+def _block_results(placed: DataFrame, trials: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Per trial and block: ``n_requests`` and the ``hits``."""
-    entries = _entries(_links(placed, trials.where(F.col("lifetime") > 0)))
+    trials = join_skewed(trials, model_spans(placed) if spans is None else spans, ["model_key"])
+    has_one_block = block_of("first_place") == block_of("last_place")
+    entries = _entries(_links(placed, trials.where((F.col("lifetime") > 0) & ~has_one_block)))
     requests = F.sort_array(F.collect_list(F.struct("place", "time", "elapsed_ms", "is_slow"))).alias("requests")
     blocks = placed.groupBy("model_key", block_of("place")).agg(requests)
-    hits = _replayed(F.col("requests"), F.col("entry"), F.col("lifetime"))
-    entered = blocks.join(_block_trials(placed, trials).join(entries, [*_TRIAL, "block"], "left"), _BLOCK)
+    entry = F.when(has_one_block, F.col("first_place")).otherwise(F.col("entry"))
+    hits = _replayed(F.col("requests"), entry, F.col("lifetime"))
+    entered = blocks.join(_block_trials(trials).join(entries, [*_TRIAL, "block"], "left"), _BLOCK)
     return entered.select(*_TRIAL, F.size("requests").alias("n_requests"), F.explode(F.array(hits)).alias("hits"))
 
 
-def _replay(placed: DataFrame, models: DataFrame, policy: CachePolicy) -> DataFrame:
+def _replay(placed: DataFrame, models: DataFrame, policy: CachePolicy, spans: DataFrame | None = None) -> DataFrame:
     """Replay the list of ``settings`` (setting, duration_s) that each of the distinct ``models`` has."""
 
     def lifetime(duration_s: Column) -> Column:
@@ -129,7 +135,7 @@ def _replay(placed: DataFrame, models: DataFrame, policy: CachePolicy) -> DataFr
     lifetimes = F.array_distinct(F.transform("settings.duration_s", lifetime))
     trials = models.select("model_key", F.explode(lifetimes).alias("lifetime"))
     placed = placed.withColumn("is_slow", is_slow(policy)).fillna({"elapsed_ms": 0, "is_slow": False})
-    totals = _block_results(placed, trials).groupBy(*_TRIAL).agg(
+    totals = _block_results(placed, trials, spans).groupBy(*_TRIAL).agg(
         F.sum("n_requests").alias("n_requests"),
         F.sum("hits.n_hits").alias("n_hits"),
         F.sum("hits.n_slow_hits").alias("n_slow_hits"),
@@ -146,7 +152,7 @@ def replay_durations(modelled: DataFrame, settings: DataFrame, policy: CachePoli
     nothing. Simultaneous requests go by ``request_id``, and a repeated one counts once. A duration that
     is null or not positive never hits. A model without requests is left out.
     """
-    placed = placed_requests_of(modelled, with_model_key(settings.dropna(subset=MODEL)))
+    placed = placed_requests_of(stored_requests(modelled), with_model_key(settings.dropna(subset=MODEL)))
     own_settings = F.collect_list(F.struct("setting", "duration_s")).alias("settings")
     return _replay(placed, settings.groupBy(*MODEL).agg(own_settings), policy)
 
@@ -158,5 +164,6 @@ def backtest_cache_settings(requests: DataFrame, catalog: DataFrame, policy: Cac
         F.struct(F.lit(setting).alias("setting"), F.col(duration).alias("duration_s"))
         for setting, duration in (("present", "cache_duration"), ("proposed", "proposed_duration_s"))
     )
-    proposals = propose_settings(models, placed)
-    return _replay(placed, proposals.select(*MODEL, F.array(*settings).alias("settings")), policy)
+    spans = model_spans(placed)
+    proposals = propose_settings(models, placed, spans=spans)
+    return _replay(placed, proposals.select(*MODEL, F.array(*settings).alias("settings")), policy, spans)

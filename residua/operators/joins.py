@@ -52,13 +52,13 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def matching_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``matching`` that never gathers the rows of a busy key. ``rows`` is stored, and ``other`` is read twice.
+    """``matching`` that never gathers the rows of a busy key. ``rows`` should be a stored table.
 
     Adaptive execution splits a key only by its compressed size, and similar rows take many times that
     once a task sorts them. So the busy keys, fewer than one per ``MAX_KEY_ROWS`` rows, are matched on
-    their own and broadcast. Only the rows of the other keys are shuffled.
+    their own and broadcast. Only the rows of the other keys are shuffled. ``rows`` is read up to three
+    times, and ``other`` twice.
     """
-    rows = materialize(rows)
     busy = rows.groupBy(*keys).count().where(F.col("count") > MAX_KEY_ROWS).select(*keys)
     marked = rows.join(F.broadcast(materialize(with_match_flag(busy, other, keys, "_matched"))), list(keys), "left")
     quiet = matching(marked.where(F.col("_matched").isNull()), other, keys)

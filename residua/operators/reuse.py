@@ -20,6 +20,8 @@ SETTING_STEPS = (300, 900, 1800, 3600, 21600, 43200, 86400, 259200, 604800)
 # A model's requests are handled in blocks of at most 2**BLOCK_BITS.
 BLOCK_BITS = 14
 
+_REQUEST = ["model_key", "request_id", "created_at", "elapsed_ms"]
+
 
 def with_model_key(rows: DataFrame) -> DataFrame:
     """Add ``model_key``, a digest that stands in for the model, so that no ordering carries its field list."""
@@ -33,10 +35,20 @@ def placed_requests(keyed: DataFrame, *columns: str) -> DataFrame:
     return with_row_number(requests, ["model_key", "time", "request_id"], "place")
 
 
-def placed_requests_of(modelled: DataFrame, models: DataFrame) -> DataFrame:
-    """The ``placed_requests``, with ``elapsed_ms``, whose ``model_key`` occurs in ``models``."""
-    keyed = with_model_key(modelled).select("model_key", "request_id", "created_at", "elapsed_ms")
-    return placed_requests(matching_evenly(keyed, models, ["model_key"]), "elapsed_ms")
+def stored_requests(modelled: DataFrame, *columns: str) -> DataFrame:
+    """A stored table of what ``placed_requests_of`` needs of each request, and of its further ``columns``."""
+    return materialize(with_model_key(modelled).select(*_REQUEST, *columns))
+
+
+def placed_requests_of(stored: DataFrame, models: DataFrame) -> DataFrame:
+    """The ``placed_requests``, with ``elapsed_ms``, of the ``stored_requests`` whose key occurs in ``models``."""
+    return placed_requests(matching_evenly(stored.select(_REQUEST), models, ["model_key"]), "elapsed_ms")
+
+
+def model_spans(placed: DataFrame) -> DataFrame:
+    """A stored table of each model's ``first_place`` and ``last_place``. All places between them are the model's."""
+    ends = F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    return materialize(placed.groupBy("model_key").agg(*ends))
 
 
 def block_of(place: Column | str) -> Column:
@@ -58,13 +70,14 @@ def _ranked_gaps(placed: DataFrame) -> DataFrame:
     return ranked.fillna({"shorter": 0})
 
 
-def _gap_statistics(placed: DataFrame) -> DataFrame:
+def _gap_statistics(placed: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """The gap figures per ``model_key``, null for a model that was requested once."""
 
     def gap_at_tenths(tenths: int) -> Column:
         return F.max(F.when(F.col("shorter") * 10 < F.col("n_gaps") * tenths, F.col("gap"))) / 1e6
 
-    models = placed.groupBy("model_key").agg((F.count("*") - 1).alias("n_gaps"))
+    spans = model_spans(placed) if spans is None else spans
+    models = spans.select("model_key", (F.col("last_place") - F.col("first_place")).alias("n_gaps"))
     return (
         join_skewed(_ranked_gaps(placed), models, ["model_key"])
         .unionByName(models, allowMissingColumns=True)
@@ -91,15 +104,18 @@ def _smallest_step_reaching(seconds: Column, steps: Sequence[int]) -> Column:
 def models_to_tune(
     requests: DataFrame, catalog: DataFrame, policy: CachePolicy = DEFAULT_POLICY
 ) -> tuple[DataFrame, DataFrame]:
-    """The models that are cached or recommended, and their ``placed_requests``. The log is parsed once."""
-    requests = materialize(requests.select("request_id", "created_at", *REQUEST_LISTS, "elapsed_ms"))
+    """The models that are cached or recommended, and their ``placed_requests``. The log is parsed and stored once."""
+    # A request without a model has a shape without one, so it can lead to no recommendation either.
+    requests = stored_requests(modelled_requests(requests, policy), *REQUEST_LISTS)
     cached = first_entries(catalog).select(*MODEL, F.lit("cached").alias("origin"), *SETTINGS)
     recommended = recommend_cache_models(requests, catalog, policy).select(*MODEL, F.lit("recommended").alias("origin"))
     models = materialize(with_model_key(cached.unionByName(recommended, allowMissingColumns=True)))
-    return models, placed_requests_of(modelled_requests(requests, policy), models)
+    return models, placed_requests_of(requests, models)
 
 
-def propose_settings(models: DataFrame, placed: DataFrame, steps: Sequence[int] = SETTING_STEPS) -> DataFrame:
+def propose_settings(
+    models: DataFrame, placed: DataFrame, steps: Sequence[int] = SETTING_STEPS, spans: DataFrame | None = None
+) -> DataFrame:
     """Propose settings, in seconds, for the results of ``models_to_tune``.
 
     An entry should live long enough to catch nine of ten repeat requests, so ``proposed_duration_s``
@@ -107,7 +123,7 @@ def propose_settings(models: DataFrame, placed: DataFrame, steps: Sequence[int]
     come is wasted work, so ``proposed_refresh_interval_s`` is the first step that reaches the median
     gap. A model that is ``idle``, was requested only ``once``, or returns too ``rarely`` for even
     the longest step gets the shortest duration and is not refreshed within it. ``basis`` names
-    the case, and is ``gaps`` otherwise.
+    the case, and is ``gaps`` otherwise. A caller that has the ``model_spans`` can pass them.
     """
     basis = (
         F.when(F.col("n_requests") == 0, "idle")
@@ -120,7 +136,7 @@ def propose_settings(models: DataFrame, placed: DataFrame, steps: Sequence[int]
         return F.when(basis == "gaps", _smallest_step_reaching(F.col(gap), steps)).otherwise(min(steps))
 
     return (
-        models.join(_gap_statistics(placed), "model_key", "left")
+        models.join(_gap_statistics(placed, spans), "model_key", "left")
         .withColumn("n_requests", F.coalesce(F.col("n_gaps") + 1, F.lit(0)))
         .select(
             *models.drop("model_key").columns,

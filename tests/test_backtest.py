@@ -10,7 +10,7 @@ import pytest
 from residua.operators import backtest, reuse
 from residua.plans import cache_advice
 from residua.plans.inputs import Inputs
-from tests.support import frame
+from tests.support import entry, frame, rows_of
 
 REQUESTS = "data_source string, fields array<string>, created_at timestamp_ntz, request_id bigint, elapsed_ms double"
 SETTINGS = "data_source string, fields array<string>, setting string, duration_s bigint"
@@ -82,6 +82,37 @@ def test_the_blocks_of_a_model_are_never_shuffled_to_one_task(spark, with_settin
     assert shuffled and not any(re.search(r"\b(times|requests)#", columns) for columns in shuffled)
 
 
+def test_models_within_one_block_need_no_links(spark, monkeypatch):
+    tables, materialize = [], backtest.materialize
+    monkeypatch.setattr(backtest, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    columns = "id div 50 model_key", "id + 1 place", "id time", "1D elapsed_ms", "true is_slow"
+    trials = spark.range(3).selectExpr("id model_key", "id + 2 lifetime")
+    blocks = backtest._block_results(spark.range(100).selectExpr(*columns), trials).collect()
+    assert sorted((block.model_key, block.hits.n_hits) for block in blocks) == [(0, 25), (1, 33)]
+    assert all(table.isEmpty() for table in tables)
+
+
+def test_odd_requests_are_stored_once_and_seldom_read_again(spark, plans_of):
+    def request(request_id, second, sources=("ads",), base=("date",), elapsed_ms=30_000.0):
+        return request_id, datetime(2020, 2, 1, 0, 0, second), sources, base, None, None, elapsed_ms
+
+    rows = [request(1, 0), request(2, 10), request(2, 10), request(3, 20, elapsed_ms=None)]
+    # Frequent and slow enough for a recommendation, but without a model.
+    rows += [request(number, 5, sources=None) for number in range(100, 600)]
+    rows += [request(number, 5, base=None) for number in range(600, 1100)]
+    lists = ", ".join(f"{name} array<string>" for name in ("sources", "base", "extra", "comparison"))
+    requests = frame(spark, rows, f"request_id bigint, created_at timestamp_ntz, {lists}, elapsed_ms double")
+    catalog = frame(spark, [entry(1, ["account_id", "date"], source="ads")], "cache_catalog")
+    spark.sparkContext.setJobDescription("scans of the backtest")
+    results = backtest.backtest_cache_settings(requests, catalog).where("setting = 'proposed'")
+    results = rows_of(results, "data_source", "duration_s", "n_requests", "n_hits", "n_slow_hits", "saved_s")
+    spark.sparkContext.setJobDescription(None)
+    assert results == [("ads", 300, 3, 2, 1, 30.0)]
+    plans = "".join(plans_of("scans of the backtest"))
+    assert len(re.findall(r"InsertIntoHadoopFsRelationCommand\n.*\nArguments: .*\bcreated_at\b", plans)) == 1
+    assert len(re.findall(r"ReadSchema: .*\b_range:int,_serial:bigint", plans)) <= 5
+
+
 def test_a_null_source_or_field_list_is_no_model(spark):
     models = [("ads", ["date"]), (None, ["date"]), ("ads", None)]
     requests = [(*model, datetime(2020, 2, 1), number, 1.0) for number, model in enumerate(models)]
