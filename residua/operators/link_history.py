Count and compare polls in one window in link_lifetimes

Symptom: link_lifetimes read 14 times as many rows as there are snapshots, and repeated the same aggregations.
Evidence: With 202,446 snapshots the stored polls were scanned 11 times. Counting the polls and finding each one's predecessor were two passes with their own size check and block summary, joined afterwards, and nearly every one of those steps derived the sites' closing polls again.
Fix: One block summary and one window now give a poll's predecessor, its count and whether it is the site's last, from which the closing poll follows. Polls without links are dropped before they are stored. Large sites are still cut into blocks, and the rows returned are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 485 s, shuffle 2.00 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 0.46 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 478 -> 474 MB; at 6 GB of input CPU 2193 -> 1958 s, shuffle 13.64 -> 10.62 GB, spill 0.11 -> 0.11 GB, read 29.73 -> 3.80 GB, longest task 66 -> 85 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 636 -> 491 s, shuffle 2.00 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 0.46 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 478 -> 474 MB.

@@ -10,7 +10,7 @@ from residua.functions.links import url_segment
 from residua.functions.markup import shows_links
 from residua.functions.values import http_succeeded, or_empty
 from residua.operators.link_watch import POLL
-from residua.operators.ordering import with_previous, with_running
+from residua.operators.ordering import with_previous, with_previous_and_count, with_running
 from residua.policy import LINK_CLASS
 from residua.scratch import materialize
 
@@ -66,18 +66,28 @@ def classify_new_links(polls: DataFrame) -> DataFrame:
     )
 
 
+def _with_closing_polls(timeline: DataFrame) -> DataFrame:
+    """Follow each site's last poll by an empty one without a time, which ends the stays that are still open."""
+    closing = {
+        "poll_seq": F.lit(_AFTER_ANY_POLL),
+        "fetched_at": F.lit(None),
+        "links": F.array(),
+        "previous": F.struct("poll_seq", "fetched_at", "links"),
+        "n_earlier": F.col("n_earlier") + 1,
+    }
+    is_closing = F.explode(F.when(F.col("is_last"), F.lit([False, True])).otherwise(F.lit([False])))
+    return timeline.withColumn("is_closing", is_closing).withColumns(
+        {name: F.when(F.col("is_closing"), value).otherwise(F.col(name)) for name, value in closing.items()}
+    )
+
+
 def link_lifetimes(polls: DataFrame) -> DataFrame:
     """One row per stay of a link on a site. Polls without any links interrupt no stay."""
-    shown = materialize(polls.select(*POLL, "fetched_at", "links")).where(_has_links())
-    # An empty poll without a time after each site's last one ends the stays that are still open.
-    closing = shown.select("site", F.lit(_AFTER_ANY_POLL).alias("poll_seq")).distinct().withColumn("links", F.array())
-    timeline = shown.unionByName(closing, allowMissingColumns=True)
-    counted = with_running(timeline.select(*POLL), ["site"], F.col("poll_seq"), F.sum, F.lit(1), "n_earlier")
-    changed = with_previous(timeline, ["site"], "poll_seq", ["fetched_at", "links"]).where(
-        ~F.col("links").eqNullSafe(F.col("previous.links"))
-    )
+    shown = materialize(polls.select(*POLL, "fetched_at", "links").where(_has_links()))
+    timeline = _with_closing_polls(with_previous_and_count(shown, ["site"], "poll_seq", ["fetched_at", "links"]))
+    changed = timeline.dropna(subset=POLL).where(~F.col("links").eqNullSafe(F.col("previous.links")))
     events = materialize(
-        changed.join(counted.fillna({"n_earlier": 0}), POLL).select(
+        changed.select(
             *POLL,
             "fetched_at",
             "n_earlier",

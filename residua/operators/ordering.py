@@ -127,6 +127,37 @@ def with_running(
     )
 
 
+def with_previous_and_count(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()) -> DataFrame:
+    """``with_previous`` that also adds ``n_earlier``, the number of the key's earlier rows, and ``is_last``.
+
+    All three come from one window. Only a summary of each block goes through ``with_running`` and
+    ``with_previous``; a block's last row then takes the count so far along to the key's next block.
+    ``rows`` is read three times, twice only for the keys and ``order``.
+    """
+    block = F.lit(0).cast("bigint") if _fits_in_windows(rows, keys) else F.shiftright(order, BLOCK_BITS)
+    blocks = rows.groupBy(*keys, block.alias("block")).agg(F.max(order).alias("last"), F.count("*").alias("size"))
+    counted = with_running(materialize(blocks.dropna(subset="block")), keys, F.col("block"), F.sum, F.col("size"), "n")
+    handovers = with_previous(counted, keys, "block", ["last"]).where(F.col("previous").isNotNull())
+    handovers = handovers.select(*keys, "previous.last", "block", "n").toDF(*keys, order, "_next_block", "_n_so_far")
+
+    window = Window.partitionBy(*keys, "_block").orderBy(order)
+    is_own = F.col("_block") == block
+    stands_for = F.when(is_own, 1).otherwise(F.col("_n_so_far"))
+    added = {
+        "previous": F.lag(F.struct(order, *columns)).over(window),
+        "n_earlier": F.sum(stands_for).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1,
+        "is_last": F.lead("_block").over(window).isNull() & F.col("_next_block").isNull(),
+    }
+    return (
+        rows.join(materialize(handovers), [*keys, order], "left")
+        .withColumn("_block", F.explode(F.array(block, "_next_block")))
+        .where(F.col("_block").isNotNull())
+        .withColumns(added)
+        .where(is_own)
+        .select(*rows.columns, *added)
+    )
+
+
 def with_running_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Column, aggregate: Callable[[Column], Column], value: Column, name: str
 ) -> DataFrame:

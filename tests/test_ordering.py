@@ -49,6 +49,17 @@ def test_previous_rows(rows, block_bits):
     assert_same_table(lagged, rows.withColumn("previous", previous))
 
 
+def test_previous_rows_with_counts(rows, block_bits):
+    window = Window.partitionBy("key").orderBy("position")
+    expected = {
+        "previous": F.lag(F.struct("position", "value")).over(window),
+        "n_earlier": F.row_number().over(window).cast("bigint") - 1,
+        "is_last": F.lead("position").over(window).isNull(),
+    }
+    counted = ordering.with_previous_and_count(rows, ["key"], "position", ["value"])
+    assert_same_table(counted, rows.withColumns(expected))
+
+
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
 def test_running_aggregates(rows, block_bits, aggregate):
     earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

@@ -55,6 +55,10 @@ def test_no_task_orders_a_whole_hot_key(rows, stride):
     assert largest_task_share(ordering.with_running(rows, ["key"], F.col("id"), F.sum, F.lit(1), "earlier")) < 0.1
 
 
+def test_no_task_counts_all_rows_of_a_hot_key(rows):
+    assert largest_task_share(ordering.with_previous_and_count(rows, ["key"], "id").select("previous")) < 0.1
+
+
 def test_no_task_numbers_all_new_accounts_of_a_hot_rule(spark, rows):
     matches = rows.selectExpr("key AS rule_id", "string(id) AS account_id")
     rules = frame(spark, [(key, "ads", "1", [("old", "A")]) for key in range(5000)], "account_rules")
