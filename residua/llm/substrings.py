@@ -6,7 +6,7 @@ cover positions, two copies of a long window still share one of these anchors.
 
 1. Anchors are counted. Most occur once, and rule out the text around them.
 2. Each shared anchor is extended to the whole windows that hold it, and each distinct window finds
-   its earliest place.
+   its earliest place. A later copy of a whole text holds no such place, and sits this step out.
 3. The other extended windows are repeats, and their words are cut out.
 
 Both comparisons are aggregations that name one place per group: the lone anchor, the earliest window.
@@ -46,6 +46,7 @@ MAX_HASHED_BYTES = 64 << 20
 # Each distinct word is hashed once per slice, so larger slices save time.
 _SLICE_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_DOCUMENT = ["id", "variant"]
 _PLACE = "id bigint, variant int, position int"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
@@ -73,16 +74,28 @@ def _spread(flags: np.ndarray, length: int) -> np.ndarray:
 
 
 def _as_marks(places: DataFrame) -> DataFrame:
-    """Gather places into one row per document, as bit masks of 64 positions each."""
-    blocks = places.groupBy("id", "variant", F.shiftright("position", 6).alias("block"))
+    """Gather places into one row per document, as bit masks of 64 positions each.
+
+    The places arrive dealt by hash, so the more tasks there are, the fewer of a block each could combine.
+    They are therefore shuffled bare, and only once.
+    """
+    blocks = places.repartition(*_DOCUMENT).groupBy(*_DOCUMENT, F.shiftright("position", 6).alias("block"))
     masks = blocks.agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("mask"))
-    key = F.struct("id", "variant").alias("key")
-    return masks.groupBy(key).agg(F.collect_list(F.struct("block", "mask")).alias("marks"))
+    return masks.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("block", "mask")).alias("marks"))
+
+
+def _by_key(marks: DataFrame) -> DataFrame:
+    return marks.select(F.struct(*_DOCUMENT).alias("key"), "marks")
+
+
+def _originals(texts: DataFrame) -> DataFrame:
+    """The earliest document of each distinct text. Only digests are shuffled."""
+    return texts.groupBy(F.unhex(F.sha1("text"))).agg(F.min("key").alias("key")).select("key.*")
 
 
 def _join_strategy(*stored_marks: DataFrame) -> str:
     """A hash join, which spares sorting the texts, if each task's share of these marks is small; else a merge join."""
-    row_bytes = 96 + 32 * F.size("marks").cast("bigint")
+    row_bytes = 96 + 32 * F.coalesce(F.array_size("marks"), F.lit(0)).cast("bigint")
     n_bytes = sum(marks.agg(F.sum(row_bytes)).first()[0] or 0 for marks in stored_marks)
     n_tasks = int(stored_marks[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return "shuffle_hash" if n_bytes <= n_tasks * MAX_HASHED_BYTES else "merge"
@@ -201,16 +214,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     key, lone, first = (unused_name(docs, stem) for stem in ("key", "lone", "first"))
     keyed = docs.withColumn(key, _ordered_key(docs))
     texts = keyed.select(F.col(key).alias("key"), "text")
-    place = ["id", "variant", "position"]
+    place = [*_DOCUMENT, "position"]
 
     with releasing_shuffles(docs.sparkSession):
         anchors = texts.mapInArrow(cover.anchors, f"{_PLACE}, hash bigint")
-        counted = anchors.groupBy("hash").agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in place))
-        lone_anchors = materialize(_as_marks(counted.where(F.col("n") == 1)))
-        windows = texts.join(lone_anchors.hint(_join_strategy(lone_anchors)), "key", "left")
+        # The columns that rarely change from row to row stand together, where they compress best.
+        any_place = (F.max(name).alias(name) for name in ("position", *_DOCUMENT))
+        counted = anchors.groupBy("hash").agg(*any_place, F.count("*").alias("n"))
+        lone_marks = _as_marks(counted.where(F.col("n") == 1).select(place))
+        # Every original gets a row, with or without marks. Copies have no lone anchor to lose.
+        lone_anchors = materialize(_by_key(_originals(texts).join(lone_marks.hint("merge"), _DOCUMENT, "left")))
+        windows = texts.join(lone_anchors.hint(_join_strategy(lone_anchors)), "key")
         windows = windows.mapInArrow(cover.windows, f"{_PLACE}, low bigint, high int")
         earliest = windows.groupBy("low", "high").agg(F.min(F.struct(*place)).alias("place"))
-        first_windows = materialize(_as_marks(earliest.select("place.*")))
+        first_windows = materialize(_by_key(_as_marks(earliest.select("place.*"))))
 
     marks = lone_anchors.toDF(key, lone).join(first_windows.toDF(key, first), key, "full")
     marked = join_skewed(keyed, marks.hint(_join_strategy(lone_anchors, first_windows)), [key], "left")

@@ -1,5 +1,6 @@
 """Passage removal against a scan of every window."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from random import Random
@@ -78,6 +79,27 @@ def test_marks_too_large_for_a_hash_table_are_merged_with_the_same_result(odd_do
     assert "SortMergeJoin" in plans and "HashJoin" not in plans
 
 
+def test_later_copies_of_a_text_are_cut_without_hashing_their_windows(spark, monkeypatch):
+    text, n_windows = " ".join(f"w{number}" for number in range(30)), spark.sparkContext.accumulator(0)
+    windows = substrings._Cover.windows
+
+    def counted(cover, batches):
+        for batch in windows(cover, batches):
+            n_windows.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(substrings._Cover, "windows", counted)
+    rows = [(doc_id, text) for doc_id in (9, None, 4, 7, 7, None)] + [(1, None), (2, None), (3, ""), (4, "short")]
+    check(spark.createDataFrame(rows, "doc_id bigint, text string"), rows, 20)
+    assert n_windows.value == 11
+
+
+def test_places_are_shuffled_once_on_their_way_to_marks(spark, capsys):
+    places = spark.range(1000).selectExpr("id % 7 AS id", "int(id % 2) AS variant", "int(id) AS position")
+    substrings._as_marks(places).explain()
+    assert len(re.findall(r"\bExchange\b", capsys.readouterr().out)) == 1
+
+
 def test_kept_text_keeps_its_layout(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "Title\n\n  x a\tb  c y\nz")], "doc_id int, text string")
     assert remove_repeated_passages(docs, 3).where("doc_id = 2").first().text == "Title\n\n  x y\nz"
